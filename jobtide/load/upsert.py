@@ -35,10 +35,9 @@ def _posting_changes(valid: DataFrame, stored: StoredLayer, created_at: Column)
     identities = stored.job_posting.select(url_key("url").alias("url_key"), "id", "url", "created_at")
     updated = materialize(lookup(identities, latest.drop("url"), "url_key", "id"))
 
-    # Skill rows may refer to postings that are gone. A new posting must not inherit them.
-    taken = stored.job_posting.select("id").union(stored.job_skill.select("posting_id"))
+    first_id = next_id(stored.job_posting.select("id"), stored.job_skill.select("posting_id"))
     unmatched = latest.join(updated.select("row_id").distinct(), "row_id", "left_anti")
-    inserted = number_rows(unmatched, "id", ["row_id"], start=next_id(taken))
+    inserted = number_rows(unmatched, "id", ["row_id"], start=first_id)
     return materialize(
         updated.withColumn("action", F.lit("updated")).unionByName(
             inserted.withColumns({"action": F.lit("inserted"), "created_at": created_at})
@@ -73,13 +72,15 @@ def merge_feed(draft: Draft, stored: StoredLayer, feed: DataFrame, created_at: C
 
     A stored posting with the URL key of a feed posting keeps its id, URL and creation time and
     takes all other values and its skills from the feed. Stored companies and runs never change.
+    New ids lie above every id that is referred to, so that no new row adopts another's orphans.
     """
     spark = feed.sparkSession
     valid = stage_feed(draft, feed)
+    employers = stored.job_posting.select("company_id")
     companies, changes = concurrently(
         spark,
         [
-            lambda: resolve_companies(feed_companies(valid), stored.company),
+            lambda: resolve_companies(feed_companies(valid), stored.company, employers),
             lambda: _posting_changes(valid, stored, created_at),
         ],
     )

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobtide.operators.frames import union_all
 from jobtide.sources.scratch import materialize
 
 
@@ -41,6 +42,7 @@ def number_rows(
     )
 
 
-def next_id(ids: DataFrame) -> Column:
-    """One above the highest value in a one-column frame, or 1, as a scalar subquery."""
-    return ids.agg(F.coalesce(F.max(ids.columns[0]), F.lit(0)) + 1).scalar()
+def next_id(*taken: DataFrame) -> Column:
+    """One above the highest value in some one-column frames, or 1, as a scalar subquery."""
+    ids = union_all(frame.toDF("id") for frame in taken)
+    return ids.agg(F.coalesce(F.max("id"), F.lit(0)) + 1).scalar()

@@ -17,11 +17,14 @@ from jobtide.sources.tables import read_skill_dictionary, read_table, read_table
 
 def _export_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse a folder of CSV files, or the files archived in its table ``export_file``."""
-    folder = data_dir
     if Location(spark, *table_paths(spark, data_dir, "export_file")).exists():
         folder = scratch_path(spark)
         csv_exports.restore_files(read_table(spark, data_dir, "export_file"), folder)
-    return csv_exports.parse_files(csv_exports.read_files(spark, folder))
+        files = csv_exports.read_files(spark, folder)
+    else:
+        folder = str(data_dir)
+        files = csv_exports.read_files(spark, folder).union(csv_exports.empty_files(spark, folder))
+    return csv_exports.parse_files(files)
 
 
 def export_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from jobtide.functions.csv_text import BYTE_ORDER_MARK, has_open_quote, split_fields, split_records
 from jobtide.functions.text import empty_to_null
+from jobtide.operators.frames import literal_table
 from jobtide.operators.parallel import spread
 from jobtide.sources.schemas import CSV_HEADER, FLAT_POSTING, POSTING_COLUMNS
 
@@ -49,19 +50,28 @@ def restore_files(export_file: DataFrame, path: str) -> None:
     files.write.partitionBy("file_id").text(path, lineSep="\r\n")
 
 
+def _identified(files: DataFrame) -> DataFrame:
+    named_id = F.regexp_extract("path", r".*/file_id=(-?\d+)/", 1).try_cast("bigint")
+    return files.select(F.coalesce(named_id, F.xxhash64("path")).alias("file_id"), "path", "csv_text")
+
+
 def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file below ``path``: ``file_id``, ``path`` and ``csv_text``.
+    """One row per non-empty file below ``path``: ``file_id``, ``path`` and ``csv_text``.
 
     The id comes from a ``file_id=<id>`` folder, or else is a hash of the file's path.
     """
-    reader = spark.read.schema("csv_text string").options(recursiveFileLookup=True)
-    file_path = F.col("_metadata.file_path")
-    named_id = F.regexp_extract(file_path, r".*/file_id=(-?\d+)/", 1).try_cast("bigint")
-    return reader.text(path, wholetext=True).select(
-        F.coalesce(named_id, F.xxhash64(file_path)).alias("file_id"),
-        file_path.alias("path"),
-        "csv_text",
-    )
+    files = spark.read.schema("csv_text string").text(path, wholetext=True, recursiveFileLookup=True)
+    return _identified(files.select(F.col("_metadata.file_path").alias("path"), "csv_text"))
+
+
+def empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that ``read_files`` lacks: Spark lists files of zero bytes but never scans them."""
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    listed = literal_table(spark, zip(files.inputFiles()), "path string")
+    scanned = files.select(F.col("_metadata.file_path").alias("path"))
+    same_form = F.regexp_replace("path", r"\A(\w+):///", "$1:/").alias("path")
+    unscanned = listed.select(same_form).subtract(scanned.select(same_form))
+    return _identified(unscanned.withColumn("csv_text", F.lit("")))
 
 
 def _record_fault(record: Column, fields: Column) -> Column:

@@ -86,6 +86,13 @@ class Store:
         draft.write_all(tables)
         return draft.commit(**notes)
 
+    def declare(self, name: str, schema: StructType) -> None:
+        """Publish ``name`` as an empty table unless it exists, so that it can already be read."""
+        if name not in self:
+            draft = self.draft()
+            draft._tables[name] = {"parts": [], "schema": schema.jsonValue()}
+            draft.commit()
+
 
 class Draft:
     """The next version of a store. Readers see none of it before ``commit``."""

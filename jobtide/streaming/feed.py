@@ -51,6 +51,7 @@ def start_page_tracking(feed: DataFrame, store: Store, every: str | None = None)
         "last_seen",
         "CAST(is_new AS bigint) AS run_count",
     )
+    store.declare(SEEN_PAGES.name, changes.schema)
     return publish_batches(changes, store, "page_tracking", SEEN_PAGES.add, every)
 
 
@@ -69,4 +70,7 @@ def start_feed_upsert(feed: DataFrame, store: Store, every: str | None = None) -
         finally:
             checked.unpersist()
 
-    return publish_batches(check_feed(feed), store, "feed_upsert", write, every, mode="append")
+    checked = check_feed(feed)
+    store.declare(LATEST_POSTINGS.name, latest_postings(feed).schema)
+    store.declare(QUARANTINE.name, checked.schema)
+    return publish_batches(checked, store, "feed_upsert", write, every, mode="append")

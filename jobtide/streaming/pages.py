@@ -43,6 +43,7 @@ def start_posting_assembly(
 
     postings = assemble_postings(list_page, detail_page, rules, dictionary)
     changes = postings.select("run_id", *POSTING_COLUMNS)
+    store.declare(POSTINGS.name, changes.schema)
     return publish_batches(changes, store, "posting_assembly", write, every)
 
 
@@ -78,4 +79,5 @@ def start_fetch_health(
     changes = new_fetches.select(
         "hour_start", "kind", *(counts.cast("bigint").alias(name) for name, counts in counters.items())
     )
+    store.declare(FETCH_HEALTH.name, changes.schema)
     return publish_batches(changes, store, "fetch_health", FETCH_HEALTH.add, every)

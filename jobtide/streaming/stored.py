@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from jobtide.analytics.marts import ENTRY_LEVEL_POSTINGS
 from jobtide.analytics.skills import skill_counts
@@ -17,6 +18,10 @@ from jobtide.streaming.sinks import publish_batches, start
 SKILL_DEMAND = "skill_demand"
 ENTRY_LEVEL = "entry_level_postings"
 
+_SKILL_DEMAND_COLUMNS = (
+    "skill_name string, posting_count bigint, demand_rate_pct double, skill_rank bigint"
+)
+
 
 def start_skill_demand(
     job_posting: DataFrame, job_skill: DataFrame, store: Store, every: str | None = None
@@ -36,6 +41,7 @@ def start_skill_demand(
         draft.write(SKILL_DEMAND, with_rank(rated, "skill_rank"))
 
     mentions = job_skill.select("skill_name").union(job_posting.select(F.lit(None).cast("string")))
+    store.declare(SKILL_DEMAND, StructType.fromDDL(_SKILL_DEMAND_COLUMNS))
     return publish_batches(skill_counts(mentions), store, "skill_demand", write, every, "complete")
 
 

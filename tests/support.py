@@ -3,17 +3,21 @@
 import math
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from jobtide.operators.frames import literal_table
 from jobtide.sources.schemas import SCHEMAS
+from jobtide.sources.store import Draft
 
 NOON = datetime(2026, 4, 1, 12)
 BOARD = "https://board.example/openings"
@@ -113,6 +117,23 @@ def configured(spark, settings):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stopping_at_commit(number, after=False):
+    """Make the job inside fail just before its n-th commit, or just after it."""
+    commit, calls = Draft.commit, count(1)
+
+    def interrupted(draft, **notes):
+        if next(calls) != number:
+            return commit(draft, **notes)
+        if after:
+            commit(draft, **notes)
+        raise RuntimeError("stopped for the test")
+
+    with patch.object(Draft, "commit", interrupted):
+        with pytest.raises(Exception, match="stopped for the test"):
+            yield
+
+
 def final_plan(frame):
     """The physical plan that Spark settled on while running ``frame``."""
     frame.collect()
