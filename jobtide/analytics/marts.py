@@ -5,17 +5,23 @@ shows current data, whereas a view made from a DataFrame keeps the files it firs
 
 Postings are totalled per company before they meet ``company``, which shrinks the largest
 employer to a few rows. The row-level joins are left to adaptive execution, which broadcasts a
-side that it has measured as small and otherwise splits skewed partitions.
+side that it has measured as small and otherwise splits skewed partitions. Every ordering ends
+in the mart's key, or the rows of one large tie would all be sorted by one task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtide import domain
+from jobtide.operators.parallel import concurrently
 from jobtide.operators.ranking import rank_sql
 from jobtide.operators.sql import declared_place, quoted
 from jobtide.sources.schemas import declared_columns
+from jobtide.sources.store import Store
 from jobtide.sources.tables import STORED_TABLES, table_paths
 
 _CATEGORY_PLACE = declared_place("position_category", domain.POSITION_CATEGORIES)
@@ -30,7 +36,7 @@ SKILL_DEMAND = f"""
                AS demand_rate_pct,
            skill_rank
     FROM ({rank_sql("demand", "skill_rank")})
-    ORDER BY posting_count DESC"""
+    ORDER BY posting_count DESC, skill_name"""
 
 SEGMENT = ("position_category", "employment_type", "city", "company_size")
 
@@ -60,7 +66,7 @@ JOB_SUMMARY = f"""
     WITH totals AS ({SEGMENT_TOTALS})
     SELECT {", ".join(SEGMENT)}, {SUMMARY_MEASURES}
     FROM totals
-    ORDER BY posting_count DESC"""
+    ORDER BY posting_count DESC, {", ".join(SEGMENT)}"""
 
 SKILL_BY_POSITION = f"""
     WITH skill_sets AS (
@@ -75,7 +81,7 @@ SKILL_BY_POSITION = f"""
         GROUP BY ALL
     )
     {rank_sql("demand", "rank_within_category", "position_category")}
-    ORDER BY {_CATEGORY_PLACE}, position_category, posting_count DESC"""
+    ORDER BY {_CATEGORY_PLACE}, position_category, posting_count DESC, skill_name"""
 
 ENTRY_LEVEL_POSTINGS = f"""
     SELECT posting.id, company_name, company_size, position_name, position_category,
@@ -86,7 +92,7 @@ ENTRY_LEVEL_POSTINGS = f"""
     JOIN (SELECT id AS company_id, company_name, company_size FROM company) USING (company_id)
     JOIN (SELECT id AS crawl_log_id, crawled_at FROM crawl_log) USING (crawl_log_id)"""
 
-NEWEST_ENTRY_LEVEL_POSTINGS = f"{ENTRY_LEVEL_POSTINGS} ORDER BY crawled_at DESC"
+NEWEST_ENTRY_LEVEL_POSTINGS = f"{ENTRY_LEVEL_POSTINGS} ORDER BY crawled_at DESC, id"
 
 COMPANY_HIRING_VOLUME = f"""
     WITH by_category AS (
@@ -107,42 +113,69 @@ COMPANY_HIRING_VOLUME = f"""
     SELECT company_name, company_size, total_postings, position_variety, avg_skill_count,
            array_join(categories.position_category, ',') AS position_categories
     FROM by_company JOIN company USING (id)
-    ORDER BY total_postings DESC"""
+    ORDER BY total_postings DESC, company_name"""
 
-# Each mart's query, and the aggregate that gives the number of postings behind it.
 MARTS = {
-    "mart_skill_demand": (SKILL_DEMAND, "sum(posting_count)"),
-    "mart_job_summary": (JOB_SUMMARY, "sum(posting_count)"),
-    "mart_skill_by_position": (SKILL_BY_POSITION, "sum(posting_count)"),
-    "mart_entry_level_postings": (NEWEST_ENTRY_LEVEL_POSTINGS, "count(*)"),
-    "mart_company_hiring_volume": (COMPANY_HIRING_VOLUME, "sum(total_postings)"),
+    "mart_skill_demand": SKILL_DEMAND,
+    "mart_job_summary": JOB_SUMMARY,
+    "mart_skill_by_position": SKILL_BY_POSITION,
+    "mart_entry_level_postings": NEWEST_ENTRY_LEVEL_POSTINGS,
+    "mart_company_hiring_volume": COMPANY_HIRING_VOLUME,
+}
+# How many postings a row stands for, in the marts that have no posting_count.
+_POSTINGS_PER_ROW = {
+    "mart_entry_level_postings": "1",
+    "mart_company_hiring_volume": "total_postings",
 }
 
+_PUBLISHED_FROM = "jobtide.marts.folder"
+
+
+def _table_views(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """Queries that give the stored tables their declared columns and list their files anew."""
+    paths = (path.replace("`", "``") for path in table_paths(spark, data_dir, *STORED_TABLES))
+    return {
+        name: f"SELECT {', '.join(declared_columns(name))} FROM parquet.`{path}`"
+        for name, path in zip(STORED_TABLES, paths)
+    }
+
+
+def _create_views(spark: SparkSession, kind: str, queries: Mapping[str, str]) -> None:
+    statements = (f"CREATE OR REPLACE {kind} {name} AS {query}" for name, query in queries.items())
+    concurrently(spark, [partial(spark.sql, statement) for statement in statements])
+
 
-def register_tables(spark: SparkSession, data_dir: str) -> None:
-    """Make the stored tables of ``data_dir`` queryable by name, with their declared columns.
+def publish_marts(spark: SparkSession, data_dir: str, database: str | None = None) -> None:
+    """Create or replace views of the stored tables in ``data_dir`` and the five marts over them.
 
-    The views list their files on every query. After a job has published a new version of the
-    tables, register them again; the marts follow without being recreated.
+    They belong to this session. With ``database`` they are also saved in that database of the
+    catalog, for other sessions.
     """
-    for name, path in zip(STORED_TABLES, table_paths(spark, data_dir, *STORED_TABLES)):
-        columns = ", ".join(declared_columns(name))
-        source = path.replace("`", "``")
-        spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS SELECT {columns} FROM parquet.`{source}`")
+    layers = (_table_views(spark, data_dir), MARTS)
+    for views in layers:
+        _create_views(spark, "TEMP VIEW", views)
+    spark.conf.set(_PUBLISHED_FROM, str(data_dir).rstrip("/"))
+    if database:
+        # In a new session the names resolve to the saved views rather than the temporary ones.
+        session = spark.newSession()
+        session.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
+        session.catalog.setCurrentDatabase(database)
+        for views in layers:
+            _create_views(session, "VIEW", views)
 
 
-def publish_marts(spark: SparkSession, data_dir: str) -> None:
-    """Register the stored tables and create or replace the five marts over them."""
-    register_tables(spark, data_dir)
-    for name, (query, _) in MARTS.items():
-        spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS {query}")
+def follow_new_version(store: Store) -> None:
+    """Point this session's marts at the newest tables of ``store``, if they are its marts."""
+    if store.spark.conf.get(_PUBLISHED_FROM, None) == store.root:
+        _create_views(store.spark, "TEMP VIEW", _table_views(store.spark, store.root))
 
 
 def mart_sizes(spark: SparkSession) -> DataFrame:
     """The rows and postings of each published mart, read through its name."""
     sizes = (
         f"SELECT '{name}' AS mart_name, count(*) AS row_count, "
-        f"coalesce({postings}, 0) AS posting_total FROM {name}"
-        for name, (_, postings) in MARTS.items()
+        f"coalesce(sum({_POSTINGS_PER_ROW.get(name, 'posting_count')}), 0) AS posting_total "
+        f"FROM {name}"
+        for name in MARTS
     )
     return spark.sql(" UNION ALL ".join(sizes))

@@ -34,7 +34,8 @@ SIZE_SKILL_DEMAND = f"""
     SELECT company_size, skill_name, sum(mentions) AS cnt
     FROM by_company JOIN company USING (id)
     GROUP BY ALL
-    ORDER BY {declared_place("company_size", domain.COMPANY_SIZES)}, company_size, cnt DESC"""
+    ORDER BY {declared_place("company_size", domain.COMPANY_SIZES)}, company_size,
+             cnt DESC, skill_name"""
 
 EMPLOYMENT_DISTRIBUTION = f"""
     SELECT *, {_PCT}
@@ -44,14 +45,14 @@ EMPLOYMENT_DISTRIBUTION = f"""
         FROM job_posting
         GROUP BY ALL
     )
-    ORDER BY posting_count DESC"""
+    ORDER BY posting_count DESC, employment_type"""
 
 CITY_POSTINGS_AVG_SKILLS = """
     SELECT city, count(*) AS posting_count, round(sum(skill_count) / count(*), 2) AS avg_skill_count
     FROM job_posting
     WHERE city IS NOT NULL
     GROUP BY ALL
-    ORDER BY posting_count DESC"""
+    ORDER BY posting_count DESC, city"""
 
 QUESTIONS = {
     "top_ten_skills": TOP_TEN_SKILLS,

@@ -53,7 +53,9 @@ def _figures(postings: DataFrame) -> DataFrame:
         "salary_pct": 100 * F.col("with_salary") / F.col("total"),
         "avg_skills": F.col("skills") / F.col("total"),
     }
-    return totals.select("run_id", F.lit(1).alias("item_rank"), stacked(figures, "section", "amount"))
+    return totals.select(
+        "run_id", F.lit(1).alias("item_rank"), stacked(figures, "section", "amount")
+    )
 
 
 def run_summaries(postings: DataFrame) -> DataFrame:

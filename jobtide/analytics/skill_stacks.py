@@ -71,7 +71,9 @@ def frequent_stacks(job_posting: DataFrame, job_skill: DataFrame, min_pct: int =
 
 
 def plan_coverage(
-    job_posting: DataFrame, job_skill: DataFrame, plan: Sequence[tuple[str, ...]] = domain.STUDY_PLAN
+    job_posting: DataFrame,
+    job_skill: DataFrame,
+    plan: Sequence[tuple[str, ...]] = domain.STUDY_PLAN,
 ) -> DataFrame:
     """For each step of a study plan, the postings that the skills learned so far touch or cover."""
 
@@ -87,7 +89,8 @@ def plan_coverage(
         )
 
     steps = F.array(*(after(*step) for step in enumerate(accumulate(plan), start=1)))
-    return posting_stacks(job_posting, job_skill).agg(steps.alias("steps")).select(F.inline("steps"))
+    stacks = posting_stacks(job_posting, job_skill)
+    return stacks.agg(steps.alias("steps")).select(F.inline("steps"))
 
 
 def greedy_order(job_posting: DataFrame, job_skill: DataFrame, steps: int = 10) -> DataFrame:

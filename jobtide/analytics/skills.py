@@ -81,7 +81,9 @@ def group_demand(job_skill: DataFrame, dictionary: SkillDictionary) -> DataFrame
     )
 
 
-def _demand_within(postings: DataFrame, job_skill: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+def _demand_within(
+    postings: DataFrame, job_skill: DataFrame, key: str
+) -> tuple[DataFrame, DataFrame]:
     """The ``posting_count`` per ``key`` and skill, and ``all_postings`` per ``key``.
 
     Each posting is also counted under a null skill, so that one join yields both.

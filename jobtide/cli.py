@@ -12,7 +12,18 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.analytics.marts import publish_marts
-from jobtide.plans import crawl, end_to_end, exports, load, market, marts, model, quality, skills, streams
+from jobtide.plans import (
+    crawl,
+    end_to_end,
+    exports,
+    load,
+    market,
+    marts,
+    model,
+    quality,
+    skills,
+    streams,
+)
 from jobtide.session import build_session
 from jobtide.sources.store import Store
 
@@ -33,6 +44,8 @@ class _ReadQuestions(argparse.Action):
 _OPTIONS = {
     "load_time": {"type": datetime.fromisoformat, "help": "created_at of new rows (default: now)"},
     "csv_dir": {"help": "folder of CSV exports to analyse"},
+    "unpack": {"action": argparse.BooleanOptionalAction, "help": "restore archived files first"},
+    "database": {"help": "also save the views in this database of the catalog"},
     "model_dir": {"help": "output folder of employment_model_train"},
     "every": {"help": "keep running and look for new files at this interval, e.g. '1 minute'"},
     "extra_questions": {"type": Path, "nargs": "+", "action": _ReadQuestions, "help": "SQL files"},

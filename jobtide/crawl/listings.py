@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from jobtide.crawl.fetches import PAGE_KEY, is_good
 from jobtide.functions import markup
+from jobtide.functions.binding import settled
 from jobtide.functions.keywords import RuleBook
 from jobtide.functions.text import clean
 from jobtide.functions.urls import page_url, resolve_link
@@ -38,14 +39,9 @@ def posting_links(list_page: DataFrame, href_pattern: str = POSTING_HREF) -> Dat
         (F.col("position") + 1).alias("link_no"),
         "run_id",
         "page_no",
-        # A generator keeps later filters from being pushed down as second copies of the parsing.
-        F.inline(
-            F.array(
-                F.struct(
-                    resolve_link(F.col("link.href"), F.col("url")).alias("url"),
-                    markup.anchor_title(F.col("link.anchor")).alias("title"),
-                )
-            )
+        settled(
+            resolve_link(F.col("link.href"), F.col("url")).alias("url"),
+            markup.anchor_title(F.col("link.anchor")).alias("title"),
         ),
     )
 

@@ -1,4 +1,4 @@
-"""Naming an intermediate value inside one Column expression."""
+"""Making sure that a costly expression is evaluated only once per row."""
 
 from __future__ import annotations
 
@@ -15,3 +15,12 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     value that is used there would otherwise be computed again for every use and every element.
     """
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def settled(*columns: Column) -> Column:
+    """Select ``columns`` so that later filters test their values.
+
+    Spark pushes a filter below a projection by copying the projected expressions into it, once
+    per mention. It does not do so with the output of a generator, even one of a single row.
+    """
+    return F.inline(F.array(F.struct(*columns)))

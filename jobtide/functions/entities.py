@@ -67,7 +67,7 @@ def decode_entities(text: Column, in_attribute: bool = False) -> Column:
         )
         return (
             F.when(position == 0, piece)
-            .when(F.left(piece, F.lit(3)).rlike(r"\A#(?:\d|[xX]\p{XDigit})"), _replace_number(piece))
+            .when(piece.rlike(r"\A#(?:\d|[xX]\p{XDigit})"), _replace_number(piece))
             .otherwise(named)
         )
 

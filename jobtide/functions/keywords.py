@@ -6,13 +6,14 @@ Compiling them keeps classification a projection: it needs no join and works on
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from jobtide import domain
+from jobtide.functions.binding import bind
 
 # What a rule set gives when none of its rules matches. Other rule sets give null.
 DEFAULT_LABELS = {
@@ -38,25 +39,37 @@ class RuleBook:
     def __init__(self, rules: Iterable[Rule]):
         self.rules = sorted(rules)
 
-    def _tests(self, rule_set: str, text: Column) -> list[tuple[Rule, Column]]:
-        lowered = F.lower(text)
-        return [
-            (rule, lowered.contains(rule.keyword.lower()))
-            if rule.ignore_case
-            else (rule, text.contains(rule.keyword))
-            for rule in self.rules
-            if rule.rule_set == rule_set
-        ]
+    def _over_matches(
+        self, rule_set: str, text: Column, field: str, combine: Callable[..., Column]
+    ) -> Column:
+        """Combine one value per rule: its ``field`` if it matches ``text``, else null."""
+        rules = [rule for rule in self.rules if rule.rule_set == rule_set]
+
+        def matches(rule: Rule, lowered: Column) -> Column:
+            if rule.ignore_case:
+                return lowered.contains(rule.keyword.lower())
+            return text.contains(rule.keyword)
+
+        def combined(lowered: Column) -> Column:
+            values = (F.when(matches(rule, lowered), getattr(rule, field)) for rule in rules)
+            return combine(*values)
+
+        # Lower-casing costs more than all the tests together, so it is done once or not at all.
+        if any(rule.ignore_case for rule in rules):
+            return bind(F.lower(text), combined)
+        return combined(text)
 
     def label(self, rule_set: str, text: Column) -> Column:
         """The label that ``rule_set`` gives to ``text``. Null text matches no rule."""
-        labels = (F.when(test, rule.label_name) for rule, test in self._tests(rule_set, text))
-        return F.coalesce(*labels, F.lit(DEFAULT_LABELS.get(rule_set)).cast("string"))
+        default = F.lit(DEFAULT_LABELS.get(rule_set)).cast("string")
+        return self._over_matches(
+            rule_set, text, "label_name", lambda *labels: F.coalesce(*labels, default)
+        )
 
     def matching_ids(self, rule_set: str, text: Column) -> Column:
         """The ids of all rules of the set that match ``text``, the deciding one first."""
-        ids = (F.when(test, rule.rule_id) for rule, test in self._tests(rule_set, text))
-        return F.array_compact(F.array(*ids).cast("array<bigint>"))
+        ids = self._over_matches(rule_set, text, "rule_id", F.array)
+        return F.array_compact(ids.cast("array<bigint>"))
 
 
 class SkillKeyword(NamedTuple):

@@ -1,6 +1,6 @@
 """Links and text of HTML pages, found with regular expressions so pages never leave the JVM.
 
-The patterns consume a page token by token with possessive quantifiers. They take linear time,
+The patterns consume a page token by token and never give a token back. They take linear time,
 and what merely looks like a tag inside a comment, a script or a quoted attribute is skipped.
 """
 
@@ -16,89 +16,90 @@ from jobtide.functions.binding import bind
 from jobtide.functions.entities import decode_entities
 from jobtide.functions.text import trim
 
+# The patterns for tokens leave out their "<". Searches then start with that one literal, which
+# the regular expression engine finds far faster than the start of an alternation.
 _NAME = r"[A-Za-z][^\s/>]*+"
 _NAME_END = r"(?![^\s/>])"
-_VALUE = r"""(?>"[^"]*+"?|'[^']*+'?|[^\s>]*+)"""
+_VALUE = r"""(?>"[^"]*"?|'[^']*'?|[^\s>]*)"""
 _ATTRIBUTE = rf"[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?+"
-_TAG_REST = rf"(?:[\s/]++|{_ATTRIBUTE})*+>?+"
-_TAG = rf"</?{_NAME}{_TAG_REST}"
-_TEXT = r"[^<]++|<(?![A-Za-z/!?])"
+_TAG_REST = rf"[^>=]*+(?>>|(?:=\s*{_VALUE}[^>=]*)*+>?)"
+_TAG = rf"/?+[A-Za-z]{_TAG_REST}"
+_TEXT = r"[^<]+|<(?![A-Za-z/!?])"
+
+
+def _raw_element(name: str) -> str:
+    end_tag = rf"/(?i:{name}){_NAME_END}"
+    return rf"(?i:{name}){_NAME_END}{_TAG_REST}(?:[^<]+|<(?!{end_tag}))*+[^>]*>?"
+
+
 # Comments, scripts, styles, the doctype and stray declarations: neither text nor elements.
-_HIDDEN = "(?>{})".format(
-    "|".join(
-        [
-            r"<!--(?s:.*?)(?:-->|\z)",
-            *(
-                rf"<(?i:{name}){_NAME_END}{_TAG_REST}(?s:.*?)(?:</(?i:{name}){_NAME_END}[^>]*+>?|\z)"
-                for name in ("script", "style")
-            ),
-            r"<(?:[!?]|/(?![A-Za-z]))[^>]*+>?",
-        ]
-    )
-)
-_MARKUP = f"{_HIDDEN}|{_TAG}"
-# Matches the same tokens as _MARKUP, capturing "div" or "/div" unless the tag closes itself.
-_MARKUP_NAME = rf"{_HIDDEN}|<(/?{_NAME}){_TAG_REST}(?<!/>)|{_TAG}"
+_COMMENT = r"!--(?:[^-]+|-(?!->))*+(?:-->)?"
+_DECLARATION = r"(?:[!?]|/(?![A-Za-z]))[^>]*>?"
+_TOKEN = f"(?>{_raw_element('script')}|{_raw_element('style')}|{_TAG}|{_COMMENT}|{_DECLARATION})"
 # Elements that HTML defines to have no content and no end tag.
 _VOID = "area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr"
 
-_ANCHOR_START = rf"<[aA]{_NAME_END}{_TAG_REST}"
-_ANCHOR_BODY = rf"(?:{_TEXT}|{_HIDDEN}|(?!</?[aA]{_NAME_END}){_TAG})*+"
+
+def _until_tag(stop: str) -> str:
+    """Pattern for everything before the next real tag that matches ``stop``."""
+    return f"(?:{_TEXT}|<(?!{stop}){_TOKEN})*+"
 
 
 def _up_to_value(attribute: str) -> str:
     """Pattern for a start tag up to where the value of ``attribute`` begins."""
     others = rf"(?:[\s/]++|(?!(?i:{attribute})[\s=/>]){_ATTRIBUTE})*+"
-    return rf"<{_NAME}{others}(?i:{attribute})\s*+=\s*+"
+    return rf"{_NAME}{others}(?i:{attribute})\s*+=\s*+"
+
+
+def _text_nodes(source: Column) -> Column:
+    return F.regexp_extract_all(source, F.lit(rf"\G(?:<{_TOKEN})*+((?:{_TEXT})++)"), 1)
 
 
 def anchors(page: Column | str) -> Column:
     """The source of each anchor in document order. As in browsers, a new anchor ends the last."""
-    pattern = rf"{_HIDDEN}|({_ANCHOR_START}{_ANCHOR_BODY})|{_TAG}"
-    return F.array_remove(F.regexp_extract_all(page, F.lit(pattern), 1), "")
+    start = f"[aA]{_NAME_END}"
+    pattern = rf"\G{_until_tag(start)}(<{start}{_TAG_REST}{_until_tag(f'/?{start}')})"
+    return F.regexp_extract_all(page, F.lit(pattern), 1)
 
 
 def anchor_href(anchor: Column) -> Column:
     """The decoded ``href`` of an anchor; empty if it has none."""
-    value = r"""["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
-    href = F.regexp_extract(anchor, rf"\A{_up_to_value('href')}{value}", 1)
+    value = r"""["']?+((?<=")[^"]*|(?<=')[^']*|[^\s>]*)"""
+    href = F.regexp_extract(anchor, rf"\A<{_up_to_value('href')}{value}", 1)
     return decode_entities(href, in_attribute=True)
 
 
 def anchor_title(anchor: Column) -> Column:
     """The text nodes of an anchor, each decoded and trimmed, joined with nothing between."""
-    nodes = F.array_remove(F.split(anchor, _MARKUP), "")
-    return F.array_join(F.transform(nodes, lambda node: trim(decode_entities(node))), "")
-
-
-def _nodes_of_first_element(source: Column) -> Column:
-    """The text nodes of the element that ``source`` starts with, up to its matching end tag."""
-
-    def nodes_inside(names: Column) -> Column:
-        def advance(state: Column, name: Column) -> Column:
-            change = F.when(name == names[0], 1).when(name == state.end_tag, -1).otherwise(0)
-            depth = state.depth + change
-            moved = F.struct(
-                state.end_tag.alias("end_tag"),
-                F.when(depth > 0, depth).alias("depth"),
-                (state.tokens + 1).alias("tokens"),
-            )
-            return F.when(state.depth.isNull(), state).otherwise(moved)
-
-        # The depth turns null at the matching end tag, which has no text of the element after it.
-        start = F.struct(
-            F.concat(F.lit("/"), names[0]).alias("end_tag"),
-            F.lit(0).alias("depth"),
-            F.lit(0).alias("tokens"),
-        )
-        return F.aggregate(
-            names, start, advance, lambda end: end.tokens - end.depth.isNull().cast("int")
-        )
-
-    names = F.transform(F.regexp_extract_all(source, F.lit(_MARKUP_NAME), 1), F.lower)
-    is_empty = source.rlike(rf"\A<(?:(?i:{_VOID}){_NAME_END}|{_NAME}{_TAG_REST}(?<=/>))")
-    node_count = F.when(is_empty, 0).otherwise(bind(names, nodes_inside))
-    return F.slice(F.split(source, _MARKUP), 2, node_count)
+    nodes = F.transform(_text_nodes(anchor), lambda node: trim(decode_entities(node)))
+    return F.array_join(nodes, "")
+
+
+def _count_until_closed(stretches: Column) -> Column:
+    """How many stretches, each starting with a start or end tag, precede the matching end tag."""
+
+    def advance(state: Column, stretch: Column) -> Column:
+        depth = state.depth + F.when(stretch.startswith("</"), -1).otherwise(1)
+        inside = F.struct(depth.alias("depth"), (state.seen + 1).alias("seen"))
+        return F.when(depth > 0, inside).otherwise(state.withField("depth", F.lit(-1)))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("seen"))
+    return F.aggregate(stretches, start, advance, lambda end: end.seen)
+
+
+def _first_element(source: Column) -> Column:
+    """The element that ``source`` starts with, up to its matching end tag or the end of the text.
+
+    The source is cut only at tags of the element's own name, as no others affect its nesting.
+    A void or self-closing element gives the empty string.
+    """
+    namesake = rf"/?(?i:\Q%\E){_NAME_END}{_TAG_REST}(?<!/>)"
+    stretch = rf"\G<(?!(?i:{_VOID}){_NAME_END}){_TAG}(?<!/>){_until_tag(namesake)}"
+    name = F.regexp_extract(F.substring_index(source, ">", 1), r"\A<([^\s/\\]*)", 1)
+    return bind(
+        F.regexp_extract_all(source, F.replace(F.lit(stretch), F.lit("%"), name), 0),
+        lambda parts: F.array_join(F.slice(parts, 1, _count_until_closed(parts)), ""),
+    )
 
 
 def content(page: Column, class_marks: Sequence[str]) -> Column:
@@ -108,15 +109,13 @@ def content(page: Column, class_marks: Sequence[str]) -> Column:
     the whole page. Text nodes are decoded, left untrimmed and joined by line feeds.
     """
     mark = "|".join(map(re.escape, class_marks))
-    container = rf"""{_up_to_value("class")}(?:"[^"]*?|'[^']*?|(?!["'])[^\s>]*?)(?:{mark})"""
-    before_container = rf"\A(?:{_TEXT}|{_HIDDEN}|(?!{container}){_TAG})*+"
+    marked_value = rf"""(?:"[^"]*?|'[^']*?|(?!["'])[^\s>]*?)(?:{mark})"""
+    container = f"(?!(?i:script|style){_NAME_END}){_up_to_value('class')}{marked_value}"
 
     def read(from_container: Column) -> Column:
         found = from_container != ""
-        nodes = F.when(found, _nodes_of_first_element(from_container)).otherwise(
-            F.split(page, _MARKUP)
-        )
-        text = decode_entities(F.array_join(F.array_remove(nodes, ""), "\n"))
+        source = F.when(found, _first_element(from_container)).otherwise(page)
+        text = decode_entities(F.array_join(_text_nodes(source), "\n"))
         return F.struct(found.alias("has_container"), text.alias("content_text"))
 
-    return bind(F.regexp_replace(page, before_container, ""), read)
+    return bind(F.regexp_replace(page, rf"\A{_until_tag(container)}", ""), read)

@@ -35,7 +35,9 @@ def resolve_companies(companies: DataFrame, stored: DataFrame, *reserved: DataFr
     continue after the highest stored or ``reserved`` id, in order of first sight.
     """
     known = first_per_key(
-        stored.select(fold("company_name").alias("company_key"), "id", "company_name", "company_size"),
+        stored.select(
+            fold("company_name").alias("company_key"), "id", "company_name", "company_size"
+        ),
         ["company_key"],
         ["id"],
     )

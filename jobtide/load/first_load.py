@@ -42,9 +42,10 @@ def load_feed(
     company_ids = company.select(
         fold("company_name").alias("company_key"), F.col("id").alias("company_id")
     )
-    job_posting = lookup(
-        postings.withColumn("company_key", fold("company")), company_ids, "company_key", "row_id"
-    ).withColumns({"id": F.col("row_id"), "crawl_log_id": F.col("run_id"), "created_at": created_at})
+    keyed = postings.withColumn("company_key", fold("company"))
+    job_posting = lookup(keyed, company_ids, "company_key", "row_id").withColumns(
+        {"id": F.col("row_id"), "crawl_log_id": F.col("run_id"), "created_at": created_at}
+    )
     job_skill = posting_skills(postings, F.col("row_id").alias("posting_id")).withColumn(
         "id", F.monotonically_increasing_id() + 1
     )

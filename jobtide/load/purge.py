@@ -39,7 +39,9 @@ def _parent_deletions(requests: DataFrame, company: DataFrame, crawl_log: DataFr
     )
 
 
-def _posting_deletions(requests: DataFrame, job_posting: DataFrame, parents: DataFrame) -> DataFrame:
+def _posting_deletions(
+    requests: DataFrame, job_posting: DataFrame, parents: DataFrame
+) -> DataFrame:
     reasons = union_all(
         [
             _requested(job_posting, requests, "posting_id"),

@@ -32,7 +32,9 @@ def _posting_changes(valid: DataFrame, stored: StoredLayer, created_at: Column)
             {"company_key": fold("company"), "skills": skill_names("skills")}
         )
     )
-    identities = stored.job_posting.select(url_key("url").alias("url_key"), "id", "url", "created_at")
+    identities = stored.job_posting.select(
+        url_key("url").alias("url_key"), "id", "url", "created_at"
+    )
     updated = materialize(lookup(identities, latest.drop("url"), "url_key", "id"))
 
     first_id = next_id(stored.job_posting.select("id"), stored.job_skill.select("posting_id"))
@@ -49,7 +51,9 @@ def _merged_postings(job_posting: DataFrame, changes: DataFrame, companies: Data
     company_ids = companies.select("company_key", F.col("id").alias("company_id"))
     changed = lookup(changes, company_ids, "company_key", "id")
     kept = job_posting.join(changes, "id", "left_anti")
-    return kept.unionByName(conform(changed.withColumnRenamed("run_id", "crawl_log_id"), "job_posting"))
+    return kept.unionByName(
+        conform(changed.withColumnRenamed("run_id", "crawl_log_id"), "job_posting")
+    )
 
 
 def _merged_skills(job_skill: DataFrame, changes: DataFrame) -> DataFrame:

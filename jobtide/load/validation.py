@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide import domain
+from jobtide.functions.binding import settled
 from jobtide.functions.text import clean, skill_tokens
 from jobtide.sources.schemas import POSTING_COLUMNS
 from jobtide.sources.store import Draft
@@ -53,8 +54,10 @@ def check_feed(feed: DataFrame) -> DataFrame:
         F.when(fault, F.expr(f"named_struct('column_name', '{name}', 'violation', '{kind}')"))
         for name, kind, fault in _faults()
     )
-    cleaned = feed.withColumns({name: clean(name) for name in _CLEANED})
-    return cleaned.withColumn("violations", F.array_compact(F.array(*found)))
+    cleaned = feed.select(
+        *feed.drop(*_CLEANED).columns, settled(*(clean(name).alias(name) for name in _CLEANED))
+    )
+    return cleaned.select(*feed.columns, F.array_compact(F.array(*found)).alias("violations"))
 
 
 def valid_rows(feed: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -105,10 +106,26 @@ def training_set(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return materialize(encode(labelled, encodings)), encodings
 
 
+def patterns(examples: DataFrame) -> DataFrame:
+    """The distinct examples, their ids aside, with the number of ``rows`` behind each.
+
+    The features are small integers, so the patterns soon stop growing with the feed.
+    """
+    values = examples.drop("row_id")
+    return materialize(values.groupBy(*values.columns).agg(F.count("*").alias("rows")))
+
+
+def count_classes(weighted: DataFrame) -> Counter:
+    """The number of ``rows`` of each target."""
+    return Counter(dict(weighted.groupBy("target").agg(F.sum("rows")).collect()))
+
+
 def balanced_weights(class_rows: Mapping[int, int]) -> dict[int, float]:
     """The row weight of each class present that makes the classes weigh the same in total."""
     present = {target: rows for target, rows in class_rows.items() if rows}
-    return {target: sum(present.values()) / (len(present) * rows) for target, rows in present.items()}
+    return {
+        target: sum(present.values()) / (len(present) * rows) for target, rows in present.items()
+    }
 
 
 def class_balance(feed: DataFrame) -> DataFrame:

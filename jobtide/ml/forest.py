@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import statistics
 from collections import Counter
 from collections.abc import Iterator
@@ -16,8 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.ml import holdout
-from jobtide.ml.features import CLASS_NAMES, DISPLAY_NAMES, FEATURES, balanced_weights, encode, mapped
-from jobtide.ml.logistic import count_classes
+from jobtide.ml.features import (
+    CLASS_NAMES,
+    DISPLAY_NAMES,
+    FEATURES,
+    balanced_weights,
+    count_classes,
+    encode,
+    mapped,
+    patterns,
+)
 from jobtide.operators.frames import literal_table
 from jobtide.sources.store import Draft, Store
 
@@ -27,7 +36,8 @@ EVALUATION_TREES = 100
 FINAL_TREES = 200
 REPORTED_FEATURES = 12
 
-ROWS_PER_PARTITION = 100_000
+BLOCKS = 20_000
+BLOCKS_PER_PARTITION = 20_000
 MIN_PARTITIONS = 4
 
 # A row is in 7 of 11 bags, close to the 63.2% of bootstrap samples that would contain it.
@@ -40,15 +50,27 @@ def _assembled(examples: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _training_layout(examples: DataFrame) -> Iterator[DataFrame]:
-    """The examples, cached in an arrangement that depends only on their ids.
+def _training_blocks(examples: DataFrame) -> Iterator[DataFrame]:
+    """The examples as cached blocks of equal rows, each weighted by its ``rows``.
 
-    Spark draws its bootstrap samples by position. Fixing the positions makes a forest the same
-    on any cluster, for any input order and after any lost executor.
+    Up to ``BLOCKS`` examples, a block is one row. Beyond that a block holds at most a
+    ``BLOCKS``-th of them, so every row still counts but the trees cost no more as the feed grows.
+
+    Spark draws its bootstrap samples by position. Sorting the blocks makes a forest the same on
+    any cluster, for any input order and after any lost executor.
     """
-    partitions = max(MIN_PARTITIONS, examples.count() // ROWS_PER_PARTITION)
-    arranged = examples.repartition(partitions, "row_id").sortWithinPartitions("row_id")
-    cached = _assembled(arranged).drop(*FEATURES).withColumn("rows", F.lit(1)).persist()
+    weighted = patterns(examples)
+    distinct, rows = weighted.agg(F.count("*"), F.sum("rows")).first()
+    size = math.ceil((rows or 1) / BLOCKS)
+    offsets = F.sequence(F.lit(0), F.col("rows") - 1, F.lit(size))
+    order = [*weighted.drop("rows").columns, "offset"]
+    blocks = (
+        weighted.withColumn("offset", F.explode(offsets))
+        .withColumn("rows", F.least(F.col("rows") - F.col("offset"), F.lit(size)))
+        .repartition(max(MIN_PARTITIONS, distinct // BLOCKS_PER_PARTITION), *order)
+        .sortWithinPartitions(*order)
+    )
+    cached = _assembled(blocks).drop(*FEATURES, "offset").persist()
     try:
         yield cached
     finally:
@@ -66,7 +88,7 @@ def _fit(
         impurity="gini",
         **{"seed": SEED, **options},
     )
-    weight = mapped(F.col("target"), balanced_weights(class_rows))
+    weight = F.col("rows") * mapped(F.col("target"), balanced_weights(class_rows))
     return classifier.fit(training.withColumn("weight", weight))
 
 
@@ -76,7 +98,7 @@ def _score(model: RandomForestClassificationModel, rows: DataFrame, column: str)
 
 
 def _held_out(examples: DataFrame, split: holdout.Split, train: holdout.Trainer) -> DataFrame:
-    with _training_layout(examples.withColumn("fold", split.fold())) as training:
+    with _training_blocks(examples.withColumn("fold", split.fold())) as training:
         return holdout.held_out_predictions(_assembled(examples), training, split, train)
 
 
@@ -118,7 +140,7 @@ class FinalForest:
     @classmethod
     def fit(cls, examples: DataFrame, encodings: DataFrame) -> FinalForest:
         """Train on the output of ``features.training_set``."""
-        with _training_layout(examples) as training:
+        with _training_blocks(examples) as training:
             class_rows = count_classes(training)
             model = _fit(training, class_rows, FINAL_TREES) if len(class_rows) == 2 else None
         return cls(model, encodings, class_rows)
@@ -164,5 +186,6 @@ class FinalForest:
                 (name, place, DISPLAY_NAMES[name], shares[name], shares[name] > median)
                 for place, name in enumerate(leaders, start=1)
             ),
-            "feature string, place int, display_name string, importance double, above_median boolean",
+            "feature string, place int, display_name string, importance double, "
+            "above_median boolean",
         )

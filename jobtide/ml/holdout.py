@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from jobtide.operators.parallel import concurrently
 
+FOLDS = 5
+
 # Adds the chance of class 1 to encoded rows, in a column of the given name.
 Scorer = Callable[[DataFrame, str], DataFrame]
 # Fits a model on rows of both classes, given how many there are of each and the model's number.
@@ -31,7 +33,7 @@ class Split:
         return F.pmod(F.xxhash64("row_id"), F.lit(self.folds)).cast("int")
 
 
-def k_fold(folds: int = 5) -> Split:
+def k_fold(folds: int = FOLDS) -> Split:
     """Cross-validation: one model per fold."""
     return Split(folds, [[fold] for fold in range(folds)])
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.ml import logistic
-from jobtide.ml.features import FEATURES, balanced_weights
+from jobtide.ml.features import FEATURES, balanced_weights, count_classes, patterns
 from jobtide.ml.holdout import with_prediction
 from jobtide.operators.joins import lookup
 from jobtide.operators.parallel import spread
@@ -54,7 +54,8 @@ def _loss_derivatives(weighted: DataFrame, optimum: np.ndarray) -> np.ndarray:
                 sums[target] += (x.T * rows) @ slopes
         yield pd.DataFrame({"cell": np.arange(sums.size), "value": sums.ravel()})
 
-    cells = weighted.mapInPandas(partial_sums, "cell long, value double").groupBy("cell").sum("value")
+    per_task = weighted.mapInPandas(partial_sums, "cell long, value double")
+    cells = per_task.groupBy("cell").sum("value")
     return np.array([value for _, value in sorted(cells.collect())]).reshape(shape)
 
 
@@ -114,13 +115,15 @@ def _by_refitting(weighted: DataFrame, optimum: np.ndarray, weights: np.ndarray)
     return spread(weighted).mapInPandas(score, _SCORED_SCHEMA)
 
 
-def logistic_predictions(examples: DataFrame, max_refitted: int = MAX_REFITTED_PATTERNS) -> DataFrame:
+def logistic_predictions(
+    examples: DataFrame, max_refitted: int = MAX_REFITTED_PATTERNS
+) -> DataFrame:
     """Each example's prediction by the baseline fitted on all the other examples.
 
     Empty if a class has fewer than two rows, as leaving one out would then remove the class.
     """
-    weighted = logistic.patterns(examples).withColumn("intercept", F.lit(1))
-    class_rows = logistic.count_classes(weighted)
+    weighted = patterns(examples).withColumn("intercept", F.lit(1))
+    class_rows = count_classes(weighted)
     if min(class_rows[0], class_rows[1]) < 2:
         scored = examples.limit(0).withColumn("probability", F.lit(0.0))
     else:

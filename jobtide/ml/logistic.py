@@ -14,26 +14,14 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.ml.features import FEATURES, balanced_weights, mapped
+from jobtide.ml.features import FEATURES, balanced_weights, count_classes, mapped, patterns
 from jobtide.ml.holdout import Scorer, held_out_predictions, k_fold
 from jobtide.operators.frames import literal_table
-from jobtide.sources.scratch import materialize
 
 MAX_ITERATIONS = 500
 TOLERANCE = 1e-9
 
 
-def patterns(examples: DataFrame) -> DataFrame:
-    """The distinct examples, their ids aside, with the number of ``rows`` behind each."""
-    values = examples.drop("row_id")
-    return materialize(values.groupBy(*values.columns).agg(F.count("*").alias("rows")))
-
-
-def count_classes(weighted: DataFrame) -> Counter:
-    """The number of ``rows`` of each target."""
-    return Counter(dict(weighted.groupBy("target").agg(F.sum("rows")).collect()))
-
-
 def fit(weighted: DataFrame, class_rows: Counter) -> np.ndarray:
     """The coefficients, then the intercept, fitted on ``patterns`` of both classes.
 

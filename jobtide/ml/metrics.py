@@ -1,4 +1,4 @@
-"""Scores of held-out predictions. Each is a single aggregation over ``target`` and ``prediction``."""
+"""Scores of held-out predictions, all derived from one count of their outcomes."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.ml.holdout import FOLDS
 from jobtide.operators.frames import union_all
 from jobtide.sources.scratch import materialize
 
@@ -57,7 +58,9 @@ def _as_rows(counted: DataFrame, lines: list[dict[str, Column]]) -> DataFrame:
     return counted.agg(F.array(*rows).alias("lines")).select(F.inline("lines"))
 
 
-def per_model(score: Callable[[DataFrame], DataFrame], models: Mapping[str, DataFrame]) -> DataFrame:
+def per_model(
+    score: Callable[[DataFrame], DataFrame], models: Mapping[str, DataFrame]
+) -> DataFrame:
     """Apply ``score`` to the outcomes of several models, naming each in a ``model`` column."""
     return union_all(
         score(counted).select(F.lit(name).alias("model"), "*") for name, counted in models.items()
@@ -98,7 +101,12 @@ def class_report(counted: DataFrame) -> DataFrame:
 
 def cross_validation_scores(counted: DataFrame) -> DataFrame:
     """Accuracy and macro F1 over all folds together, and the spread of the folds' own macro F1."""
-    per_fold = counted.groupBy("fold").agg(_macro_f1().alias("f1"))
+    every_fold = counted.sparkSession.range(FOLDS).toDF("fold")
+    per_fold = (
+        counted.unionByName(every_fold, allowMissingColumns=True)
+        .groupBy("fold")
+        .agg(_macro_f1().alias("f1"))
+    )
     return counted.agg(
         _rows("true").alias("labelled_rows"),
         _accuracy().alias("accuracy"),

@@ -12,12 +12,14 @@ def rank_sql(counts: str, rank: str, *within: str) -> str:
     """SQL that adds ``rank`` by descending ``posting_count`` to the relation named ``counts``.
 
     Ties share a rank and leave gaps. The window runs over the distinct counts only; there are
-    at most sqrt(2n) of those when they sum to n, however many items are ranked.
+    at most sqrt(2n) of those when they sum to n, however many items are ranked, so they
+    are broadcast. That bound holds per group; with ``within``, Spark first measures their size.
     """
     keys = (*within, "posting_count")
     partition = f"PARTITION BY {', '.join(within)}" if within else ""
+    hint = "" if within else "/*+ BROADCAST(tier) */"
     return f"""
-        SELECT item.*, tier.{rank}
+        SELECT {hint} item.*, tier.{rank}
         FROM {counts} item
         JOIN (
             SELECT {", ".join(keys)},

@@ -75,7 +75,9 @@ def employment_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed.select(*PAGE_KEY, "employment_type", "basis")
 
 
-def crawl_log_record(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def crawl_log_record(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Record each crawl run with its pages, postings and outcome, as the table ``crawl_runs``."""
     list_page, detail_page = read_tables(spark, data_dir, "list_page", "detail_page")
     records = runs.run_records(list_page, runs.listed_pages(list_page, detail_page))

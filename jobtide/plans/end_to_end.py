@@ -52,7 +52,9 @@ def pages_to_marts(
     holds, so a restart repeats only unfinished work. Returns the job summary mart.
     """
     store = Store(spark, output_dir)
-    inputs = [Location(spark, path).fingerprint() for path in table_paths(spark, data_dir, *_INPUTS)]
+    inputs = [
+        Location(spark, path).fingerprint() for path in table_paths(spark, data_dir, *_INPUTS)
+    ]
     stages = {
         "extracted_from": lambda draft: _extract(spark, data_dir, draft),
         "loaded_from": lambda draft: _load(store, draft, load_time),

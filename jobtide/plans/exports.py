@@ -10,31 +10,36 @@ from jobtide.load.flatten import flat_postings
 from jobtide.sources import csv_exports
 from jobtide.sources.files import Location
 from jobtide.sources.schemas import POSTING_COLUMNS
-from jobtide.sources.scratch import scratch_path
-from jobtide.sources.store import Store
+from jobtide.sources.scratch import materialize
+from jobtide.sources.store import Draft, Store
 from jobtide.sources.tables import read_skill_dictionary, read_table, read_tables, table_paths
 
 
-def _export_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse a folder of CSV files, or the files archived in its table ``export_file``."""
-    if Location(spark, *table_paths(spark, data_dir, "export_file")).exists():
-        folder = scratch_path(spark)
-        csv_exports.restore_files(read_table(spark, data_dir, "export_file"), folder)
-        files = csv_exports.read_files(spark, folder)
-    else:
+def _export_files(spark: SparkSession, data_dir: str, draft: Draft, unpack: bool) -> DataFrame:
+    """The CSV files in a folder, or those archived in its table ``export_file``."""
+    if not Location(spark, *table_paths(spark, data_dir, "export_file")).exists():
         folder = str(data_dir)
-        files = csv_exports.read_files(spark, folder).union(csv_exports.empty_files(spark, folder))
-    return csv_exports.parse_files(files)
+        return csv_exports.read_files(spark, folder).union(csv_exports.empty_files(spark, folder))
+    archive = read_table(spark, data_dir, "export_file")
+    if not unpack:
+        return archive.withColumn("path", F.col("_metadata.file_path"))
+    folder = draft.folder("export_files")
+    csv_exports.restore_files(archive, folder)
+    return csv_exports.read_files(spark, folder)
 
 
-def export_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_csv_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, unpack: bool = True
+) -> DataFrame:
     """Read CSV exports into the typed table ``postings``; what is broken goes to ``quarantine``.
 
     ``data_dir`` is a folder of CSV files, or holds them archived in the table ``export_file``.
+    An archive is unpacked to ``export_files``, so that the quarantine names files that can be
+    opened and mended. Without ``unpack`` it is parsed where it lies, which is much faster.
     """
     draft = Store(spark, output_dir).draft()
     draft.write_apart(
-        _export_records(spark, data_dir),
+        csv_exports.parse_files(_export_files(spark, data_dir, draft, unpack)),
         F.when(F.isnull("reason"), "postings").otherwise("quarantine"),
         {"postings": ("file_id", *POSTING_COLUMNS), "quarantine": csv_exports.QUARANTINE_COLUMNS},
     )
@@ -46,22 +51,26 @@ def market_report(
     data_dir: str,
     output_dir: str | None = None,
     csv_dir: str | None = None,
+    unpack: bool = True,
 ) -> DataFrame:
     """Analyse CSV exports into a table per chart: structure, top skills, top companies, groups.
 
     ``data_dir`` holds ``skill_keyword`` and, unless ``csv_dir`` names a folder of CSV files,
-    the archived exports.
+    the archived exports, which are read as ``export_csv_ingest`` reads them.
     """
-    postings = _export_records(spark, csv_dir or data_dir).where("reason IS NULL")
-    report = charts.report_sections(postings, read_skill_dictionary(spark, data_dir))
     draft = Store(spark, output_dir).draft()
+    records = csv_exports.parse_files(_export_files(spark, csv_dir or data_dir, draft, unpack))
+    dictionary = read_skill_dictionary(spark, data_dir)
+    report = materialize(charts.report_sections(records.where("reason IS NULL"), dictionary))
     chart = F.substring_index("section", ":", 1)
     draft.write_apart(report, chart, dict.fromkeys(charts.REPORT_CHARTS, report.columns))
     draft.commit()
     return report
 
 
-def posting_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def posting_csv_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Flatten the stored tables into the spreadsheet-ready folder ``csv`` and read it back."""
     tables = read_tables(spark, data_dir, "job_posting", "company", "job_skill")
     flat = flat_postings(*tables, read_skill_dictionary(spark, data_dir))

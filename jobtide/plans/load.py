@@ -11,6 +11,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobtide.analytics.marts import follow_new_version
 from jobtide.load import flatten, purge, upsert
 from jobtide.load.backfill import backfill_labels
 from jobtide.load.companies import feed_companies, resolve_companies
@@ -65,7 +66,8 @@ def company_id_assign(
     store = Store(spark, output_dir)
     (company,) = _current(store, data_dir, "company")
     resolved = resolve_companies(feed_companies(_valid_feed(spark, data_dir)), company)
-    store.publish({"company": upsert.with_new_companies(company, resolved, load_timestamp(load_time))})
+    extended = upsert.with_new_companies(company, resolved, load_timestamp(load_time))
+    follow_new_version(store.publish({"company": extended}))
     return resolved.drop("company_key")
 
 
@@ -93,13 +95,13 @@ def raw_layer_load(
     """
     draft = Store(spark, output_dir).draft()
     layer = load_feed(draft, read_table(spark, data_dir, "posting_feed"), load_timestamp(load_time))
-    draft.commit()
+    follow_new_version(draft.commit())
 
     postings = flatten.with_crawl_time(layer.job_posting, layer.crawl_log)
-    postings = flatten.with_skill_set(flatten.with_company(postings, layer.company), layer.job_skill)
-    return postings.select(
-        "url", "crawl_log_id", "crawled_at", "company_name", "company_size", *_POSTING_VALUES, "skills"
-    )
+    postings = flatten.with_company(postings, layer.company)
+    postings = flatten.with_skill_set(postings, layer.job_skill)
+    parents = ("crawl_log_id", "crawled_at", "company_name", "company_size")
+    return postings.select("url", *parents, *_POSTING_VALUES, "skills")
 
 
 def _merge_time(store: Store) -> datetime:
@@ -124,7 +126,7 @@ def raw_layer_upsert(
     created_at = load_timestamp(load_time or _merge_time(store))
     draft = store.draft()
     upsert.merge_feed(draft, stored, read_table(spark, data_dir, "posting_feed"), created_at)
-    draft.commit(merge_started_at=None)
+    follow_new_version(draft.commit(merge_started_at=None))
 
     postings = flatten.with_company(store.read("job_posting"), store.read("company"))
     return (
@@ -146,7 +148,7 @@ def cascade_purge(spark: SparkSession, data_dir: str, output_dir: str | None = N
     draft = store.draft()
     deletions = draft.write("deleted_rows", purge.plan_deletions(requests, stored))
     draft.write_all(purge.without_deleted(stored, deletions))
-    draft.commit()
+    follow_new_version(draft.commit())
     return deletions
 
 
@@ -157,5 +159,6 @@ def label_backfill(spark: SparkSession, data_dir: str, output_dir: str | None =
     changed = filled.where("employment_filled OR city_filled").select(
         "id", "employment_type", "city", "employment_filled", "city_filled"
     )
-    store.publish({"job_posting": conform(filled, "job_posting"), "filled_labels": changed})
+    tables = {"job_posting": conform(filled, "job_posting"), "filled_labels": changed}
+    follow_new_version(store.publish(tables))
     return store.read("filled_labels")

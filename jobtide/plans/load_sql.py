@@ -109,7 +109,8 @@ COMPANY_MASTER = f"WITH {FEED} SELECT * EXCLUDE (company_key) FROM companies"
 
 COMPANY_ID_ASSIGN = f"WITH {FEED}, {_RESOLVED} SELECT * EXCLUDE (company_key) FROM resolved"
 
-POSTING_DEDUP = f"WITH {FEED} SELECT row_id, run_id, url, company, {_VALUES}, sightings FROM earliest"
+POSTING_DEDUP = f"""
+    WITH {FEED} SELECT row_id, run_id, url, company, {_VALUES}, sightings FROM earliest"""
 
 SKILL_BRIDGE = f"""
     WITH {FEED}

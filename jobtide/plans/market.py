@@ -54,7 +54,9 @@ def crawl_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.run_changes(read_table(spark, data_dir, "posting_feed"))
 
 
-def dashboard_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dashboard_dataset(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish every number on the dashboard as ``dashboard`` and, for the page, as JSON lines."""
     panels = charts.dashboard(*read_tables(spark, data_dir, "job_posting", "company", "job_skill"))
     draft = Store(spark, output_dir).draft()

@@ -102,7 +102,8 @@ CRAWL_RUN_CHANGES = f"""
         FROM feed GROUP BY source_url, run_id
         WINDOW board AS (PARTITION BY source_url ORDER BY min(crawled_at), run_id)),
     pages AS (
-        SELECT source_url, run_id, page, arg_min(content, row_id) AS content FROM feed GROUP BY ALL),
+        SELECT source_url, run_id, page, arg_min(content, row_id) AS content
+        FROM feed GROUP BY ALL),
     kept AS (
         SELECT runs.source_url, runs.run_id, count(earlier.page) AS n,
                count(earlier.page) FILTER (earlier.content IS DISTINCT FROM pages.content) AS edited

@@ -42,12 +42,17 @@ def mart_entry_level_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_company_hiring_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much and how broadly each company hires."""
-    return run_sql(marts.COMPANY_HIRING_VOLUME, **_tables(spark, data_dir, "job_posting", "company"))
+    return run_sql(
+        marts.COMPANY_HIRING_VOLUME, **_tables(spark, data_dir, "job_posting", "company")
+    )
+
 
+def mart_publish(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Make the five marts queryable by name, and give the size of each.
 
-def mart_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make the five marts queryable by name in this session, and give the size of each."""
-    marts.publish_marts(spark, data_dir)
+    They are views of this session and, with ``database``, also of that database in the catalog.
+    """
+    marts.publish_marts(spark, data_dir, database)
     return marts.mart_sizes(spark)
 
 

@@ -86,7 +86,7 @@ def logistic_leave_one_out(
 def forest_leave_one_out(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Every labelled posting predicted by 100 trees that never saw it, published with ``scores``."""
+    """Every labelled posting predicted by 100 trees that never saw it; publishes ``scores``."""
     return _publish_held_out(forest.leave_one_out(_examples(spark, data_dir)), output_dir)
 
 

@@ -41,7 +41,9 @@ def stored_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skill_count_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings whose stored skill count disagrees with their skill rows."""
-    return reconcile.skill_count_mismatches(*read_tables(spark, data_dir, "job_posting", "job_skill"))
+    return reconcile.skill_count_mismatches(
+        *read_tables(spark, data_dir, "job_posting", "job_skill")
+    )
 
 
 def crawl_log_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,9 +75,11 @@ REPOST_CLUSTERS = f"""
                {trimmed("company")} AS employer, {trimmed("position_name")} AS title
         FROM posting_feed WHERE {trimmed("url")} NOTNULL AND employer NOTNULL AND title NOTNULL),
     links AS (
-        SELECT DISTINCT a.page, b.page AS other FROM titled a JOIN titled b USING (employer, title)),
+        SELECT DISTINCT a.page, b.page AS other
+        FROM titled a JOIN titled b USING (employer, title)),
     reached(page, other) AS (
         SELECT page, page FROM titled
-        UNION SELECT reached.page, links.other FROM reached JOIN links ON links.page = reached.other)
+        UNION
+        SELECT reached.page, links.other FROM reached JOIN links ON links.page = reached.other)
     SELECT page AS page_url, min(other) AS opening_url, count(*) AS page_count
     FROM reached GROUP BY page"""

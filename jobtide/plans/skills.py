@@ -34,13 +34,15 @@ def selected_skill_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_skills_per_category(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
-    """Each position category's five leading skills and the share of its postings asking for each."""
+    """Each position category's five leading skills, with their share of its postings."""
     return skills.category_leaders(*_postings_and_skills(spark, data_dir), limit)
 
 
 def monthly_skill_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skill demand from month to month."""
-    return skills.monthly_trend(*read_tables(spark, data_dir, "crawl_log", "job_posting", "job_skill"))
+    return skills.monthly_trend(
+        *read_tables(spark, data_dir, "crawl_log", "job_posting", "job_skill")
+    )
 
 
 def skill_count_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,34 +55,42 @@ def reference_counts(stored: StoredLayer, broken: DataFrame) -> DataFrame:
     )
 
 
-def _unique_keys() -> dict[str, dict[str, Column]]:
-    """Each table's unique keys beside its id, compared as the load compares them."""
-    return {
-        "company": {"company_name": fold("company_name")},
-        "job_posting": {"url": url_key("url")},
-        "job_skill": {"skill_name": F.concat_ws(" ", "posting_id", fold("skill_name"))},
+def _key(number: str | None = None, text: Column | None = None) -> Column:
+    """A key value in a shape that all keys share, without turning ids into text."""
+    return F.struct(
+        (F.col(number) if number else F.lit(0)).cast("bigint").alias("number"),
+        (F.lit("") if text is None else text).alias("text"),
+    )
+
+
+def _unique_keys(table: str) -> dict[str, Column]:
+    """The unique keys of a table, compared as the load compares them."""
+    natural = {
+        "company": {"company_name": _key(text=fold("company_name"))},
+        "job_posting": {"url": _key(text=url_key("url"))},
+        "job_skill": {"skill_name": _key("posting_id", fold("skill_name"))},
     }
+    return {"id": _key("id"), **natural.get(table, {})}
 
 
-def key_faults(stored: StoredLayer) -> DataFrame:
+def key_faults(stored: StoredLayer, foreign_keys: Mapping = FOREIGN_KEYS) -> DataFrame:
     """Per ``key_name``, the ``surplus`` rows that repeat a value and the ``dangling`` uses of it.
 
     Rows that own a key value and rows that refer to it meet in one aggregation, without joins.
     """
     uses = []
     for name, table in stored._asdict().items():
-        owned = {"id": F.col("id").cast("string"), **_unique_keys().get(name, {})}
-        keys = {f"{name}.{column}": value for column, value in owned.items()}
-        for child, column, parent in FOREIGN_KEYS.values():
+        keys = {f"{name}.{column}": value for column, value in _unique_keys(name).items()}
+        for child, column, parent in foreign_keys.values():
             if child == name:
-                keys[f"{parent}.id"] = F.col(column).cast("string")
+                keys[f"{parent}.id"] = _key(column)
         values = table.select(stacked(keys, "key_name", "value"))
         uses.append(values.withColumn("owns", F.col("key_name").startswith(f"{name}.")))
 
     owners = F.col("owners")
     return (
         union_all(uses)
-        .groupBy("key_name", "value")
+        .groupBy("key_name", "value.number", "value.text")
         .agg(F.count_if("owns").alias("owners"), F.count("*").alias("rows"))
         .groupBy("key_name")
         .agg(
@@ -126,7 +136,7 @@ def constraint_report(stored: StoredLayer) -> DataFrame:
     counted = []
     for name, checks in _column_checks().items():
         # Listing the unique keys with no rows keeps them in the report for an empty table.
-        unique = {f"{key}:unique": F.lit(False) for key in ("id", *_unique_keys().get(name, {}))}
+        unique = {f"{key}:unique": F.lit(False) for key in _unique_keys(name)}
         counts = (
             cell
             for check, broken in (checks | unique).items()
@@ -134,11 +144,14 @@ def constraint_report(stored: StoredLayer) -> DataFrame:
         )
         table = getattr(stored, name).agg(F.create_map(*counts).alias("counts"))
         counted.append(table.select(F.explode("counts").alias("check", "rows")))
-    counted.append(key_faults(stored).selectExpr("key_name || ':unique' AS check", "surplus AS rows"))
+    repeated = key_faults(stored, foreign_keys={})
+    counted.append(repeated.selectExpr("key_name || ':unique' AS check", "surplus AS rows"))
 
     parts = F.split("check", "[.:]")
     return (
         union_all(counted)
-        .groupBy(parts[0].alias("table_name"), parts[1].alias("column_name"), parts[2].alias("rule"))
+        .groupBy(
+            parts[0].alias("table_name"), parts[1].alias("column_name"), parts[2].alias("rule")
+        )
         .agg(F.sum("rows").alias("violating_rows"))
     )

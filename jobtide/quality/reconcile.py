@@ -9,7 +9,9 @@ from jobtide.functions.urls import page_url
 
 
 def _with_skill_rows(job_posting: DataFrame, job_skill: DataFrame) -> DataFrame:
-    counts = job_skill.groupBy(F.col("posting_id").alias("id")).agg(F.count("*").alias("skill_rows"))
+    counts = job_skill.groupBy(F.col("posting_id").alias("id")).agg(
+        F.count("*").alias("skill_rows")
+    )
     return job_posting.join(counts, "id", "left").fillna({"skill_rows": 0})
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from jobtide.crawl.details import fetch_texts, first_fetch
 from jobtide.functions.keywords import RuleBook, SkillDictionary
 from jobtide.functions.numbers import percent
-from jobtide.operators.frames import literal_table, row_count, union_all
+from jobtide.operators.frames import literal_table, row_count
 
 
 def conformance(job_posting: DataFrame, company: DataFrame, rules: RuleBook) -> DataFrame:
@@ -35,17 +35,15 @@ def hit_counts(job_posting: DataFrame, company: DataFrame, rules: RuleBook) -> D
 
     Rows are first counted by the set of rules they match, of which there are few.
     """
-    tried_on = {
-        "employment": (job_posting, "position_name"),
-        "position_category": (job_posting, "position_name"),
-        "city": (job_posting, "location_detail"),
-        "company_size": (company, "company_name"),
-    }
+
+    def matches(table: DataFrame, **texts: str) -> DataFrame:
+        per_set = (rules.matching_ids(rule_set, F.col(text)) for rule_set, text in texts.items())
+        return table.select(F.explode(F.array(*per_set)).alias("rule_ids"))
+
+    title = "position_name"
     counts = (
-        union_all(
-            table.select(rules.matching_ids(rule_set, F.col(text)).alias("rule_ids"))
-            for rule_set, (table, text) in tried_on.items()
-        )
+        matches(job_posting, employment=title, position_category=title, city="location_detail")
+        .union(matches(company, company_size="company_name"))
         .groupBy("rule_ids")
         .count()
         .select("count", F.posexplode_outer("rule_ids").alias("precedence", "rule_id"))
@@ -74,7 +72,9 @@ def substring_inflation(detail_page: DataFrame, dictionary: SkillDictionary) ->
         )
         return F.array_compact(F.array(*ids).cast("array<bigint>"))
 
-    pages = first_fetch(fetch_texts(detail_page), hits(False).alias("any"), hits(True).alias("whole"))
+    pages = first_fetch(
+        fetch_texts(detail_page), hits(False).alias("any"), hits(True).alias("whole")
+    )
     counts = (
         pages.select("whole", F.explode("any").alias("keyword_id"))
         .groupBy("keyword_id")

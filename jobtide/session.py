@@ -11,6 +11,9 @@ _STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording a call site for every Column makes compiling the rule tables several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Batches, folds and iterations repeat the same plans; let them share their generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 _SQL_DEFAULTS = {
@@ -26,6 +29,16 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def sql_defaults(spark: SparkSession) -> dict[str, str]:
+    """The SQL settings that the jobs prefer wherever the session has none of its own."""
+    defaults = dict(_SQL_DEFAULTS)
+    if is_local(spark):
+        cores = str(spark.sparkContext.defaultParallelism)
+        defaults["spark.sql.shuffle.partitions"] = cores
+        defaults["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = cores
+    return defaults
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
@@ -34,13 +47,7 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-
-    defaults = dict(_SQL_DEFAULTS)
-    if is_local(spark):
-        cores = str(spark.sparkContext.defaultParallelism)
-        defaults["spark.sql.shuffle.partitions"] = cores
-        defaults["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = cores
-    for key, value in defaults.items():
+    for key, value in sql_defaults(spark).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -1,10 +1,11 @@
-"""The twelve-column CSV export: writing it, reading it back, and taking in files of unknown state."""
+"""The twelve-column CSV export: writing it, reading it back, and taking in untrusted files."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobtide.functions.binding import settled
 from jobtide.functions.csv_text import BYTE_ORDER_MARK, has_open_quote, split_fields, split_records
 from jobtide.functions.text import empty_to_null
 from jobtide.operators.frames import literal_table
@@ -52,7 +53,9 @@ def restore_files(export_file: DataFrame, path: str) -> None:
 
 def _identified(files: DataFrame) -> DataFrame:
     named_id = F.regexp_extract("path", r".*/file_id=(-?\d+)/", 1).try_cast("bigint")
-    return files.select(F.coalesce(named_id, F.xxhash64("path")).alias("file_id"), "path", "csv_text")
+    return files.select(
+        F.coalesce(named_id, F.xxhash64("path")).alias("file_id"), "path", "csv_text"
+    )
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
@@ -60,7 +63,9 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
 
     The id comes from a ``file_id=<id>`` folder, or else is a hash of the file's path.
     """
-    files = spark.read.schema("csv_text string").text(path, wholetext=True, recursiveFileLookup=True)
+    files = spark.read.schema("csv_text string").text(
+        path, wholetext=True, recursiveFileLookup=True
+    )
     return _identified(files.select(F.col("_metadata.file_path").alias("path"), "csv_text"))
 
 
@@ -103,7 +108,7 @@ def parse_files(files: DataFrame) -> DataFrame:
         .select("file_id", "path", "file_fault", F.posexplode_outer(to_report))
         .withColumnsRenamed({"pos": "record_no", "col": "record"})
         .where(rejected | (F.col("record_no") > 0))
-        .withColumn("fields", split_fields(F.col("record")))
+        .select("*", settled(split_fields(F.col("record")).alias("fields")))
         .withColumn(
             "reason", F.coalesce("file_fault", _record_fault(F.col("record"), F.col("fields")))
         )

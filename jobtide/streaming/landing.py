@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.operators.parallel import spread
@@ -33,10 +35,9 @@ def open_streams(store: Store, data_dir: str, *tables: str) -> list[DataFrame]:
     spark = store.spark
     folders = dict(zip(tables, table_paths(spark, data_dir, *tables)))
     single_files = [name for name in tables if not Location(spark, folders[name]).is_folder()]
+    files = BACKLOG_BATCHES * math.ceil(spark.sparkContext.defaultParallelism / BACKLOG_BATCHES)
     copies = {
-        f"landed_{name}": spread(
-            spark.read.schema(SCHEMAS[name]).parquet(folders[name]), at_least=BACKLOG_BATCHES
-        )
+        f"landed_{name}": spread(spark.read.schema(SCHEMAS[name]).parquet(folders[name]), files)
         for name in single_files
         if f"landed_{name}" not in store
     }

@@ -76,8 +76,7 @@ def start_fetch_health(
         "retries": F.col("is_retry"),
     }
     new_fetches = track_arrivals(fetches, fetches.columns).where("is_new")
-    changes = new_fetches.select(
-        "hour_start", "kind", *(counts.cast("bigint").alias(name) for name, counts in counters.items())
-    )
+    increments = (applies.cast("bigint").alias(name) for name, applies in counters.items())
+    changes = new_fetches.select("hour_start", "kind", *increments)
     store.declare(FETCH_HEALTH.name, changes.schema)
     return publish_batches(changes, store, "fetch_health", FETCH_HEALTH.add, every)

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from jobtide.session import sql_defaults
 from jobtide.sources.store import Draft, Store
 
 # No row may be dropped for lateness, so state is never evicted and must not live on the heap.
@@ -65,9 +66,8 @@ def start(writer: DataStreamWriter, store: Store, name: str, every: str | None)
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     checkpoint = f"{store.root}/_checkpoints/{name}"
-    cores = str(store.spark.sparkContext.defaultParallelism)
     # A stream copies the session's settings when it starts, so the caller's can be put back.
-    with _unless_set(store.spark, {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": cores}):
+    with _unless_set(store.spark, _STATE_DEFAULTS | sql_defaults(store.spark)):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 

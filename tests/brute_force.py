@@ -105,7 +105,8 @@ def _rules(folder):
 def label(folder, rule_set, text, default=None):
     for rule in _rules(folder):
         case = str.lower if rule["ignore_case"] else str
-        if rule["rule_set"] == rule_set and text is not None and case(rule["keyword"]) in case(text):
+        matches = text is not None and case(rule["keyword"]) in case(text)
+        if matches and rule["rule_set"] == rule_set:
             return rule["label_name"]
     return default
 
@@ -239,13 +240,16 @@ def market_report(folder):
         for name in ("position_category", "employment_type", "company_size", "city"):
             sections[name][(row[name] or "").strip() or "기타(미표기)"] += 1
         sections["company"].update({(row["company"] or "").strip()} - {""})
-        sections["skill"].update({name.strip() for name in (row["skills"] or "").split(", ")} - {""})
+        sections["skill"].update(
+            {name.strip() for name in (row["skills"] or "").split(", ")} - {""}
+        )
     for entry in table_rows(folder, "skill_keyword"):
         if entry["skill_group"] is not None:
             name = entry["skill_name"]
             sections[f"group:{entry['skill_group']}"][name] = sections["skill"][name]
     for section, counts in sections.items():
         ranked = sorted(counts.items(), key=lambda entry: (-entry[1], entry[0]))
-        for rank, (item, count) in enumerate(ranked[: {"skill": 20, "company": 10}.get(section)], 1):
+        limit = {"skill": 20, "company": 10}.get(section)
+        for rank, (item, count) in enumerate(ranked[:limit], start=1):
             pct = percent(count, len(rows))
             yield dict(section=section, item=item, posting_count=count, pct=pct, item_rank=rank)

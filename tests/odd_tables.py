@@ -123,10 +123,13 @@ def _exports(rng):
         header + "\n" + "".join(f'a"b,\\,,,,,,,{count},,,u\r\n' for count in counts),
         header + '\nshort,row\n,,,,,,,,,,,\n,,,,,,,,,,,,\n \n""\n',
     ]
-    return [{"file_id": number - 1, "csv_text": text} for number, text in enumerate(texts + texts[7:8])]
+    return [
+        {"file_id": number - 1, "csv_text": text} for number, text in enumerate(texts + texts[7:8])
+    ]
 
 
 def _stored(rng):
+    endings = ["", "#c-1", "#C-1", "?a#b"]
     postings = [
         {
             "id": number * 3,
@@ -140,8 +143,9 @@ def _stored(rng):
             "duration": rng.choice(BLANKS),
             "salary": rng.choice(["협의", *BLANKS]),
             "skill_count": rng.choice([0, 0, 1, 2, 3, 4, -5, 200]),
-            "url": f"https://a.example/archives/{number // 4}{['', '#c-1', '#C-1', '?a#b'][number % 4]}",
-            "created_at": datetime(rng.choice([2024, 2026]), 1, 1) - rng.choice([0, 1]) * timedelta.resolution,
+            "url": f"https://a.example/archives/{number // 4}{endings[number % 4]}",
+            "created_at": datetime(rng.choice([2024, 2026]), 1, 1)
+            - rng.choice([0, 1]) * timedelta.resolution,
         }
         for number in range(160)
         if number % 7
@@ -154,7 +158,11 @@ def _stored(rng):
     ]
     return {
         "crawl_log": [
-            {"id": run, "crawled_at": datetime(2025, [1, 2, 3, 5, 12][run % 5], 28), "total_rows": run}
+            {
+                "id": run,
+                "crawled_at": datetime(2025, [1, 2, 3, 5, 12][run % 5], 28),
+                "total_rows": run,
+            }
             for run in range(1, 10)
         ],
         "company": [
@@ -190,10 +198,12 @@ def _list_html(rng):
         attributes = rng.choice(['href="{}"', "id=x HREF='{}'", 'title="a > href=b" href = {} x'])
         title = rng.choice(["{}｜{}"] * 3 + ["<b> {} </b>&#65372;<i>&nbsp;{}</i>", "{}｜{}｜2"])
         title = rng.choice([title] * 6 + ["｜{1}", "{0}｜ ", "{}|{}", "가｜나다", "<img alt='a｜bcd'>"])
-        anchor = f"<a {attributes.format(href)}>{title.format(rng.choice(COMPANIES), rng.choice(TITLES))}</A>"
+        title = title.format(rng.choice(COMPANIES), rng.choice(TITLES))
+        anchor = f"<a {attributes.format(href)}>{title}</A>"
         return rng.choice(["{}"] * 6 + ["<!-- {} -->", "<script>{}</script>"]).format(anchor)
 
-    return f"<!DOCTYPE html><abbr href='/archives/1'>x</abbr><a name=top>1 < 2</a>{'<li>'.join(link() for _ in range(9))}"
+    links = "<li>".join(link() for _ in range(9))
+    return f"<!DOCTYPE html><abbr href='/archives/1'>x</abbr><a name=top>1 < 2</a>{links}"
 
 
 def _detail_html(rng):
@@ -218,7 +228,8 @@ def _detail_html(rng):
             '<div class="entry-content"><img src=x></div>{}',
         ]
     )
-    return f"<title>제목</title><style>.entry-content{{}}</style>{holder.format(body)}<aside>판교</aside>"
+    head = "<title>제목</title><style>.entry-content{}</style>"
+    return f"{head}{holder.format(body)}<aside>판교</aside>"
 
 
 def _fetches(rng, count, page):
@@ -250,13 +261,21 @@ def _pages(rng):
         "list_page": [
             *_fetches(rng, 24, list_page),
             {"fetch_id": 100, "run_id": 5, "html": "<p>no postings</p>"},
-            *({"fetch_id": 100 + run_id, "run_id": run_id, "html": one_link} for run_id in (6, 7, 8)),
+            *(
+                {"fetch_id": 100 + run_id, "run_id": run_id, "html": one_link}
+                for run_id in (6, 7, 8)
+            ),
             {"fetch_id": 110, "run_id": 8, "page_no": 2, "url": "second", "http_status": 429},
         ],
         "detail_page": [
             *_fetches(rng, 90, detail_page),
             *(
-                {"fetch_id": 100 + run_id, "run_id": run_id, "url": "https://a.example/archives/1", "html": ""}
+                {
+                    "fetch_id": 100 + run_id,
+                    "run_id": run_id,
+                    "url": "https://a.example/archives/1",
+                    "html": "",
+                }
                 for run_id in (7, 8, 9)
             ),
         ],
@@ -274,5 +293,7 @@ def build(seed):
         "posting_feed": _feed(rng),
         "export_file": _exports(rng),
         "label_rule": [dict(zip(rule_columns, (n, *rule))) for n, rule in enumerate(RULES)][::-1],
-        "skill_keyword": [dict(zip(keyword_columns, (n, *k))) for n, k in enumerate(KEYWORDS)][::-1],
+        "skill_keyword": [
+            dict(zip(keyword_columns, (n, *k))) for n, k in enumerate(KEYWORDS)
+        ][::-1],
     }

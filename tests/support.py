@@ -86,11 +86,14 @@ def assert_same_rows(actual, expected):
     def floats(row):
         return [row[name] for name in sorted(row) if isinstance(row[name], float)]
 
-    ours, theirs = (
-        sorted((exact_part(row), floats(row)) for row in rows_of(side)) for side in (actual, expected)
-    )
+    def comparable(rows):
+        return sorted((exact_part(row), floats(row)) for row in rows_of(rows))
+
+    ours, theirs = comparable(actual), comparable(expected)
     for got, wanted in zip(ours, theirs):
-        close = all(math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12) for a, b in zip(got[1], wanted[1]))
+        close = all(
+            math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12) for a, b in zip(got[1], wanted[1])
+        )
         assert got[0] == wanted[0] and close, f"{got} != {wanted}"
     assert len(ours) == len(theirs)
 
@@ -137,4 +140,13 @@ def stopping_at_commit(number, after=False):
 def final_plan(frame):
     """The physical plan that Spark settled on while running ``frame``."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
+    kept, skip_from = [], None
+    for line in frame._jdf.queryExecution().executedPlan().toString().split("\n"):
+        depth = line.find("- ")
+        if skip_from is not None and 0 <= depth <= skip_from:
+            skip_from = None
+        if skip_from is None and "== Initial Plan ==" in line:
+            skip_from = depth
+        if skip_from is None:
+            kept.append(line)
+    return "\n".join(kept)

@@ -4,12 +4,21 @@ import pytest
 
 from jobtide.cli import JOBS
 from jobtide.operators import joins
-from jobtide.plans import exports_sql, load_sql, market_sql, marts_sql, quality_sql, skills_sql, streams_sql
+from jobtide.plans import (
+    exports_sql,
+    load_sql,
+    market_sql,
+    marts_sql,
+    quality_sql,
+    skills_sql,
+    streams_sql,
+)
 from tests.support import assert_same_rows, configured, duck
 
+MODULES = (exports_sql, load_sql, marts_sql, market_sql, skills_sql, quality_sql, streams_sql)
 SQL = {
     name: getattr(module, name.upper())
-    for module in (exports_sql, load_sql, marts_sql, market_sql, skills_sql, quality_sql, streams_sql)
+    for module in MODULES
     for name in JOBS
     if hasattr(module, name.upper())
 }

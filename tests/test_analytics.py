@@ -10,7 +10,7 @@ import pytest
 from jobtide import domain
 from jobtide.analytics.marts import MARTS
 from jobtide.analytics.running_summary import RunningSummary
-from jobtide.plans import market, marts, marts_sql, quality, skills
+from jobtide.plans import load, market, marts, marts_sql, quality, skills
 from jobtide.plans.shared_sql import STORED_SKILLS, trimmed
 from jobtide.sources.store import Store
 from jobtide.sources.tables import STORED_TABLES, read_tables
@@ -41,7 +41,9 @@ ORDERS = {
     marts.mart_entry_level_postings: lambda row: -row.crawled_at.timestamp(),
     marts.mart_company_hiring_volume: lambda row: -row.total_postings,
     marts.top_ten_skills: lambda row: (-row.posting_count, row.skill_name),
-    marts.size_skill_demand: lambda row: (declared(domain.COMPANY_SIZES, row.company_size), -row.cnt),
+    marts.size_skill_demand: lambda row: (
+        declared(domain.COMPANY_SIZES, row.company_size), -row.cnt
+    ),
     marts.employment_distribution: lambda row: -row.posting_count,
     marts.city_postings_avg_skills: lambda row: -row.posting_count,
 }
@@ -63,7 +65,24 @@ def test_published_marts_follow_the_stored_tables(spark, odd_dir, tmp_path):
     assert_same_rows(marts.mart_publish(spark, tmp_path), marts.mart_publish(spark, tmp_path))
     deliver(1)
     for name in MARTS:
-        assert_same_rows(spark.sql(f"SELECT * FROM {name}"), duck(odd_dir, getattr(marts_sql, name.upper())))
+        assert_same_rows(
+            spark.sql(f"SELECT * FROM {name}"), duck(odd_dir, getattr(marts_sql, name.upper()))
+        )
+
+
+def test_marts_follow_a_new_version_and_can_be_saved_for_other_sessions(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        company=[{"id": 1, "company_name": "Acme"}],
+        job_posting=[{"id": 1}, {"id": 2}],
+        delete_request=[{"request_id": 1, "posting_id": 2}],
+    )
+    marts.mart_publish(spark, folder)
+    load.cascade_purge(spark, folder, output_dir=folder)
+    assert spark.table("mart_job_summary").first().posting_count == 1
+
+    marts.mart_publish(spark, folder, database="market")
+    assert spark.newSession().table("market.mart_job_summary").first().posting_count == 1
 
 
 def test_sql_report_saves_each_answer_and_takes_new_questions(spark, odd_dir, tmp_path):
@@ -72,7 +91,9 @@ def test_sql_report_saves_each_answer_and_takes_new_questions(spark, odd_dir, tm
     store = Store(spark, tmp_path)
     assert len(store.names) == 6
     for name in store.names:
-        assert_same_rows(store.read(name), duck(odd_dir, getattr(marts_sql, name.upper(), question)))
+        assert_same_rows(
+            store.read(name), duck(odd_dir, getattr(marts_sql, name.upper(), question))
+        )
 
 
 def test_the_dashboard_is_replaced_whole(spark, small_data_dir, odd_dir, tmp_path):
@@ -111,7 +132,9 @@ def test_frequent_skill_sets(spark, any_dir):
     stacks, postings = stacks_in(any_dir)
 
     def extensions(chosen, holders):
-        later = Counter(name for stack in holders for name in stack if not chosen or name > chosen[-1])
+        later = Counter(
+            name for stack in holders for name in stack if not chosen or name > chosen[-1]
+        )
         for name, count in later.items():
             if count * 100 >= postings:
                 yield {
@@ -120,7 +143,9 @@ def test_frequent_skill_sets(spark, any_dir):
                     "posting_count": count,
                     "demand_rate_pct": percent(count, postings),
                 }
-                yield from extensions([*chosen, name], [stack for stack in holders if name in stack])
+                yield from extensions(
+                    [*chosen, name], [stack for stack in holders if name in stack]
+                )
 
     assert_same_rows(skills.frequent_skill_sets(spark, any_dir), extensions([], stacks))
 
@@ -146,7 +171,9 @@ def test_greedy_study_order(spark, any_dir):
         best = min(counts, key=lambda name: (-counts[name], name))
         reached += counts[best]
         unreached = [stack for stack in unreached if best not in stack]
-        expected.append((len(expected) + 1, best, counts[best], reached, percent(reached, postings)))
+        expected.append(
+            (len(expected) + 1, best, counts[best], reached, percent(reached, postings))
+        )
     assert sorted(map(tuple, skills.greedy_study_order(spark, any_dir).collect())) == expected
 
 
@@ -157,7 +184,9 @@ def test_skill_reach_is_within_its_error(spark, any_dir):
                    count(DISTINCT position_name) AS titles
             FROM {STORED_SKILLS} JOIN job_posting ON id = posting_id GROUP BY 1""",
     )
-    estimates = {row["skill_name"]: row for row in rows_of(skills.approx_skill_reach(spark, any_dir))}
+    estimates = {
+        row["skill_name"]: row for row in rows_of(skills.approx_skill_reach(spark, any_dir))
+    }
     assert len(estimates) == len(exact)
     for row in exact:
         estimate = estimates[row["skill_name"]]
@@ -182,18 +211,25 @@ def test_volume_quantiles_are_within_their_error(spark, any_dir):
 def long_tail_dir(tmp_path):
     """Far more companies than the sketch tracks, with some just either side of its limits."""
     names = [f"rare {n}" for n in range(99_000)]
-    for place, (name, rows) in enumerate({"must": 201, "free": 150, "never": 99, " big": 550}.items()):
+    repeated = {"must": 201, "free": 150, "never": 99, " big": 550}
+    for place, (name, rows) in enumerate(repeated.items()):
         names[place::100] = [name] * rows + names[place::100][rows:]
-    return write_tables(tmp_path, posting_feed=[{"row_id": 1, "company": name} for name in names + ["x"]])
+    return write_tables(
+        tmp_path, posting_feed=[{"row_id": 1, "company": name} for name in names + ["x"]]
+    )
 
 
 @pytest.mark.parametrize("folder", ["data_dir", "odd_dir", "empty_dir", "long_tail_dir"])
 def test_frequent_companies_are_within_their_error(spark, request, folder):
     folder = request.getfixturevalue(folder)
-    names = duck(folder, f"SELECT {trimmed('company')} AS name FROM posting_feed WHERE name NOTNULL")
+    names = duck(
+        folder, f"SELECT {trimmed('company')} AS name FROM posting_feed WHERE name NOTNULL"
+    )
     exact = Counter(row["name"] for row in names)
     found = market.approx_frequent_companies(spark, folder).collect()
-    assert {name for name in exact if exact[name] >= 0.002 * len(names)} <= {row.company for row in found}
+    assert {name for name in exact if exact[name] >= 0.002 * len(names)} <= {
+        row.company for row in found
+    }
     for name, estimate, total in found:
         assert total == len(names)
         assert exact[name] >= 0.001 * total >= abs(estimate - exact[name])
@@ -203,7 +239,9 @@ def test_the_constraint_audit_counts_offending_rows(spark, empty_dir, tmp_path):
     folder = write_tables(
         tmp_path,
         crawl_log=[{"id": 1, "status": "running"}, {"id": 1}],
-        company=[{"id": n, "company_name": name} for n, name in enumerate(["Café", "CAFE", "cafe"])],
+        company=[
+            {"id": n, "company_name": name} for n, name in enumerate(["Café", "CAFE", "cafe"])
+        ],
         job_posting=[
             {"id": 1, "url": "x" * 513, "skill_count": 128},
             {"id": 2, "url": "X" * 255, "employment_type": "파견직", "city": "가" * 30},

@@ -14,7 +14,8 @@ def test_every_parameter_of_every_job_has_a_flag(capsys):
         with pytest.raises(SystemExit):
             cli.main([name, "--help"])
         usage = capsys.readouterr().out
-        for parameter in set(inspect.signature(job).parameters) - {"spark", "data_dir", "output_dir"}:
+        parameters = set(inspect.signature(job).parameters)
+        for parameter in parameters - {"spark", "data_dir", "output_dir"}:
             assert "--" + parameter.replace("_", "-") in usage
 
 
@@ -37,5 +38,6 @@ def test_questions_are_read_from_files(spark, small_data_dir, tmp_path):
     question = tmp_path / "employers.sql"
     question.write_text("SELECT count(*) > 0 AS any FROM company;\n")
     out = str(tmp_path / "out")
-    cli.main(["sql_report", "--input", small_data_dir, "--output", out, "--extra-questions", str(question)])
+    folders = ["--input", small_data_dir, "--output", out]
+    cli.main(["sql_report", *folders, "--extra-questions", str(question)])
     assert Store(spark, out).read("employers").first().any

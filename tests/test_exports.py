@@ -4,6 +4,8 @@ import csv
 from collections import Counter
 from pathlib import Path
 
+import pytest
+
 from jobtide.analytics.charts import REPORT_CHARTS
 from jobtide.plans import exports
 from jobtide.sources.schemas import CSV_HEADER
@@ -12,9 +14,10 @@ from tests import brute_force as plain
 from tests.support import assert_same_rows, rows_of
 
 
-def test_every_record_is_either_typed_or_quarantined(spark, any_dir, tmp_path):
+@pytest.mark.parametrize("unpack", [True, False])
+def test_every_record_is_either_typed_or_quarantined(spark, any_dir, tmp_path, unpack):
     good, bad = plain.ingest(any_dir)
-    assert_same_rows(exports.export_csv_ingest(spark, any_dir, tmp_path), good)
+    assert_same_rows(exports.export_csv_ingest(spark, any_dir, tmp_path, unpack), good)
     quarantine = rows_of(Store(spark, tmp_path).read("quarantine"))
     assert Counter(row["file_id"] for row in quarantine) == bad
     assert all(row["reason"] for row in quarantine)
@@ -52,7 +55,9 @@ def test_market_report_and_its_charts(spark, any_dir, tmp_path):
         assert_same_rows(Store(spark, tmp_path).read(chart), shown)
 
 
-def test_an_export_replaces_the_last_and_can_be_read_by_anyone(spark, small_data_dir, odd_dir, tmp_path):
+def test_an_export_replaces_the_last_and_can_be_read_by_anyone(
+    spark, small_data_dir, odd_dir, tmp_path
+):
     exports.posting_csv_export(spark, small_data_dir, tmp_path)
     exported = rows_of(exports.posting_csv_export(spark, odd_dir, tmp_path))
     (folder,) = Store(spark, tmp_path).paths("csv")

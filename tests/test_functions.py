@@ -46,7 +46,9 @@ def test_clean_trims_unicode_white_space_only(spark):
 def test_fold_ignores_exactly_case_and_accents(spark, names):
     def folded(name):
         letters = unicodedata.normalize("NFD", name.lower().replace("ς", "σ"))
-        return unicodedata.normalize("NFC", "".join(c for c in letters if not unicodedata.combining(c)))
+        return unicodedata.normalize(
+            "NFC", "".join(c for c in letters if not unicodedata.combining(c))
+        )
 
     assert evaluate(spark, text.fold, names) == [folded(name) for name in names]
 
@@ -67,8 +69,18 @@ def test_every_half_is_rounded_away_from_zero(spark):
 
 
 def test_links_resolve_like_the_standard_library(spark):
-    paths = [path + end for path in jumbles(["a/", "../", "./", "b.c/"], 150, 5) for end in ("", "..", "x")]
-    hrefs = [f"{root}{path}{tail}" for path in paths if path for root in ("", "/") for tail in ("", "?q=/../#f")]
+    paths = [
+        path + end
+        for path in jumbles(["a/", "../", "./", "b.c/"], 150, 5)
+        for end in ("", "..", "x")
+    ]
+    hrefs = [
+        f"{root}{path}{tail}"
+        for path in paths
+        if path
+        for root in ("", "/")
+        for tail in ("", "?q=/../#f")
+    ]
     page = F.lit("https://board.example:81/deep/list?page=2")
     expected = {href: urljoin("https://board.example:81/", href) for href in hrefs} | {
         "//other.example/a/../b": "https://other.example/b",
@@ -96,7 +108,7 @@ def test_query_parameters_are_not_mistaken_for_entities(spark):
 
 def test_content_of_tag_soup_matches_the_standard_parser(spark):
     pieces = [
-        *("<div>", "</div>", "</DIV >", "<p>", "</p>", "<br/>", "<div/>", "<divx>", "<b title='>'>"),
+        *("<div>", "</div>", "</DIV >", "<p>", "</p>", "<br/>", "<div/>", "<divx>", "<b id='>'>"),
         *('<div class="x entry-content">', "<P CLASS=post-content>", "<div class='post-content'/>"),
         *("<i data-class=post-content>", "<i title=' class=post-content'>", "<!-- </div> -->"),
         *("<script>'<div class=post-content>'</script>", "<STYLE>a>b{}</style>", "<!DOCTYPE html>"),
@@ -126,7 +138,9 @@ def test_an_unclosed_anchor_ends_at_the_next(spark):
     def titles(page):
         return F.transform(markup.anchors(page), lambda anchor: markup.anchor_title(anchor))
 
-    check(spark, titles, {"<a href=1> one <b> more <a href=2>two<!-- </a> --> ": ["onemore", "two"]})
+    check(
+        spark, titles, {"<a href=1> one <b> more <a href=2>two<!-- </a> --> ": ["onemore", "two"]}
+    )
 
 
 def test_labelled_values(spark):
@@ -143,7 +157,9 @@ def test_labelled_values(spark):
 
 
 def test_rule_order_decides_rather_than_place_in_the_text(spark):
-    rules = RuleBook([Rule(2, "city", "second", "Pm ", True), Rule(1, "city", "first", "A.", False)])
+    rules = RuleBook(
+        [Rule(2, "city", "second", "Pm ", True), Rule(1, "city", "first", "A.", False)]
+    )
     labels = {"PM A.": "first", "pm a.": "second", "pm": "기타", "Ab": "기타", None: "기타"}
     check(spark, lambda place: rules.label("city", place), labels)
     check(spark, lambda place: rules.matching_ids("city", place), {"PM A.": [1, 2], None: []})

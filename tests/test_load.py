@@ -12,7 +12,14 @@ from jobtide.sources.schemas import SCHEMAS
 from jobtide.sources.store import Store
 from jobtide.sources.tables import STORED_TABLES
 from tests import brute_force as plain
-from tests.support import assert_same_rows, duck, rows_of, stopping_at_commit, table_rows, write_tables
+from tests.support import (
+    assert_same_rows,
+    duck,
+    rows_of,
+    stopping_at_commit,
+    table_rows,
+    write_tables,
+)
 
 LOAD_TIME = datetime(2026, 3, 8, 2, 30)
 
@@ -67,7 +74,9 @@ def test_a_stopped_first_load_publishes_nothing_and_restarts_cleanly(spark, odd_
     with stopping_at_commit(1):
         load.raw_layer_load(spark, odd_dir, tmp_path)
     assert Store(spark, tmp_path).names == []
-    assert_same_rows(load.raw_layer_load(spark, odd_dir, tmp_path), duck(odd_dir, load_sql.RAW_LAYER_LOAD))
+    assert_same_rows(
+        load.raw_layer_load(spark, odd_dir, tmp_path), duck(odd_dir, load_sql.RAW_LAYER_LOAD)
+    )
 
 
 @pytest.mark.parametrize("damage", [lambda runs: runs.union(runs), lambda runs: runs.limit(1)])
@@ -116,7 +125,9 @@ def test_new_companies_are_added_once(spark, odd_dir, tmp_path):
 def test_purge_removes_exactly_the_reported_rows_and_then_nothing(spark, odd_dir, tmp_path):
     with stopping_at_commit(1):
         load.cascade_purge(spark, odd_dir, tmp_path)
-    deleted = {(row.table_name, row.id) for row in load.cascade_purge(spark, odd_dir, tmp_path).collect()}
+    deleted = {
+        (row.table_name, row.id) for row in load.cascade_purge(spark, odd_dir, tmp_path).collect()
+    }
     remaining = {
         name: [row for row in table_rows(odd_dir, name) if (name, row["id"]) not in deleted]
         for name in STORED_TABLES
@@ -144,7 +155,9 @@ def expected_summary(folder, scratch):
     feed = [row | runs[row["run_id"]] | {"row_id": n} for n, row in enumerate(postings)]
     loaded = duck(write_tables(scratch / "feed", posting_feed=feed), load_sql.RAW_LAYER_LOAD)
     rows = [row | {"id": n, "company_id": n} for n, row in enumerate(loaded)]
-    return duck(write_tables(scratch / "stored", job_posting=rows, company=rows), marts_sql.MART_JOB_SUMMARY)
+    return duck(
+        write_tables(scratch / "stored", job_posting=rows, company=rows), marts_sql.MART_JOB_SUMMARY
+    )
 
 
 def test_pages_become_marts(spark, any_dir, tmp_path):
@@ -161,7 +174,9 @@ def test_pages_to_marts_resumes_and_notices_new_input(spark, odd_dir, empty_dir,
         end_to_end.pages_to_marts(spark, odd_dir, out)
     extracted = Store(spark, out).paths("postings")
 
-    assert_same_rows(end_to_end.pages_to_marts(spark, odd_dir, out), expected_summary(odd_dir, tmp_path))
+    assert_same_rows(
+        end_to_end.pages_to_marts(spark, odd_dir, out), expected_summary(odd_dir, tmp_path)
+    )
     end_to_end.pages_to_marts(spark, odd_dir, out)
     assert (Store(spark, out).paths("postings"), Store(spark, out).version) == (extracted, 2)
     assert end_to_end.pages_to_marts(spark, empty_dir, out).isEmpty()

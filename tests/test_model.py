@@ -6,6 +6,7 @@ from functools import cache
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from jobtide.ml import features, forest, holdout, leave_one_out, logistic
 from jobtide.ml.features import FEATURES
@@ -35,7 +36,9 @@ def examples(folder):
     encoded = []
     for row, *indexes in zip(rows, *places):
         flags = [int(text in cleaned(row, "skills")) for text in FLAGGED]
-        values = [row["skill_count"] or 0, sizes.get(cleaned(row, "company_size"), 0), *indexes, *flags]
+        values = [
+            row["skill_count"] or 0, sizes.get(cleaned(row, "company_size"), 0), *indexes, *flags
+        ]
         target = TARGETS[cleaned(row, "employment_type")]
         encoded.append({"row_id": row["row_id"], "target": target, **dict(zip(FEATURES, values))})
     return encoded
@@ -124,7 +127,9 @@ def test_class_weights(spark, any_dir):
 
 def test_unseen_values_get_the_next_index(spark, tmp_path):
     rows = [("신입", "부산"), ("경력", None), (None, "부산"), (" ", "화성"), ("파견직", "금성")]
-    feed = [{"row_id": n, "employment_type": kind, "city": city} for n, (kind, city) in enumerate(rows)]
+    feed = [
+        {"row_id": n, "employment_type": kind, "city": city} for n, (kind, city) in enumerate(rows)
+    ]
     feed = read_table(spark, write_tables(tmp_path, posting_feed=feed), "posting_feed")
     encoded = features.encode(features.unlabelled_rows(feed), features.training_set(feed)[1])
     assert sorted(map(tuple, encoded.select("row_id", "city_idx").collect())) == [(2, 1), (3, 2)]
@@ -152,10 +157,14 @@ def test_cross_validated_chances_are_those_of_exact_fits(spark, labelled_dir):
     ("folder", "max_refitted", "tolerance"),
     [("odd_dir", 2_000, 1e-5), ("small_data_dir", 2_000, 1e-5), ("data_dir", 0, 1e-3)],
 )
-def test_leave_one_out_chances_are_those_of_exact_refits(spark, request, folder, max_refitted, tolerance):
+def test_leave_one_out_chances_are_those_of_exact_refits(
+    spark, request, folder, max_refitted, tolerance
+):
     folder = request.getfixturevalue(folder)
     x, y = matrices(folder)
-    predictions = leave_one_out.logistic_predictions(model.model_features(spark, folder), max_refitted)
+    predictions = leave_one_out.logistic_predictions(
+        model.model_features(spark, folder), max_refitted
+    )
     (probability,) = columns_of(predictions, "probability")
     exact = [chance(x[n] @ exact_fit(np.delete(x, n, 0), np.delete(y, n))) for n in range(len(y))]
     assert np.abs(probability - exact).max() < tolerance
@@ -163,8 +172,11 @@ def test_leave_one_out_chances_are_those_of_exact_refits(spark, request, folder,
 
 def test_leave_one_out_scores_describe_the_predictions(spark, data_dir, tmp_path):
     expected = []
-    for name, job in {"logistic": model.logistic_leave_one_out, "forest": model.forest_leave_one_out}.items():
-        target, prediction = columns_of(job(spark, data_dir, tmp_path / name), "target", "prediction")
+    jobs = {"logistic": model.logistic_leave_one_out, "forest": model.forest_leave_one_out}
+    for name, job in jobs.items():
+        target, prediction = columns_of(
+            job(spark, data_dir, tmp_path / name), "target", "prediction"
+        )
         assert np.array_equal(target, matrices(data_dir)[1])
         assert mean_recall(target, prediction) >= 0.68
         scores = {
@@ -191,7 +203,9 @@ def test_every_row_misses_the_same_number_of_bags():
     assert missed == {forest.BAGS_MISSED}
 
 
-@pytest.mark.parametrize("predict", [logistic.cross_validate, forest.cross_validate, forest.leave_one_out])
+@pytest.mark.parametrize(
+    "predict", [logistic.cross_validate, forest.cross_validate, forest.leave_one_out]
+)
 def test_a_row_is_predicted_without_its_own_target(spark, odd_dir, predict):
     known = model.model_features(spark, odd_dir)
     own = known.row_id == examples(odd_dir)[0]["row_id"]
@@ -205,8 +219,25 @@ def test_forests_do_not_depend_on_row_order_or_partitions(spark, odd_dir, tmp_pa
     feed = table_rows(odd_dir, "posting_feed")
     random.Random(2).shuffle(feed)
     first = rows_of(model.forest_cv_predictions(spark, odd_dir))
-    with configured(spark, {"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.enabled": "false"}):
-        assert_same_rows(model.forest_cv_predictions(spark, write_tables(tmp_path, posting_feed=feed)), first)
+    other_cluster = {"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.enabled": "false"}
+    with configured(spark, other_cluster):
+        assert_same_rows(
+            model.forest_cv_predictions(spark, write_tables(tmp_path, posting_feed=feed)), first
+        )
+
+
+def test_a_forest_on_blocks_of_rows_agrees_with_one_on_single_rows(spark, data_dir, monkeypatch):
+    known = model.model_features(spark, data_dir)
+    copies = known.withColumn("row_id", F.explode(F.sequence(F.lit(0), F.lit(4))))
+    encodings = spark.range(0)
+
+    def shares(blocks):
+        monkeypatch.setattr(forest, "BLOCKS", blocks)
+        fitted = forest.FinalForest.fit(copies, encodings)
+        assert fitted.class_rows.total() == 5 * len(examples(data_dir))
+        return fitted.model.featureImportances.toArray()
+
+    assert np.abs(shares(blocks=10_000) - shares(blocks=2_000)).max() < 0.05
 
 
 def test_confusion_matrix(spark, data_dir, held_out, trained):
@@ -228,7 +259,9 @@ def test_confusion_matrix(spark, data_dir, held_out, trained):
 
 def test_classification_report(spark, data_dir, held_out, trained):
     target, prediction, _ = held_out["forest"]
-    counts = np.array([np.bincount(rows) for rows in (target, prediction, target[target == prediction])])
+    counts = np.array(
+        [np.bincount(rows) for rows in (target, prediction, target[target == prediction])]
+    )
     support, predicted, correct = counts
     scores = np.array([correct / predicted, correct / support, 2 * correct / (support + predicted)])
     expected = {
@@ -261,7 +294,9 @@ def test_training_scores(held_out, trained):
 
 
 def test_importances_are_those_of_the_saved_forest(spark, data_dir, trained):
-    ranked = sorted(rows_of(model.feature_importance(spark, data_dir)), key=lambda row: row["place"])
+    ranked = sorted(
+        rows_of(model.feature_importance(spark, data_dir)), key=lambda row: row["place"]
+    )
     shares = [row["importance"] for row in ranked]
     assert len(shares) == 12 and shares == sorted(shares, reverse=True)
     assert 0.99 < sum(shares) <= 1 + 1e-9
@@ -275,11 +310,15 @@ def test_importances_are_those_of_the_saved_forest(spark, data_dir, trained):
 
 def test_unlabelled_postings_are_scored_by_the_reloaded_forest(spark, data_dir, trained):
     feed = table_rows(data_dir, "posting_feed")
-    category = {r["row_id"]: r["position_category"] for r in feed if not cleaned(r, "employment_type")}
+    category = {
+        r["row_id"]: r["position_category"] for r in feed if not cleaned(r, "employment_type")
+    }
     scored = rows_of(model.unlabelled_employment_predict(spark, data_dir))
 
     def mean_chance(name):
-        return statistics.mean(row["probability"] for row in scored if category[row["row_id"]] == name)
+        return statistics.mean(
+            row["probability"] for row in scored if category[row["row_id"]] == name
+        )
 
     assert sorted(row["row_id"] for row in scored) == sorted(category)
     assert mean_chance("데이터사이언티스트") > mean_chance("기타")
@@ -287,7 +326,9 @@ def test_unlabelled_postings_are_scored_by_the_reloaded_forest(spark, data_dir,
         (False, 0, "비경력직(신입/인턴)"),
         (True, 1, "경력·계약직"),
     }
-    assert_same_rows(model.unlabelled_employment_predict(spark, data_dir, model_dir=trained.root), scored)
+    assert_same_rows(
+        model.unlabelled_employment_predict(spark, data_dir, model_dir=trained.root), scored
+    )
 
 
 def test_a_feed_of_one_class_is_predicted_as_that_class(spark, tmp_path):
@@ -296,8 +337,13 @@ def test_a_feed_of_one_class_is_predicted_as_that_class(spark, tmp_path):
     assert model.logistic_baseline_fit(spark, folder).isEmpty()
     assert model.logistic_leave_one_out(spark, folder).isEmpty()
     assert {row.importance for row in model.feature_importance(spark, folder).collect()} == {0}
-    for job in (model.logistic_cv_predictions, model.forest_cv_predictions, model.unlabelled_employment_predict):
-        assert {(row.probability, row.prediction) for row in job(spark, folder).collect()} == {(1, 1)}
+    for job in (
+        model.logistic_cv_predictions,
+        model.forest_cv_predictions,
+        model.unlabelled_employment_predict,
+    ):
+        scored = job(spark, folder).collect()
+        assert {(row.probability, row.prediction) for row in scored} == {(1, 1)}
 
 
 def test_reports_on_an_empty_feed_are_all_zeros(spark, empty_dir, tmp_path):

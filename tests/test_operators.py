@@ -39,7 +39,9 @@ def largest_share(frame):
 def test_sliced_lookup_equals_a_plain_join(spark, skewed, how):
     parents = spark.range(900).selectExpr("id AS key", "id * 2 AS value")
     with configured(spark, NO_BROADCAST):
-        assert_same_rows(joins.lookup(skewed, parents, "key", "id", how), skewed.join(parents, "key", how))
+        assert_same_rows(
+            joins.lookup(skewed, parents, "key", "id", how), skewed.join(parents, "key", how)
+        )
 
 
 def test_lookup_spreads_a_hot_key_over_tasks(spark, skewed):
@@ -79,13 +81,18 @@ def test_numbers_are_consecutive_across_partitions(spark):
 
 
 def test_ranks_equal_those_of_a_window(spark):
-    counts = spark.range(2_000).selectExpr("id", "nullif(id % 3, 0) AS kind", "id % 41 AS posting_count")
+    counts = spark.range(2_000).selectExpr(
+        "id", "nullif(id % 3, 0) AS kind", "id % 41 AS posting_count"
+    )
     by_count = Window.orderBy(F.desc("posting_count"))
     assert_same_rows(with_rank(counts, "r"), counts.withColumn("r", F.rank().over(by_count)))
     assert_same_rows(
-        with_rank(counts, "r", "kind"), counts.withColumn("r", F.rank().over(by_count.partitionBy("kind")))
+        with_rank(counts, "r", "kind"),
+        counts.withColumn("r", F.rank().over(by_count.partitionBy("kind"))),
     )
-    assert [(row.id, row.place) for row in top_items(counts, "id", 2).collect()] == [(40, 1), (81, 2)]
+    assert [(row.id, row.place) for row in top_items(counts, "id", 2).collect()] == [
+        (40, 1), (81, 2)
+    ]
 
 
 def test_components_of_long_chains_stars_and_random_graphs(spark):

@@ -59,7 +59,9 @@ def test_late_files_and_repeated_batches_change_nothing(spark, odd_dir, tmp_path
 
 
 @pytest.mark.parametrize("after", [False, True], ids=["before publishing", "after publishing"])
-@pytest.mark.parametrize("job", [streams.stream_fetch_health, streams.stream_first_seen_urls], ids=name_of)
+@pytest.mark.parametrize(
+    "job", [streams.stream_fetch_health, streams.stream_first_seen_urls], ids=name_of
+)
 def test_counters_survive_a_stop_in_the_middle_of_a_batch(spark, odd_dir, tmp_path, job, after):
     with stopping_at_commit(4, after):
         job(spark, odd_dir, tmp_path)
@@ -70,7 +72,9 @@ def test_counters_survive_a_stop_in_the_middle_of_a_batch(spark, odd_dir, tmp_pa
 
 def test_each_invalid_row_is_quarantined_once_with_its_reasons(spark, odd_dir, tmp_path):
     streams.stream_feed_upsert(spark, odd_dir, tmp_path)
-    reasons = feed.QUARANTINE.read(Store(spark, tmp_path)).selectExpr("row_id", "inline(violations)")
+    reasons = feed.QUARANTINE.read(Store(spark, tmp_path)).selectExpr(
+        "row_id", "inline(violations)"
+    )
     assert_same_rows(reasons, duck(odd_dir, load_sql.FEED_VALIDATION))
 
 
@@ -109,5 +113,7 @@ def test_a_merged_table_keeps_few_parts(spark, tmp_path):
         table.add(store, draft, spark.range(batch_id + 1).selectExpr("id", "1L AS n"), batch_id)
         draft.commit()
         parts.append(len(store.paths("sums")))
-        assert dict(table.read(store).collect()) == {n: batch_id + 1 - n for n in range(batch_id + 1)}
+        assert dict(table.read(store).collect()) == {
+            n: batch_id + 1 - n for n in range(batch_id + 1)
+        }
     assert parts == [1, 1, 2, 1, 2, 2, 3, 1]
