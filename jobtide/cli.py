@@ -5,10 +5,12 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.analytics.marts import publish_marts
@@ -24,6 +26,7 @@ from jobtide.plans import (
     skills,
     streams,
 )
+from jobtide.quality.constraints import ConstraintError
 from jobtide.session import build_session
 from jobtide.sources.store import Store
 
@@ -83,13 +86,7 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, print the start of its result and say where its outputs are."""
-    arguments = _parser().parse_args(argv)
-    logging.basicConfig(format="%(levelname)s %(message)s")
-    logging.getLogger("jobtide").setLevel(logging.INFO)
-    spark = build_session(arguments.master)
-
+def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job, output = arguments.job, arguments.output
     options = {name: value for name, value in vars(arguments).items() if name in _OPTIONS}
     if "output_dir" in inspect.signature(job).parameters:
@@ -99,8 +96,20 @@ def main(argv: Sequence[str] | None = None) -> None:
         if output:
             result = Store(spark, output).publish({job.__name__: result}).read(job.__name__)
 
-    result.show(arguments.show, truncate=40)
+    if arguments.show:
+        result.show(arguments.show, truncate=40)
     if output:
         store = Store(spark, output)
         for name in store.names:
             print(f"{name}: {', '.join(store.paths(name))}")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one job, print the start of its result and say where its outputs are."""
+    arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("jobtide").setLevel(logging.INFO)
+    try:
+        _run(build_session(arguments.master), arguments)
+    except (FileNotFoundError, AnalysisException, ConstraintError) as error:
+        sys.exit(f"jobtide: {str(error).strip()}")

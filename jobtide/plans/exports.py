@@ -2,30 +2,30 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.analytics import charts
 from jobtide.load.flatten import flat_postings
 from jobtide.sources import csv_exports
-from jobtide.sources.files import Location
 from jobtide.sources.schemas import POSTING_COLUMNS
 from jobtide.sources.scratch import materialize
 from jobtide.sources.store import Draft, Store
-from jobtide.sources.tables import read_skill_dictionary, read_table, read_tables, table_paths
+from jobtide.sources.tables import has_table, read_skill_dictionary, read_table, read_tables
+
+log = logging.getLogger(__name__)
 
 
 def _export_files(spark: SparkSession, data_dir: str, draft: Draft, unpack: bool) -> DataFrame:
     """The CSV files in a folder, or those archived in its table ``export_file``."""
-    if not Location(spark, *table_paths(spark, data_dir, "export_file")).exists():
-        folder = str(data_dir)
-        return csv_exports.read_files(spark, folder).union(csv_exports.empty_files(spark, folder))
+    if not has_table(spark, data_dir, "export_file"):
+        return csv_exports.read_files(spark, str(data_dir))
     archive = read_table(spark, data_dir, "export_file")
-    if not unpack:
-        return archive.withColumn("path", F.col("_metadata.file_path"))
-    folder = draft.folder("export_files")
-    csv_exports.restore_files(archive, folder)
-    return csv_exports.read_files(spark, folder)
+    if unpack:
+        return csv_exports.restore_files(archive, draft.folder("export_files"))
+    return archive.withColumn("path", F.col("_metadata.file_path"))
 
 
 def export_csv_ingest(
@@ -43,6 +43,8 @@ def export_csv_ingest(
         F.when(F.isnull("reason"), "postings").otherwise("quarantine"),
         {"postings": ("file_id", *POSTING_COLUMNS), "quarantine": csv_exports.QUARANTINE_COLUMNS},
     )
+    if set_aside := draft.read("quarantine").count():
+        log.warning("%d files or records were quarantined", set_aside)
     return draft.commit().read("postings")
 
 

@@ -22,6 +22,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_CSV_FILES = "*.{csv,CSV}"
+
 QUARANTINE_COLUMNS = ("file_id", "path", "record_no", "reason", "record")
 
 
@@ -42,41 +44,50 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     return reader.csv(path)
 
 
-def restore_files(export_file: DataFrame, path: str) -> None:
-    """Unpack the table of archived exports into one ``file_id=<id>`` folder per file.
+def _identified(files: DataFrame) -> DataFrame:
+    named_id = F.regexp_extract("path", r".*/file_id=(-?\d+)/", 1).try_cast("bigint")
+    return files.withColumn("file_id", F.coalesce(named_id, F.xxhash64("path")))
+
+
+def _whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    reader = spark.read.schema("csv_text string")
+    files = reader.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=pattern)
+    return files.select(F.col("_metadata.file_path").alias("path"), "csv_text")
+
+
+def restore_files(export_file: DataFrame, folder: str) -> DataFrame:
+    """Unpack archived exports into one ``file_id=<id>`` folder each, and read them from there.
 
     Each file gains a final CRLF, the one ending that cannot change how its records are read.
     """
     files = spread(export_file.select("file_id", "csv_text"))
-    files.write.partitionBy("file_id").text(path, lineSep="\r\n")
+    files.write.partitionBy("file_id").text(folder, lineSep="\r\n")
+    return _identified(_whole_files(export_file.sparkSession, folder, "*.txt"))
 
 
-def _identified(files: DataFrame) -> DataFrame:
-    named_id = F.regexp_extract("path", r".*/file_id=(-?\d+)/", 1).try_cast("bigint")
-    return files.select(
-        F.coalesce(named_id, F.xxhash64("path")).alias("file_id"), "path", "csv_text"
-    )
-
-
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per non-empty file below ``path``: ``file_id``, ``path`` and ``csv_text``.
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per CSV file below ``folder``: ``path``, ``csv_text`` and ``file_id``.
 
     The id comes from a ``file_id=<id>`` folder, or else is a hash of the file's path.
     """
-    files = spark.read.schema("csv_text string").text(
-        path, wholetext=True, recursiveFileLookup=True
+    files = _whole_files(spark, folder, _CSV_FILES)
+    names = files.inputFiles()
+    if not names:
+        raise FileNotFoundError(f"{folder} has no CSV files")
+
+    # Spark lists files of zero bytes but never scans them. This scan reads only paths.
+    scanned = spark.read.format("binaryFile").load(
+        folder, recursiveFileLookup=True, pathGlobFilter=_CSV_FILES
+    )
+    listed = literal_table(spark, zip(names), "name string")
+    empty = listed.select(_short_form("name")).subtract(
+        scanned.select(_short_form("_metadata.file_path"))
     )
-    return _identified(files.select(F.col("_metadata.file_path").alias("path"), "csv_text"))
+    return _identified(files.union(empty.withColumn("csv_text", F.lit(""))))
 
 
-def empty_files(spark: SparkSession, path: str) -> DataFrame:
-    """The rows that ``read_files`` lacks: Spark lists files of zero bytes but never scans them."""
-    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    listed = literal_table(spark, zip(files.inputFiles()), "path string")
-    scanned = files.select(F.col("_metadata.file_path").alias("path"))
-    same_form = F.regexp_replace("path", r"\A(\w+):///", "$1:/").alias("path")
-    unscanned = listed.select(same_form).subtract(scanned.select(same_form))
-    return _identified(unscanned.withColumn("csv_text", F.lit("")))
+def _short_form(uri: str) -> Column:
+    return F.regexp_replace(uri, r"\A(\w+):///", "$1:/")
 
 
 def _record_fault(record: Column, fields: Column) -> Column:

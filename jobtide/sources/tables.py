@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from jobtide.functions.keywords import Rule, RuleBook, SkillDictionary, SkillKeyword
+from jobtide.sources.files import Location
 from jobtide.sources.schemas import SCHEMAS
 from jobtide.sources.store import Store
 
@@ -30,12 +31,25 @@ class StoredLayer(NamedTuple):
 STORED_TABLES = StoredLayer._fields
 
 
+def _path(store: Store, name: str) -> str | None:
+    if name in store:
+        return store.paths(name)[0]
+    plain = Location(store.spark, f"{store.root}/{name}.parquet")
+    return str(plain) if plain.exists() else None
+
+
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether ``data_dir`` holds the table."""
+    return _path(Store(spark, data_dir), name) is not None
+
+
 def table_paths(spark: SparkSession, data_dir: str, *names: str) -> list[str]:
     """Where the named tables lie, all as of the same version of ``data_dir``."""
     store = Store(spark, data_dir)
-    return [
-        store.paths(name)[0] if name in store else f"{store.root}/{name}.parquet" for name in names
-    ]
+    paths = {name: _path(store, name) for name in names}
+    if missing := [name for name in names if paths[name] is None]:
+        raise FileNotFoundError(f"{data_dir} has no table {', '.join(missing)}")
+    return list(paths.values())
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -41,3 +41,13 @@ def test_questions_are_read_from_files(spark, small_data_dir, tmp_path):
     folders = ["--input", small_data_dir, "--output", out]
     cli.main(["sql_report", *folders, "--extra-questions", str(question)])
     assert Store(spark, out).read("employers").first().any
+
+
+@pytest.mark.parametrize(
+    ("job", "message"),
+    [("kpi_row", "has no table job_posting, company"), ("export_csv_ingest", "has no CSV files")],
+)
+def test_a_folder_without_the_input_is_reported_in_one_line(spark, tmp_path, job, message):
+    (tmp_path / "notes.txt").write_text("not a table")
+    with pytest.raises(SystemExit, match=message):
+        cli.main([job, "--input", str(tmp_path)])
