@@ -68,12 +68,12 @@ def run_summaries(postings: DataFrame) -> DataFrame:
     return _most_frequent(once).unionByName(_figures(once), allowMissingColumns=True)
 
 
-def _successive_runs(sighted: DataFrame) -> DataFrame:
+def _successive_runs(pages: DataFrame) -> DataFrame:
     """Each board's runs, numbered so that ``turn`` - 1 is the run before.
 
     Numbering all runs at once spares a board with very many runs a window of its own.
     """
-    runs = sighted.groupBy("source_url", "run_id").agg(F.min("crawled_at").alias("started_at"))
+    runs = pages.groupBy("source_url", "run_id").agg(F.min("seen_at").alias("started_at"))
     turns = number_rows(runs, "turn", ["source_url", "started_at", "run_id"])
     before = turns.selectExpr("source_url", "turn + 1 AS turn", "run_id AS previous_run_id")
     return materialize(turns.join(before, ["source_url", "turn"], "left").drop("started_at"))
@@ -89,11 +89,12 @@ def run_changes(feed: DataFrame) -> DataFrame:
         clean("url").alias("url"),
         F.struct(*(clean(name).alias(name) for name in WATCHED_COLUMNS)).alias("content"),
     ).where("url IS NOT NULL")
-    runs = _successive_runs(sighted)
-    turns = lookup(sighted, runs.drop("previous_run_id"), ["source_url", "run_id"], "row_id")
-    versions = first_per_key(
-        turns.select("turn", "url", "row_id", "content"), ["turn", "url"], ["row_id"]
+    run_key = ["source_url", "run_id"]
+    pages = materialize(
+        first_per_key(sighted, [*run_key, "url"], ["row_id"], seen_at=F.min("crawled_at"))
     )
+    runs = _successive_runs(pages)
+    versions = lookup(pages, runs.drop("previous_run_id"), run_key, row_id="url")
     earlier = versions.selectExpr("turn + 1 AS turn", "url", "content AS earlier")
 
     counts = (

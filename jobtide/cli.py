@@ -28,7 +28,7 @@ from jobtide.plans import (
 )
 from jobtide.quality.constraints import ConstraintError
 from jobtide.session import build_session
-from jobtide.sources.store import Store
+from jobtide.sources.store import ResumeError, Store
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
@@ -111,5 +111,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("jobtide").setLevel(logging.INFO)
     try:
         _run(build_session(arguments.master), arguments)
-    except (FileNotFoundError, AnalysisException, ConstraintError) as error:
+    except (FileNotFoundError, AnalysisException, ConstraintError, ResumeError) as error:
         sys.exit(f"jobtide: {str(error).strip()}")

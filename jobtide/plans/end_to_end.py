@@ -15,10 +15,9 @@ from jobtide.load.first_load import load_feed
 from jobtide.load.postings import load_timestamp
 from jobtide.operators.joins import lookup
 from jobtide.operators.numbering import number_rows
-from jobtide.sources.files import Location
 from jobtide.sources.schemas import conform
 from jobtide.sources.store import Draft, Store
-from jobtide.sources.tables import read_rules, read_skill_dictionary, read_tables, table_paths
+from jobtide.sources.tables import fingerprints, read_rules, read_skill_dictionary, read_tables
 
 log = logging.getLogger(__name__)
 
@@ -52,9 +51,7 @@ def pages_to_marts(
     holds, so a restart repeats only unfinished work. Returns the job summary mart.
     """
     store = Store(spark, output_dir)
-    inputs = [
-        Location(spark, path).fingerprint() for path in table_paths(spark, data_dir, *_INPUTS)
-    ]
+    inputs = fingerprints(spark, data_dir, *_INPUTS)
     stages = {
         "extracted_from": lambda draft: _extract(spark, data_dir, draft),
         "loaded_from": lambda draft: _load(store, draft, load_time),

@@ -12,7 +12,7 @@ from jobtide.analytics.running_summary import RunningSummary
 from jobtide.load.purge import postings_to_delete
 from jobtide.operators.sql import run_sql
 from jobtide.sources.store import Store
-from jobtide.sources.tables import read_tables
+from jobtide.sources.tables import fingerprints, read_tables
 
 
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
@@ -105,11 +105,15 @@ def sql_report(
 def job_summary_incremental(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Build the stored ``job_summary`` year by year, then take the requested deletions out."""
-    requests, job_posting, company, crawl_log = read_tables(
-        spark, data_dir, "delete_request", "job_posting", "company", "crawl_log"
-    )
-    summary = RunningSummary(Store(spark, output_dir), company)
+    """Build the stored ``job_summary`` year by year, then take the requested deletions out.
+
+    Later batches are applied to the same ``output_dir`` through ``RunningSummary``.
+    """
+    names = ("delete_request", "job_posting", "company", "crawl_log")
+    requests, job_posting, company, crawl_log = read_tables(spark, data_dir, *names)
+    store = Store(spark, output_dir)
+    store.pin("summary_source", fingerprints(spark, data_dir, *names))
+    summary = RunningSummary(store, company)
     for (year,) in sorted(job_posting.select(F.year("created_at")).distinct().collect()):
         # Unlike a filter on the year, a range reaches the scan and skips other years' files.
         first, last = f"{year:04d}-01-01", f"{year:04d}-12-31 23:59:59.999999"

@@ -40,10 +40,18 @@ def _outcomes(examples: DataFrame, models: Mapping[str, Evaluation]) -> dict[str
 
 
 def _publish_held_out(predictions: DataFrame, output_dir: str | None) -> DataFrame:
+    """Publish leave-one-out predictions with their scores, confusion matrix and class report."""
     draft = Store(predictions.sparkSession, output_dir).draft()
     written = draft.write("held_out_predictions", predictions)
-    scores = draft.write("scores", metrics.leave_one_out_scores(metrics.outcomes(written))).first()
-    draft.commit()
+    counted = metrics.outcomes(written)
+    draft.write_all(
+        {
+            "scores": metrics.leave_one_out_scores(counted),
+            "confusion_matrix": metrics.confusion(counted),
+            "classification_report": metrics.class_report(counted),
+        }
+    )
+    scores = draft.commit().read("scores").first()
     log.info("leave-one-out accuracy %.3f (±%.3f)", scores.accuracy, scores.accuracy_std)
     return written
 

@@ -35,7 +35,7 @@ def integrity_audit(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def stored_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many stored rows break each declared value list, length, range and unique key."""
+    """How many stored rows break each required column, value list, length, range and unique key."""
     return constraints.constraint_report(read_stored_layer(spark, data_dir))
 
 

@@ -12,6 +12,7 @@ from jobtide.functions.urls import url_key
 from jobtide.load import validation
 from jobtide.operators.frames import stacked, union_all
 from jobtide.operators.joins import lookup
+from jobtide.sources.schemas import SCHEMAS
 from jobtide.sources.tables import StoredLayer
 
 # Each foreign key's child table, its column and the parent table.
@@ -20,7 +21,14 @@ FOREIGN_KEYS = {
     "posting_run": ("job_posting", "crawl_log_id", "crawl_log"),
     "skill_posting": ("job_skill", "posting_id", "job_posting"),
 }
-RUN_STATUSES = ("success", "partial", "failed")
+OPTIONAL_COLUMNS = ("note", "employment_type", "city", "location_detail", "duration", "salary")
+
+_DECLARED_VALUES = {**validation.DECLARED_VALUES, "status": ("success", "partial", "failed")}
+_MAX_LENGTHS = {
+    **validation.MAX_LENGTHS,
+    "company_name": validation.MAX_LENGTHS["company"],
+    "skill_name": validation.MAX_SKILL_LENGTH,
+}
 
 
 class ConstraintError(ValueError):
@@ -107,51 +115,35 @@ def require_sound_keys(stored: StoredLayer) -> None:
         raise ConstraintError(f"broken keys: {[fault.asDict() for fault in faults]}")
 
 
-def _column_checks() -> dict[str, dict[str, Column]]:
-    """Per table, ``column:kind`` and the condition under which a row breaks it."""
-
-    def length(column: str, limit: int) -> dict[str, Column]:
-        return {f"{column}:length": F.length(column) > limit}
-
-    def declared(column: str, values: tuple[str, ...]) -> dict[str, Column]:
-        return {f"{column}:domain": ~F.col(column).isin(*values)}
-
-    limits, domains = validation.MAX_LENGTHS, validation.DECLARED_VALUES
-    posting = {"skill_count:range": ~F.col("skill_count").between(*validation.SKILL_COUNT_RANGE)}
-    for column in ("position_category", "employment_type"):
-        posting |= declared(column, domains[column])
-    for column in ("position_name", "city", "location_detail", "duration", "salary", "url"):
-        posting |= length(column, limits[column])
-    return {
-        "crawl_log": length("source_url", limits["source_url"]) | declared("status", RUN_STATUSES),
-        "company": length("company_name", limits["company"])
-        | declared("company_size", domains["company_size"]),
-        "job_posting": posting,
-        "job_skill": length("skill_name", validation.MAX_SKILL_LENGTH),
-    }
+def _column_checks(table: str) -> dict[str, Column]:
+    """For each ``column:rule`` of a table, the condition under which a row breaks it."""
+    checks = {}
+    for name in SCHEMAS[table].names:
+        if name not in OPTIONAL_COLUMNS:
+            checks[f"{name}:required"] = F.isnull(name)
+        if name in _DECLARED_VALUES:
+            checks[f"{name}:domain"] = ~F.col(name).isin(*_DECLARED_VALUES[name])
+        if name in _MAX_LENGTHS:
+            checks[f"{name}:length"] = F.length(name) > _MAX_LENGTHS[name]
+        if name == "skill_count":
+            checks[f"{name}:range"] = ~F.col(name).between(*validation.SKILL_COUNT_RANGE)
+    # Listing the unique keys with no rows keeps them in the report for an empty table.
+    return checks | {f"{name}:unique": F.lit(False) for name in _unique_keys(table)}
 
 
 def constraint_report(stored: StoredLayer) -> DataFrame:
-    """How many stored rows break each declared value list, length, range and unique key."""
-    counted = []
-    for name, checks in _column_checks().items():
-        # Listing the unique keys with no rows keeps them in the report for an empty table.
-        unique = {f"{key}:unique": F.lit(False) for key in _unique_keys(name)}
+    """How many stored rows break each required column, value list, length, range and unique key."""
+    repeated = key_faults(stored, foreign_keys={})
+    counted = [repeated.selectExpr("key_name || ':unique' AS check", "surplus AS rows")]
+    for name, table in stored._asdict().items():
         counts = (
             cell
-            for check, broken in (checks | unique).items()
+            for check, broken in _column_checks(name).items()
             for cell in (F.lit(f"{name}.{check}"), F.count_if(broken))
         )
-        table = getattr(stored, name).agg(F.create_map(*counts).alias("counts"))
-        counted.append(table.select(F.explode("counts").alias("check", "rows")))
-    repeated = key_faults(stored, foreign_keys={})
-    counted.append(repeated.selectExpr("key_name || ':unique' AS check", "surplus AS rows"))
+        totals = table.agg(F.create_map(*counts).alias("counts"))
+        counted.append(totals.select(F.explode("counts").alias("check", "rows")))
 
-    parts = F.split("check", "[.:]")
-    return (
-        union_all(counted)
-        .groupBy(
-            parts[0].alias("table_name"), parts[1].alias("column_name"), parts[2].alias("rule")
-        )
-        .agg(F.sum("rows").alias("violating_rows"))
-    )
+    names = ("table_name", "column_name", "rule")
+    parts = (F.split("check", "[.:]")[place].alias(name) for place, name in enumerate(names))
+    return union_all(counted).groupBy(*parts).agg(F.sum("rows").alias("violating_rows"))

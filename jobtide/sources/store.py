@@ -25,6 +25,10 @@ from jobtide.sources.files import Location
 from jobtide.sources.scratch import scratch_path
 
 
+class ResumeError(RuntimeError):
+    """Going on from what an output folder holds would lose rows or count them twice."""
+
+
 class Store:
     """An output folder, as of the newest version that it held when it was opened or written."""
 
@@ -86,6 +90,13 @@ class Store:
         draft.write_all(tables)
         return draft.commit(**notes)
 
+    def pin(self, note: str, source: Any) -> None:
+        """Record what a job accumulates from, and refuse to go on later from anything else."""
+        if note not in self.notes:
+            self.publish({}, **{note: source})
+        elif self.notes[note] != source:
+            raise ResumeError(f"{self.root} was built from other input; use a new output folder")
+
     def declare(self, name: str, schema: StructType) -> None:
         """Publish ``name`` as an empty table unless it exists, so that it can already be read."""
         if name not in self:

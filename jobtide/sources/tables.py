@@ -52,6 +52,11 @@ def table_paths(spark: SparkSession, data_dir: str, *names: str) -> list[str]:
     return list(paths.values())
 
 
+def fingerprints(spark: SparkSession, data_dir: str, *names: str) -> list[str]:
+    """A value that differs once any of the named tables has changed."""
+    return [Location(spark, path).fingerprint() for path in table_paths(spark, data_dir, *names)]
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """The named tables with their declared schemas. Their file lists are fixed at this moment."""
     paths = table_paths(spark, data_dir, *names)

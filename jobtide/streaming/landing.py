@@ -31,17 +31,22 @@ def open_streams(store: Store, data_dir: str, *tables: str) -> list[DataFrame]:
 
     A table that is a folder is followed where it lies. Spark cannot follow a single file, so
     such a table is replayed from a copy in several files, made once in the job's ``store``.
+    Resuming from another folder or a changed file is refused, as all its rows would look new.
     """
     spark = store.spark
-    folders = dict(zip(tables, table_paths(spark, data_dir, *tables)))
-    single_files = [name for name in tables if not Location(spark, folders[name]).is_folder()]
+    paths = table_paths(spark, data_dir, *tables)
+    places = {name: Location(spark, path) for name, path in zip(tables, paths)}
+    single_files = {name: place for name, place in places.items() if not place.is_folder()}
+    for name, place in places.items():
+        store.pin(f"{name}_source", place.fingerprint() if name in single_files else str(place))
+
     files = BACKLOG_BATCHES * math.ceil(spark.sparkContext.defaultParallelism / BACKLOG_BATCHES)
     copies = {
-        f"landed_{name}": spread(spark.read.schema(SCHEMAS[name]).parquet(folders[name]), files)
-        for name in single_files
+        f"landed_{name}": spread(spark.read.schema(SCHEMAS[name]).parquet(str(place)), files)
+        for name, place in single_files.items()
         if f"landed_{name}" not in store
     }
     if copies:
         store.publish(copies)
-    folders.update({name: store.paths(f"landed_{name}")[0] for name in single_files})
-    return [read_stream(spark, folder, name) for name, folder in folders.items()]
+    folders = places | {name: store.paths(f"landed_{name}")[0] for name in single_files}
+    return [read_stream(spark, str(folder), name) for name, folder in folders.items()]

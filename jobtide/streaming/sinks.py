@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from jobtide.session import sql_defaults
-from jobtide.sources.store import Draft, Store
+from jobtide.sources.files import Location
+from jobtide.sources.store import Draft, ResumeError, Store
 
 # No row may be dropped for lateness, so state is never evicted and must not live on the heap.
 _STATE_DEFAULTS = {
@@ -58,6 +59,10 @@ def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[No
             spark.conf.unset(key)
 
 
+def _checkpoint(store: Store, name: str) -> Location:
+    return Location(store.spark, f"{store.root}/_checkpoints/{name}")
+
+
 def start(writer: DataStreamWriter, store: Store, name: str, every: str | None) -> StreamingQuery:
     """Start or resume the stream ``name`` from its checkpoint in ``store``.
 
@@ -65,7 +70,7 @@ def start(writer: DataStreamWriter, store: Store, name: str, every: str | None)
     off the files that have landed so far and ends.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    checkpoint = f"{store.root}/_checkpoints/{name}"
+    checkpoint = str(_checkpoint(store, name))
     # A stream copies the session's settings when it starts, so the caller's can be put back.
     with _unless_set(store.spark, _STATE_DEFAULTS | sql_defaults(store.spark)):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
@@ -85,6 +90,8 @@ def publish_batches(
     shows whether it has already taken effect.
     """
     progress = f"{name}_batch"
+    if progress in store.notes and not _checkpoint(store, name).exists():
+        raise ResumeError(f"{store.root} has lost the checkpoint of {name}")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.notes.get(progress, -1):

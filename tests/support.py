@@ -121,12 +121,15 @@ def configured(spark, settings):
 
 
 @contextmanager
-def stopping_at_commit(number, after=False):
-    """Make the job inside fail just before its n-th commit, or just after it."""
+def stopping_at_commit(number, after=False, noting=None):
+    """Make the job inside fail just before its n-th commit, or just after it.
+
+    With ``noting``, only the commits that record that note are counted.
+    """
     commit, calls = Draft.commit, count(1)
 
     def interrupted(draft, **notes):
-        if next(calls) != number:
+        if (noting and noting not in notes) or next(calls) != number:
             return commit(draft, **notes)
         if after:
             commit(draft, **notes)

@@ -105,7 +105,7 @@ def test_the_dashboard_is_replaced_whole(spark, small_data_dir, odd_dir, tmp_pat
 
 @pytest.mark.parametrize("after", [False, True])
 def test_a_summary_batch_replayed_after_a_stop_counts_once(spark, odd_dir, tmp_path, after):
-    with stopping_at_commit(2, after):
+    with stopping_at_commit(2, after, noting="summary_batches"):
         marts.job_summary_incremental(spark, odd_dir, tmp_path)
     summary = marts.job_summary_incremental(spark, odd_dir, tmp_path)
     assert_same_rows(summary, duck(odd_dir, marts_sql.JOB_SUMMARY_INCREMENTAL))
@@ -238,7 +238,7 @@ def test_frequent_companies_are_within_their_error(spark, request, folder):
 def test_the_constraint_audit_counts_offending_rows(spark, empty_dir, tmp_path):
     folder = write_tables(
         tmp_path,
-        crawl_log=[{"id": 1, "status": "running"}, {"id": 1}],
+        crawl_log=[{"id": 1, "status": "running"}, {"id": 1, "crawled_at": None}],
         company=[
             {"id": n, "company_name": name} for n, name in enumerate(["Café", "CAFE", "cafe"])
         ],
@@ -251,6 +251,7 @@ def test_the_constraint_audit_counts_offending_rows(spark, empty_dir, tmp_path):
     report = quality.stored_constraint_audit(spark, folder).collect()
     assert {row[:3]: row.violating_rows for row in report if row.violating_rows} == {
         ("crawl_log", "id", "unique"): 1,
+        ("crawl_log", "crawled_at", "required"): 1,
         ("crawl_log", "status", "domain"): 1,
         ("company", "company_name", "unique"): 2,
         ("job_posting", "url", "length"): 1,

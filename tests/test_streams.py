@@ -2,12 +2,13 @@
 
 import os
 import random
+import shutil
 
 import pytest
 
 from jobtide.plans import load_sql, marts_sql, streams, streams_sql
 from jobtide.sources.schemas import POSTING_COLUMNS, SCHEMAS
-from jobtide.sources.store import Store
+from jobtide.sources.store import ResumeError, Store
 from jobtide.streaming import feed
 from jobtide.streaming.landing import read_stream
 from jobtide.streaming.sinks import MergedTable
@@ -60,14 +61,29 @@ def test_late_files_and_repeated_batches_change_nothing(spark, odd_dir, tmp_path
 
 @pytest.mark.parametrize("after", [False, True], ids=["before publishing", "after publishing"])
 @pytest.mark.parametrize(
-    "job", [streams.stream_fetch_health, streams.stream_first_seen_urls], ids=name_of
+    ("job", "progress"),
+    [
+        (streams.stream_fetch_health, "fetch_health_batch"),
+        (streams.stream_first_seen_urls, "page_tracking_batch"),
+    ],
 )
-def test_counters_survive_a_stop_in_the_middle_of_a_batch(spark, odd_dir, tmp_path, job, after):
-    with stopping_at_commit(4, after):
+def test_counters_survive_a_stop_within_a_batch(spark, odd_dir, tmp_path, job, progress, after):
+    with stopping_at_commit(2, after, noting=progress):
         job(spark, odd_dir, tmp_path)
-    assert list(Store(spark, tmp_path).notes.values()) == [1 if after else 0]
+    assert Store(spark, tmp_path).notes[progress] == (1 if after else 0)
     assert_same_rows(job(spark, odd_dir, tmp_path), expected(job, odd_dir))
-    assert max(Store(spark, tmp_path).notes.values()) >= 2
+    assert Store(spark, tmp_path).notes[progress] >= 2
+
+
+def test_a_stream_refuses_to_resume_where_it_would_count_rows_twice(
+    spark, odd_dir, small_data_dir, tmp_path
+):
+    streams.stream_skill_demand(spark, odd_dir, tmp_path)
+    with pytest.raises(ResumeError, match="other input"):
+        streams.stream_skill_demand(spark, small_data_dir, tmp_path)
+    shutil.rmtree(tmp_path / "_checkpoints")
+    with pytest.raises(ResumeError, match="lost the checkpoint"):
+        streams.stream_skill_demand(spark, odd_dir, tmp_path)
 
 
 def test_each_invalid_row_is_quarantined_once_with_its_reasons(spark, odd_dir, tmp_path):
