@@ -39,6 +39,7 @@ REPORTED_FEATURES = 12
 BLOCKS = 20_000
 BLOCKS_PER_PARTITION = 20_000
 MIN_PARTITIONS = 4
+WEIGHT_STEPS = 2**16
 
 # A row is in 7 of 11 bags, close to the 63.2% of bootstrap samples that would contain it.
 BAGS = 11
@@ -88,7 +89,12 @@ def _fit(
         impurity="gini",
         **{"seed": SEED, **options},
     )
-    weight = F.col("rows") * mapped(F.col("target"), balanced_weights(class_rows))
+    # Weights with few binary digits add up exactly, in whatever order tasks report them.
+    weights = {
+        target: round(weight * WEIGHT_STEPS) / WEIGHT_STEPS
+        for target, weight in balanced_weights(class_rows).items()
+    }
+    weight = F.col("rows") * mapped(F.col("target"), weights)
     return classifier.fit(training.withColumn("weight", weight))
 
 

@@ -19,7 +19,6 @@ from jobtide.ml.holdout import Scorer, held_out_predictions, k_fold
 from jobtide.operators.frames import literal_table
 
 MAX_ITERATIONS = 500
-TOLERANCE = 1e-9
 
 
 def fit(weighted: DataFrame, class_rows: Counter) -> np.ndarray:
@@ -36,7 +35,6 @@ def fit(weighted: DataFrame, class_rows: Counter) -> np.ndarray:
         regParam=1 / class_rows.total(),
         standardization=False,
         maxIter=MAX_ITERATIONS,
-        tol=TOLERANCE,
     ).fit(assembler.transform(weighted.withColumn("weight", weight)))
     return np.append(model.coefficients.toArray(), model.intercept)
 

@@ -25,7 +25,7 @@ def _export_files(spark: SparkSession, data_dir: str, draft: Draft, unpack: bool
     archive = read_table(spark, data_dir, "export_file")
     if unpack:
         return csv_exports.restore_files(archive, draft.folder("export_files"))
-    return archive.withColumn("path", F.col("_metadata.file_path"))
+    return csv_exports.archived_files(archive)
 
 
 def export_csv_ingest(

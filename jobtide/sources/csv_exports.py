@@ -24,6 +24,7 @@ _DIALECT = {
 
 _CSV_FILES = "*.{csv,CSV}"
 
+LARGE_FILE_BYTES = 8 * 2**20
 QUARANTINE_COLUMNS = ("file_id", "path", "record_no", "reason", "record")
 
 
@@ -52,7 +53,16 @@ def _identified(files: DataFrame) -> DataFrame:
 def _whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     reader = spark.read.schema("csv_text string")
     files = reader.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=pattern)
-    return files.select(F.col("_metadata.file_path").alias("path"), "csv_text")
+    return files.selectExpr(
+        "_metadata.file_path AS path", "_metadata.file_size AS bytes", "csv_text"
+    )
+
+
+def archived_files(export_file: DataFrame) -> DataFrame:
+    """The archived exports in the shape of ``read_files``, without unpacking them."""
+    return export_file.withColumns(
+        {"path": F.lit(None).cast("string"), "bytes": F.octet_length("csv_text")}
+    )
 
 
 def restore_files(export_file: DataFrame, folder: str) -> DataFrame:
@@ -66,7 +76,7 @@ def restore_files(export_file: DataFrame, folder: str) -> DataFrame:
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per CSV file below ``folder``: ``path``, ``csv_text`` and ``file_id``.
+    """One row per CSV file below ``folder``: ``path``, ``bytes``, ``csv_text`` and ``file_id``.
 
     The id comes from a ``file_id=<id>`` folder, or else is a hash of the file's path.
     """
@@ -83,7 +93,7 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
     empty = listed.select(_short_form("name")).subtract(
         scanned.select(_short_form("_metadata.file_path"))
     )
-    return _identified(files.union(empty.withColumn("csv_text", F.lit(""))))
+    return _identified(files.union(empty.withColumns({"bytes": F.lit(0), "csv_text": F.lit("")})))
 
 
 def _short_form(uri: str) -> Column:
@@ -91,7 +101,7 @@ def _short_form(uri: str) -> Column:
 
 
 def _record_fault(record: Column, fields: Column) -> Column:
-    count = fields[POSTING_COLUMNS.index("skill_count")]
+    count = F.get(fields, POSTING_COLUMNS.index("skill_count"))
     is_integer = count.rlike(r"\A-?[0-9]+\z") & count.try_cast("int").isNotNull()
     return (
         F.when(has_open_quote(record), "unclosed quote")
@@ -100,25 +110,37 @@ def _record_fault(record: Column, fields: Column) -> Column:
     )
 
 
-def parse_files(files: DataFrame) -> DataFrame:
-    """Type the records of the files from ``read_files``.
-
-    Gives one row per record after a correct header and one per rejected file. Good records have
-    the posting columns and a null ``reason``; the others have the quarantine columns.
-    """
+def _records(files: DataFrame) -> DataFrame:
+    """The records after each correct header, and the first record of each rejected file."""
     records = F.col("records")
-    header = records[0]
+    header = F.get(records, 0)
     is_header = (split_fields(header) == F.lit(list(CSV_HEADER.values()))) & ~has_open_quote(header)
     file_fault = F.when(F.size(records) == 0, "empty file").when(~is_header, "wrong header")
     rejected = F.col("file_fault").isNotNull()
     to_report = F.when(rejected, F.slice(records, 1, 1)).otherwise(records)
-
-    judged = (
+    return (
         files.withColumn("records", split_records("csv_text"))
         .withColumn("file_fault", file_fault)
         .select("file_id", "path", "file_fault", F.posexplode_outer(to_report))
         .withColumnsRenamed({"pos": "record_no", "col": "record"})
         .where(rejected | (F.col("record_no") > 0))
+    )
+
+
+def parse_files(files: DataFrame) -> DataFrame:
+    """Type the records of the files from ``read_files``, ``restore_files`` or ``archived_files``.
+
+    Gives one row per record after a correct header and one per rejected file. Good records have
+    the posting columns and a null ``reason``; the others have the quarantine columns.
+
+    Where a record ends depends on every quote before it, so one task must find a file's records.
+    Those of a large file are then shared out for the costlier work on their fields.
+    """
+    is_large = F.col("bytes") > LARGE_FILE_BYTES
+    shared_out = _records(files.where(is_large)).repartition("file_id", "record_no")
+    judged = (
+        _records(files.where(~is_large))
+        .union(shared_out)
         .select("*", settled(split_fields(F.col("record")).alias("fields")))
         .withColumn(
             "reason", F.coalesce("file_fault", _record_fault(F.col("record"), F.col("fields")))

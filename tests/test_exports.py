@@ -8,6 +8,7 @@ import pytest
 
 from jobtide.analytics.charts import REPORT_CHARTS
 from jobtide.plans import exports
+from jobtide.sources import csv_exports
 from jobtide.sources.schemas import CSV_HEADER
 from jobtide.sources.store import Store
 from tests import brute_force as plain
@@ -23,6 +24,11 @@ def test_every_record_is_either_typed_or_quarantined(spark, any_dir, tmp_path, u
     assert all(row["reason"] for row in quarantine)
 
 
+def test_large_files_are_shared_out_with_the_same_result(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(csv_exports, "LARGE_FILE_BYTES", 1_000)
+    assert_same_rows(exports.export_csv_ingest(spark, odd_dir), plain.ingest(odd_dir)[0])
+
+
 def test_the_quarantine_says_what_is_wrong(spark, tmp_path):
     # Made-up, deliberately broken files.
     header = ",".join(CSV_HEADER.values())
@@ -31,11 +37,12 @@ def test_the_quarantine_says_what_is_wrong(spark, tmp_path):
         "reordered.csv": ",".join(reversed(CSV_HEADER.values())) + "\n,,,,,,,,,,,\n",
         "mixed.csv": f'{header}\nA,,,,,,,,3,,,u\r\na,b\n,,,,,,,,3개,,,u\n,,,,,,,,,,,"cut',
     }
-    (tmp_path / "in").mkdir()
+    folder = tmp_path / "받은 files"
+    folder.mkdir()
     for name, text in files.items():
-        (tmp_path / "in" / name).write_bytes(text.encode())
+        (folder / name).write_bytes(text.encode())
 
-    typed = exports.export_csv_ingest(spark, tmp_path / "in", tmp_path / "out")
+    typed = exports.export_csv_ingest(spark, folder, tmp_path / "out")
     assert [(row.company, row.skill_count, row.url) for row in typed.collect()] == [("A", 3, "u")]
     quarantine = Store(spark, tmp_path / "out").read("quarantine").collect()
     assert sorted((Path(row.path).name, row.reason, row.record_no) for row in quarantine) == [
