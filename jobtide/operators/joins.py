@@ -19,22 +19,32 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def slice_count(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """Into how many slices to cut a key, judged by its number of ``rows``: 1 unless it is hot."""
+def key_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``count`` of rows for each value of ``keys``."""
+    return rows.groupBy(*keys).count()
+
+
+def slice_count(counts: DataFrame, keys: Sequence[str]) -> Column:
+    """Into how many slices to cut a key, judged by its ``count``: 1 unless it is hot."""
     key_hash = F.xxhash64(*keys)
     hot = (
-        rows.groupBy(key_hash.alias("key_hash"))
-        .agg(F.ceil(F.count("*") / ROWS_PER_SLICE).alias("slices"))
-        .where(F.col("slices") > 1)
-        .orderBy(F.desc("slices"), "key_hash")
+        counts.where(F.col("count") > ROWS_PER_SLICE)
+        .orderBy(F.desc("count"), *keys)
         .limit(MAX_HOT_KEYS)
+        .groupBy(key_hash.alias("key_hash"))
+        .agg(F.ceil(F.sum("count") / ROWS_PER_SLICE).alias("slices"))
         .agg(F.map_from_entries(F.collect_list(F.struct("key_hash", "slices"))))
     )
     return F.coalesce(F.try_element_at(hot.scalar(), key_hash), F.lit(1))
 
 
 def lookup(
-    rows: DataFrame, parents: DataFrame, on: str | Sequence[str], row_id: str, how: str = "inner"
+    rows: DataFrame,
+    parents: DataFrame,
+    on: str | Sequence[str],
+    row_id: str,
+    how: str = "inner",
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``parents``, which have one or a few rows per key.
 
@@ -42,6 +52,9 @@ def lookup(
     into slices by ``row_id``, a column that varies within a key, and only the parents of those
     keys are repeated, once per slice. Unlike adaptive skew handling this also works when
     ``parents`` comes straight from an aggregation. ``how`` is an inner or a left join of any kind.
+
+    Finding the hot keys computes ``rows`` a second time. Where that is costly, pass the
+    ``key_counts`` of the table that they come from as ``counts``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(parents):
@@ -49,7 +62,7 @@ def lookup(
 
     # Equal keys must hash alike on both sides, so the parents take the key types of the rows.
     parents = parents.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-    slices = slice_count(rows, keys)
+    slices = slice_count(key_counts(rows, keys) if counts is None else counts, keys)
     dealt = rows.withColumn("_slice", F.pmod(F.xxhash64(row_id), slices))
     repeated = parents.withColumn("_slice", slices).withColumn(
         "_slice", F.explode(F.sequence(F.lit(0), F.col("_slice") - 1))

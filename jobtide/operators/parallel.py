@@ -10,7 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.operators.joins import ROWS_PER_SLICE, slice_count
+from jobtide.operators.joins import ROWS_PER_SLICE, key_counts, slice_count
 
 T = TypeVar("T")
 
@@ -30,7 +30,8 @@ def grouped_for_writing(table: DataFrame, key: str, row_id: str) -> DataFrame:
     """Arrange a stored table so that each ``key`` becomes one file, or several if it is hot."""
     cores = table.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, table.count() // ROWS_PER_SLICE)
-    sliced = table.withColumn("_slice", F.pmod(F.xxhash64(row_id), slice_count(table, [key])))
+    slices = slice_count(key_counts(table, [key]), [key])
+    sliced = table.withColumn("_slice", F.pmod(F.xxhash64(row_id), slices))
     return sliced.repartition(tasks, key, "_slice").drop("_slice")
 
 

@@ -48,12 +48,12 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
+    def create(self, content: bytes) -> None:
         """Make a small file appear whole or not at all. It must not exist yet."""
         pending = Location(self._spark, f"{self}.{uuid.uuid4().hex}.pending")
         stream = self._system.create(pending._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._system.rename(pending._path, self._path):

@@ -163,6 +163,6 @@ class Draft:
         """
         store = self._store
         state = {"tables": store._state["tables"] | self._tables, "notes": {**store.notes, **notes}}
-        store._manifest(self._version).create_text(json.dumps(state, ensure_ascii=False))
+        store._manifest(self._version).create(json.dumps(state, ensure_ascii=False).encode())
         store.version, store._state = self._version, state
         return store
