@@ -40,6 +40,7 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 # Markup on which the standard parser gives up: marked sections, and absurdly long references.
 _MARKED_SECTION = re.compile(r"<!\[(?!CDATA\[)")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
+_CUT_OFF_MARKUP = re.compile("<[A-Za-z/!?]")
 
 
 class Block(NamedTuple):
@@ -50,7 +51,8 @@ class Block(NamedTuple):
     is_heading: bool
     # 2 inside <article>, 1 inside another element that is named as content, else 0.
     content_level: int
-    in_furniture: bool
+    # How many menus, sidebars, forms and the like enclose it.
+    furniture_depth: int
 
 
 class _Element(NamedTuple):
@@ -59,7 +61,7 @@ class _Element(NamedTuple):
     is_link: bool = False
     is_heading: bool = False
     content_level: int = 0
-    in_furniture: bool = False
+    furniture_depth: int = 0
 
 
 def _enter(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
@@ -77,7 +79,7 @@ def _enter(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _El
         is_link=parent.is_link or (tag == "a" and "href" in attributes),
         is_heading=tag in _HEADINGS if tag in _BLOCKS else parent.is_heading,
         content_level=max(parent.content_level, level),
-        in_furniture=is_furniture or (parent.in_furniture and tag != "main"),
+        furniture_depth=0 if tag == "main" else parent.furniture_depth + is_furniture,
     )
 
 
@@ -106,7 +108,7 @@ class _BlockReader(HTMLParser):
         if text := " ".join("".join(self._pieces).split()):
             place, density = self._place, self._linked / (len(text) - text.count(" "))
             self.blocks.append(
-                Block(text, density, place.is_heading, place.content_level, place.in_furniture)
+                Block(text, density, place.is_heading, place.content_level, place.furniture_depth)
             )
         self._pieces, self._linked = [], 0
 
@@ -144,7 +146,7 @@ def read_blocks(html: str) -> list[Block]:
     """
     reader = _BlockReader()
     reader.feed(_OVERLONG_REFERENCE.sub("�", _MARKED_SECTION.sub("<!", html)))
-    if not reader.rawdata.startswith("<"):
+    if not _CUT_OFF_MARKUP.match(reader.rawdata):
         reader.close()
     reader.end_block()
     return reader.blocks
@@ -168,11 +170,15 @@ def describe(blocks: Sequence[Block]) -> np.ndarray:
 
     ``in_content`` is 1 inside the page's most specific content element and -1 outside it. It is 0
     throughout a page that marks none, or whose marks cover too little of its text to be believed.
+    Furniture that encloses the page's article and all other text too is taken for a mere wrapper.
     """
     words = np.array([0, *(block.text.count(" ") + 1 for block in blocks), 0])
     links = np.array([0, *(block.link_density for block in blocks), 0])
-    headings, levels, furniture = np.array([block[2:] for block in blocks]).reshape(-1, 3).T
-    prose = words[1:-1] * (1 - links[1:-1]) * (1 - furniture)
+    headings, levels, depths = np.array([block[2:] for block in blocks]).reshape(-1, 3).T
+    prose = words[1:-1] * (1 - links[1:-1])
+    outermost = min(depths[prose > 0], default=0)
+    furniture = depths > (outermost if 2 in levels[depths == outermost] else 0)
+    prose[furniture] = 0
     marked = [level for level in (1, 2) if prose[levels >= level].sum() > prose.sum() / 5]
     in_content = np.where(levels >= max(marked), 1, -1) if marked else np.zeros(len(blocks))
     neighbours = [words[1:-1], links[1:-1], words[:-2], links[:-2], words[2:], links[2:]]

@@ -6,7 +6,13 @@ main text, its words, its link density, what encloses it, and what it stands for
 
 from __future__ import annotations
 
-from jobtide.llm.html_blocks import Block
+import random
+
+from jobtide.llm.html_blocks import FEATURES, Block, describe
+
+LabelledPage = list[tuple[Block, bool]]
+
+_VARIANTS = 12
 
 _PAGES = """
     drop   2 1.0 furniture          site name
@@ -63,6 +69,28 @@ _PAGES = """
     drop   3 0.0 furniture,heading  title of the sidebar
     drop  19 0.0 furniture          newsletter form
 
+    drop   2 1.0 furniture,heading  site name that links home
+    drop  20 0.0 furniture          notice
+    drop   2 1.0 furniture          accept
+    drop  24 0.0 -                  unmarked advert
+    drop   3 1.0 -                  its link
+    keep   6 1.0 article,heading    headline that links to itself
+    keep  55 0.0 article            paragraph
+    keep   1 1.0 article            address on a line of its own
+    keep  28 0.0 article            paragraph
+    keep   2 1.0 article,heading    subheading with an anchor
+    keep   3 0.0 article            short paragraph
+    keep  11 0.9 article            sentence that is nearly all link
+    keep  19 0.0 article            paragraph
+    drop   5 1.0 furniture,heading  title of a teaser
+    drop  26 0.0 furniture          teaser
+    drop   2 1.0 furniture          read more
+    drop  17 0.0 furniture          teaser
+    drop   7 1.0 heading            unmarked title of a teaser
+    drop  30 0.0 -                  unmarked teaser
+    drop   4 1.0 heading            unmarked title of a teaser
+    drop  16 0.0 -                  unmarked teaser
+
     drop   1 1.0 -                  menu entry on a page without any marks
     drop   2 1.0 -                  menu entry
     drop   5 0.0 -                  today's date
@@ -103,20 +131,60 @@ _PAGES = """
     drop   5 1.0 -                  contact
     drop  13 0.1 -                  legal line
 
+    drop   4 0.9 -                  links above the text
+    keep   3 0.0 heading            title of a note
+    keep  30 0.0 -                  paragraph
+    keep   2 0.0 -                  exclamation
+    keep  44 0.0 -                  paragraph
+    drop   3 0.9 -                  links below the text
+    drop   3 0.0 -                  copyright
+
+    keep  90 0.0 -                  paragraph
+    drop   2 1.0 -                  print this page
+    keep  70 0.0 -                  paragraph
+    drop   1 1.0 -                  home
+
     keep  15 0.0 -                  a page that is one sentence
 
     keep   3 0.0 -                  a page that is a few words
+
+    keep   6 0.0 -                  a page of three short lines
+    keep   9 0.0 -                  second line
+    keep   5 0.0 -                  third line
+
+    keep   8 0.0 -                  a page that is one short line
 """
 
 
+def _filler(words: int) -> str:
+    return " ".join(["word"] * words)
+
+
 def _labelled(line: str) -> tuple[Block, bool]:
     verdict, words, link_density, marks = line.split()[:4]
     level = 2 if "article" in marks else int("content" in marks)
-    text = " ".join(["word"] * int(words))
-    block = Block(text, float(link_density), "heading" in marks, level, "furniture" in marks)
+    text = _filler(int(words))
+    block = Block(text, float(link_density), "heading" in marks, level, int("furniture" in marks))
     return block, verdict == "keep"
 
 
-def labelled_pages() -> list[list[tuple[Block, bool]]]:
-    """For each page, its blocks and whether they are main text."""
-    return [list(map(_labelled, page.splitlines())) for page in _PAGES.strip().split("\n\n")]
+def _with_other_lengths(page: LabelledPage, draw: random.Random) -> LabelledPage:
+    def resized(block: Block) -> Block:
+        longest = 10 if block.link_density > 0.75 else 200
+        return block._replace(text=_filler(round(longest ** draw.random())))
+
+    return [(resized(block), is_main) for block, is_main in page]
+
+
+def labelled_pages() -> list[LabelledPage]:
+    """For each page, its blocks and whether they are main text.
+
+    Where a page marks its content, the labels hold for blocks of any length. Such pages are repeated
+    with other lengths, so that a tree doesn't make rules out of the few that the table has.
+    """
+    pages = [list(map(_labelled, page.splitlines())) for page in _PAGES.strip().split("\n\n")]
+    marked = [page for page in pages if any(block.content_level for block, _ in page)]
+    draw = random.Random(0)
+    variants = [_with_other_lengths(page, draw) for page in marked * _VARIANTS]
+    in_content = FEATURES.index("in_content")
+    return pages + [page for page in variants if describe([b for b, _ in page])[0, in_content]]

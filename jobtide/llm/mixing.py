@@ -29,7 +29,7 @@ TOPIC_CUES = {
     "legal": ("License", "license", "Copyright", "rights reserved"),
     "technical": ("token", "password", "import ", "function", "://"),
     "contact": ("@", "+1 (", "Phone"),
-    "listing": (" | ", "\t"),
+    "listing": (" | ",),
 }
 
 _TOLERANCE = 1e-6
@@ -87,13 +87,13 @@ def rake(
     """
     factors = np.ones(len(available))
     for _ in range(_MAX_SWEEPS):
-        is_met = True
+        is_met, before = True, np.minimum(factors, 1)
         for places, wanted in zip(values, marginals):
             drawn = np.bincount(places, available * np.minimum(factors, 1), len(wanted))
             is_met &= np.allclose(drawn, wanted, rtol=_TOLERANCE)
-            ratios = np.divide(wanted, drawn, out=np.sign(wanted), where=drawn > 0)
+            ratios = np.divide(wanted, drawn, out=1.0 * (wanted > 0), where=drawn > 0)
             factors = np.minimum(factors * ratios[places], 1e100)
-        if is_met:
+        if is_met or np.allclose(np.minimum(factors, 1), before, rtol=_TOLERANCE**2, atol=1e-15):
             break
     return np.minimum(factors, 1), is_met
 
@@ -153,7 +153,8 @@ def draw(
 
     Documents aren't shuffled. The draw is a hash of ``doc_id``, or of ``text`` where that is null,
     so a retried task and a repeated row decide alike. Null values belong to the target None, and
-    have probability 0 if there is no such target. An empty text is drawn like the rest of its cell.
+    have probability 0 if there is no such target. An empty text is drawn like the rest of its cell,
+    but a value that has no tokens at all is never drawn.
     """
     working = unused_name(documents)
     cell = F.array(*(_place(dimensions[key], weights) for key, weights in targets.items()))

@@ -2,26 +2,20 @@
 
 from __future__ import annotations
 
-import io
-import weakref
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import groupby, pairwise
 from operator import itemgetter
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import jobtide
 from jobtide.llm.arrays import bounded_ranges, byte_sizes, run_heads
-from jobtide.sources.files import Location
-from jobtide.sources.scratch import materialize, scratch_path
+from jobtide.operators.workers import ship_library
+from jobtide.sources.scratch import materialize
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
@@ -32,25 +26,12 @@ _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _RESULTS_PER_BATCH = 256
 
-_supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
-
 
 def _prepare_workers(spark: SparkSession) -> None:
-    """Send the library to the executors, once, and keep batches small unless told otherwise."""
+    """Send the library to the executors, and keep batches small unless told otherwise."""
     if spark.conf.get(_BATCH_BYTES, None) is None:
         spark.conf.set(_BATCH_BYTES, "8m")
-    package = Path(jobtide.__file__).parent
-    # A package that isn't a folder came from an archive, which the executors have as well.
-    if spark.sparkContext in _supplied or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for source in sorted(package.rglob("*.py")):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    target = Location(spark, f"{scratch_path(spark)}/jobtide-workers.zip")
-    target.create(content.getvalue())
-    spark.sparkContext.addPyFile(str(target))
-    _supplied.add(spark.sparkContext)
+    ship_library(spark)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
