@@ -22,12 +22,16 @@ _CHUNK = 1 << 16
 
 
 class Excerpts(NamedTuple):
-    """Runs of windows with one anchor: its fingerprint, the text's row, and the bytes they cover."""
+    """Runs of windows with one anchor: its fingerprint, the text's row, and the bytes they cover.
+
+    In periodic text one run holds several ``occurrences`` of its anchor.
+    """
 
     anchors: np.ndarray
     rows: np.ndarray
     starts: np.ndarray
     sizes: np.ndarray
+    occurrences: np.ndarray
 
 
 @cache
@@ -84,4 +88,5 @@ def find_excerpts(texts: pa.Array, length: int, anchor_size: int) -> Iterator[Ex
         is_new = run_heads(anchors) | run_heads(rows) | run_heads(heads // length)
         heads, anchors, rows = heads[is_new], anchors[is_new], rows[is_new]
         sizes = np.diff(heads, append=len(windows)) + length - 1
-        yield Excerpts(anchors, rows, windows[heads] + chunk - firsts[rows], sizes)
+        occurrences = np.diff(np.flatnonzero(is_new), append=len(is_new))
+        yield Excerpts(anchors, rows, windows[heads] + chunk - firsts[rows], sizes, occurrences)

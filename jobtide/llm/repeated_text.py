@@ -46,11 +46,13 @@ def _shared_excerpts(pieces: DataFrame, length: int, anchor_size: int) -> DataFr
         for batch in batches:
             for found in find_excerpts(batch["data"], length, anchor_size):
                 owners = {name: batch[name].take(found.rows) for name in (*_TEXT, "start")}
-                yield {**owners, "anchor": found.anchors, "skip": found.starts, "size": found.sizes}
+                places = {"skip": found.starts, "size": found.sizes}
+                yield {**owners, **places, "anchor": found.anchors, "occurrences": found.occurrences}
 
-    schema = "id bigint, version int, start int, anchor bigint, skip int, size int"
+    schema = "id bigint, version int, start int, anchor bigint, skip int, size int, occurrences int"
     excerpts = checkpoint(map_partitions(spread(pieces), list_excerpts, schema))
-    shared = checkpoint(excerpts.groupBy("anchor").count().where("count > 1"))
+    counts = excerpts.groupBy("anchor").agg(F.sum("occurrences").alias("count"))
+    shared = checkpoint(counts.where("count > 1"))
     place = F.struct("anchor", "count", "skip", "size")
     return checkpoint(
         lookup(excerpts, shared, "anchor", row_id="id", counts=shared)

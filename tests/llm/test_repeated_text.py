@@ -75,7 +75,7 @@ def test_equal_windows_get_equal_anchors_and_each_lies_in_one_excerpt(anchor_siz
     anchors, covered = {}, []
     for found in find_excerpts(pa.array([b"cut", *texts])[1:], 20, anchor_size):
         assert found.sizes.max() < 60
-        for anchor, row, start, size in zip(*(column.tolist() for column in found)):
+        for anchor, row, start, size, _ in zip(*(column.tolist() for column in found)):
             for at, window in enumerate(windows(texts[row][start : start + size], 20), start):
                 assert anchors.setdefault(window, anchor) == anchor
                 covered.append((row, at))
