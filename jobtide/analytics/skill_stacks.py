@@ -5,14 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide import domain
 from jobtide.functions.numbers import percent
 from jobtide.load.flatten import skill_sets
-from jobtide.operators.frames import literal_table, row_count
+from jobtide.operators.frames import literal_table, row_count, union_all
 from jobtide.operators.joins import lookup
 from jobtide.sources.scratch import materialize
 
@@ -52,21 +51,38 @@ def pair_demand(job_posting: DataFrame, job_skill: DataFrame) -> DataFrame:
 
 
 def frequent_stacks(job_posting: DataFrame, job_skill: DataFrame, min_pct: int = 1) -> DataFrame:
-    """Every set of skills that at least ``min_pct`` percent of all postings ask for together."""
-    stacks = materialize(posting_stacks(job_posting, job_skill))
-    all_postings, with_skills = job_posting.count(), stacks.count()
-    min_count = max(1, -(-all_postings * min_pct // 100))
-    if with_skills < min_count:
-        found = literal_table(stacks.sparkSession, [], "items array<string>, freq bigint")
-    else:
-        # FPGrowth rounds support * rows up; half a row of slack makes that exactly min_count.
-        miner = FPGrowth(itemsCol="skills", minSupport=(min_count - 0.5) / with_skills)
-        found = miner.fit(stacks).freqItemsets
-    return found.select(
-        F.sort_array("items").alias("skills"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("posting_count"),
-        percent("freq", F.lit(all_postings)).alias("demand_rate_pct"),
+    """Every set of skills that at least ``min_pct`` percent of all postings ask for together.
+
+    Sets grow by one skill per level. Each frequent set is kept beside what follows it in every
+    distinct stack that holds it, so its extensions are counted wherever those rows happen to lie,
+    and no task has to hold all stacks of a popular skill.
+    """
+    all_postings = job_posting.count()
+    open_sets = materialize(
+        distinct_stacks(job_posting, job_skill).select(
+            F.array().cast("array<string>").alias("skills"),
+            F.col("skills").alias("rest"),
+            "postings",
+        )
+    )
+    levels = []
+    while not levels or not open_sets.isEmpty():
+        extended = open_sets.select("*", F.posexplode("rest").alias("place", "added")).withColumn(
+            "skills", F.concat("skills", F.array("added"))
+        )
+        counted = extended.groupBy("skills").agg(F.sum("postings").alias("count"))
+        levels.append(materialize(counted.where(100 * F.col("count") >= min_pct * all_postings)))
+        extendable = extended.where(F.col("place") + 1 < F.size("rest"))
+        open_sets = materialize(
+            lookup(extendable, levels[-1], "skills", "rest", how="left_semi", counts=levels[-1])
+            .groupBy("skills", F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"))
+            .agg(F.sum("postings").alias("postings"))
+        )
+    return union_all(levels).select(
+        "skills",
+        F.size("skills").alias("set_size"),
+        F.col("count").alias("posting_count"),
+        percent("count", F.lit(all_postings)).alias("demand_rate_pct"),
     )
 
 

@@ -1,12 +1,14 @@
-"""Keyword rules and the skill dictionary, compiled to expressions.
+"""Keyword rules and the skill dictionary, applied as projections.
 
-Compiling them keeps classification a projection: it needs no join and works on streams too.
+Each list enters a plan as one array value, so the plan is the same size for any number of rules,
+classifying needs no join, and it works on streams too.
 """
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -22,6 +24,13 @@ DEFAULT_LABELS = {
     "position_category": domain.OTHER,
 }
 
+_AS_WORD = "(?<![A-Za-z]){}(?![A-Za-z])"
+
+
+def _array_value(entries: Iterable[dict], fields: str) -> Column:
+    """An array of structs, which the optimizer folds into a single literal."""
+    return F.from_json(F.lit(json.dumps(list(entries))), f"array<struct<{fields}>>")
+
 
 class Rule(NamedTuple):
     """Gives ``label_name`` to a text that contains ``keyword`` literally, anywhere."""
@@ -39,37 +48,34 @@ class RuleBook:
     def __init__(self, rules: Iterable[Rule]):
         self.rules = sorted(rules)
 
-    def _over_matches(
-        self, rule_set: str, text: Column, field: str, combine: Callable[..., Column]
-    ) -> Column:
-        """Combine one value per rule: its ``field`` if it matches ``text``, else null."""
+    def _matches(self, rule_set: str, text: Column) -> Column:
+        """The rules of the set that match ``text``, in order."""
         rules = [rule for rule in self.rules if rule.rule_set == rule_set]
+        listed = _array_value(
+            (
+                rule._asdict() | ({"keyword": rule.keyword.lower()} if rule.ignore_case else {})
+                for rule in rules
+            ),
+            "rule_id bigint, label_name string, keyword string, ignore_case boolean",
+        )
 
-        def matches(rule: Rule, lowered: Column) -> Column:
-            if rule.ignore_case:
-                return lowered.contains(rule.keyword.lower())
-            return text.contains(rule.keyword)
-
-        def combined(lowered: Column) -> Column:
-            values = (F.when(matches(rule, lowered), getattr(rule, field)) for rule in rules)
-            return combine(*values)
+        def matching(forms: Column) -> Column:
+            return F.filter(
+                listed, lambda rule: forms[rule.ignore_case.cast("int")].contains(rule.keyword)
+            )
 
         # Lower-casing costs more than all the tests together, so it is done once or not at all.
-        if any(rule.ignore_case for rule in rules):
-            return bind(F.lower(text), combined)
-        return combined(text)
+        lowered = [F.lower(text)] if any(rule.ignore_case for rule in rules) else []
+        return bind(F.array(text, *lowered), matching)
 
     def label(self, rule_set: str, text: Column) -> Column:
         """The label that ``rule_set`` gives to ``text``. Null text matches no rule."""
         default = F.lit(DEFAULT_LABELS.get(rule_set)).cast("string")
-        return self._over_matches(
-            rule_set, text, "label_name", lambda *labels: F.coalesce(*labels, default)
-        )
+        return F.coalesce(F.get(self._matches(rule_set, text), 0)["label_name"], default)
 
     def matching_ids(self, rule_set: str, text: Column) -> Column:
         """The ids of all rules of the set that match ``text``, the deciding one first."""
-        ids = self._over_matches(rule_set, text, "rule_id", F.array)
-        return F.array_compact(ids.cast("array<bigint>"))
+        return self._matches(rule_set, text)["rule_id"]
 
 
 class SkillKeyword(NamedTuple):
@@ -80,16 +86,6 @@ class SkillKeyword(NamedTuple):
     skill_name: str
     skill_group: str | None
 
-    def occurs_in(self, text: Column, whole_word: bool = False) -> Column:
-        """Whether the keyword occurs; with ``whole_word``, with no ASCII letter on either side.
-
-        Korean particles and version digits attach directly to a name, so they don't break a word.
-        """
-        found = text.contains(self.keyword)
-        if not whole_word:
-            return found
-        return found & text.rlike(f"(?<![A-Za-z]){re.escape(self.keyword)}(?![A-Za-z])")
-
 
 class SkillDictionary:
     """The ordered list of skill keywords. Matching is case-sensitive and hits may overlap."""
@@ -103,10 +99,27 @@ class SkillDictionary:
         grouped = (entry for entry in self.keywords if entry.skill_group is not None)
         return sorted({(entry.skill_group, entry.skill_name) for entry in grouped})
 
+    def found_in(self, text: Column, whole_word: bool = False) -> Column:
+        """The entries whose keyword occurs; with ``whole_word``, with no ASCII letter beside it.
+
+        Korean particles and version digits attach directly to a name, so they don't break a word.
+        """
+        entries = _array_value(
+            (
+                entry._asdict() | {"as_word": _AS_WORD.format(re.escape(entry.keyword))}
+                for entry in self.keywords
+            ),
+            "keyword_id bigint, keyword string, skill_name string, as_word string",
+        )
+
+        def occurring(bound: Column) -> Column:
+            found = F.filter(entries, lambda entry: bound.contains(entry.keyword))
+            if whole_word:
+                return F.filter(found, lambda entry: F.rlike(bound, entry.as_word))
+            return found
+
+        return bind(text, occurring)
+
     def skills_in(self, text: Column, whole_word: bool = False) -> Column:
         """The distinct skill names that ``text`` mentions, in dictionary order."""
-        names = (
-            F.when(entry.occurs_in(text, whole_word), entry.skill_name) for entry in self.keywords
-        )
-        no_hit = F.array(F.lit(None).cast("string"))
-        return F.array_except(F.array(*names).cast("array<string>"), no_hit)
+        return F.array_distinct(self.found_in(text, whole_word)["skill_name"])

@@ -33,7 +33,7 @@ def _raw_element(name: str) -> str:
 
 
 # Comments, scripts, styles, the doctype and stray declarations: neither text nor elements.
-_COMMENT = r"!--(?:[^-]+|-(?!->))*+(?:-->)?"
+_COMMENT = r"!--(?>-?>|(?:[^-]+|-(?!->))*+(?:-->)?)"
 _DECLARATION = r"(?:[!?]|/(?![A-Za-z]))[^>]*>?"
 _TOKEN = f"(?>{_raw_element('script')}|{_raw_element('style')}|{_TAG}|{_COMMENT}|{_DECLARATION})"
 # Elements that HTML defines to have no content and no end tag.

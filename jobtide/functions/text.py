@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
 
 from pyspark.sql import Column
@@ -19,12 +20,20 @@ SKILL_SEPARATOR = ", "
 # Code points of the Latin, Greek and Cyrillic letters that can carry a precomposed accent.
 _ACCENTED_BLOCKS = (range(0x00C0, 0x0500), range(0x1E00, 0x2000))
 _COMBINING_ACCENTS = r"[\u0300-\u036f]"
+# Letters that case folding turns into several: the sharp s and the Latin ligatures.
+_LIGATURES = "ßﬀﬁﬂﬃﬄﬅﬆ"
+
+
+def _base_letter(letter: str) -> str:
+    """Strokes and bars count as accents, though Unicode doesn't decompose them."""
+    base = unicodedata.normalize("NFD", letter.casefold())[0]
+    stroked = re.fullmatch(r"LATIN SMALL LETTER (\w) WITH (STROKE|BAR)", unicodedata.name(base))
+    return stroked[1].lower() if stroked else base
 
 
 def _base_letters() -> dict[str, str]:
     letters = (chr(point) for block in _ACCENTED_BLOCKS for point in block if chr(point).islower())
-    bases = {letter: unicodedata.normalize("NFD", letter)[0] for letter in letters}
-    bases["ς"] = "σ"
+    bases = {letter: _base_letter(letter) for letter in letters if letter not in "ßŉẚ"}
     return {letter: base for letter, base in bases.items() if base != letter}
 
 
@@ -53,6 +62,8 @@ def fold(text: Column | str) -> Column:
     equate a no-break space with a space and an ellipsis with three dots.
     """
     plain = F.translate(F.lower(text), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
+    for ligature in _LIGATURES:
+        plain = F.replace(plain, F.lit(ligature), F.lit(ligature.casefold()))
     return F.regexp_replace(plain, _COMBINING_ACCENTS, "")
 
 

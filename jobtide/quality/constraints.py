@@ -29,6 +29,14 @@ _MAX_LENGTHS = {
     "company_name": validation.MAX_LENGTHS["company"],
     "skill_name": validation.MAX_SKILL_LENGTH,
 }
+_MAX_NOTE_BYTES = 65_535
+# Ids are unsigned 32-bit integers, the page count has one signed byte and the row count two.
+_RANGES = {
+    **dict.fromkeys(("id", "company_id", "crawl_log_id", "posting_id"), (0, 2**32 - 1)),
+    "total_pages": (-128, 127),
+    "total_rows": (-32_768, 32_767),
+    "skill_count": validation.SKILL_COUNT_RANGE,
+}
 
 
 class ConstraintError(ValueError):
@@ -85,6 +93,7 @@ def key_faults(stored: StoredLayer, foreign_keys: Mapping = FOREIGN_KEYS) -> Dat
     """Per ``key_name``, the ``surplus`` rows that repeat a value and the ``dangling`` uses of it.
 
     Rows that own a key value and rows that refer to it meet in one aggregation, without joins.
+    As in a database, a key with a null in it neither repeats nor refers to anything.
     """
     uses = []
     for name, table in stored._asdict().items():
@@ -98,6 +107,7 @@ def key_faults(stored: StoredLayer, foreign_keys: Mapping = FOREIGN_KEYS) -> Dat
     owners = F.col("owners")
     return (
         union_all(uses)
+        .where("value.number IS NOT NULL AND value.text IS NOT NULL")
         .groupBy("key_name", "value.number", "value.text")
         .agg(F.count_if("owns").alias("owners"), F.count("*").alias("rows"))
         .groupBy("key_name")
@@ -125,8 +135,10 @@ def _column_checks(table: str) -> dict[str, Column]:
             checks[f"{name}:domain"] = ~F.col(name).isin(*_DECLARED_VALUES[name])
         if name in _MAX_LENGTHS:
             checks[f"{name}:length"] = F.length(name) > _MAX_LENGTHS[name]
-        if name == "skill_count":
-            checks[f"{name}:range"] = ~F.col(name).between(*validation.SKILL_COUNT_RANGE)
+        if name == "note":
+            checks[f"{name}:length"] = F.octet_length(name) > _MAX_NOTE_BYTES
+        if name in _RANGES:
+            checks[f"{name}:range"] = ~F.col(name).between(*_RANGES[name])
     # Listing the unique keys with no rows keeps them in the report for an empty table.
     return checks | {f"{name}:unique": F.lit(False) for name in _unique_keys(table)}
 

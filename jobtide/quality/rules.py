@@ -65,12 +65,7 @@ def substring_inflation(detail_page: DataFrame, dictionary: SkillDictionary) ->
     """For every keyword, the pages that contain it at all and those that have it as a word."""
 
     def hits(whole_word: bool) -> Column:
-        text = F.col("content_text")
-        ids = (
-            F.when(entry.occurs_in(text, whole_word), entry.keyword_id)
-            for entry in dictionary.keywords
-        )
-        return F.array_compact(F.array(*ids).cast("array<bigint>"))
+        return dictionary.found_in(F.col("content_text"), whole_word)["keyword_id"]
 
     pages = first_fetch(
         fetch_texts(detail_page), hits(False).alias("any"), hits(True).alias("whole")

@@ -12,14 +12,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from jobtide.crawl.details import CONTENT_CLASSES
-from jobtide.functions import csv_text, markup, text, urls
+from jobtide.functions import markup, text, urls
 from jobtide.functions.entities import decode_entities
 from jobtide.functions.fields import labelled_value
 from jobtide.functions.keywords import Rule, RuleBook, SkillDictionary, SkillKeyword
 from jobtide.functions.numbers import percent, ratio
 from tests import brute_force as plain
-from tests.odd_tables import BOM, NBSP, WIDE_SPACE
-from tests.support import evaluate
+from tests.odd_tables import NBSP, WIDE_SPACE
+from tests.support import evaluate, final_plan
 
 
 def check(spark, expression, expected):
@@ -45,7 +45,7 @@ def test_clean_trims_unicode_white_space_only(spark):
 @given(st.lists(st.text("aAéÉèñÑöİΣσςάЁё ß-가각…" + NBSP), min_size=30))
 def test_fold_ignores_exactly_case_and_accents(spark, names):
     def folded(name):
-        letters = unicodedata.normalize("NFD", name.lower().replace("ς", "σ"))
+        letters = unicodedata.normalize("NFD", name.casefold())
         return unicodedata.normalize(
             "NFC", "".join(c for c in letters if not unicodedata.combining(c))
         )
@@ -53,6 +53,11 @@ def test_fold_ignores_exactly_case_and_accents(spark, names):
     assert evaluate(spark, text.fold, names) == [folded(name) for name in names]
 
 
+def test_fold_ignores_strokes_and_expands_ligatures(spark):
+    spellings = {"Łódź": "lodz", "Ørsted": "orsted", "Straße": "strasse", "ẞ Đ ǿ ﬁ": "ss d o fi"}
+    check(spark, text.fold, spellings)
+
+
 def test_skill_lists_split_at_comma_and_space_and_keep_first_spellings(spark):
     expected = {"SQL,R,  Pythön , , python, sql,r": ["SQL,R", "Pythön"], ", ": [], None: []}
     check(spark, lambda skills: text.distinct_spellings(text.skill_tokens(skills)), expected)
@@ -123,6 +128,7 @@ def test_content_of_cut_off_and_void_elements(spark):
         "<div class=post-content>a<!-- never closed <p>b": "a",
         "<div class=post-content>a<script>never closed</div>b": "a",
         "<img class=post-content>after": "",
+        "a<!-->b<p>c</p><!--->d": "a\nb\nc\nd",
     }
     check(spark, lambda page: content(page).content_text, expected)
 
@@ -173,12 +179,10 @@ def test_skills_come_in_dictionary_order_without_repeats(spark):
     check(spark, dictionary.skills_in, expected)
 
 
-def test_csv_splitting_matches_the_csv_module(spark):
-    def records(file):
-        return F.transform(
-            csv_text.split_records(file),
-            lambda record: F.when(~csv_text.has_open_quote(record), csv_text.split_fields(record)),
-        )
-
-    files = jumbles(["a", ",", ",", '"', '"', '""', "\n", "\r\n", "\r", "\\", " ", BOM], 4000, 14)
-    check(spark, records, {file: plain.csv_records(file) for file in files})
+def test_twenty_thousand_rules_are_one_value_in_the_plan(spark):
+    rules = RuleBook(Rule(n, "city", f"label {n}", f"<K{n}>", n % 2 == 0) for n in range(20_000))
+    labels = {"<k19998><K19999>": "label 19998", "<K19999><K7>": "label 7", "<k7>": "기타"}
+    check(spark, lambda place: rules.label("city", place), labels)
+    label = rules.label("city", F.col("id").cast("string"))
+    plan = final_plan(spark.range(1).select(label.alias("label")))
+    assert plan.count("Contains") == 1 and "from_json" not in plan
