@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.functions.text import clean
-from jobtide.operators.frames import row_count, stacked
+from jobtide.operators.frames import literal_table, row_count, stacked
 from jobtide.operators.joins import lookup
 from jobtide.operators.numbering import number_rows
 from jobtide.sources.scratch import materialize
@@ -128,18 +128,19 @@ def balanced_weights(class_rows: Mapping[int, int]) -> dict[int, float]:
     }
 
 
-def class_balance(feed: DataFrame) -> DataFrame:
+def class_table(spark: SparkSession, class_rows: Mapping[int, int]) -> DataFrame:
     """Each class present with its name, its rows and its balancing ``weight``."""
-    target = mapped(clean("employment_type"), TARGETS).alias("target")
     classes = (
-        feed.select("row_id", target)
-        .where("target IS NOT NULL")
-        .groupBy("target")
-        .agg(F.count_distinct("row_id").alias("row_count"))
-    )
-    return classes.select(
-        "target",
-        mapped(F.col("target"), CLASS_NAMES).alias("class_name"),
-        "row_count",
-        (classes.agg(F.avg("row_count")).scalar() / F.col("row_count")).alias("weight"),
+        (target, CLASS_NAMES[target], class_rows[target], weight)
+        for target, weight in sorted(balanced_weights(class_rows).items())
     )
+    schema = "target int, class_name string, row_count bigint, weight double"
+    return literal_table(spark, classes, schema)
+
+
+def class_balance(feed: DataFrame) -> DataFrame:
+    """The ``class_table`` of a feed's labelled rows."""
+    target = mapped(clean("employment_type"), TARGETS).alias("target")
+    labelled = feed.select("row_id", target).where("target IS NOT NULL")
+    class_rows = labelled.groupBy("target").agg(F.count_distinct("row_id"))
+    return class_table(feed.sparkSession, dict(class_rows.collect()))

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import math
 import statistics
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -25,9 +24,9 @@ from jobtide.ml.features import (
     count_classes,
     encode,
     mapped,
-    patterns,
 )
 from jobtide.operators.frames import literal_table
+from jobtide.operators.parallel import concurrently
 from jobtide.sources.store import Draft, Store
 
 MAX_DEPTH = 3
@@ -36,14 +35,13 @@ EVALUATION_TREES = 100
 FINAL_TREES = 200
 REPORTED_FEATURES = 12
 
-BLOCKS = 20_000
-BLOCKS_PER_PARTITION = 20_000
+ROWS_PER_PARTITION = 100_000
 MIN_PARTITIONS = 4
 WEIGHT_STEPS = 2**16
 
-# A row is in 7 of 11 bags, close to the 63.2% of bootstrap samples that would contain it.
-BAGS = 11
-BAGS_MISSED = 4
+# A row is in 17 of 27 bags, close to the 63.2% of bootstrap samples that would contain it.
+BAGS = 27
+BAGS_MISSED = 10
 
 
 def _assembled(examples: DataFrame) -> DataFrame:
@@ -51,27 +49,15 @@ def _assembled(examples: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _training_blocks(examples: DataFrame) -> Iterator[DataFrame]:
-    """The examples as cached blocks of equal rows, each weighted by its ``rows``.
+def _training_rows(examples: DataFrame) -> Iterator[DataFrame]:
+    """The examples as cached vectors, a row each.
 
-    Up to ``BLOCKS`` examples, a block is one row. Beyond that a block holds at most a
-    ``BLOCKS``-th of them, so every row still counts but the trees cost no more as the feed grows.
-
-    Spark draws its bootstrap samples by position. Sorting the blocks makes a forest the same on
-    any cluster, for any input order and after any lost executor.
+    Spark draws its bootstrap samples by position. Placing the rows by their ids makes a forest the
+    same on any cluster, for any input order and after any lost executor.
     """
-    weighted = patterns(examples)
-    distinct, rows = weighted.agg(F.count("*"), F.sum("rows")).first()
-    size = math.ceil((rows or 1) / BLOCKS)
-    offsets = F.sequence(F.lit(0), F.col("rows") - 1, F.lit(size))
-    order = [*weighted.drop("rows").columns, "offset"]
-    blocks = (
-        weighted.withColumn("offset", F.explode(offsets))
-        .withColumn("rows", F.least(F.col("rows") - F.col("offset"), F.lit(size)))
-        .repartition(max(MIN_PARTITIONS, distinct // BLOCKS_PER_PARTITION), *order)
-        .sortWithinPartitions(*order)
-    )
-    cached = _assembled(blocks).drop(*FEATURES, "offset").persist()
+    partitions = max(MIN_PARTITIONS, examples.count() // ROWS_PER_PARTITION)
+    placed = examples.repartition(partitions, "row_id").sortWithinPartitions("row_id")
+    cached = _assembled(placed).drop(*FEATURES).withColumn("rows", F.lit(1)).persist()
     try:
         yield cached
     finally:
@@ -94,8 +80,7 @@ def _fit(
         target: round(weight * WEIGHT_STEPS) / WEIGHT_STEPS
         for target, weight in balanced_weights(class_rows).items()
     }
-    weight = F.col("rows") * mapped(F.col("target"), weights)
-    return classifier.fit(training.withColumn("weight", weight))
+    return classifier.fit(training.withColumn("weight", mapped(F.col("target"), weights)))
 
 
 def _score(model: RandomForestClassificationModel, rows: DataFrame, column: str) -> DataFrame:
@@ -103,18 +88,32 @@ def _score(model: RandomForestClassificationModel, rows: DataFrame, column: str)
     return model.transform(rows).withColumn(column, vector_to_array(F.col(column))[1])
 
 
-def _held_out(examples: DataFrame, split: holdout.Split, train: holdout.Trainer) -> DataFrame:
-    with _training_blocks(examples.withColumn("fold", split.fold())) as training:
-        return holdout.held_out_predictions(_assembled(examples), training, split, train)
+def _held_out(
+    examples: DataFrame,
+    split: holdout.Split,
+    train: Callable[[DataFrame, Counter, int], RandomForestClassificationModel],
+) -> DataFrame:
+    """Fit the split's models side by side, each with class weights from its own training rows."""
+    with _training_rows(examples.withColumn("fold", split.fold())) as folded:
+
+        def scorer(number: int, class_rows: Counter) -> holdout.Scorer:
+            if len(class_rows) < 2:
+                return holdout.constant_scorer(class_rows)
+            training = holdout.training_rows(folded, split.left_out[number])
+            return partial(_score, train(training, class_rows, number))
+
+        models = enumerate(holdout.training_classes(folded, split))
+        scorers = concurrently(examples.sparkSession, [partial(scorer, *model) for model in models])
+    return holdout.held_out_predictions(_assembled(examples), split, scorers)
 
 
-def cross_validate(examples: DataFrame) -> DataFrame:
-    """Each example's prediction by a forest trained on the other four of five folds."""
+def cross_validate(examples: DataFrame, split: holdout.Split = holdout.k_fold()) -> DataFrame:
+    """Each example's prediction by a forest trained on the other folds, by default four of five."""
 
-    def train(training: DataFrame, class_rows: Counter, _number: int) -> holdout.Scorer:
-        return partial(_score, _fit(training, class_rows, EVALUATION_TREES))
+    def train(rows: DataFrame, class_rows: Counter, _: int) -> RandomForestClassificationModel:
+        return _fit(rows, class_rows, EVALUATION_TREES)
 
-    return _held_out(examples, holdout.k_fold(), train)
+    return _held_out(examples, split, train)
 
 
 def leave_one_out(examples: DataFrame) -> DataFrame:
@@ -122,12 +121,12 @@ def leave_one_out(examples: DataFrame) -> DataFrame:
 
     A forest per example is out of reach, and unnecessary: trees whose sample happened to miss a
     row are a forest trained without it (Breiman's out-of-bag estimate). Spark doesn't reveal its
-    samples, so they are drawn here, as bags that are each shared by 25 trees.
+    samples, so they are drawn here, as bags that are each shared by ten trees.
     """
 
-    def train(bag: DataFrame, class_rows: Counter, number: int) -> holdout.Scorer:
+    def train(bag: DataFrame, class_rows: Counter, number: int) -> RandomForestClassificationModel:
         trees = EVALUATION_TREES // BAGS_MISSED
-        return partial(_score, _fit(bag, class_rows, trees, bootstrap=False, seed=SEED + number))
+        return _fit(bag, class_rows, trees, bootstrap=False, seed=SEED + number)
 
     return _held_out(examples, holdout.overlapping_bags(BAGS, BAGS_MISSED), train).drop("fold")
 
@@ -146,7 +145,7 @@ class FinalForest:
     @classmethod
     def fit(cls, examples: DataFrame, encodings: DataFrame) -> FinalForest:
         """Train on the output of ``features.training_set``."""
-        with _training_blocks(examples) as training:
+        with _training_rows(examples) as training:
             class_rows = count_classes(training)
             model = _fit(training, class_rows, FINAL_TREES) if len(class_rows) == 2 else None
         return cls(model, encodings, class_rows)

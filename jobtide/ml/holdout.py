@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.operators.parallel import concurrently
-
 FOLDS = 5
+# Rows that miss the same bags form a fold. With this many, a row takes 0.1% of the others along.
+_BAG_FOLDS = 1_000
 
 # Adds the chance of class 1 to encoded rows, in a column of the given name.
 Scorer = Callable[[DataFrame, str], DataFrame]
-# Fits a model on rows of both classes, given how many there are of each and the model's number.
-Trainer = Callable[[DataFrame, Counter, int], Scorer]
 
 
 @dataclass(frozen=True)
@@ -40,7 +37,8 @@ def k_fold(folds: int = FOLDS) -> Split:
 
 def overlapping_bags(bags: int, missed: int) -> Split:
     """A model per bag, with every row absent from exactly ``missed`` of the bags."""
-    absences = list(combinations(range(bags), missed))
+    draw = random.Random(0)
+    absences = [draw.sample(range(bags), missed) for _ in range(_BAG_FOLDS)]
     left_out = [
         [fold for fold, absent in enumerate(absences) if bag in absent] for bag in range(bags)
     ]
@@ -62,34 +60,32 @@ def _in_folds(folds: Collection[int]) -> Column:
     return F.expr(f"fold IN ({', '.join(map(str, folds))})")
 
 
-def held_out_predictions(
-    examples: DataFrame, training: DataFrame, split: Split, train: Trainer
-) -> DataFrame:
-    """Give every example the mean probability of the models that never saw its fold.
+def training_rows(folded: DataFrame, left_out: Collection[int]) -> DataFrame:
+    """The rows that a model may see, of rows that have their ``fold``."""
+    return folded.where(~_in_folds(left_out))
 
-    ``training`` holds the examples in the form that ``train`` wants, with their ``fold`` and the
-    number of ``rows`` each stands for. The models are fitted side by side, and all of them score
-    in one pass without a shuffle. Class weights come from a model's own training rows.
-    """
-    sizes = training.groupBy("fold", "target").agg(F.sum("rows")).collect()
 
-    def fit(number: int, left_out: Collection[int]) -> Scorer:
-        class_rows = Counter()
+def training_classes(folded: DataFrame, split: Split) -> list[Counter]:
+    """For each model, the ``rows`` of each target among its ``training_rows``."""
+    sizes = folded.groupBy("fold", "target").agg(F.sum("rows")).collect()
+    classes = [Counter() for _ in split.left_out]
+    for class_rows, left_out in zip(classes, map(set, split.left_out)):
         for fold, target, rows in sizes:
             if fold not in left_out:
                 class_rows[target] += rows
-        if len(class_rows) < 2:
-            return constant_scorer(class_rows)
-        return train(training.where(~_in_folds(left_out)), class_rows, number)
+    return classes
 
-    fits = [partial(fit, *model) for model in enumerate(split.left_out)]
-    scorers = concurrently(examples.sparkSession, fits)
 
+def held_out_predictions(examples: DataFrame, split: Split, scorers: Sequence[Scorer]) -> DataFrame:
+    """Give every example the mean probability of the models that never saw its fold.
+
+    All models score in one pass, without a shuffle. A row that every model saw gets null.
+    """
     scored = examples.withColumn("fold", split.fold())
     total = votes = F.lit(0)
     for number, (score, left_out) in enumerate(zip(scorers, split.left_out)):
         scored = score(scored, f"chance_{number}")
         total += F.when(_in_folds(left_out), F.col(f"chance_{number}")).otherwise(0)
         votes += _in_folds(left_out).cast("int")
-    probability = (total / votes).alias("probability")
+    probability = F.try_divide(total, votes).alias("probability")
     return with_prediction(scored.select("row_id", "target", "fold", probability))

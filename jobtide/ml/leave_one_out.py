@@ -1,134 +1,89 @@
-"""Leave-one-out predictions of the logistic baseline without a fit per row.
+"""Leave-one-out predictions of the logistic baseline, by Newton's method from the full fit.
 
-Removing one row moves the optimum very little, so a single Newton step from the full fit lands
-next to it (Pregibon 1981; Rad and Maleki 2020). The error grows with a row's leverage, and
-leverages sum to at most fifteen, so it matters only in small data sets. Those are refitted.
-
-The functions that run on executors are nested, so they are shipped by value and the executors
-need numpy but not this package.
+Removing one row moves the optimum very little, and the first step has a closed form (Pregibon 1981;
+Rad and Maleki 2020). Where that step is small it has converged; the other patterns take further
+steps. A step grows with the row's leverage, and leverages sum to at most fifteen, so such patterns
+number a few hundred at most, however many rows there are.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import partial
+from itertools import islice
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.ml import logistic
-from jobtide.ml.features import FEATURES, balanced_weights, count_classes, patterns
+from jobtide.ml import logistic, newton
+from jobtide.ml.features import FEATURES, count_classes, patterns
 from jobtide.ml.holdout import with_prediction
+from jobtide.operators.frames import literal_table, union_all
 from jobtide.operators.joins import lookup
-from jobtide.operators.parallel import spread
 from jobtide.sources.scratch import materialize
 
-# Up to this many distinct patterns (270 kB) are sent to every task for exact refits.
-MAX_REFITTED_PATTERNS = 2_000
+# The error after a step is about its square, so this leaves well under 0.001 in a probability.
+_CONVERGED_STEP = 0.05
+_FITS_PER_PASS = 500
 
 _PATTERN = ["target", *FEATURES]
-_SCORED_SCHEMA = ", ".join([*(f"{name} int" for name in _PATTERN), "probability double"])
-_TERMS = [*FEATURES, "intercept"]
-_PENALTY = np.diag([1.0] * len(FEATURES) + [0.0])
-
-
-def _weights_without_one(class_rows: Counter) -> np.ndarray:
-    """Row ``t`` holds the two class weights once a row of class ``t`` is left out."""
-    remaining = (balanced_weights(class_rows - Counter([target])) for target in (0, 1))
-    return np.array([[weights[0], weights[1]] for weights in remaining])
-
-
-def _loss_derivatives(weighted: DataFrame, optimum: np.ndarray) -> np.ndarray:
-    """Per class, the Hessian of its unweighted log loss with the gradient as an extra column."""
-    shape = (2, len(_TERMS), len(_TERMS) + 1)
-
-    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = np.zeros(shape)
-        for batch in batches:
-            for target, group in batch.groupby("target"):
-                x, rows = group[_TERMS].to_numpy(float), group["rows"].to_numpy(float)
-                chance = np.exp(-np.logaddexp(0, -x @ optimum))
-                slopes = np.column_stack([x * (chance * (1 - chance))[:, None], chance - target])
-                sums[target] += (x.T * rows) @ slopes
-        yield pd.DataFrame({"cell": np.arange(sums.size), "value": sums.ravel()})
-
-    per_task = weighted.mapInPandas(partial_sums, "cell long, value double")
-    cells = per_task.groupBy("cell").sum("value")
-    return np.array([value for _, value in sorted(cells.collect())]).reshape(shape)
+_SCORED = ", ".join([*(f"{name} int" for name in _PATTERN), "probability double"])
 
 
-def _by_newton_step(weighted: DataFrame, optimum: np.ndarray, weights: np.ndarray) -> DataFrame:
-    """The step has a closed form, since a row changes the Hessian by a matrix of rank one."""
-    derivatives = np.tensordot(weights, _loss_derivatives(weighted, optimum), axes=1)
-    inverses = np.linalg.inv(derivatives[:, :, :-1] + _PENALTY)
-    gradients = derivatives[:, :, -1] + _PENALTY @ optimum
+def _first_step(weighted: DataFrame, optimum: np.ndarray, weights: np.ndarray) -> DataFrame:
+    """Each pattern's probability after one step. Its own row changes the Hessian by rank one."""
+    _, gradients, hessians = newton.expand(weighted, weights, np.array([optimum, optimum]))
+    inverses = np.linalg.inv(hessians)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for target, group in batch.groupby("target"):
-                x, own_weight = group[_TERMS].to_numpy(float), weights[target, target]
+                x = newton.design(group)
                 margin, solved = x @ optimum, x @ inverses[target]
-                chance = np.exp(-np.logaddexp(0, -margin))
-                pull = own_weight * (solved * x).sum(axis=1)
-                step = pull * (chance - target) - solved @ gradients[target]
-                margin += step / (1 - pull * chance * (1 - chance))
-                yield group[_PATTERN].assign(probability=np.exp(-np.logaddexp(0, -margin)))
-
-    return weighted.mapInPandas(score, _SCORED_SCHEMA)
-
-
-def _by_refitting(weighted: DataFrame, optimum: np.ndarray, weights: np.ndarray) -> DataFrame:
-    """Run damped Newton steps to convergence for each pattern, with the patterns shared out."""
-    known = weighted.toPandas()
-    x, y, rows = known[_TERMS].to_numpy(float), known["target"].to_numpy(), known["rows"].to_numpy()
-    max_iterations = logistic.MAX_ITERATIONS
-
-    def refit(row_weights: np.ndarray) -> np.ndarray:
-        def objective(terms: np.ndarray) -> float:
-            losses = np.logaddexp(0, (1 - 2 * y) * (x @ terms))
-            return row_weights @ losses + terms @ _PENALTY @ terms / 2
-
-        terms = optimum
-        for _ in range(max_iterations):
-            chance = np.exp(-np.logaddexp(0, -x @ terms))
-            gradient = x.T @ (row_weights * (chance - y)) + _PENALTY @ terms
-            hessian = (x.T * (row_weights * chance * (1 - chance))) @ x + _PENALTY
-            step = np.linalg.solve(hessian, gradient)
-            if gradient @ step < 1e-8:
-                return terms - step
-            reached = objective(terms)
-            while objective(terms - step) > reached:
-                step /= 2
-            terms = terms - step
-        return terms
+                _, slope, curvature = newton.log_loss(margin, target)
+                pull = weights[target, 0, target] * (solved * x).sum(axis=1)
+                remaining = np.maximum(1 - pull * curvature, 1e-12)
+                step = (pull * slope - solved @ gradients[target]) / remaining
+                yield group[_PATTERN].assign(
+                    probability=newton.chance(margin + step), converged=abs(step) <= _CONVERGED_STEP
+                )
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            margins = []
-            for own, target in zip(batch[_TERMS].to_numpy(float), batch["target"]):
-                others = rows - ((x == own).all(axis=1) & (y == target))
-                margins.append(own @ refit(others * weights[target, y]))
-            yield batch[_PATTERN].assign(probability=np.exp(-np.logaddexp(0, -np.array(margins))))
+    return materialize(weighted.mapInPandas(score, f"{_SCORED}, converged boolean"))
 
-    return spread(weighted).mapInPandas(score, _SCORED_SCHEMA)
 
-
-def logistic_predictions(
-    examples: DataFrame, max_refitted: int = MAX_REFITTED_PATTERNS
+def _further_steps(
+    left_out: pd.DataFrame, weighted: DataFrame, optimum: np.ndarray, weights: np.ndarray
 ) -> DataFrame:
+    """The probabilities of some patterns at the exact minima without one row of each."""
+    objective = partial(newton.expand, weighted, weights[left_out["target"]], without=left_out)
+    terms = newton.minimise(objective, np.tile(optimum, (len(left_out), 1)))
+    margins = (newton.design(left_out) * terms).sum(axis=1)
+    scored = left_out.assign(probability=newton.chance(margins))
+    return literal_table(weighted.sparkSession, scored.itertuples(index=False), _SCORED)
+
+
+def logistic_predictions(examples: DataFrame) -> DataFrame:
     """Each example's prediction by the baseline fitted on all the other examples.
 
     Empty if a class has fewer than two rows, as leaving one out would then remove the class.
     """
-    weighted = patterns(examples).withColumn("intercept", F.lit(1))
+    weighted = patterns(examples)
     class_rows = count_classes(weighted)
     if min(class_rows[0], class_rows[1]) < 2:
         scored = examples.limit(0).withColumn("probability", F.lit(0.0))
-    else:
-        method = _by_refitting if weighted.count() <= max_refitted else _by_newton_step
-        optimum = logistic.fit(weighted, class_rows)
-        per_pattern = materialize(method(weighted, optimum, _weights_without_one(class_rows)))
-        scored = lookup(examples, per_pattern, _PATTERN, "row_id")
+        return with_prediction(scored.select("row_id", "target", "probability"))
+
+    optimum = logistic.fit(weighted, class_rows)
+    # The class weights once a row of target 0, or one of target 1, is left out.
+    weights = np.array([[logistic.class_weights(class_rows - Counter([gone]))] for gone in (0, 1)])
+    stepped = _first_step(weighted, optimum, weights)
+    results = [stepped.where("converged").drop("converged")]
+    unconverged = stepped.where("NOT converged").select(*_PATTERN).toLocalIterator()
+    while some := list(islice(unconverged, _FITS_PER_PASS)):
+        left_out = pd.DataFrame(some, columns=_PATTERN)
+        results.append(_further_steps(left_out, weighted, optimum, weights))
+    scored = lookup(examples, union_all(results), _PATTERN, "row_id")
     return with_prediction(scored.select("row_id", "target", "probability"))

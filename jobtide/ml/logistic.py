@@ -7,36 +7,34 @@ distinct patterns, weighted by their rows, gives the same model from far less da
 from __future__ import annotations
 
 from collections import Counter
+from functools import partial
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.ml.features import FEATURES, balanced_weights, count_classes, mapped, patterns
-from jobtide.ml.holdout import Scorer, held_out_predictions, k_fold
+from jobtide.ml import holdout, newton
+from jobtide.ml.features import FEATURES, balanced_weights, count_classes, patterns
 from jobtide.operators.frames import literal_table
 
-MAX_ITERATIONS = 500
+
+def class_weights(class_rows: Counter) -> np.ndarray:
+    """The balancing weights of targets 0 and 1."""
+    weights = balanced_weights(class_rows)
+    return np.array([weights[0], weights[1]])
+
+
+def _fit_all(weighted: DataFrame, weights: np.ndarray) -> np.ndarray:
+    start = np.zeros((len(weights), len(newton.TERMS)))
+    return newton.minimise(partial(newton.expand, weighted, weights), start)
 
 
 def fit(weighted: DataFrame, class_rows: Counter) -> np.ndarray:
     """The coefficients, then the intercept, fitted on ``patterns`` of both classes.
 
-    They minimise the weighted sum of log losses plus half the sum of squared coefficients. Spark
-    minimises the mean loss, so its penalty is divided by the total weight, which is the row count.
+    They minimise the weighted sum of log losses plus half the sum of squared coefficients.
     """
-    weight = F.col("rows") * mapped(F.col("target"), balanced_weights(class_rows))
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    model = LogisticRegression(
-        labelCol="target",
-        weightCol="weight",
-        regParam=1 / class_rows.total(),
-        standardization=False,
-        maxIter=MAX_ITERATIONS,
-    ).fit(assembler.transform(weighted.withColumn("weight", weight)))
-    return np.append(model.coefficients.toArray(), model.intercept)
+    return _fit_all(weighted, class_weights(class_rows).reshape(1, 1, 2))[0]
 
 
 def coefficients(examples: DataFrame) -> DataFrame:
@@ -44,18 +42,28 @@ def coefficients(examples: DataFrame) -> DataFrame:
     weighted = patterns(examples)
     class_rows = count_classes(weighted)
     values = fit(weighted, class_rows).tolist() if len(class_rows) == 2 else []
-    terms = zip([*FEATURES, "intercept"], values)
+    terms = zip(newton.TERMS, values)
     return literal_table(examples.sparkSession, terms, "feature string, coefficient double")
 
 
-def _train(weighted: DataFrame, class_rows: Counter, _number: int) -> Scorer:
-    terms = zip([*FEATURES, "1"], fit(weighted, class_rows).tolist())
-    margin = " + ".join(f"{feature} * {value!r}D" for feature, value in terms)
+def _scorer(terms: np.ndarray) -> holdout.Scorer:
+    products = zip([*FEATURES, "1"], terms.tolist())
+    margin = " + ".join(f"{feature} * {value!r}D" for feature, value in products)
     return lambda rows, column: rows.withColumn(column, F.expr(f"1 / (1 + exp(-({margin})))"))
 
 
 def cross_validate(examples: DataFrame) -> DataFrame:
     """Each example's prediction by the baseline fitted on the other four of five folds."""
-    split = k_fold()
+    split = holdout.k_fold()
     training = patterns(examples.withColumn("fold", split.fold()))
-    return held_out_predictions(examples, training, split, _train)
+    classes = holdout.training_classes(training, split)
+    scorers = [holdout.constant_scorer(class_rows) for class_rows in classes]
+    weights = {
+        fold: np.outer(np.arange(split.folds) != fold, class_weights(class_rows))
+        for fold, class_rows in enumerate(classes)
+        if len(class_rows) == 2
+    }
+    if weights:
+        for fold, terms in zip(weights, _fit_all(training, np.array(list(weights.values())))):
+            scorers[fold] = _scorer(terms)
+    return holdout.held_out_predictions(examples, split, scorers)
