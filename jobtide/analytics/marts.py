@@ -11,18 +11,14 @@ in the mart's key, or the rows of one large tie would all be sorted by one task.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtide import domain
-from jobtide.operators.parallel import concurrently
 from jobtide.operators.ranking import rank_sql
 from jobtide.operators.sql import declared_place, quoted
-from jobtide.sources.schemas import declared_columns
-from jobtide.sources.store import Store
-from jobtide.sources.tables import STORED_TABLES, table_paths
+from jobtide.sources import catalog
+from jobtide.sources.schemas import STORED_TABLES
+from jobtide.sources.tables import table_paths
 
 _CATEGORY_PLACE = declared_place("position_category", domain.POSITION_CATEGORIES)
 
@@ -40,15 +36,16 @@ SKILL_DEMAND = f"""
 
 SEGMENT = ("position_category", "employment_type", "city", "company_size")
 
+COMPANY_TOTALS = """
+    SELECT company_id, position_category, employment_type, city,
+           count(*) AS posting_count, sum(skill_count) AS skill_total
+    FROM job_posting
+    GROUP BY ALL"""
+
 SEGMENT_TOTALS = f"""
-    SELECT {", ".join(SEGMENT)}, sum(postings) AS posting_count, sum(skills) AS skill_total
-    FROM (
-        SELECT company_id AS id, position_category, employment_type, city,
-               count(*) AS postings, sum(skill_count) AS skills
-        FROM job_posting
-        GROUP BY ALL
-    )
-    JOIN company USING (id)
+    SELECT {", ".join(SEGMENT)},
+           sum(posting_count) AS posting_count, sum(skill_total) AS skill_total
+    FROM ({COMPANY_TOTALS}) JOIN company ON company.id = company_id
     GROUP BY ALL"""
 
 # The grand total mentions both measures, so that it reuses the shuffle of the main query
@@ -83,9 +80,22 @@ SKILL_BY_POSITION = f"""
     {rank_sql("demand", "rank_within_category", "position_category")}
     ORDER BY {_CATEGORY_PLACE}, position_category, posting_count DESC, skill_name"""
 
+ENTRY_LEVEL_COLUMNS = (
+    "id",
+    "company_name",
+    "company_size",
+    "position_name",
+    "position_category",
+    "employment_type",
+    "city",
+    "salary",
+    "skill_count",
+    "url",
+    "crawled_at",
+)
+
 ENTRY_LEVEL_POSTINGS = f"""
-    SELECT posting.id, company_name, company_size, position_name, position_category,
-           employment_type, city, salary, skill_count, url, crawled_at
+    SELECT {", ".join(ENTRY_LEVEL_COLUMNS)}
     FROM (
         SELECT * FROM job_posting WHERE employment_type IN ({quoted(domain.ENTRY_LEVEL_TYPES)})
     ) posting
@@ -128,46 +138,34 @@ _POSTINGS_PER_ROW = {
     "mart_company_hiring_volume": "total_postings",
 }
 
-_PUBLISHED_FROM = "jobtide.marts.folder"
-
-
-def _table_views(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    """Queries that give the stored tables their declared columns and list their files anew."""
-    paths = (path.replace("`", "``") for path in table_paths(spark, data_dir, *STORED_TABLES))
-    return {
-        name: f"SELECT {', '.join(declared_columns(name))} FROM parquet.`{path}`"
-        for name, path in zip(STORED_TABLES, paths)
-    }
-
-
-def _create_views(spark: SparkSession, kind: str, queries: Mapping[str, str]) -> None:
-    statements = (f"CREATE OR REPLACE {kind} {name} AS {query}" for name, query in queries.items())
-    concurrently(spark, [partial(spark.sql, statement) for statement in statements])
-
 
 def publish_marts(spark: SparkSession, data_dir: str, database: str | None = None) -> None:
     """Create or replace views of the stored tables in ``data_dir`` and the five marts over them.
 
     They belong to this session. With ``database`` they are also saved in that database of the
-    catalog, for other sessions.
+    catalog, for other sessions. Both kinds follow every later change to the tables.
     """
-    layers = (_table_views(spark, data_dir), MARTS)
+    folder = str(data_dir).rstrip("/")
+    paths, source = table_paths(spark, folder, *STORED_TABLES), catalog.database_of(spark, folder)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {source}")
+    catalog.point_views(spark, folder, paths)
+
+    layers = ({name: f"SELECT * FROM {source}.{name}" for name in STORED_TABLES}, MARTS)
     for views in layers:
-        _create_views(spark, "TEMP VIEW", views)
-    spark.conf.set(_PUBLISHED_FROM, str(data_dir).rstrip("/"))
+        catalog.create_views(spark, "TEMP VIEW", views)
     if database:
-        # In a new session the names resolve to the saved views rather than the temporary ones.
-        session = spark.newSession()
-        session.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
-        session.catalog.setCurrentDatabase(database)
+        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
+        session = session_in(spark, database)
         for views in layers:
-            _create_views(session, "VIEW", views)
+            catalog.create_views(session, "VIEW", views)
 
 
-def follow_new_version(store: Store) -> None:
-    """Point this session's marts at the newest tables of ``store``, if they are its marts."""
-    if store.spark.conf.get(_PUBLISHED_FROM, None) == store.root:
-        _create_views(store.spark, "TEMP VIEW", _table_views(store.spark, store.root))
+def session_in(spark: SparkSession, database: str) -> SparkSession:
+    """A new session, where names resolve to the views saved in ``database``."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+    session.catalog.setCurrentDatabase(database)
+    return session
 
 
 def mart_sizes(spark: SparkSession) -> DataFrame:

@@ -2,21 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.analytics.marts import SEGMENT, SEGMENT_TOTALS, SUMMARY_MEASURES
+from jobtide.analytics.marts import COMPANY_TOTALS, SEGMENT, SUMMARY_MEASURES
+from jobtide.load import purge
+from jobtide.load.flatten import with_company
 from jobtide.operators.sql import run_sql
-from jobtide.sources.store import Store
+from jobtide.sources.files import Location
+from jobtide.sources.scratch import materialize
+from jobtide.sources.store import ResumeError, Store
+from jobtide.sources.tables import read_files, read_tables, table_paths
 
 _TABLE = "job_summary"
+_AWAITING = "totals_without_company"
+_APPLIED = "applied_deletions"
 _TOTALS = ("posting_count", "skill_total")
 
 
+def _summed(totals: DataFrame) -> DataFrame:
+    grouped = totals.groupBy(*totals.drop(*_TOTALS).columns)
+    return grouped.agg(*(F.sum(name).alias(name) for name in _TOTALS)).where("posting_count != 0")
+
+
 class RunningSummary:
     """A stored job summary whose rows also carry their sums, which can be added and subtracted.
 
-    A batch's name is published together with its effect, so replaying a batch does nothing.
+    A batch's name is published together with its effect, so replaying a batch does nothing. The
+    sums of postings whose company is missing are kept apart, and count once it has arrived.
     """
 
     def __init__(self, store: Store, company: DataFrame):
@@ -25,29 +41,93 @@ class RunningSummary:
 
     def add(self, batch_name: str, postings: DataFrame) -> None:
         """Count new postings in."""
-        self._apply(batch_name, postings, sign=1)
+        self._apply(batch_name, postings, 1, {})
 
-    def remove(self, batch_name: str, postings: DataFrame) -> None:
-        """Take out postings that an earlier batch added."""
-        self._apply(batch_name, postings, sign=-1)
+    def remove(
+        self,
+        batch_name: str,
+        postings: DataFrame,
+        tables: Mapping[str, DataFrame] | None = None,
+        **notes: Any,
+    ) -> None:
+        """Take out postings that an earlier batch added, and publish ``tables`` along with that."""
+        self._apply(batch_name, postings, -1, tables or {}, **notes)
 
     def read(self) -> DataFrame:
         """The summary, with the columns of the job summary mart."""
         return self._store.read(_TABLE).drop("skill_total")
 
-    def _apply(self, batch_name: str, postings: DataFrame, sign: int) -> None:
+    def _with_stored(self, totals: DataFrame, name: str) -> DataFrame:
+        if name not in self._store:
+            return totals
+        return totals.union(self._store.read(name).select(totals.columns))
+
+    def _apply(
+        self, name: str, postings: DataFrame, sign: int, tables: Mapping, **notes: Any
+    ) -> None:
         applied = self._store.notes.get("summary_batches", [])
-        if batch_name in applied:
+        if name in applied:
             return
-        changes = run_sql(SEGMENT_TOTALS, job_posting=postings, company=self._company)
-        changes = changes.withColumns({name: F.col(name) * sign for name in _TOTALS})
-        if _TABLE in self._store:
-            changes = changes.union(self._store.read(_TABLE).select(changes.columns))
-        totals = (
-            changes.groupBy(*SEGMENT)
-            .agg(*(F.sum(name).alias(name) for name in _TOTALS))
-            .where(F.col("posting_count") != 0)
-        )
+        changes = run_sql(COMPANY_TOTALS, job_posting=postings)
+        changes = changes.withColumns({total: F.col(total) * sign for total in _TOTALS})
+        sized = materialize(with_company(self._with_stored(changes, _AWAITING), self._company))
+        known = sized.where("company_name IS NOT NULL").select(*SEGMENT, *_TOTALS)
         query = f"SELECT {', '.join(SEGMENT)}, {SUMMARY_MEASURES}, skill_total FROM totals"
-        summary = run_sql(query, totals=totals)
-        self._store.publish({_TABLE: summary}, summary_batches=[*applied, batch_name])
+        updated = {
+            _TABLE: run_sql(query, totals=_summed(self._with_stored(known, _TABLE))),
+            _AWAITING: _summed(sized.where("company_name IS NULL").select(changes.columns)),
+        }
+        self._store.publish({**updated, **tables}, **{"summary_batches": [*applied, name], **notes})
+
+
+def _pending_files(store: Store, data_dir: str) -> dict[str, str]:
+    """The files of ``job_posting`` by path, as they were when the unfinished update began."""
+    if store.notes.get("summary_pending") is None:
+        paths = table_paths(store.spark, data_dir, "job_posting")["job_posting"]
+        files = (file for path in paths for file in Location(store.spark, path).files())
+        found = {str(file): file.fingerprint() for file in files}
+        for path, fingerprint in store.notes.get("summary_files", {}).items():
+            file = Location(store.spark, path)
+            if not file.exists() or file.fingerprint() != fingerprint:
+                raise ResumeError(f"{path} has changed since it was counted; use a new folder")
+        store.publish({}, summary_pending=found)
+    return store.notes["summary_pending"]
+
+
+def _add_by_year(summary: RunningSummary, postings: DataFrame) -> None:
+    for (year,) in sorted(postings.select(F.year("created_at")).distinct().collect()):
+        # Unlike a filter on the year, a range reaches the scan and skips other years' files.
+        first, last = f"{year:04d}-01-01", f"{year:04d}-12-31 23:59:59.999999"
+        in_year = f"created_at BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'"
+        summary.add(f"postings of {year}", postings.where(in_year))
+
+
+def catch_up(store: Store, data_dir: str) -> RunningSummary:
+    """Apply the posting files and delete requests of ``data_dir`` that ``store`` hasn't seen yet.
+
+    New files are counted in, and files that a new version has dropped are counted out. Files that
+    were counted before are read again only to find what a new delete request names. Raises
+    ``ResumeError`` if one of them was overwritten or removed, as its rows are then unknown.
+    """
+    names = ("delete_request", "company", "crawl_log")
+    requests, company, crawl_log = read_tables(store.spark, data_dir, *names)
+    counted, files = store.notes.get("summary_files", {}).keys(), _pending_files(store, data_dir)
+    new, dropped, current = (
+        read_files(store.spark, "job_posting", sorted(paths))
+        for paths in (files.keys() - counted, counted - files.keys(), files)
+    )
+
+    # The summary always holds the postings of the counted files that no applied deletion names.
+    due = deletions = purge.deletion_targets(requests, company, crawl_log)
+    if _APPLIED in store:
+        applied = store.read(_APPLIED)
+        new, dropped, current = (purge.spared(rows, applied) for rows in (new, dropped, current))
+        due = materialize(deletions.subtract(applied))
+        deletions = applied.union(due)
+
+    summary = RunningSummary(store, company)
+    _add_by_year(summary, new)
+    leaving = dropped if due.isEmpty() else dropped.unionByName(purge.struck(current, due))
+    finished = {"summary_files": files, "summary_pending": None, "summary_batches": []}
+    summary.remove("deletions", leaving, {_APPLIED: deletions}, **finished)
+    return summary

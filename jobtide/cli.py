@@ -47,6 +47,8 @@ class _ReadQuestions(argparse.Action):
 _OPTIONS = {
     "load_time": {"type": datetime.fromisoformat, "help": "created_at of new rows (default: now)"},
     "csv_dir": {"help": "folder of CSV exports to analyse"},
+    "stored_dir": {"help": "folder of the stored tables to start from (default: the input)"},
+    "cut_offs": {"type": datetime.fromisoformat, "nargs": "*", "help": "times between deliveries"},
     "unpack": {"action": argparse.BooleanOptionalAction, "help": "restore archived files first"},
     "database": {"help": "also save the views in this database of the catalog"},
     "model_dir": {"help": "output folder of employment_model_train"},

@@ -2,7 +2,7 @@
 
 Spark's CSV reader assumes one line ending per multi-line file and silently closes an open quote
 at the end of a file. Exports mix LF with CRLF and are sometimes cut off, so their records are
-split here instead, which also keeps the source of each bad record for the quarantine.
+read here instead, which also keeps the source of each bad record for the quarantine.
 """
 
 from __future__ import annotations
@@ -17,12 +17,6 @@ _IN_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_IN_QUOTES}"?+)?+{_BARE}'
 
 
-def split_records(text: Column | str) -> Column:
-    """The non-empty records of a file, without byte order mark and line endings."""
-    pattern = rf"(?:\A{BYTE_ORDER_MARK})?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
-    return F.array_remove(F.regexp_extract_all(text, F.lit(pattern), 1), "")
-
-
 def has_open_quote(record: Column) -> Column:
     """Whether the record ends inside a quoted field."""
     return record.rlike(rf'\A(?:{_FIELD},)*+"{_IN_QUOTES}\z')

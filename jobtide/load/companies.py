@@ -28,11 +28,11 @@ def feed_companies(valid: DataFrame) -> DataFrame:
     )
 
 
-def resolve_companies(companies: DataFrame, stored: DataFrame, *reserved: DataFrame) -> DataFrame:
+def resolve_companies(companies: DataFrame, stored: DataFrame) -> DataFrame:
     """Match the rows of ``feed_companies`` to stored companies and number the new ones.
 
     A match takes the id, name and size of the stored row with the lowest id. New companies
-    continue after the highest stored or ``reserved`` id, in order of first sight.
+    continue after the highest stored id, in order of first sight.
     """
     known = first_per_key(
         stored.select(
@@ -60,7 +60,7 @@ def resolve_companies(companies: DataFrame, stored: DataFrame, *reserved: DataFr
         matched.where("is_new").drop("id"),
         "id",
         ["first_seen", "feed_name"],
-        start=next_id(stored.select("id"), *reserved),
+        start=next_id(stored.select("id")),
     )
     return (
         matched.where("NOT is_new")

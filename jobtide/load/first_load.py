@@ -12,14 +12,18 @@ from jobtide.load.validation import stage_feed
 from jobtide.operators.joins import lookup
 from jobtide.operators.parallel import concurrently
 from jobtide.quality.constraints import require_sound_keys
-from jobtide.sources.schemas import conform
+from jobtide.sources.schemas import STORED_TABLES, conform
 from jobtide.sources.scratch import materialize
 from jobtide.sources.store import Draft
-from jobtide.sources.tables import STORED_TABLES, StoredLayer
+from jobtide.sources.tables import StoredLayer
 
 
 def load_feed(
-    draft: Draft, feed: DataFrame, created_at: Column, crawl_log: DataFrame | None = None
+    draft: Draft,
+    feed: DataFrame,
+    created_at: Column,
+    crawl_log: DataFrame | None = None,
+    may_repeat: bool = True,
 ) -> StoredLayer:
     """Write the four tables and the quarantine into ``draft`` and check their keys.
 
@@ -27,7 +31,7 @@ def load_feed(
     is unique and repeatable without a global sort. Runs are derived from the feed unless
     ``crawl_log`` gives them.
     """
-    valid = stage_feed(draft, feed)
+    valid = stage_feed(draft, feed, may_repeat)
     companies = feed_companies(valid).withColumns(
         {"id": F.col("first_row_id"), "created_at": created_at}
     )

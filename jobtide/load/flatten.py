@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from jobtide.functions.keywords import SkillDictionary
 from jobtide.functions.text import SKILL_SEPARATOR, empty_to_null
-from jobtide.operators.joins import lookup
+from jobtide.operators.joins import key_counts, lookup
 from jobtide.sources.schemas import POSTING_COLUMNS
 
 
@@ -33,6 +33,14 @@ def with_crawl_time(job_posting: DataFrame, crawl_log: DataFrame) -> DataFrame:
     return lookup(job_posting, runs, "crawl_log_id", "id")
 
 
+def with_parents(job_posting: DataFrame, company: DataFrame, crawl_log: DataFrame) -> DataFrame:
+    """``with_company``, and the run's ``crawled_at`` and ``status``, null where it is missing."""
+    runs = crawl_log.select(F.col("id").alias("crawl_log_id"), "crawled_at", "status")
+    run_sizes = key_counts(job_posting, ["crawl_log_id"])
+    employed = with_company(job_posting, company)
+    return lookup(employed, runs, "crawl_log_id", "id", how="left", counts=run_sizes)
+
+
 def with_skill_set(job_posting: DataFrame, job_skill: DataFrame) -> DataFrame:
     """Add ``skills``, an empty array for postings that ask for none."""
     joined = job_posting.join(skill_sets(job_skill), "id", "left")

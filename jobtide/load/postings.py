@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from jobtide import domain
 from jobtide.functions.text import distinct_spellings, skill_tokens, trim
 from jobtide.functions.urls import url_key
+from jobtide.load.validation import MAX_LENGTHS
 from jobtide.operators.dedup import first_per_key, last_per_key
 from jobtide.sources.schemas import conform
 
@@ -56,7 +57,7 @@ def feed_runs(feed: DataFrame, loaded: DataFrame) -> DataFrame:
     counted = runs.join(loaded.groupBy("run_id").count(), "run_id", "left").withColumns(
         {
             "id": F.col("run_id"),
-            "source_url": trim("source_url"),
+            "source_url": F.substring(trim("source_url"), 1, MAX_LENGTHS["source_url"]),
             "total_rows": F.coalesce("count", F.lit(0)),
             **{name: F.lit(value) for name, value in RUN_DEFAULTS.items()},
         }

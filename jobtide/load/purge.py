@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.load.layout import Change
 from jobtide.operators.frames import union_all
-from jobtide.operators.joins import lookup
+from jobtide.operators.joins import key_counts, lookup
 from jobtide.sources.scratch import materialize
 from jobtide.sources.tables import StoredLayer
 
@@ -53,12 +54,32 @@ def _posting_deletions(
     return reasons.groupBy("id").agg(cause.alias("cause"))
 
 
-def postings_to_delete(
-    requests: DataFrame, job_posting: DataFrame, company: DataFrame, crawl_log: DataFrame
-) -> DataFrame:
-    """The rows of ``job_posting`` that the requests delete, directly or through a parent."""
+def deletion_targets(requests: DataFrame, company: DataFrame, crawl_log: DataFrame) -> DataFrame:
+    """``table_name`` and ``id`` of the requested postings and of such parents as are stored."""
+    postings = requests.select(F.lit("job_posting"), "posting_id").dropna().distinct()
     parents = _parent_deletions(requests, company, crawl_log)
-    return job_posting.join(_posting_deletions(requests, job_posting, parents), "id", "left_semi")
+    return materialize(parents.drop("cause").union(postings))
+
+
+def _with_verdict(job_posting: DataFrame, targets: DataFrame) -> DataFrame:
+    marked = job_posting.withColumn("is_struck", F.lit(False))
+    tables = {"id": "job_posting", "company_id": "company", "crawl_log_id": "crawl_log"}
+    for key, table in tables.items():
+        named = _of_table(table, targets).select(F.col("id").alias(key), "table_name")
+        marked = lookup(marked, named, key, "id", how="left", counts=key_counts(job_posting, [key]))
+        is_struck = F.col("is_struck") | F.isnotnull("table_name")
+        marked = marked.select(*job_posting.columns, is_struck.alias("is_struck"))
+    return marked
+
+
+def struck(job_posting: DataFrame, targets: DataFrame) -> DataFrame:
+    """The postings that some ``deletion_targets`` delete, directly or through a parent."""
+    return _with_verdict(job_posting, targets).where("is_struck").drop("is_struck")
+
+
+def spared(job_posting: DataFrame, targets: DataFrame) -> DataFrame:
+    """The postings that aren't ``struck``."""
+    return _with_verdict(job_posting, targets).where("NOT is_struck").drop("is_struck")
 
 
 def plan_deletions(requests: DataFrame, stored: StoredLayer) -> DataFrame:
@@ -69,9 +90,6 @@ def plan_deletions(requests: DataFrame, stored: StoredLayer) -> DataFrame:
     return union_all([parents, _in_table("job_posting", postings), _in_table("job_skill", skills)])
 
 
-def without_deleted(stored: StoredLayer, deletions: DataFrame) -> dict[str, DataFrame]:
-    """The four tables by name, without the rows of ``plan_deletions``."""
-    return {
-        name: table.join(_of_table(name, deletions), "id", "left_anti")
-        for name, table in stored._asdict().items()
-    }
+def as_changes(deletions: DataFrame) -> dict[str, Change]:
+    """The rows of ``plan_deletions`` as a change to each of the four tables."""
+    return {name: Change(_of_table(name, deletions).select("id")) for name in StoredLayer._fields}

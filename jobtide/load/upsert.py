@@ -2,27 +2,40 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.functions.text import fold
 from jobtide.functions.urls import url_key
 from jobtide.load.companies import feed_companies, resolve_companies
-from jobtide.load.postings import feed_runs, latest_postings, skill_names
+from jobtide.load.layout import Change, write_changes
+from jobtide.load.postings import feed_runs, latest_postings, load_timestamp, skill_names
 from jobtide.load.validation import stage_feed
 from jobtide.operators.joins import lookup
 from jobtide.operators.numbering import next_id, number_rows
 from jobtide.operators.parallel import concurrently
 from jobtide.sources.schemas import conform
 from jobtide.sources.scratch import materialize
-from jobtide.sources.store import Draft
+from jobtide.sources.store import Draft, Store
 from jobtide.sources.tables import StoredLayer
 
 
-def with_new_companies(company: DataFrame, resolved: DataFrame, created_at: Column) -> DataFrame:
-    """The stored companies, unchanged, and the new ones among ``resolve_companies``' rows."""
+def new_companies(resolved: DataFrame, created_at: Column) -> Change:
+    """The companies to add, among the rows of ``resolve_companies``."""
     new = resolved.where("is_new").withColumn("created_at", created_at)
-    return company.unionByName(conform(new, "company"))
+    return Change(fresh=conform(new, "company"))
+
+
+def merge_time(store: Store, load_time: datetime | None) -> Column:
+    """``load_time``, or now unless an unfinished merge has noted its time: restarts then agree.
+
+    A merge clears the note when it commits, with ``merge_started_at=None``.
+    """
+    if not load_time and not store.notes.get("merge_started_at"):
+        store.publish({}, merge_started_at=datetime.now(timezone.utc).isoformat())
+    return load_timestamp(load_time or datetime.fromisoformat(store.notes["merge_started_at"]))
 
 
 def _posting_changes(valid: DataFrame, stored: StoredLayer, created_at: Column) -> DataFrame:
@@ -47,58 +60,72 @@ def _posting_changes(valid: DataFrame, stored: StoredLayer, created_at: Column)
     )
 
 
-def _merged_postings(job_posting: DataFrame, changes: DataFrame, companies: DataFrame) -> DataFrame:
+def _changed_postings(changes: DataFrame, companies: DataFrame) -> Change:
     company_ids = companies.select("company_key", F.col("id").alias("company_id"))
     changed = lookup(changes, company_ids, "company_key", "id")
-    kept = job_posting.join(changes, "id", "left_anti")
-    return kept.unionByName(
-        conform(changed.withColumnRenamed("run_id", "crawl_log_id"), "job_posting")
-    )
-
+    fresh = conform(changed.withColumnRenamed("run_id", "crawl_log_id"), "job_posting")
+    return Change(changes.select("id"), fresh)
 
-def _merged_skills(job_skill: DataFrame, changes: DataFrame) -> DataFrame:
-    """Skill rows that are still wanted keep their ids, so a repeated merge changes nothing."""
-    wanted = changes.select(F.col("id").alias("posting_id"), "skills")
-    compared = lookup(job_skill, wanted, "posting_id", "id", how="left")
-    still_wanted = F.array_contains("skills", F.col("skill_name"))
-    kept = compared.where(F.isnull("skills") | still_wanted).drop("skills")
 
+def _changed_skills(changes: DataFrame, job_skill: DataFrame) -> Change:
+    """A skill that is still wanted keeps its lowest id, so a repeated merge changes nothing."""
     pair = ["posting_id", "skill_name"]
-    missing = wanted.select("posting_id", F.explode("skills").alias("skill_name")).join(
-        compared.where(still_wanted).select(*pair).distinct(), pair, "left_anti"
-    )
+    wanted = changes.select("id", F.explode("skills")).toDF(*pair)
+    posting_ids = changes.select(F.col("id").alias("posting_id"))
+    held = lookup(job_skill, posting_ids, "posting_id", "id", how="left_semi")
+    lowest = held.groupBy(*pair).agg(F.min("id").alias("id"))
+    matched = materialize(wanted.join(lowest, pair, "left"))
+    missing = matched.where("id IS NULL").drop("id")
     added = number_rows(missing, "id", pair, start=next_id(job_skill.select("id")))
-    return conform(kept.unionByName(added), "job_skill")
+    fresh = matched.where("id IS NOT NULL").unionByName(added)
+    return Change(posting_ids, conform(fresh, "job_skill"))
 
 
-def merge_feed(draft: Draft, stored: StoredLayer, feed: DataFrame, created_at: Column) -> None:
-    """Write the four merged tables, the quarantine and ``merge_actions`` into ``draft``.
+def merge_feed(
+    draft: Draft,
+    stored: StoredLayer,
+    feed: DataFrame,
+    created_at: Column,
+    crawl_log: DataFrame | None = None,
+    may_repeat: bool = True,
+) -> None:
+    """Write the changes to the four tables, the quarantine and ``merge_actions`` into ``draft``.
 
     A stored posting with the URL key of a feed posting keeps its id, URL and creation time and
     takes all other values and its skills from the feed. Stored companies and runs never change.
-    New ids lie above every id that is referred to, so that no new row adopts another's orphans.
+    New postings get ids above all that are referred to, so that none adopts orphaned skills. New
+    runs are derived from the feed unless ``crawl_log`` gives them.
     """
-    spark = feed.sparkSession
-    valid = stage_feed(draft, feed)
-    employers = stored.job_posting.select("company_id")
+    valid = stage_feed(draft, feed, may_repeat)
     companies, changes = concurrently(
-        spark,
+        feed.sparkSession,
         [
-            lambda: resolve_companies(feed_companies(valid), stored.company, employers),
+            lambda: resolve_companies(feed_companies(valid), stored.company),
             lambda: _posting_changes(valid, stored, created_at),
         ],
     )
-    new_runs = feed_runs(feed, changes).join(stored.crawl_log, "id", "left_anti")
-    tables = {
-        "crawl_log": stored.crawl_log.unionByName(new_runs),
-        "company": with_new_companies(stored.company, companies, created_at),
-        "job_posting": _merged_postings(stored.job_posting, changes, companies),
-        "merge_actions": changes.select("id", "action"),
-    }
-    concurrently(
-        spark,
+    runs = feed_runs(feed, changes) if crawl_log is None else conform(crawl_log, "crawl_log")
+    skills, _ = concurrently(
+        feed.sparkSession,
         [
-            lambda: draft.write_all(tables),
-            lambda: draft.write("job_skill", _merged_skills(stored.job_skill, changes)),
+            lambda: _changed_skills(changes, stored.job_skill),
+            lambda: draft.write("merge_actions", changes["id", "action", "row_id", "url_key"]),
         ],
     )
+    tables = {
+        "crawl_log": Change(fresh=runs.join(stored.crawl_log, "id", "left_anti")),
+        "company": new_companies(companies, created_at),
+        "job_posting": _changed_postings(changes, companies),
+        "job_skill": skills,
+    }
+    write_changes(draft, stored._asdict(), tables)
+
+
+def feed_outcomes(store: Store) -> DataFrame:
+    """What the last merge made of each valid ``row_id``, and the ``id`` that holds its posting."""
+    actions = store.read("merge_actions").withColumnRenamed("row_id", "winner")
+    winners = actions.groupBy("url_key", "action", "winner")
+    rows = store.read("valid_feed").select("row_id", url_key("url").alias("url_key"))
+    outcome = F.when(F.col("row_id") == F.col("winner"), F.col("action")).otherwise("superseded")
+    merged = lookup(rows, winners.agg(F.min("id").alias("id")), "url_key", "row_id")
+    return merged.select("row_id", outcome.alias("outcome"), "id")

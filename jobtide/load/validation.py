@@ -65,9 +65,12 @@ def valid_rows(feed: DataFrame) -> DataFrame:
     return check_feed(feed).where(F.size("violations") == 0).drop("violations")
 
 
-def stage_feed(draft: Draft, feed: DataFrame) -> DataFrame:
-    """Write each feed row once, to ``valid_feed`` or ``quarantine``; return the valid rows."""
-    checked = check_feed(feed.distinct())
+def stage_feed(draft: Draft, feed: DataFrame, may_repeat: bool = True) -> DataFrame:
+    """Write each feed row once, to ``valid_feed`` or ``quarantine``; return the valid rows.
+
+    A feed that was just numbered has no repeated rows, and then needs no shuffle.
+    """
+    checked = check_feed(feed.distinct() if may_repeat else feed)
     table = F.when(F.size("violations") == 0, "valid_feed").otherwise("quarantine")
     draft.write_apart(checked, table, {"valid_feed": feed.columns, "quarantine": checked.columns})
     return draft.read("valid_feed")

@@ -8,9 +8,6 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from jobtide.operators.joins import ROWS_PER_SLICE, key_counts, slice_count
 
 T = TypeVar("T")
 
@@ -26,15 +23,6 @@ def spread(scan: DataFrame, at_least: int = 1) -> DataFrame:
     return scan.repartition(wanted) if scan.rdd.getNumPartitions() < wanted else scan
 
 
-def grouped_for_writing(table: DataFrame, key: str, row_id: str) -> DataFrame:
-    """Arrange a stored table so that each ``key`` becomes one file, or several if it is hot."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, table.count() // ROWS_PER_SLICE)
-    slices = slice_count(key_counts(table, [key]), [key])
-    sliced = table.withColumn("_slice", F.pmod(F.xxhash64(row_id), slices))
-    return sliced.repartition(tasks, key, "_slice").drop("_slice")
-
-
 def concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run a handful of independent Spark actions side by side, under the caller's job group."""
     if len(actions) < 2:

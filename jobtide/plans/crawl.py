@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.analytics.runs import run_summaries
 from jobtide.crawl import details, listings, postings, runs
+from jobtide.crawl.extraction import extract_pages
 from jobtide.crawl.fetches import PAGE_KEY
-from jobtide.operators.parallel import concurrently, grouped_for_writing
-from jobtide.sources.csv_exports import write_export
+from jobtide.load import feeds
+from jobtide.operators.parallel import concurrently
+from jobtide.sources.csv_exports import write_run_exports
 from jobtide.sources.schemas import POSTING_COLUMNS
 from jobtide.sources.store import Store
 from jobtide.sources.tables import read_rules, read_skill_dictionary, read_table, read_tables
@@ -95,28 +97,22 @@ def crawl_resume_worklist(
 def crawl_to_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn landed pages into classified postings, with a CSV export and a summary per run.
 
-    Publishes ``postings``, ``csv`` with a folder per run, ``run_summary``, and ``run_errors``
-    for the runs that found nothing and so get no export.
+    Publishes ``postings``, a ``posting_feed`` of them for the load and model jobs, ``crawl_runs``,
+    ``csv`` with a folder per run in listing order, ``run_summary``, and ``run_errors`` for the runs
+    that found nothing and so get no export.
     """
-    list_page, detail_page = read_tables(spark, data_dir, "list_page", "detail_page")
-    rules, dictionary = read_rules(spark, data_dir), read_skill_dictionary(spark, data_dir)
-
     draft = Store(spark, output_dir).draft()
-    found = draft.write(
-        "postings", postings.assemble_postings(list_page, detail_page, rules, dictionary)
-    )
+    found, records = extract_pages(draft, data_dir)
     reports = {
         "run_summary": run_summaries(found.withColumnRenamed("list_order", "row_id")),
-        "run_errors": runs.runs_without_listings(list_page, found),
+        "run_errors": runs.runs_without_listings(read_table(spark, data_dir, "list_page"), found),
     }
-    by_run = grouped_for_writing(found, "run_id", row_id="url")
-    concurrently(
-        spark,
-        [
-            lambda: write_export(by_run, draft.folder("csv"), "run_id"),
-            lambda: draft.write_all(reports),
-        ],
-    )
+
+    def export() -> None:
+        feed = draft.write("posting_feed", feeds.crawled_feed(found, records))
+        write_run_exports(feeds.with_place_in_run(feed, "list_no"), draft.folder("csv"))
+
+    concurrently(spark, [export, lambda: draft.write_all(reports)])
     store = draft.commit()
     if empty_runs := store.read("run_errors").count():
         log.error("%d runs listed no posting; see %s", empty_runs, store.paths("run_errors")[0])

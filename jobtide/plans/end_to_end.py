@@ -1,42 +1,38 @@
-"""The whole way from landed pages to published marts, as one job that can resume."""
+"""Jobs that go the whole way from landed pages or CSV exports to the stored tables and marts."""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from jobtide.analytics.marts import publish_marts
-from jobtide.crawl.fetches import PAGE_KEY
-from jobtide.crawl.postings import assemble_postings
-from jobtide.crawl.runs import run_records
+from jobtide.analytics.marts import mart_sizes, publish_marts, session_in
+from jobtide.crawl.extraction import INPUTS, extract_pages
+from jobtide.load import feeds, flatten, upsert
+from jobtide.load.deliveries import merge_delivery
 from jobtide.load.first_load import load_feed
 from jobtide.load.postings import load_timestamp
 from jobtide.operators.joins import lookup
-from jobtide.operators.numbering import number_rows
-from jobtide.sources.schemas import conform
-from jobtide.sources.store import Draft, Store
-from jobtide.sources.tables import fingerprints, read_rules, read_skill_dictionary, read_tables
+from jobtide.sources.csv_exports import write_run_exports
+from jobtide.sources.schemas import SCHEMAS, STORED_TABLES
+from jobtide.sources.scratch import materialize
+from jobtide.sources.store import Store
+from jobtide.sources.tables import StoredLayer, fingerprints, read_current
 
 log = logging.getLogger(__name__)
 
-_INPUTS = ("list_page", "detail_page", "label_rule", "skill_keyword")
 
+def _is_done(store: Store, note: str, inputs: list[str]) -> bool:
+    if is_done := store.notes.get(note) == inputs:
+        log.info("already %s this input", note.replace("_", " "))
+    return is_done
 
-def _extract(spark: SparkSession, data_dir: str, draft: Draft) -> None:
-    list_page, detail_page = read_tables(spark, data_dir, "list_page", "detail_page")
-    rules, dictionary = read_rules(spark, data_dir), read_skill_dictionary(spark, data_dir)
-    found = draft.write("postings", assemble_postings(list_page, detail_page, rules, dictionary))
-    draft.write("crawl_runs", run_records(list_page, found))
 
-
-def _load(store: Store, draft: Draft, load_time: datetime | None) -> None:
-    runs = store.read("crawl_runs")
-    numbered = number_rows(store.read("postings"), "row_id", PAGE_KEY)
-    feed = lookup(numbered, runs.select("run_id", "source_url", "crawled_at"), "run_id", "url")
-    crawl_log = runs.withColumnRenamed("run_id", "id")
-    load_feed(draft, conform(feed, "posting_feed"), load_timestamp(load_time), crawl_log)
+def _crawl_log(store: Store) -> DataFrame:
+    return store.read("crawl_runs").withColumnRenamed("run_id", "id")
 
 
 def pages_to_marts(
@@ -44,6 +40,7 @@ def pages_to_marts(
     data_dir: str,
     output_dir: str | None = None,
     load_time: datetime | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Extract postings from pages, load the stored tables and publish the marts over them.
 
@@ -51,18 +48,96 @@ def pages_to_marts(
     holds, so a restart repeats only unfinished work. Returns the job summary mart.
     """
     store = Store(spark, output_dir)
-    inputs = fingerprints(spark, data_dir, *_INPUTS)
-    stages = {
-        "extracted_from": lambda draft: _extract(spark, data_dir, draft),
-        "loaded_from": lambda draft: _load(store, draft, load_time),
-    }
-    for note, run in stages.items():
-        if store.notes.get(note) == inputs:
-            log.info("already %s this input", note.replace("_", " "))
-            continue
+    inputs = fingerprints(spark, data_dir, *INPUTS)
+    if not _is_done(store, "extracted_from", inputs):
         draft = store.draft()
-        run(draft)
-        draft.commit(**{note: inputs})
+        extract_pages(draft, data_dir)
+        draft.commit(extracted_from=inputs)
+    if not _is_done(store, "loaded_from", inputs):
+        draft = store.draft()
+        feed = feeds.crawled_feed(store.read("postings"), store.read("crawl_runs"), order="url")
+        load_feed(draft, feed, load_timestamp(load_time), _crawl_log(store), may_repeat=False)
+        draft.commit(loaded_from=inputs)
 
-    publish_marts(spark, store.root)
+    publish_marts(spark, store.root, database)
     return spark.table("mart_job_summary")
+
+
+def pages_to_upsert(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stored_dir: str | None = None,
+    load_time: datetime | None = None,
+) -> DataFrame:
+    """Merge the postings of newly landed pages into the stored tables, and account for each.
+
+    The tables are those of ``output_dir`` or, the first time, of ``stored_dir`` or ``data_dir``.
+    Also publishes ``posting_feed``, ``csv`` and ``quarantine``. Returns every listed posting with
+    its outcome (inserted, updated, superseded or quarantined) and what is now stored for it.
+    """
+    store = Store(spark, output_dir)
+    inputs = fingerprints(spark, data_dir, *INPUTS)
+    if not _is_done(store, "fed_from", inputs):
+        draft = store.draft()
+        feed = draft.write("posting_feed", feeds.crawled_feed(*extract_pages(draft, data_dir)))
+        write_run_exports(feeds.with_place_in_run(feed, "list_no"), draft.folder("csv"))
+        draft.commit(fed_from=inputs, extracted_from=inputs)
+
+    feed = store.read("posting_feed")
+    stored = StoredLayer(**read_current(store, stored_dir or data_dir, *STORED_TABLES))
+    created_at = upsert.merge_time(store, load_time)
+    draft = store.draft()
+    upsert.merge_feed(draft, stored, feed, created_at, _crawl_log(store), may_repeat=False)
+    draft.commit(merge_started_at=None, fed_from=None)
+
+    crawl_log, company, job_posting, job_skill = map(store.read, STORED_TABLES)
+    ids = store.read("merge_actions").select("id")
+    merged = flatten.with_skill_set(
+        flatten.with_parents(materialize(job_posting.join(ids, "id")), company, crawl_log),
+        job_skill.join(ids.toDF("posting_id"), "posting_id"),
+    )
+    outcomes = lookup(materialize(upsert.feed_outcomes(store)), merged, "id", "row_id").select(
+        "row_id",
+        "outcome",
+        F.col("crawl_log_id").alias("stored_run_id"),
+        F.col("status").alias("stored_run_status"),
+        "company_name",
+        "skills",
+    )
+    listed = feeds.with_place_in_run(feed, "list_no")
+    listed = listed.select("row_id", "run_id", F.col("list_no").cast("int"), "url")
+    return listed.join(outcomes, "row_id", "left").fillna({"outcome": "quarantined"}).drop("row_id")
+
+
+def exports_to_marts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    database: str = "job_marts",
+    cut_offs: Sequence[datetime] = (datetime(2026, 5, 1),),
+    load_time: datetime | None = None,
+    unpack: bool = True,
+) -> DataFrame:
+    """Merge deliveries of CSV exports into the stored tables, under marts that stay current.
+
+    The tables start empty, and the marts over them are saved in ``database``. ``cut_offs`` divide
+    the files into deliveries by their time of export; a later run adds newer files to the last.
+    Returns the size of each mart after each delivery, as another session reads it.
+    """
+    store = Store(spark, output_dir)
+    for name in STORED_TABLES:
+        store.declare(name, SCHEMAS[name])
+    publish_marts(spark, store.root, database)
+
+    for number, before in enumerate([*sorted(cut_offs), None], start=1):
+        measured = store.paths("mart_sizes") if "mart_sizes" in store else []
+        if before and number <= len(measured):
+            continue
+        merge_delivery(store, data_dir, before, load_time, unpack)
+        sizes = mart_sizes(session_in(spark, database))
+        draft = store.draft()
+        numbered = sizes.select(F.lit(number).alias("delivery_no"), "*")
+        draft.write("mart_sizes", numbered, keep=measured[: number - 1])
+        draft.commit()
+    return store.read("mart_sizes")

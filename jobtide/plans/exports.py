@@ -2,50 +2,32 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.analytics import charts
+from jobtide.load import deliveries
 from jobtide.load.flatten import flat_postings
 from jobtide.sources import csv_exports
 from jobtide.sources.schemas import POSTING_COLUMNS
 from jobtide.sources.scratch import materialize
-from jobtide.sources.store import Draft, Store
-from jobtide.sources.tables import has_table, read_skill_dictionary, read_table, read_tables
-
-log = logging.getLogger(__name__)
-
-
-def _export_files(spark: SparkSession, data_dir: str, draft: Draft, unpack: bool) -> DataFrame:
-    """The CSV files in a folder, or those archived in its table ``export_file``."""
-    if not has_table(spark, data_dir, "export_file"):
-        return csv_exports.read_files(spark, str(data_dir))
-    archive = read_table(spark, data_dir, "export_file")
-    if unpack:
-        return csv_exports.restore_files(archive, draft.folder("export_files"))
-    return csv_exports.archived_files(archive)
+from jobtide.sources.store import Store
+from jobtide.sources.tables import read_skill_dictionary, read_tables
 
 
 def export_csv_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, unpack: bool = True
 ) -> DataFrame:
-    """Read CSV exports into the typed table ``postings``; what is broken goes to ``quarantine``.
+    """Read CSV exports into a typed ``posting_feed``; what is broken goes to ``csv_quarantine``.
 
     ``data_dir`` is a folder of CSV files, or holds them archived in the table ``export_file``.
     An archive is unpacked to ``export_files``, so that the quarantine names files that can be
     opened and mended. Without ``unpack`` it is parsed where it lies, which is much faster.
     """
     draft = Store(spark, output_dir).draft()
-    draft.write_apart(
-        csv_exports.parse_files(_export_files(spark, data_dir, draft, unpack)),
-        F.when(F.isnull("reason"), "postings").otherwise("quarantine"),
-        {"postings": ("file_id", *POSTING_COLUMNS), "quarantine": csv_exports.QUARANTINE_COLUMNS},
-    )
-    if set_aside := draft.read("quarantine").count():
-        log.warning("%d files or records were quarantined", set_aside)
-    return draft.commit().read("postings")
+    feed = deliveries.ingest(draft, deliveries.open_exports(draft, data_dir, unpack))
+    draft.commit()
+    return feed.select(F.col("run_id").alias("file_id"), *POSTING_COLUMNS)
 
 
 def market_report(
@@ -61,7 +43,7 @@ def market_report(
     the archived exports, which are read as ``export_csv_ingest`` reads them.
     """
     draft = Store(spark, output_dir).draft()
-    records = csv_exports.parse_files(_export_files(spark, csv_dir or data_dir, draft, unpack))
+    records = csv_exports.parse_files(deliveries.open_exports(draft, csv_dir or data_dir, unpack))
     dictionary = read_skill_dictionary(spark, data_dir)
     report = materialize(charts.report_sections(records.where("reason IS NULL"), dictionary))
     chart = F.substring_index("section", ":", 1)

@@ -6,21 +6,20 @@ in ``output_dir`` if there are any, else from those in ``data_dir``, and publish
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.analytics.marts import follow_new_version
-from jobtide.load import flatten, purge, upsert
+from jobtide.load import flatten, layout, purge, repair, upsert
 from jobtide.load.backfill import backfill_labels
 from jobtide.load.companies import feed_companies, resolve_companies
 from jobtide.load.first_load import load_feed
 from jobtide.load.postings import earliest_postings, load_timestamp, posting_skills
 from jobtide.load.validation import stage_feed, valid_rows
-from jobtide.sources.schemas import conform
+from jobtide.sources.schemas import STORED_TABLES, conform
 from jobtide.sources.store import Store
-from jobtide.sources.tables import STORED_TABLES, StoredLayer, read_rules, read_table, read_tables
+from jobtide.sources.tables import StoredLayer, read_current, read_rules, read_table
 
 _POSTING_VALUES = (
     "position_name",
@@ -34,12 +33,6 @@ _POSTING_VALUES = (
 )
 
 
-def _current(store: Store, data_dir: str, *names: str) -> list[DataFrame]:
-    unpublished = [name for name in names if name not in store]
-    given = dict(zip(unpublished, read_tables(store.spark, data_dir, *unpublished)))
-    return [store.read(name) if name in store else given[name] for name in names]
-
-
 def _valid_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_rows(read_table(spark, data_dir, "posting_feed"))
 
@@ -64,10 +57,12 @@ def company_id_assign(
 ) -> DataFrame:
     """Resolve the feed's companies to stored ids and add the new ones to ``company``."""
     store = Store(spark, output_dir)
-    (company,) = _current(store, data_dir, "company")
-    resolved = resolve_companies(feed_companies(_valid_feed(spark, data_dir)), company)
-    extended = upsert.with_new_companies(company, resolved, load_timestamp(load_time))
-    follow_new_version(store.publish({"company": extended}))
+    current = read_current(store, data_dir, "company")
+    resolved = resolve_companies(feed_companies(_valid_feed(spark, data_dir)), current["company"])
+    draft = store.draft()
+    added = upsert.new_companies(resolved, load_timestamp(load_time))
+    layout.write_changes(draft, current, {"company": added})
+    draft.commit()
     return resolved.drop("company_key")
 
 
@@ -95,22 +90,14 @@ def raw_layer_load(
     """
     draft = Store(spark, output_dir).draft()
     layer = load_feed(draft, read_table(spark, data_dir, "posting_feed"), load_timestamp(load_time))
-    follow_new_version(draft.commit())
+    draft.commit()
 
-    postings = flatten.with_crawl_time(layer.job_posting, layer.crawl_log)
-    postings = flatten.with_company(postings, layer.company)
+    postings = flatten.with_parents(layer.job_posting, layer.company, layer.crawl_log)
     postings = flatten.with_skill_set(postings, layer.job_skill)
     parents = ("crawl_log_id", "crawled_at", "company_name", "company_size")
     return postings.select("url", *parents, *_POSTING_VALUES, "skills")
 
 
-def _merge_time(store: Store) -> datetime:
-    """Now, unless an unfinished merge has recorded its time: a restart then gives equal tables."""
-    if not store.notes.get("merge_started_at"):
-        store.publish({}, merge_started_at=datetime.now(timezone.utc).isoformat())
-    return datetime.fromisoformat(store.notes["merge_started_at"])
-
-
 def raw_layer_upsert(
     spark: SparkSession,
     data_dir: str,
@@ -122,11 +109,11 @@ def raw_layer_upsert(
     Returns every posting afterwards, with whether it was inserted, updated or kept.
     """
     store = Store(spark, output_dir)
-    stored = StoredLayer(*_current(store, data_dir, *STORED_TABLES))
-    created_at = load_timestamp(load_time or _merge_time(store))
+    stored = StoredLayer(**read_current(store, data_dir, *STORED_TABLES))
+    created_at = upsert.merge_time(store, load_time)
     draft = store.draft()
     upsert.merge_feed(draft, stored, read_table(spark, data_dir, "posting_feed"), created_at)
-    follow_new_version(draft.commit(merge_started_at=None))
+    draft.commit(merge_started_at=None)
 
     postings = flatten.with_company(store.read("job_posting"), store.read("company"))
     return (
@@ -143,22 +130,50 @@ def cascade_purge(spark: SparkSession, data_dir: str, output_dir: str | None = N
     Publishes the four remaining tables together with ``deleted_rows``, which it returns.
     """
     store = Store(spark, output_dir)
-    stored = StoredLayer(*_current(store, data_dir, *STORED_TABLES))
+    stored = StoredLayer(**read_current(store, data_dir, *STORED_TABLES))
     requests = read_table(spark, data_dir, "delete_request")
     draft = store.draft()
     deletions = draft.write("deleted_rows", purge.plan_deletions(requests, stored))
-    draft.write_all(purge.without_deleted(stored, deletions))
-    follow_new_version(draft.commit())
+    layout.write_changes(draft, stored._asdict(), purge.as_changes(deletions))
+    draft.commit()
     return deletions
 
 
 def label_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill missing employment types and cities in ``job_posting``; return the postings changed."""
     store = Store(spark, output_dir)
-    filled = backfill_labels(*_current(store, data_dir, "job_posting"), read_rules(spark, data_dir))
-    changed = filled.where("employment_filled OR city_filled").select(
-        "id", "employment_type", "city", "employment_filled", "city_filled"
-    )
-    tables = {"job_posting": conform(filled, "job_posting"), "filled_labels": changed}
-    follow_new_version(store.publish(tables))
-    return store.read("filled_labels")
+    current = read_current(store, data_dir, "job_posting")
+    filled = backfill_labels(current["job_posting"], read_rules(spark, data_dir))
+    draft = store.draft()
+    changed = draft.write("filled_labels", filled.where("employment_filled OR city_filled"))
+    change = layout.Change(changed.select("id"), conform(changed, "job_posting"))
+    layout.write_changes(draft, current, {"job_posting": change})
+    draft.commit()
+    return changed.select("id", "employment_type", "city", "employment_filled", "city_filled")
+
+
+def stored_layer_repair(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Set orphans and pages stored twice aside and recount skills, so that the marts agree.
+
+    Returns what was done to each row. The rows themselves are added, as they were, to
+    ``quarantined_postings`` and ``quarantined_skills``.
+    """
+    store = Store(spark, output_dir)
+    draft = store.draft()
+    repair.repair(draft, StoredLayer(**read_current(store, data_dir, *STORED_TABLES)))
+    return repair.last_actions(draft.commit())
+
+
+def stored_layer_reorganise(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Rewrite the stored tables so that a crawl month can be read and replaced on its own.
+
+    It also merges the small files that many upserts leave. Returns what each month holds.
+    """
+    store = Store(spark, output_dir)
+    draft = store.draft()
+    layout.arrange_by_month(draft, StoredLayer(**read_current(store, data_dir, *STORED_TABLES)))
+    return layout.month_sizes(draft.commit())

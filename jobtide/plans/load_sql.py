@@ -1,6 +1,6 @@
 """What the load jobs return, in DuckDB SQL."""
 
-from jobtide.plans.shared_sql import tokens, trimmed
+from jobtide.plans.shared_sql import folded, tokens, trimmed
 
 _TEXT_COLUMNS = (
     "source_url company position_name employment_type location_detail city duration salary "
@@ -43,7 +43,7 @@ FEED = f"""
         SELECT * REPLACE (coalesce(position_category, '기타') AS position_category,
                           coalesce(skill_count, 0) AS skill_count),
                lower(substring(url, 1, 255)) AS url_key,
-               lower(strip_accents(company)) AS company_key
+               {folded("company")} AS company_key
         FROM cleaned WHERE row_id NOT IN (SELECT row_id FROM violations)),
     companies AS (
         SELECT company_key,
@@ -65,14 +65,14 @@ FEED = f"""
                row_number() OVER (PARTITION BY row_id ORDER BY min(place))::INT AS skill_no
         FROM (SELECT row_id, unnest(names) AS name, generate_subscripts(names, 1) AS place
               FROM valid)
-        GROUP BY row_id, lower(strip_accents(name))),
+        GROUP BY row_id, {folded("name")}),
     skill_lists AS (
         SELECT row_id, list(skill_name ORDER BY skill_name) AS skills
         FROM feed_skills GROUP BY row_id)"""
 
-_RESOLVED = """
+_RESOLVED = f"""
     known AS (
-        SELECT *, lower(strip_accents(company_name)) AS company_key FROM company
+        SELECT *, {folded("company_name")} AS company_key FROM company
         QUALIFY row_number() OVER (PARTITION BY company_key ORDER BY id) = 1),
     resolved AS (
         SELECT company_key, seen.company_name AS feed_name,
@@ -144,7 +144,10 @@ RAW_LAYER_UPSERT = f"""
     SELECT url, old.id, 'kept', company_name, crawl_log_id, {_VALUES},
            coalesce((SELECT list(DISTINCT skill_name ORDER BY skill_name) FROM job_skill
                      WHERE posting_id = old.id), [])
-    FROM old LEFT JOIN company ON company.id = company_id
+    FROM old
+    LEFT JOIN (SELECT id, company_name FROM company
+               UNION SELECT id, company_name FROM resolved) named
+        ON named.id = company_id
     WHERE url_key NOT IN (SELECT url_key FROM latest)"""
 
 CASCADE_PURGE = f"""
@@ -166,3 +169,45 @@ LABEL_BACKFILL = f"""
                    coalesce({rule_label("city", "location_detail")}, '기타') END) AS new_city
         FROM job_posting)
     WHERE employment_filled OR city_filled"""
+
+STORED_LAYER_REPAIR = """
+    WITH pages AS (
+        SELECT id, skill_count,
+               first(id) OVER (PARTITION BY split_part(url, '#', 1) ORDER BY contains(url, '#'), id)
+                   AS kept_id
+        FROM job_posting
+        WHERE company_id IN (SELECT id FROM company)
+          AND crawl_log_id IN (SELECT id FROM crawl_log)),
+    skills AS (
+        SELECT id, posting_id, min(id) OVER (PARTITION BY posting_id, skill_name) AS kept_id
+        FROM job_skill WHERE posting_id IN (SELECT kept_id FROM pages)),
+    recounts AS (
+        SELECT id, skill_count,
+               (SELECT count(DISTINCT skills.kept_id) FROM skills WHERE posting_id = pages.id)
+                   AS recount
+        FROM pages WHERE id = kept_id)
+    SELECT 'job_posting' AS table_name, id, 'recounted' AS action, NULL::BIGINT AS kept_id,
+           recount::INT AS skill_count
+    FROM recounts WHERE recount <> skill_count
+    UNION ALL SELECT 'job_posting', id, 'duplicate', kept_id, NULL FROM pages WHERE id <> kept_id
+    UNION ALL SELECT 'job_skill', id, 'duplicate', kept_id, NULL FROM skills WHERE id <> kept_id
+    UNION ALL SELECT 'job_posting', id, 'orphan', NULL, NULL
+              FROM job_posting ANTI JOIN pages USING (id)
+    UNION ALL SELECT 'job_skill', id, 'orphan', NULL, NULL
+              FROM job_skill ANTI JOIN skills USING (id)"""
+
+STORED_LAYER_REORGANISE = """
+    WITH runs AS (SELECT id, date_trunc('month', crawled_at)::DATE AS month_start FROM crawl_log),
+    postings AS (
+        SELECT p.id, company_id, month_start
+        FROM job_posting p LEFT JOIN runs ON runs.id = crawl_log_id),
+    placed(kind, month_start, id, company_id) AS (
+        SELECT 'posting', month_start, id, company_id FROM postings
+        UNION ALL SELECT 'run', month_start, NULL, NULL FROM runs
+        UNION ALL SELECT 'skill', month_start, NULL, NULL
+                  FROM job_skill LEFT JOIN postings ON postings.id = posting_id)
+    SELECT month_start, count(*) FILTER (kind = 'run') AS run_rows, count(id) AS posting_rows,
+           count(*) FILTER (kind = 'skill') AS skill_rows,
+           count(DISTINCT company_id) AS company_count,
+           min(id) AS first_posting_id, max(id) AS last_posting_id
+    FROM placed GROUP BY month_start"""

@@ -5,14 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from jobtide.analytics import marts, questions
-from jobtide.analytics.running_summary import RunningSummary
-from jobtide.load.purge import postings_to_delete
+from jobtide.analytics import marts, questions, running_summary
 from jobtide.operators.sql import run_sql
 from jobtide.sources.store import Store
-from jobtide.sources.tables import fingerprints, read_tables
+from jobtide.sources.tables import read_tables
 
 
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
@@ -107,17 +104,6 @@ def job_summary_incremental(
 ) -> DataFrame:
     """Build the stored ``job_summary`` year by year, then take the requested deletions out.
 
-    Later batches are applied to the same ``output_dir`` through ``RunningSummary``.
+    Run again with the same ``output_dir``, it applies only the files and requests that are new.
     """
-    names = ("delete_request", "job_posting", "company", "crawl_log")
-    requests, job_posting, company, crawl_log = read_tables(spark, data_dir, *names)
-    store = Store(spark, output_dir)
-    store.pin("summary_source", fingerprints(spark, data_dir, *names))
-    summary = RunningSummary(store, company)
-    for (year,) in sorted(job_posting.select(F.year("created_at")).distinct().collect()):
-        # Unlike a filter on the year, a range reaches the scan and skips other years' files.
-        first, last = f"{year:04d}-01-01", f"{year:04d}-12-31 23:59:59.999999"
-        in_year = f"created_at BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'"
-        summary.add(f"postings of {year}", job_posting.where(in_year))
-    summary.remove("deletions", postings_to_delete(requests, job_posting, company, crawl_log))
-    return summary.read()
+    return running_summary.catch_up(Store(spark, output_dir), data_dir).read()

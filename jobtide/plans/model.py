@@ -7,10 +7,12 @@ from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from jobtide.load import deliveries, feeds
 from jobtide.ml import features, forest, leave_one_out, logistic, metrics
 from jobtide.operators.parallel import concurrently
-from jobtide.sources.store import Store
+from jobtide.sources.store import Draft, Store
 from jobtide.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -120,34 +122,68 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return forest.FinalForest.fit(*_training_set(spark, data_dir)).importances()
 
 
-def employment_model_train(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Compare baseline and forest on the same five folds, then fit and save the final forest.
-
-    Publishes ``forest`` with its ``encodings``, and the tables ``class_counts``, ``scores``,
-    ``confusion_matrix``, ``classification_report`` and ``feature_importance``.
-    """
-    feed = read_table(spark, data_dir, "posting_feed")
+def _train_and_publish(draft: Draft, feed: DataFrame) -> Store:
     examples, encodings = features.training_set(feed)
+
+    def forest_predictions(rows: DataFrame) -> DataFrame:
+        return draft.write("held_out_predictions", forest.cross_validate(rows))
+
     counted, final = concurrently(
-        spark,
+        feed.sparkSession,
         [
-            lambda: _outcomes(examples, _CROSS_VALIDATIONS),
+            lambda: _outcomes(examples, _CROSS_VALIDATIONS | {"forest": forest_predictions}),
             lambda: forest.FinalForest.fit(examples, encodings),
         ],
     )
-    draft = Store(spark, output_dir).draft()
     draft.write_all(
         {
-            "class_counts": features.class_balance(feed),
+            "class_counts": features.class_table(feed.sparkSession, final.class_rows),
             "scores": metrics.per_model(metrics.cross_validation_scores, counted),
             "confusion_matrix": metrics.per_model(metrics.confusion, counted),
             "classification_report": metrics.class_report(counted["forest"]),
             "feature_importance": final.importances(),
         }
     )
-    return final.publish(draft).read("scores")
+    return final.publish(draft)
+
+
+def employment_model_train(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Compare baseline and forest on the same five folds, then fit and save the final forest.
+
+    Publishes ``forest`` with its ``encodings``, and the tables ``class_counts``, ``scores``,
+    ``held_out_predictions``, ``confusion_matrix``, ``classification_report`` and
+    ``feature_importance``.
+    """
+    feed = read_table(spark, data_dir, "posting_feed")
+    return _train_and_publish(Store(spark, output_dir).draft(), feed).read("scores")
+
+
+def exports_to_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, unpack: bool = True
+) -> DataFrame:
+    """Train and evaluate the models straight from CSV exports, and score every record.
+
+    Publishes all that ``export_csv_ingest`` and ``employment_model_train`` do, and then
+    ``scored_records``: labelled records by a forest that never saw them, and those without an
+    employment type by the saved final forest. It is empty unless the exports hold both classes.
+    """
+    draft = Store(spark, output_dir).draft()
+    feed = deliveries.ingest(draft, deliveries.open_exports(draft, data_dir, unpack))
+    store = _train_and_publish(draft, feed)
+
+    saved = forest.FinalForest.load(spark, store.root)
+    held_out = store.read("held_out_predictions").withColumn("basis", F.lit("held_out"))
+    final = saved.predict(features.unlabelled_rows(feed)).withColumn("basis", F.lit("final"))
+    scored = (
+        feeds.with_place_in_run(feed, "record_no")
+        .withColumnRenamed("run_id", "file_id")
+        .join(held_out.unionByName(final, allowMissingColumns=True), "row_id")
+        .where(F.lit(saved.model is not None))
+        .select("file_id", "record_no", "url", "basis", "target", "probability", "prediction")
+    )
+    return store.publish({"scored_records": scored}).read("scored_records")
 
 
 def unlabelled_employment_predict(

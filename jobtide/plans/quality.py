@@ -7,8 +7,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.quality import constraints, profile, reconcile, reposts, rules
+from jobtide.sources.schemas import STORED_TABLES
 from jobtide.sources.store import Store
 from jobtide.sources.tables import (
+    StoredLayer,
     read_rules,
     read_skill_dictionary,
     read_stored_layer,
@@ -39,6 +41,12 @@ def stored_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.constraint_report(read_stored_layer(spark, data_dir))
 
 
+def restored_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The constraint audit of the ``restored_`` tables, which were copied without constraints."""
+    tables = read_tables(spark, data_dir, *(f"restored_{name}" for name in STORED_TABLES))
+    return constraints.constraint_report(StoredLayer(*tables))
+
+
 def skill_count_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings whose stored skill count disagrees with their skill rows."""
     return reconcile.skill_count_mismatches(

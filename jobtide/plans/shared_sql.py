@@ -18,6 +18,11 @@ def trimmed(text: str) -> str:
     return f"nullif(regexp_replace({text}, '^{space}|{space}$', '', 'g'), '')"
 
 
+def folded(text: str) -> str:
+    """``text`` without case, accents and the common strokes."""
+    return f"replace(translate(lower(strip_accents({text})), 'øđħłŧ', 'odhlt'), 'ß', 'ss')"
+
+
 def tokens(skills: str) -> str:
     """The trimmed, non-empty names of a skill list."""
     names = f"list_transform(string_split({skills}, ', '), lambda t: {trimmed('t')})"

@@ -7,6 +7,8 @@ interval such as "1 minute", it keeps following its input until it is stopped.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.sources.schemas import POSTING_COLUMNS
@@ -87,6 +89,6 @@ def stream_entry_level_postings(
     """Emit each newly stored intern or new-graduate posting once, with company and crawl time."""
     store = Store(spark, output_dir)
     streams = open_streams(store, data_dir, "job_posting")
-    parents = read_tables(spark, data_dir, "company", "crawl_log")
-    stored.start_entry_level_alerts(*streams, *parents, store, every).awaitTermination()
-    return store.read(stored.ENTRY_LEVEL)
+    read_parents = partial(read_tables, spark, data_dir, "company", "crawl_log")
+    stored.start_entry_level_alerts(*streams, read_parents, store, every).awaitTermination()
+    return stored.ENTRY_LEVEL.read(store)

@@ -19,7 +19,7 @@ STREAM_FEED_UPSERT = f"""
 STREAM_SKILL_DEMAND = f"""
     SELECT skill_name, count(*) AS posting_count, {percentage("count(*)")} AS demand_rate_pct,
            rank() OVER (ORDER BY posting_count DESC) AS skill_rank
-    FROM job_skill GROUP BY skill_name"""
+    FROM (SELECT DISTINCT posting_id, skill_name FROM job_skill) GROUP BY skill_name"""
 
 STREAM_FETCH_HEALTH = " UNION ALL ".join(
     f"""SELECT date_trunc('hour', fetched_at) AS hour_start, '{kind}' AS kind, count(*) AS fetches,

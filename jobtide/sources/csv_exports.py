@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.functions.binding import settled
-from jobtide.functions.csv_text import BYTE_ORDER_MARK, has_open_quote, split_fields, split_records
+from jobtide.functions.csv_text import BYTE_ORDER_MARK, has_open_quote, split_fields
 from jobtide.functions.text import empty_to_null
-from jobtide.operators.frames import literal_table
+from jobtide.operators.joins import lookup
 from jobtide.operators.parallel import spread
+from jobtide.sources.csv_records import join_lines
+from jobtide.sources.files import listed_files
 from jobtide.sources.schemas import CSV_HEADER, FLAT_POSTING, POSTING_COLUMNS
+from jobtide.sources.scratch import materialize
 
 # Quotes are doubled rather than escaped with a backslash, and values are never trimmed.
 _DIALECT = {
@@ -23,8 +29,9 @@ _DIALECT = {
 }
 
 _CSV_FILES = "*.{csv,CSV}"
+_ARCHIVED_LINES_PER_RANGE = 100_000
 
-LARGE_FILE_BYTES = 8 * 2**20
+ROWS_PER_FILE = 1_000_000
 QUARANTINE_COLUMNS = ("file_id", "path", "record_no", "reason", "record")
 
 
@@ -36,7 +43,18 @@ def write_export(postings: DataFrame, path: str, *folder_per: str) -> None:
     """
     header = dict(CSV_HEADER, company=BYTE_ORDER_MARK + CSV_HEADER["company"])
     named = postings.select(*folder_per, *POSTING_COLUMNS).withColumnsRenamed(header)
-    named.write.partitionBy(*folder_per).options(**_DIALECT).csv(path)
+    writer = named.write.partitionBy(*folder_per)
+    writer.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+
+
+def write_run_exports(listed: DataFrame, path: str) -> None:
+    """Write a folder per run. Its files, in order of their names, hold its rows by ``list_no``.
+
+    Each file but the last has ``ROWS_PER_FILE`` rows, which a spreadsheet can still open.
+    """
+    parts = listed.withColumn("part", F.floor((F.col("list_no") - 1) / ROWS_PER_FILE))
+    ordered = parts.repartitionByRange("run_id", "part").sortWithinPartitions("run_id", "list_no")
+    write_export(ordered, path, "run_id")
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
@@ -45,59 +63,97 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     return reader.csv(path)
 
 
-def _identified(files: DataFrame) -> DataFrame:
-    named_id = F.regexp_extract("path", r".*/file_id=(-?\d+)/", 1).try_cast("bigint")
-    return files.withColumn("file_id", F.coalesce(named_id, F.xxhash64("path")))
+class ExportFiles(NamedTuple):
+    """The ``lines`` of some files, for ``join_lines``, and a ``listing`` that has empty ones too.
+
+    The listing has ``file``, ``file_id``, ``path`` and ``exported_at``.
+    """
+
+    listing: DataFrame
+    lines: DataFrame
+
+
+def _short_form(uri: str) -> Column:
+    return F.replace(F.col(uri), F.lit(":///"), F.lit(":/"))
+
+
+def _open(spark: SparkSession, kind: str, folder: str, pattern: str) -> DataFrame:
+    reader = spark.read.format(kind).options(recursiveFileLookup=True, pathGlobFilter=pattern)
+    return (reader.schema("line string") if kind == "text" else reader).load(folder, lineSep="\n")
 
 
-def _whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    reader = spark.read.schema("csv_text string")
-    files = reader.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=pattern)
-    return files.selectExpr(
-        "_metadata.file_path AS path", "_metadata.file_size AS bytes", "csv_text"
+def _lines(text: DataFrame) -> DataFrame:
+    """Spark cuts the files into byte ranges. Ids rise within a task, so they order its lines."""
+    return text.select(
+        _short_form("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_size").alias("file_bytes"),
+        F.col("_metadata.file_block_start").alias("range_no"),
+        F.monotonically_increasing_id().alias("line_no"),
+        "line",
     )
 
 
-def archived_files(export_file: DataFrame) -> DataFrame:
-    """The archived exports in the shape of ``read_files``, without unpacking them."""
-    return export_file.withColumns(
-        {"path": F.lit(None).cast("string"), "bytes": F.octet_length("csv_text")}
+def _listing(text: DataFrame) -> DataFrame:
+    path = _short_form("uri")
+    named_id = F.regexp_extract(path, r".*/file_id=(-?\d+)/", 1).try_cast("bigint")
+    return listed_files(text).select(
+        path.alias("file"),
+        F.coalesce(named_id, F.xxhash64(path)).alias("file_id"),
+        path.alias("path"),
     )
 
 
-def restore_files(export_file: DataFrame, folder: str) -> DataFrame:
+def archived_files(export_file: DataFrame) -> ExportFiles:
+    """The archived exports, without unpacking them."""
+    files = export_file.withColumn("file", F.col("file_id").cast("string"))
+    text = F.regexp_replace("csv_text", rf"\A{BYTE_ORDER_MARK}", "")
+    lines = files.select(
+        "file",
+        F.octet_length("csv_text").alias("file_bytes"),
+        F.posexplode(F.split(text, "\n")).alias("line_no", "line"),
+    )
+    return ExportFiles(
+        files.select("file", "file_id", F.lit(None).cast("string").alias("path"), "exported_at"),
+        lines.withColumn("range_no", F.floor(F.col("line_no") / _ARCHIVED_LINES_PER_RANGE)),
+    )
+
+
+def restore_files(export_file: DataFrame, folder: str) -> ExportFiles:
     """Unpack archived exports into one ``file_id=<id>`` folder each, and read them from there.
 
     Each file gains a final CRLF, the one ending that cannot change how its records are read.
     """
     files = spread(export_file.select("file_id", "csv_text"))
     files.write.partitionBy("file_id").text(folder, lineSep="\r\n")
-    return _identified(_whole_files(export_file.sparkSession, folder, "*.txt"))
+    text = _open(export_file.sparkSession, "text", folder, "*.txt")
+    listing = _listing(text).join(export_file.select("file_id", "exported_at"), "file_id")
+    return ExportFiles(listing, _lines(text))
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per CSV file below ``folder``: ``path``, ``bytes``, ``csv_text`` and ``file_id``.
+def read_files(
+    spark: SparkSession, folder: str, is_due: Callable[[Column], Column] | None = None
+) -> ExportFiles:
+    """The CSV files below ``folder``, or only those whose time of export ``is_due``.
 
-    The id comes from a ``file_id=<id>`` folder, or else is a hash of the file's path.
+    That time is when a file was last changed, in UTC; files of zero bytes have none and are never
+    due. The id comes from a ``file_id=<id>`` folder, or else is a hash of the file's path.
     """
-    files = _whole_files(spark, folder, _CSV_FILES)
-    names = files.inputFiles()
-    if not names:
+    text = _open(spark, "text", folder, _CSV_FILES)
+    listing = _listing(text)
+    if listing.isEmpty():
         raise FileNotFoundError(f"{folder} has no CSV files")
 
-    # Spark lists files of zero bytes but never scans them. This scan reads only paths.
-    scanned = spark.read.format("binaryFile").load(
-        folder, recursiveFileLookup=True, pathGlobFilter=_CSV_FILES
+    since_epoch = F.unix_micros("_metadata.file_modification_time")
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    changed_at = F.timestamp_add("MICROSECOND", since_epoch, epoch)
+    # Neither this scan nor the filter below opens a file.
+    times = _open(spark, "binaryFile", folder, _CSV_FILES).select(
+        _short_form("_metadata.file_path").alias("file"), changed_at.alias("exported_at")
     )
-    listed = literal_table(spark, zip(names), "name string")
-    empty = listed.select(_short_form("name")).subtract(
-        scanned.select(_short_form("_metadata.file_path"))
-    )
-    return _identified(files.union(empty.withColumns({"bytes": F.lit(0), "csv_text": F.lit("")})))
-
-
-def _short_form(uri: str) -> Column:
-    return F.regexp_replace(uri, r"\A(\w+):///", "$1:/")
+    listing = listing.join(times, "file", "left")
+    if is_due:
+        listing, text = listing.where(is_due(F.col("exported_at"))), text.where(is_due(changed_at))
+    return ExportFiles(listing, _lines(text))
 
 
 def _record_fault(record: Column, fields: Column) -> Column:
@@ -110,46 +166,34 @@ def _record_fault(record: Column, fields: Column) -> Column:
     )
 
 
-def _records(files: DataFrame) -> DataFrame:
-    """The records after each correct header, and the first record of each rejected file."""
-    records = F.col("records")
-    header = F.get(records, 0)
-    is_header = (split_fields(header) == F.lit(list(CSV_HEADER.values()))) & ~has_open_quote(header)
-    file_fault = F.when(F.size(records) == 0, "empty file").when(~is_header, "wrong header")
-    rejected = F.col("file_fault").isNotNull()
-    to_report = F.when(rejected, F.slice(records, 1, 1)).otherwise(records)
-    return (
-        files.withColumn("records", split_records("csv_text"))
-        .withColumn("file_fault", file_fault)
-        .select("file_id", "path", "file_fault", F.posexplode_outer(to_report))
-        .withColumnsRenamed({"pos": "record_no", "col": "record"})
-        .where(rejected | (F.col("record_no") > 0))
+def _typed(records: DataFrame) -> DataFrame:
+    """The posting columns of good records; the ``reason`` and the ``record`` of the others."""
+    record, fields, is_first = F.col("record"), F.col("fields"), F.col("record_no") == 0
+    is_header = (fields == F.lit(list(CSV_HEADER.values()))) & ~has_open_quote(record)
+    reason = F.when(~is_first, _record_fault(record, fields)).when(~is_header, "wrong header")
+    judged = records.select("*", settled(split_fields(record).alias("fields")))
+    is_good = F.col("reason").isNull() & ~is_first
+    values = (
+        F.when(is_good, empty_to_null(F.get(fields, place)).cast(field.dataType)).alias(field.name)
+        for place, field in enumerate(FLAT_POSTING)
     )
+    evidence = F.when(~is_good, record).alias("record")
+    judged = judged.withColumn("reason", reason)
+    return judged.select("file", "record_no", *values, "reason", evidence)
 
 
-def parse_files(files: DataFrame) -> DataFrame:
-    """Type the records of the files from ``read_files``, ``restore_files`` or ``archived_files``.
+def parse_files(files: ExportFiles) -> DataFrame:
+    """One row per record after a correct header, and one per rejected file.
 
-    Gives one row per record after a correct header and one per rejected file. Good records have
-    the posting columns and a null ``reason``; the others have the quarantine columns.
-
-    Where a record ends depends on every quote before it, so one task must find a file's records.
-    Those of a large file are then shared out for the costlier work on their fields.
+    All have ``file_id``, ``exported_at`` and ``record_no``. Good records have the posting columns
+    and a null ``reason``; the others have the quarantine columns.
     """
-    is_large = F.col("bytes") > LARGE_FILE_BYTES
-    shared_out = _records(files.where(is_large)).repartition("file_id", "record_no")
-    judged = (
-        _records(files.where(~is_large))
-        .union(shared_out)
-        .select("*", settled(split_fields(F.col("record")).alias("fields")))
-        .withColumn(
-            "reason", F.coalesce("file_fault", _record_fault(F.col("record"), F.col("fields")))
-        )
-    )
-    good = F.col("reason").isNull()
-    typed = (
-        F.when(good, empty_to_null(F.get("fields", place)).cast(field.dataType)).alias(field.name)
-        for place, field in enumerate(FLAT_POSTING)
+    records = materialize(_typed(join_lines(files.lines)))
+    has_header = F.bool_or((F.col("record_no") == 0) & F.isnull("reason")).alias("has_header")
+    verdicts = records.groupBy("file").agg(has_header, F.count("*").alias("count"))
+    verdicts = materialize(files.listing.join(verdicts, "file", "left"))
+    reported = lookup(records, verdicts, "file", "record_no", counts=verdicts).where(
+        F.col("has_header") == (F.col("record_no") > 0)
     )
-    evidence = (F.when(~good, F.col(name)).alias(name) for name in ("path", "record"))
-    return judged.select("file_id", *typed, "record_no", "reason", *evidence)
+    empty = verdicts.where("count IS NULL").withColumn("reason", F.lit("empty file"))
+    return reported.unionByName(empty, allowMissingColumns=True).drop("file", "has_header", "count")

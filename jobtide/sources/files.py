@@ -4,7 +4,18 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that a scan has listed, including empty ones, which it won't read.
+
+    Spark already holds this list, so it becomes a table without leaving the JVM.
+    """
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toVector()
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
 
 
 class Location:
@@ -22,6 +33,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self}/{name}")
 
+    def qualified(self) -> str:
+        """The absolute path with its file system."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._system.exists(self._path)
@@ -30,6 +45,19 @@ class Location:
         """Whether this is a folder rather than a single file."""
         return self._system.getFileStatus(self._path).isDirectory()
 
+    def entries(self) -> list[Location]:
+        """The files and folders in here that Spark would read. A file's only entry is itself."""
+        if not self.is_folder():
+            return [self]
+        names = sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
+        return [self / name for name in names if not name.startswith(("_", "."))]
+
+    def files(self) -> list[Location]:
+        """The ``entries`` at any depth that are files."""
+        if not self.is_folder():
+            return [self]
+        return [file for entry in self.entries() for file in entry.files()]
+
     def file_count(self) -> int:
         """The number of files at or below this location."""
         return self._system.getContentSummary(self._path).getFileCount()

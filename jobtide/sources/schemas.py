@@ -78,6 +78,14 @@ SCHEMAS = {
     "skill_keyword": _table(keyword_id=_ID, keyword=_TEXT, skill_name=_TEXT, skill_group=_TEXT),
 }
 
+STORED_TABLES = ("crawl_log", "company", "job_posting", "job_skill")
+
+# A restore from an older database has the stored tables' columns, after each row's place in it.
+SCHEMAS |= {
+    f"restored_{name}": T.StructType([T.StructField("row_no", _ID), *SCHEMAS[name]])
+    for name in STORED_TABLES
+}
+
 
 def conform(rows: DataFrame, table: str) -> DataFrame:
     """Keep exactly the declared columns of ``table``, in their declared order and types."""

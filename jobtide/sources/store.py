@@ -13,17 +13,24 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from jobtide.operators.joins import lookup
 from jobtide.operators.parallel import concurrently
+from jobtide.sources import catalog
 from jobtide.sources.files import Location
+from jobtide.sources.schemas import STORED_TABLES
 from jobtide.sources.scratch import scratch_path
 
+_WITHIN_STORE = r".*/(v\d{8}-[0-9a-f]{8}/.*)"
+
 
 class ResumeError(RuntimeError):
     """Going on from what an output folder holds would lose rows or count them twice."""
@@ -68,14 +75,31 @@ class Store:
         return self._state["notes"]
 
     def paths(self, name: str) -> list[str]:
-        """The folders that make up ``name``, oldest first."""
+        """The folders and files that make up ``name``, oldest first."""
         if name not in self:
             raise FileNotFoundError(f"{self.root} has no published {name!r}")
         return [f"{self.root}/{part}" for part in self._state["tables"][name]["parts"]]
 
-    def read(self, name: str, from_part: int = 0) -> DataFrame:
-        """A published table, optionally without its oldest ``from_part`` folders."""
-        return self._read(self.paths(name)[from_part:], self._state["tables"][name]["schema"])
+    def read(self, name: str, paths: Sequence[str] | None = None) -> DataFrame:
+        """A published table, or only what lies at some of its ``paths``."""
+        schema = self._state["tables"][name]["schema"] if name in self else None
+        return self._read(self.paths(name) if paths is None else paths, schema)
+
+    def files_holding(self, name: str, keys: DataFrame) -> set[str]:
+        """The files of a table with an ``id`` column that hold a row which matches ``keys``."""
+        located = self.read(name).withColumn("file", F.col("_metadata.file_path"))
+        files = lookup(located, keys, keys.columns, "id", how="left_semi").select("file").distinct()
+        parts = files.select(F.regexp_extract("file", _WITHIN_STORE, 1))
+        return {f"{self.root}/{part}" for (part,) in parts.collect()}
+
+    def paths_without(self, name: str, files: Collection[str]) -> list[str]:
+        """The table's ``paths`` less some files. A folder that loses any gives its other files."""
+        losing = {file.rpartition("/")[0] for file in files}
+        listed = (
+            Location(self.spark, path).entries() if path in losing else [path]
+            for path in self.paths(name)
+        )
+        return [path for path in map(str, chain.from_iterable(listed)) if path not in files]
 
     def _read(self, paths: Sequence[str], schema: dict) -> DataFrame:
         return self.spark.read.schema(StructType.fromJson(schema)).parquet(*paths)
@@ -109,13 +133,13 @@ class Draft:
     """The next version of a store. Readers see none of it before ``commit``."""
 
     def __init__(self, store: Store):
-        self._store = store
+        self.store = store
         self._version = store.version + 1
         self._folder = f"v{self._version:08d}-{uuid.uuid4().hex[:8]}"
         self._tables: dict[str, dict] = {}
 
     def _path(self, part: str) -> str:
-        return f"{self._store.root}/{part}"
+        return f"{self.store.root}/{part}"
 
     def folder(self, name: str, schema: StructType | None = None) -> str:
         """Reserve a path for something that the caller writes, such as CSV files or a model.
@@ -126,18 +150,33 @@ class Draft:
         self._tables[name] = {"parts": [part], "schema": schema and schema.jsonValue()}
         return self._path(part)
 
-    def write(self, name: str, rows: DataFrame, keep_parts: int = 0) -> DataFrame:
-        """Write a table and read it back. It keeps its oldest ``keep_parts`` published folders."""
-        part = f"{self._folder}/{name}"
-        rows.write.parquet(self._path(part))
-        kept = self._store._state["tables"][name]["parts"][:keep_parts] if keep_parts else []
-        self._tables[name] = {"parts": [*kept, part], "schema": rows.schema.jsonValue()}
+    def write(
+        self, name: str, rows: DataFrame, keep: Sequence[str] = (), folder_per: str | None = None
+    ) -> DataFrame:
+        """Write a table and read it back. It also consists of the published paths in ``keep``.
+
+        The column ``folder_per`` isn't stored, but gives each of its values a path of its own.
+        """
+        folder = Location(self.store.spark, self._path(f"{self._folder}/{name}"))
+        folder_columns = [folder_per] if folder_per else []
+        rows.write.partitionBy(*folder_columns).parquet(str(folder))
+        paths = [*keep, *(folder.entries() if folder_per else [folder])]
+        self._tables[name] = {
+            "parts": [str(path).removeprefix(f"{self.store.root}/") for path in paths],
+            "schema": rows.drop(*folder_columns).schema.jsonValue(),
+        }
         return self.read(name)
 
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table, which needn't exist yet, and read just those back."""
+        self.write(name, rows, keep=self.store.paths(name) if name in self.store else ())
+        table = self._tables[name]
+        return self.store._read([self._path(table["parts"][-1])], table["schema"])
+
     def write_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
         """Write independent tables side by side and read them back."""
         writes = [partial(self.write, name, rows) for name, rows in tables.items()]
-        return concurrently(self._store.spark, writes)
+        return concurrently(self.store.spark, writes)
 
     def write_apart(
         self, rows: DataFrame, table: Column, columns: Mapping[str, Sequence[str]]
@@ -147,22 +186,25 @@ class Draft:
         rows.withColumn("table", table).write.partitionBy("table").parquet(self._path(folder))
         for name, kept in columns.items():
             part = f"{folder}/table={name}"
-            if not Location(self._store.spark, self._path(part)).exists():
+            if not Location(self.store.spark, self._path(part)).exists():
                 rows.limit(0).write.parquet(self._path(part))
             self._tables[name] = {"parts": [part], "schema": rows.select(*kept).schema.jsonValue()}
 
     def read(self, name: str) -> DataFrame:
-        """A table that this draft has written."""
-        table = self._tables[name]
-        return self._store._read([self._path(part) for part in table["parts"]], table["schema"])
+        """A table as it will be once this draft is committed."""
+        table = (self.store._state["tables"] | self._tables)[name]
+        return self.store._read([self._path(part) for part in table["parts"]], table["schema"])
 
     def commit(self, **notes: Any) -> Store:
         """Make this version current. Tables and notes that it doesn't name carry over.
 
         Raises ``FileExistsError`` if another writer has published since the store was opened.
         """
-        store = self._store
+        store = self.store
         state = {"tables": store._state["tables"] | self._tables, "notes": {**store.notes, **notes}}
         store._manifest(self._version).create(json.dumps(state, ensure_ascii=False).encode())
         store.version, store._state = self._version, state
+        if not self._tables.keys().isdisjoint(STORED_TABLES):
+            stored = {name: store.paths(name) for name in STORED_TABLES if name in store}
+            catalog.point_views(store.spark, store.root, stored)
         return store

@@ -6,18 +6,16 @@ earlier job. Where it is both, the published table wins, so jobs can update a fo
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.functions.keywords import Rule, RuleBook, SkillDictionary, SkillKeyword
 from jobtide.sources.files import Location
-from jobtide.sources.schemas import SCHEMAS
+from jobtide.sources.schemas import SCHEMAS, STORED_TABLES
 from jobtide.sources.store import Store
 
-# Rule and keyword tables are hand-kept configuration that gets compiled into the query plan.
-MAX_KEYWORDS = 10_000
-
 
 class StoredLayer(NamedTuple):
     """The four normalised tables."""
@@ -28,39 +26,48 @@ class StoredLayer(NamedTuple):
     job_skill: DataFrame
 
 
-STORED_TABLES = StoredLayer._fields
-
-
-def _path(store: Store, name: str) -> str | None:
+def _paths(store: Store, name: str) -> list[str] | None:
     if name in store:
-        return store.paths(name)[0]
+        return store.paths(name)
     plain = Location(store.spark, f"{store.root}/{name}.parquet")
-    return str(plain) if plain.exists() else None
+    return [str(plain)] if plain.exists() else None
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether ``data_dir`` holds the table."""
-    return _path(Store(spark, data_dir), name) is not None
+    return _paths(Store(spark, data_dir), name) is not None
 
 
-def table_paths(spark: SparkSession, data_dir: str, *names: str) -> list[str]:
-    """Where the named tables lie, all as of the same version of ``data_dir``."""
+def table_paths(spark: SparkSession, data_dir: str, *names: str) -> dict[str, list[str]]:
+    """Where each of the named tables lies, all as of the same version of ``data_dir``."""
     store = Store(spark, data_dir)
-    paths = {name: _path(store, name) for name in names}
+    paths = {name: _paths(store, name) for name in names}
     if missing := [name for name in names if paths[name] is None]:
         raise FileNotFoundError(f"{data_dir} has no table {', '.join(missing)}")
-    return list(paths.values())
+    return paths
 
 
 def fingerprints(spark: SparkSession, data_dir: str, *names: str) -> list[str]:
     """A value that differs once any of the named tables has changed."""
-    return [Location(spark, path).fingerprint() for path in table_paths(spark, data_dir, *names)]
+    tables = table_paths(spark, data_dir, *names).values()
+    return [Location(spark, path).fingerprint() for paths in tables for path in paths]
+
+
+def read_files(spark: SparkSession, name: str, paths: Sequence[str]) -> DataFrame:
+    """Some files or folders of a table, with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(*paths)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """The named tables with their declared schemas. Their file lists are fixed at this moment."""
-    paths = table_paths(spark, data_dir, *names)
-    return [spark.read.schema(SCHEMAS[name]).parquet(path) for name, path in zip(names, paths)]
+    return [read_files(spark, *table) for table in table_paths(spark, data_dir, *names).items()]
+
+
+def read_current(store: Store, data_dir: str, *names: str) -> dict[str, DataFrame]:
+    """The tables that a job is about to change: from ``store``, or else from ``data_dir``."""
+    unpublished = [name for name in names if name not in store]
+    given = dict(zip(unpublished, read_tables(store.spark, data_dir, *unpublished)))
+    return {name: store.read(name) if name in store else given[name] for name in names}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -73,19 +80,12 @@ def read_stored_layer(spark: SparkSession, data_dir: str) -> StoredLayer:
     return StoredLayer(*read_tables(spark, data_dir, *STORED_TABLES))
 
 
-def _configuration(spark: SparkSession, data_dir: str, name: str) -> list[Row]:
-    rows = read_table(spark, data_dir, name).take(MAX_KEYWORDS + 1)
-    if len(rows) > MAX_KEYWORDS:
-        raise ValueError(f"{name} has more than {MAX_KEYWORDS} rows, too many to compile")
-    return rows
-
-
 def read_rules(spark: SparkSession, data_dir: str) -> RuleBook:
-    """The classification rules in ``label_rule``."""
-    return RuleBook(Rule(*row) for row in _configuration(spark, data_dir, "label_rule"))
+    """The classification rules in ``label_rule``, hand-kept configuration that every task needs."""
+    return RuleBook(Rule(*row) for row in read_table(spark, data_dir, "label_rule").collect())
 
 
 def read_skill_dictionary(spark: SparkSession, data_dir: str) -> SkillDictionary:
     """The skill dictionary in ``skill_keyword``."""
-    rows = _configuration(spark, data_dir, "skill_keyword")
+    rows = read_table(spark, data_dir, "skill_keyword").collect()
     return SkillDictionary(SkillKeyword(*row) for row in rows)

@@ -10,7 +10,7 @@ from jobtide.operators.parallel import spread
 from jobtide.sources.files import Location
 from jobtide.sources.schemas import SCHEMAS
 from jobtide.sources.store import Store
-from jobtide.sources.tables import table_paths
+from jobtide.sources.tables import fingerprints, read_files, table_paths
 
 # A backlog is worked off in at least this many batches, so that a stop loses only part of it.
 BACKLOG_BATCHES = 3
@@ -29,24 +29,21 @@ def read_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def open_streams(store: Store, data_dir: str, *tables: str) -> list[DataFrame]:
     """The named tables of ``data_dir`` as streams.
 
-    A table that is a folder is followed where it lies. Spark cannot follow a single file, so
-    such a table is replayed from a copy in several files, made once in the job's ``store``.
+    A table that is one folder is followed where it lies. Spark cannot follow a single file or a
+    list of paths, so such a table is replayed from a copy, made once in the job's ``store``.
     Resuming from another folder or a changed file is refused, as all its rows would look new.
     """
     spark = store.spark
-    paths = table_paths(spark, data_dir, *tables)
-    places = {name: Location(spark, path) for name, path in zip(tables, paths)}
-    single_files = {name: place for name, place in places.items() if not place.is_folder()}
-    for name, place in places.items():
-        store.pin(f"{name}_source", place.fingerprint() if name in single_files else str(place))
-
     files = BACKLOG_BATCHES * math.ceil(spark.sparkContext.defaultParallelism / BACKLOG_BATCHES)
-    copies = {
-        f"landed_{name}": spread(spark.read.schema(SCHEMAS[name]).parquet(str(place)), files)
-        for name, place in single_files.items()
-        if f"landed_{name}" not in store
-    }
+    followed, copies = {}, {}
+    for name, paths in table_paths(spark, data_dir, *tables).items():
+        if len(paths) == 1 and Location(spark, paths[0]).is_folder():
+            followed[name] = paths[0]
+        elif f"landed_{name}" not in store:
+            copies[f"landed_{name}"] = spread(read_files(spark, name, paths), files)
+        store.pin(f"{name}_source", followed.get(name) or fingerprints(spark, data_dir, name))
+
     if copies:
         store.publish(copies)
-    folders = places | {name: store.paths(f"landed_{name}")[0] for name in single_files}
-    return [read_stream(spark, str(folder), name) for name, folder in folders.items()]
+    folders = {name: followed.get(name) or store.paths(f"landed_{name}")[0] for name in tables}
+    return [read_stream(spark, folder, name) for name, folder in folders.items()]

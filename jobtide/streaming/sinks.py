@@ -36,10 +36,11 @@ class MergedTable:
 
     def add(self, store: Store, draft: Draft, rows: DataFrame, batch_id: int) -> None:
         """Write the batch into ``draft``, merged with the newest parts that are due."""
+        paths = store.paths(self.name) if self.name in store else []
         kept = (batch_id + 1).bit_count() - 1
-        if self.name in store and len(store.paths(self.name)) > kept:
-            rows = rows.union(store.read(self.name, from_part=kept).select(rows.columns))
-        draft.write(self.name, self.merge(rows), keep_parts=kept)
+        if paths[kept:]:
+            rows = rows.union(store.read(self.name, paths[kept:]).select(rows.columns))
+        draft.write(self.name, self.merge(rows), keep=paths[:kept])
 
     def read(self, store: Store) -> DataFrame:
         """The table as of the last published batch."""

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from jobtide.analytics.marts import ENTRY_LEVEL_POSTINGS
+from jobtide import domain
+from jobtide.analytics.marts import ENTRY_LEVEL_COLUMNS
 from jobtide.analytics.skills import skill_counts
 from jobtide.functions.numbers import percent
+from jobtide.load.flatten import with_parents
 from jobtide.operators.ranking import with_rank
-from jobtide.operators.sql import run_sql
 from jobtide.sources.store import Draft, Store
-from jobtide.streaming.sinks import publish_batches, start
+from jobtide.streaming.sinks import MergedTable, publish_batches
 
 SKILL_DEMAND = "skill_demand"
-ENTRY_LEVEL = "entry_level_postings"
+ENTRY_LEVEL = MergedTable("entry_level_postings", lambda rows: rows)
+WAITING = "postings_without_parents"
 
 _SKILL_DEMAND_COLUMNS = (
     "skill_name string, posting_count bigint, demand_rate_pct double, skill_rank bigint"
@@ -28,8 +32,8 @@ def start_skill_demand(
 ) -> StreamingQuery:
     """Publish the table ``SKILL_DEMAND`` after each batch.
 
-    Postings are counted under a null skill. The state is thus one counter per skill, and the
-    two streams need no join.
+    Each pair of posting and skill counts the first time that it arrives. Postings are counted under
+    a null skill, so the two streams need no join.
     """
 
     def write(_store: Store, draft: Draft, batch: DataFrame, _batch_id: int) -> None:
@@ -40,25 +44,34 @@ def start_skill_demand(
         )
         draft.write(SKILL_DEMAND, with_rank(rated, "skill_rank"))
 
-    mentions = job_skill.select("skill_name").union(job_posting.select(F.lit(None).cast("string")))
+    first_seen = job_skill.select("posting_id", "skill_name").dropDuplicates()
+    mentions = first_seen.select("skill_name").union(job_posting.select(F.lit(None).cast("string")))
     store.declare(SKILL_DEMAND, StructType.fromDDL(_SKILL_DEMAND_COLUMNS))
     return publish_batches(skill_counts(mentions), store, "skill_demand", write, every, "complete")
 
 
 def start_entry_level_alerts(
     job_posting: DataFrame,
-    company: DataFrame,
-    crawl_log: DataFrame,
+    read_parents: Callable[[], Sequence[DataFrame]],
     store: Store,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append each arriving entry-level posting, with company and crawl time, to a file sink."""
-    alerts = run_sql(
-        ENTRY_LEVEL_POSTINGS, job_posting=job_posting, company=company, crawl_log=crawl_log
-    )
-    if ENTRY_LEVEL not in store:
-        draft = store.draft()
-        draft.folder(ENTRY_LEVEL, alerts.schema)
-        draft.commit()
-    writer = alerts.writeStream.format("parquet").option("path", store.paths(ENTRY_LEVEL)[0])
-    return start(writer, store, "entry_level_alerts", every)
+    """Append each arriving entry-level posting to ``ENTRY_LEVEL``, with company and crawl time.
+
+    ``read_parents`` gives ``company`` and ``crawl_log`` as they are now, and is called for every
+    batch. A posting that lands ahead of a parent stays in ``WAITING`` for the following batches.
+    """
+    is_complete = F.isnotnull("company_name") & F.isnotnull("crawled_at")
+
+    def write(store: Store, draft: Draft, batch: DataFrame, batch_id: int) -> None:
+        arrived = draft.write("arrived_postings", batch).unionByName(store.read(WAITING))
+        joined = with_parents(arrived, *read_parents())
+        alerts = joined.where(is_complete).select(*ENTRY_LEVEL_COLUMNS)
+        ENTRY_LEVEL.add(store, draft, alerts, batch_id)
+        draft.write(WAITING, joined.where(~is_complete).select(*batch.columns))
+
+    store.declare(WAITING, job_posting.schema)
+    emitted = with_parents(store.read(WAITING), *read_parents()).select(*ENTRY_LEVEL_COLUMNS)
+    store.declare(ENTRY_LEVEL.name, emitted.schema)
+    entry_level = job_posting.where(F.col("employment_type").isin(*domain.ENTRY_LEVEL_TYPES))
+    return publish_batches(entry_level, store, "entry_level_alerts", write, every, "append")

@@ -189,6 +189,19 @@ def run_records(folder):
         }
 
 
+def crawled_feed(folder):
+    """The postings as a feed, run by run in the order in which they were listed."""
+
+    def place(posting):
+        listing = listings(folder)[posting["run_id"], posting["url"]]
+        return posting["run_id"], listing["page_no"], listing["fetch_id"], listing["link_no"]
+
+    runs = {run["run_id"]: run for run in run_records(folder)}
+    rows = enumerate(sorted(postings(folder), key=place), start=1)
+    feed = (row | runs[row["run_id"]] | {"row_id": number} for number, row in rows)
+    return pick(feed, ["row_id", "run_id", "source_url", "crawled_at", *POSTING_COLUMNS])
+
+
 def worklist(folder):
     for kind in ("list", "detail"):
         tried = defaultdict(list)
@@ -229,6 +242,17 @@ def ingest(folder):
     return good, bad
 
 
+def exported_feed(folder):
+    """The good records as a feed, in which each file is a run."""
+    times = {file["file_id"]: file["exported_at"] for file in table_rows(folder, "export_file")}
+    records = sorted(ingest(folder)[0], key=lambda record: record["file_id"])
+    return [
+        {"row_id": number, "run_id": record["file_id"], "crawled_at": times[record["file_id"]]}
+        | {"source_url": f"export:{record['file_id']}", **pick([record], POSTING_COLUMNS)[0]}
+        for number, record in enumerate(records, start=1)
+    ]
+
+
 def percent(part, whole):
     return (2000 * part + whole) // (2 * whole) / 10 if whole else None
 

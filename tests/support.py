@@ -49,7 +49,7 @@ DEFAULTS = {
 def write_file(path, table, rows):
     """Write rows, given as dicts, to one Parquet file with the schema of ``table``."""
     Path(path).parent.mkdir(parents=True, exist_ok=True)
-    filled = [{**DEFAULTS.get(table, {}), **row} for row in rows]
+    filled = [{**DEFAULTS.get(table.removeprefix("restored_"), {}), **row} for row in rows]
     pq.write_table(pa.Table.from_pylist(filled, to_arrow_schema(SCHEMAS[table])), path)
 
 

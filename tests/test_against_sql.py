@@ -36,6 +36,8 @@ def test_query_matches_its_sql(spark, any_dir, name):
         "raw_layer_load",
         "raw_layer_upsert",
         "cascade_purge",
+        "stored_layer_repair",
+        "stored_layer_reorganise",
         "posting_csv_export",
         "integrity_audit",
         "dimension_distributions",

@@ -1,6 +1,7 @@
 """Marts, reports, skill stacks and estimates, beyond their comparison with SQL."""
 
 import json
+import os
 from collections import Counter, defaultdict
 from itertools import combinations
 from pathlib import Path
@@ -8,11 +9,11 @@ from pathlib import Path
 import pytest
 
 from jobtide import domain
-from jobtide.analytics.marts import MARTS
+from jobtide.analytics.marts import MARTS, session_in
 from jobtide.analytics.running_summary import RunningSummary
 from jobtide.plans import load, market, marts, marts_sql, quality, skills
 from jobtide.plans.shared_sql import STORED_SKILLS, trimmed
-from jobtide.sources.store import Store
+from jobtide.sources.store import ResumeError, Store
 from jobtide.sources.tables import STORED_TABLES, read_tables
 from tests.brute_force import percent
 from tests.support import (
@@ -70,19 +71,24 @@ def test_published_marts_follow_the_stored_tables(spark, odd_dir, tmp_path):
         )
 
 
-def test_marts_follow_a_new_version_and_can_be_saved_for_other_sessions(spark, tmp_path):
+def test_marts_published_once_follow_what_other_sessions_change(spark, tmp_path):
     folder = write_tables(
         tmp_path,
         company=[{"id": 1, "company_name": "Acme"}],
-        job_posting=[{"id": 1}, {"id": 2}],
+        job_posting=[{"id": 1, "url": "a"}, {"id": 2, "url": "b"}],
         delete_request=[{"request_id": 1, "posting_id": 2}],
+        posting_feed=[{"row_id": n, "url": f"new {n}"} for n in range(3)],
     )
-    marts.mart_publish(spark, folder)
-    load.cascade_purge(spark, folder, output_dir=folder)
-    assert spark.table("mart_job_summary").first().posting_count == 1
+
+    def counts():
+        views = spark.table("mart_job_summary"), spark.newSession().table("market.mart_job_summary")
+        return {view.first().posting_count for view in views}
 
     marts.mart_publish(spark, folder, database="market")
-    assert spark.newSession().table("market.mart_job_summary").first().posting_count == 1
+    load.cascade_purge(session_in(spark, "default"), folder, output_dir=f"file:{folder}/")
+    assert counts() == {1}
+    load.raw_layer_upsert(session_in(spark, "default"), folder, output_dir=folder)
+    assert counts() == {4}
 
 
 def test_sql_report_saves_each_answer_and_takes_new_questions(spark, odd_dir, tmp_path):
@@ -111,6 +117,41 @@ def test_a_summary_batch_replayed_after_a_stop_counts_once(spark, odd_dir, tmp_p
     assert_same_rows(summary, duck(odd_dir, marts_sql.JOB_SUMMARY_INCREMENTAL))
 
 
+def test_the_summary_takes_in_later_files_and_requests(spark, odd_dir, tmp_path):
+    def deliver(half, *names):
+        for name in names:
+            rows = table_rows(odd_dir, name)[half::2]
+            write_file(tmp_path / f"{name}.parquet" / f"{half}.parquet", name, rows)
+        return marts.job_summary_incremental(spark, tmp_path, tmp_path / "out")
+
+    deliver(0, "job_posting", "company", "crawl_log", "delete_request")
+    summary = deliver(1, "job_posting", "company", "crawl_log", "delete_request")
+    expected = duck(odd_dir, marts_sql.JOB_SUMMARY_INCREMENTAL)
+    assert_same_rows(summary, expected)
+
+    # Blanking the counted files, with their size and time kept, shows that they aren't read again.
+    for file in (tmp_path / "job_posting.parquet").iterdir():
+        status = file.stat()
+        file.write_bytes(bytes(status.st_size))
+        os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+    new = {"id": 10**9, "company_id": 10**9, "crawl_log_id": 10**9, "company_name": "New"}
+    for name in ("job_posting", "company", "crawl_log"):
+        write_file(tmp_path / f"{name}.parquet" / "2.parquet", name, [new])
+    counted = sum(row.posting_count for row in deliver(2).collect())
+    assert counted == sum(row["posting_count"] for row in expected) + 1
+
+    with pytest.raises(ResumeError, match="has changed"):
+        deliver(0, "job_posting")
+
+
+def test_the_summary_follows_an_upsert(spark, odd_dir, tmp_path):
+    folder = write_tables(tmp_path, **{name: table_rows(odd_dir, name) for name in STORED_TABLES})
+    marts.job_summary_incremental(spark, folder, tmp_path / "out")
+    load.raw_layer_upsert(spark, odd_dir, folder)
+    summary = marts.job_summary_incremental(spark, folder, tmp_path / "out")
+    assert_same_rows(summary, marts.mart_job_summary(spark, folder))
+
+
 def test_the_running_summary_ignores_how_batches_are_cut(spark, odd_dir, tmp_path):
     job_posting, company = read_tables(spark, odd_dir, "job_posting", "company")
     summary = RunningSummary(Store(spark, tmp_path), company)
@@ -262,3 +303,20 @@ def test_the_constraint_audit_counts_offending_rows(spark, empty_dir, tmp_path):
     }
     clean = quality.stored_constraint_audit(spark, empty_dir).collect()
     assert sorted(map(tuple, clean)) == sorted((*row[:3], 0) for row in report)
+
+
+def test_the_constraint_audit_checks_every_range_and_lets_null_keys_repeat(spark, tmp_path):
+    runs = [
+        {"id": -1, "total_pages": 500, "total_rows": 99_999, "note": "가" * 21_846},
+        {"id": 2**32 - 1, "total_pages": 127, "total_rows": 32_767, "note": "가" * 21_845},
+        *[{"id": None}] * 2,
+    ]
+    folder = write_tables(tmp_path, restored_crawl_log=runs)
+    report = quality.restored_constraint_audit(spark, folder)
+    assert sorted(row[1:] for row in report.where("violating_rows > 0").collect()) == [
+        ("id", "range", 1),
+        ("id", "required", 2),
+        ("note", "length", 1),
+        ("total_pages", "range", 1),
+        ("total_rows", "range", 1),
+    ]

@@ -1,15 +1,17 @@
 """The page jobs against a row-by-row version that uses Python's HTML parser."""
 
+import csv
 from pathlib import Path
 
 import pytest
 
 from jobtide.plans import crawl, market_sql, quality, streams
+from jobtide.sources import csv_exports
 from jobtide.sources.csv_exports import read_export
 from jobtide.sources.schemas import CSV_HEADER, POSTING_COLUMNS
 from jobtide.sources.store import Store
 from tests import brute_force as plain
-from tests.support import assert_same_rows, duck, rows_of, table_rows, write_tables
+from tests.support import assert_same_rows, configured, duck, rows_of, table_rows, write_tables
 
 EXPECTED = {
     crawl.link_harvest: plain.links,
@@ -67,15 +69,27 @@ def test_each_run_gets_an_export_and_a_summary_or_an_error(spark, odd_dir, tmp_p
     assert all(file.read_bytes().startswith(header) for file in files)
     assert [row["run_id"] for row in rows_of(store.read("run_errors"))] == [5]
 
-    def list_order(posting):
-        listing = plain.listings(odd_dir)[posting["run_id"], posting["url"]]
-        return listing["page_no"], listing["fetch_id"], listing["link_no"]
-
-    feed = [{"row_id": n, **row} for n, row in enumerate(sorted(postings, key=list_order))]
+    feed = plain.crawled_feed(odd_dir)
+    assert_same_rows(store.read("posting_feed"), feed)
     feed_dir = write_tables(tmp_path / "feed", posting_feed=feed)
     assert_same_rows(store.read("run_summary"), duck(feed_dir, market_sql.CRAWL_RUN_SUMMARY))
 
 
+def test_the_parts_of_a_large_export_are_in_listing_order(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_exports, "ROWS_PER_FILE", 7)
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        crawl.crawl_to_csv(spark, odd_dir, tmp_path)
+    feed = plain.crawled_feed(odd_dir)
+    for run_id in {row["run_id"] for row in feed}:
+        parts = []
+        folder = Path(*Store(spark, tmp_path).paths("csv"), f"run_id={run_id}")
+        for file in sorted(folder.glob("*.csv")):
+            with file.open(encoding="utf-8-sig", newline="") as lines:
+                parts.append([record[-1] for record in csv.reader(lines)][1:])
+        urls = [row["url"] for row in feed if row["run_id"] == run_id]
+        assert parts == [urls[start : start + 7] for start in range(0, len(urls), 7)]
+
+
 def test_a_posting_is_assembled_from_its_two_pages(spark, data_dir, tmp_path):
     # Made-up pages.
     listing = (

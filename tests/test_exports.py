@@ -1,32 +1,63 @@
 """Reading and writing CSV exports."""
 
 import csv
+import random
 from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobtide.analytics.charts import REPORT_CHARTS
+from jobtide.functions.csv_text import has_open_quote, split_fields
 from jobtide.plans import exports
 from jobtide.sources import csv_exports
+from jobtide.sources.csv_records import join_lines
 from jobtide.sources.schemas import CSV_HEADER
 from jobtide.sources.store import Store
 from tests import brute_force as plain
-from tests.support import assert_same_rows, rows_of
+from tests.odd_tables import BOM
+from tests.support import assert_same_rows, configured, rows_of
 
 
 @pytest.mark.parametrize("unpack", [True, False])
 def test_every_record_is_either_typed_or_quarantined(spark, any_dir, tmp_path, unpack):
     good, bad = plain.ingest(any_dir)
     assert_same_rows(exports.export_csv_ingest(spark, any_dir, tmp_path, unpack), good)
-    quarantine = rows_of(Store(spark, tmp_path).read("quarantine"))
+    quarantine = rows_of(Store(spark, tmp_path).read("csv_quarantine"))
     assert Counter(row["file_id"] for row in quarantine) == bad
     assert all(row["reason"] for row in quarantine)
 
 
-def test_large_files_are_shared_out_with_the_same_result(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(csv_exports, "LARGE_FILE_BYTES", 1_000)
-    assert_same_rows(exports.export_csv_ingest(spark, odd_dir), plain.ingest(odd_dir)[0])
+def ranges_of(size):
+    return {"spark.sql.files.maxPartitionBytes": str(size), "spark.sql.files.maxPartitionNum": "8"}
+
+
+def test_files_cut_into_byte_ranges_give_the_same_rows_and_quarantine(spark, odd_dir, tmp_path):
+    good, bad = plain.ingest(odd_dir)
+    with configured(spark, ranges_of(97)):
+        assert_same_rows(exports.export_csv_ingest(spark, odd_dir, tmp_path), good)
+    quarantine = rows_of(Store(spark, tmp_path).read("csv_quarantine"))
+    assert Counter(row["file_id"] for row in quarantine) == bad
+
+
+def test_records_match_the_csv_module_wherever_ranges_are_cut(spark, tmp_path):
+    # Made-up jumbles of the characters that matter to a CSV reader.
+    draw, pieces = random.Random(1), ["a", ",", '"', '"', '""', "\n", "\r\n", "\r", "\\", " ", BOM]
+    texts = ["".join(draw.choices(pieces, k=n % 25 if n else 3_000)) for n in range(700)]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+
+    with configured(spark, ranges_of(7)):
+        lines = csv_exports.read_files(spark, str(tmp_path)).lines
+        tasks = lines.where(F.col("file").endswith("/0.csv")).select(F.spark_partition_id())
+        assert tasks.distinct().count() > 1
+        records = join_lines(lines).orderBy("record_no")
+    found = [[] for _ in texts]
+    fields = F.when(~has_open_quote(records.record), split_fields(records.record))
+    for file, values in records.select("file", fields).collect():
+        found[int(Path(file).stem)].append(values)
+    assert dict(zip(texts, found)) == {text: plain.csv_records(text) for text in texts}
 
 
 def test_the_quarantine_says_what_is_wrong(spark, tmp_path):
@@ -44,7 +75,7 @@ def test_the_quarantine_says_what_is_wrong(spark, tmp_path):
 
     typed = exports.export_csv_ingest(spark, folder, tmp_path / "out")
     assert [(row.company, row.skill_count, row.url) for row in typed.collect()] == [("A", 3, "u")]
-    quarantine = Store(spark, tmp_path / "out").read("quarantine").collect()
+    quarantine = Store(spark, tmp_path / "out").read("csv_quarantine").collect()
     assert sorted((Path(row.path).name, row.reason, row.record_no) for row in quarantine) == [
         ("empty.csv", "empty file", None),
         ("mixed.csv", "skill count is not an integer", 3),

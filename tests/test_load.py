@@ -57,17 +57,14 @@ def test_first_load_writes_sound_tables_with_their_declared_schemas(spark, odd_d
         odd_dir,
         f"""WITH {load_sql.FEED}
         SELECT run_id AS id, arg_min(crawled_at, row_id) AS crawled_at,
-               arg_min(coalesce(source_url, ''), row_id) AS source_url, 13 AS total_pages,
+               arg_min(coalesce(left(source_url, 255), ''), row_id) AS source_url,
+               13 AS total_pages,
                count(*) FILTER (row_id IN (SELECT row_id FROM earliest)) AS total_rows,
                'success' AS status, NULL AS note
         FROM cleaned GROUP BY run_id""",
     )
     assert_same_rows(store.read("crawl_log"), runs)
-
-    # A run is recorded as its first row states it, even if that row is invalid.
-    overlong = sum(len(run["source_url"]) > 255 for run in runs)
-    violated = quality.stored_constraint_audit(spark, tmp_path).where("violating_rows > 0")
-    assert violated.collect() == [("crawl_log", "source_url", "length", overlong)]
+    assert quality.stored_constraint_audit(spark, tmp_path).where("violating_rows > 0").isEmpty()
 
 
 def test_a_stopped_first_load_publishes_nothing_and_restarts_cleanly(spark, odd_dir, tmp_path):
@@ -102,6 +99,21 @@ def test_merging_the_same_feed_again_changes_no_table(spark, odd_dir, tmp_path):
     assert feed_runs <= {row["id"] for row in first["crawl_log"]}
 
 
+def test_a_merge_numbers_companies_like_their_own_job_and_unifies_skills(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        company=[{"id": 1, "company_name": "Old"}],
+        job_posting=[{"id": 1, "url": "a"}, {"id": 2, "url": "b", "company_id": 50}],
+        job_skill=[{"id": n, "posting_id": 1, "skill_name": "SQL"} for n in (7, 4)],
+        posting_feed=[{"row_id": 1, "url": "a", "skills": "SQL, R"}],
+    )
+    load.raw_layer_upsert(spark, folder, tmp_path / "out")
+    tables = published(spark, tmp_path / "out")
+    assert {row["id"] for row in tables["company"]} == {1, 2}
+    assert load.company_id_assign(spark, folder).first().id == 2
+    assert {row["id"]: row["skill_name"] for row in tables["job_skill"]} == {4: "SQL", 8: "R"}
+
+
 def test_a_restarted_merge_gives_the_tables_of_an_undisturbed_one(spark, odd_dir, tmp_path):
     with stopping_at_commit(2):
         load.raw_layer_upsert(spark, odd_dir, tmp_path / "stopped")

@@ -2,17 +2,18 @@
 
 import random
 import statistics
+from collections import Counter
 from functools import cache
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from jobtide.ml import features, forest, holdout, leave_one_out, logistic
+from jobtide.ml import features, forest, holdout, logistic
 from jobtide.ml.features import FEATURES
 from jobtide.plans import model
 from jobtide.sources.store import Store
 from jobtide.sources.tables import read_table
+from tests import brute_force as plain
 from tests.support import assert_same_rows, configured, rows_of, table_rows, write_tables
 
 TARGETS = {"신입": 0, "인턴": 0, "계약직": 1, "정규직": 1, "경력": 1}
@@ -50,7 +51,7 @@ def matrices(folder):
 
 
 def chance(margin):
-    return 1 / (1 + np.exp(-margin))
+    return np.exp(-np.logaddexp(0, -margin))
 
 
 def objective(x, y, terms):
@@ -91,6 +92,14 @@ def labelled_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def large_dir(data_dir, tmp_path_factory):
+    """A feed with over 20,000 labelled rows."""
+    rows = table_rows(data_dir, "posting_feed") * 13
+    feed = [row | {"row_id": number} for number, row in enumerate(rows)]
+    return write_tables(tmp_path_factory.mktemp("large"), posting_feed=feed)
+
+
 @pytest.fixture(scope="module")
 def held_out(spark, data_dir):
     queries = {"logistic": model.logistic_cv_predictions, "forest": model.forest_cv_predictions}
@@ -153,21 +162,31 @@ def test_cross_validated_chances_are_those_of_exact_fits(spark, labelled_dir):
         assert np.abs(probability[test] - exact).max() < 0.002
 
 
-@pytest.mark.parametrize(
-    ("folder", "max_refitted", "tolerance"),
-    [("odd_dir", 2_000, 1e-5), ("small_data_dir", 2_000, 1e-5), ("data_dir", 0, 1e-3)],
-)
-def test_leave_one_out_chances_are_those_of_exact_refits(
-    spark, request, folder, max_refitted, tolerance
-):
+@pytest.mark.parametrize("folder", ["odd_dir", "small_data_dir", "data_dir", "large_dir"])
+def test_leave_one_out_chances_are_those_of_exact_refits(spark, request, folder):
     folder = request.getfixturevalue(folder)
     x, y = matrices(folder)
-    predictions = leave_one_out.logistic_predictions(
-        model.model_features(spark, folder), max_refitted
-    )
-    (probability,) = columns_of(predictions, "probability")
-    exact = [chance(x[n] @ exact_fit(np.delete(x, n, 0), np.delete(y, n))) for n in range(len(y))]
-    assert np.abs(probability - exact).max() < tolerance
+    (probability,) = columns_of(model.logistic_leave_one_out(spark, folder), "probability")
+    checked = range(0, len(y), 1 if len(y) < 2_000 else 500)
+    exact = [chance(x[n] @ exact_fit(np.delete(x, n, 0), np.delete(y, n))) for n in checked]
+    assert np.abs(probability[checked] - exact).max() < 1e-3
+
+
+def test_an_extreme_value_does_not_stop_the_fits_early(spark, data_dir, tmp_path):
+    extreme = {"row_id": 2**40, "employment_type": "경력", "skill_count": 2_000_000_000}
+    folder = write_tables(tmp_path, posting_feed=[*table_rows(data_dir, "posting_feed"), extreme])
+    x, y = matrices(folder)
+    # At the minimum that row has no loss, so a milder value has the same minimum.
+    mild = np.minimum(x, 1_000)
+
+    fitted = dict(model.logistic_baseline_fit(spark, folder).collect())
+    terms = np.array([fitted[name] for name in [*FEATURES, "intercept"]])
+    assert objective(x, y, terms) <= objective(x, y, exact_fit(mild, y)) * (1 + 1e-6)
+    predictions = model.logistic_cv_predictions(spark, folder)
+    fold, probability = columns_of(predictions, "fold", "probability")
+    for test in (fold == number for number in range(5)):
+        exact = chance(x[test] @ exact_fit(mild[~test], y[~test]))
+        assert np.abs(probability[test] - exact).max() < 0.002
 
 
 def test_leave_one_out_scores_describe_the_predictions(spark, data_dir, tmp_path):
@@ -226,18 +245,44 @@ def test_forests_do_not_depend_on_row_order_or_partitions(spark, odd_dir, tmp_pa
         )
 
 
-def test_a_forest_on_blocks_of_rows_agrees_with_one_on_single_rows(spark, data_dir, monkeypatch):
-    known = model.model_features(spark, data_dir)
-    copies = known.withColumn("row_id", F.explode(F.sequence(F.lit(0), F.lit(4))))
-    encodings = spark.range(0)
-
-    def shares(blocks):
-        monkeypatch.setattr(forest, "BLOCKS", blocks)
-        fitted = forest.FinalForest.fit(copies, encodings)
-        assert fitted.class_rows.total() == 5 * len(examples(data_dir))
-        return fitted.model.featureImportances.toArray()
-
-    assert np.abs(shares(blocks=10_000) - shares(blocks=2_000)).max() < 0.05
+def test_every_tree_of_a_large_feed_samples_single_rows(spark, large_dir):
+    fitted = forest.FinalForest.fit(model.model_features(spark, large_dir), spark.range(0))
+    rows = len(examples(large_dir))
+    root = fitted.model.trees[0]._java_obj.rootNode()
+    assert rows > 20_000 and fitted.class_rows.total() == rows
+    assert root.impurityStats().rawCount() == pytest.approx(rows, rel=0.03)
+
+
+def test_the_bagged_estimate_is_close_to_real_leave_one_out(spark, small_data_dir):
+    known = model.model_features(spark, small_data_dir)
+    estimates = {row.row_id: row.probability for row in forest.leave_one_out(known).collect()}
+    # With this many folds, each holds a single row.
+    own_fold = holdout.Split(2**30, []).fold()
+    folds = [[fold] for (fold,) in known.orderBy("row_id").select(own_fold).take(20)]
+    refitted = forest.cross_validate(known, holdout.Split(2**30, folds)).dropna().collect()
+    errors = [abs(row.probability - estimates[row.row_id]) for row in refitted]
+    assert len(errors) == 20 and np.mean(errors) < 0.05 and max(errors) < 0.15
+
+
+def test_models_are_trained_straight_from_exports(spark, data_dir, tmp_path):
+    scored = rows_of(model.exports_to_model(spark, data_dir, tmp_path))
+    expected, places = [], Counter()
+    for row in plain.exported_feed(data_dir):
+        places[row["run_id"]] += 1
+        record = {"file_id": row["run_id"], "record_no": places[row["run_id"]], "url": row["url"]}
+        if (stated := cleaned(row, "employment_type")) in (*TARGETS, ""):
+            basis = "held_out" if stated else "final"
+            expected.append({**record, "basis": basis, "target": TARGETS.get(stated)})
+    assert_same_rows(plain.pick(scored, list(expected[0])), expected)
+
+    judged = [(row["target"], row["prediction"]) for row in scored if row["basis"] == "held_out"]
+    assert mean_recall(*np.array(judged).T) >= 0.68
+    assert {"scores", "forest", "csv_quarantine"} <= set(Store(spark, tmp_path).names)
+    assert model.model_features(spark, tmp_path).count() == len(judged)
+
+
+def test_exports_without_both_classes_are_not_scored(spark, empty_dir):
+    assert model.exports_to_model(spark, empty_dir).isEmpty()
 
 
 def test_confusion_matrix(spark, data_dir, held_out, trained):

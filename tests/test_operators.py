@@ -10,7 +10,7 @@ from jobtide.operators import joins
 from jobtide.operators.components import connected_components
 from jobtide.operators.frames import literal_table
 from jobtide.operators.numbering import next_id, number_rows
-from jobtide.operators.parallel import concurrently, grouped_for_writing, spread
+from jobtide.operators.parallel import concurrently, spread
 from jobtide.operators.ranking import top_items, with_rank
 from jobtide.operators.sql import quoted, run_sql
 from tests.support import assert_same_rows, configured, final_plan
@@ -60,12 +60,6 @@ def test_lookup_broadcasts_only_what_passes_the_size_check(spark, skewed):
         assert "BroadcastHashJoin" not in plan(10_000)
 
 
-def test_only_hot_keys_are_written_by_several_tasks(skewed):
-    placed = grouped_for_writing(skewed, "key", "id").withColumn("task", F.spark_partition_id())
-    split = placed.groupBy("key").agg(F.count_distinct("task").alias("tasks")).where("tasks > 1")
-    assert [row.key for row in split.collect()] == [0]
-
-
 def test_numbers_are_consecutive_across_partitions(spark):
     rows = spark.range(5_000).selectExpr("id", "hash(id) AS value", "least(id % 7, 2) AS kind")
     in_order = Window.orderBy(F.desc("value"), "id")

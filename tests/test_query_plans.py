@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobtide.analytics.marts import ENTRY_LEVEL_POSTINGS
+from jobtide.load.flatten import with_parents
 from jobtide.operators.sql import run_sql
 from jobtide.plans import crawl, load, market, marts, quality, skills
 from jobtide.sources.scratch import materialize
@@ -78,3 +79,11 @@ def test_the_entry_level_join_splits_a_hot_company(spark, data_dir):
     }
     with configured(spark, NO_BROADCAST | scaled_down):
         assert "skew=true" in final_plan(run_sql(ENTRY_LEVEL_POSTINGS, **tables))
+
+
+def test_chained_lookups_count_hot_keys_on_the_base_table(spark, data_dir):
+    crawl_log, company, job_posting, _ = read_stored_layer(spark, data_dir)
+    with configured(spark, NO_BROADCAST):
+        plan = final_plan(with_parents(job_posting, company, crawl_log))
+    # Each table once, and one key column of the postings for each of the two joins.
+    assert (plan.count("FileScan"), plan.count("SortMergeJoin")) == (5, 2)

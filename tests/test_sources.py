@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from jobtide.sources import scratch, tables
 from jobtide.sources.store import Store
+from tests.support import write_tables
 
 
 def ids(frame):
@@ -64,7 +65,6 @@ def test_a_cluster_without_a_shared_folder_is_an_error(spark, monkeypatch):
         scratch.scratch_path(spark)
 
 
-def test_an_oversized_rule_table_is_refused_rather_than_cut(spark, data_dir, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_KEYWORDS", 10)
-    with pytest.raises(ValueError, match="label_rule"):
-        tables.read_rules(spark, data_dir)
+def test_a_rule_table_of_any_size_is_read_whole(spark, tmp_path):
+    rules = [{"rule_id": n, "rule_set": "city", "keyword": str(n)} for n in range(20_000)]
+    assert len(tables.read_rules(spark, write_tables(tmp_path, label_rule=rules)).rules) == 20_000

@@ -3,13 +3,15 @@
 import os
 import random
 import shutil
+from functools import partial
 
 import pytest
 
 from jobtide.plans import load_sql, marts_sql, streams, streams_sql
 from jobtide.sources.schemas import POSTING_COLUMNS, SCHEMAS
 from jobtide.sources.store import ResumeError, Store
-from jobtide.streaming import feed
+from jobtide.sources.tables import read_tables
+from jobtide.streaming import feed, stored
 from jobtide.streaming.landing import read_stream
 from jobtide.streaming.sinks import MergedTable
 from tests import brute_force as plain
@@ -111,6 +113,49 @@ def test_a_running_stream_keeps_its_table_current(spark, tmp_path):
         query.stop()
 
 
+def land(folder, table, number, **row):
+    """Make a file of one row appear at once."""
+    write_file(folder / f"{table}.parquet" / f".{number}", table, [{"id": number, **row}])
+    (folder / f"{table}.parquet" / f".{number}").rename(folder / f"{table}.parquet" / str(number))
+
+
+def test_a_running_stream_sees_parents_that_land_later(spark, tmp_path):
+    def land_parents(number):
+        land(tmp_path, "company", number, company_name=f"Company {number}")
+        land(tmp_path, "crawl_log", number)
+
+    def land_posting(number, parent):
+        parents = {"company_id": parent, "crawl_log_id": parent}
+        land(tmp_path, "job_posting", number, employment_type="인턴", **parents)
+
+    def emitted():
+        query.processAllAvailable()
+        return sorted(row.id for row in stored.ENTRY_LEVEL.read(Store(spark, out)).collect())
+
+    land_parents(1)
+    land_posting(1, parent=1)
+    out, postings = tmp_path / "out", str(tmp_path / "job_posting.parquet")
+    read_parents = partial(read_tables, spark, tmp_path, "company", "crawl_log")
+    arriving = read_stream(spark, postings, "job_posting")
+    query = stored.start_entry_level_alerts(arriving, read_parents, Store(spark, out), "0 seconds")
+    try:
+        land_posting(2, parent=2)
+        assert emitted() == [1]
+        land_parents(2)
+        land_posting(3, parent=2)
+        assert emitted() == [1, 2, 3]
+    finally:
+        query.stop()
+
+
+def test_a_repeated_skill_counts_once_across_restarts(spark, tmp_path):
+    land(tmp_path, "job_posting", 1)
+    for number in (1, 2):
+        land(tmp_path, "job_skill", number, posting_id=1, skill_name="SQL")
+        ranking = streams.stream_skill_demand(spark, tmp_path, tmp_path / "out")
+        assert ranking.collect() == [("SQL", 1, 100.0, 1)]
+
+
 @pytest.mark.parametrize("job", STREAMS, ids=name_of)
 def test_a_stream_over_folders_without_files_is_empty(spark, tmp_path, job):
     for name in SCHEMAS:
