@@ -8,7 +8,6 @@ as Parquet before the next one reads it, so a lost executor costs part of one st
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from jobtide.llm import bpe, mixing, near_duplicates, secret_scan, toxicity
 from jobtide.llm.queries import read_table, vocabulary_path
