@@ -41,7 +41,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample about 60% of the words, raked to tempered shares of source, language and topic.
+    """Sample up to 60% of the words, raked to tempered shares of source, language and topic.
 
     A null source or language is a value of its own. No row is repeated or changed.
     """
