@@ -30,10 +30,10 @@ _BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}
 
 # Latin, Greek, Cyrillic, general punctuation, kana, common ideographs and Hangul syllables: blocks
 # whose classes, cases and compositions are the same in all current Unicode releases.
-_SETTLED = r"\x00-ԯ -⁤　-ヿ一-龥가-힣"
+_SETTLED = r"\x00-\u052f\u2000-\u2064\u3000-\u30ff\u4e00-\u9fa5\uac00-\ud7a3"
 _VERSION_DEPENDENT = re.compile(f"[^{_SETTLED}]")
 # The white space in those blocks, apart from U+0020.
-_OTHER_SPACE = r"\t-\r\x85\xa0 -     　"
+_OTHER_SPACE = r"\t-\r\x85\xa0\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 _REMEMBERED_WORDS = 200_000
 
@@ -72,11 +72,14 @@ def _word_pattern(pre_tokenizer: dict | None) -> str:
 
 
 def _compile_for_settled(pattern: str) -> re.Pattern:
-    """Spell out the letter, number and space classes of a pattern, which ``re`` doesn't share."""
-    settled = _VERSION_DEPENDENT.sub("", "".join(map(chr, range(0xD800))))
+    """Spell out the letter, number and space classes of a pattern, which ``re`` doesn't share.
+
+    They cover more than the settled blocks, since composing an accent can lead out of those.
+    """
     members = {r"\s": f" {_OTHER_SPACE}"}
     for kind in "LN":
-        members[rf"\p{{{kind}}}"] = "".join(c for c in settled if unicodedata.category(c)[0] == kind)
+        of_kind = (c for c in map(chr, range(0xD800)) if unicodedata.category(c)[0] == kind)
+        members[rf"\p{{{kind}}}"] = "".join(of_kind)
 
     def spell_out(found: re.Match) -> str:
         in_brackets = r"[^\s]" if found[0] == r"\S" else f"[{found[0].strip('[]')}]"
@@ -87,7 +90,7 @@ def _compile_for_settled(pattern: str) -> re.Pattern:
 
 def _check_supported(definition: dict) -> None:
     model = definition["model"]
-    options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
+    options = [model.get(key) for key in ("dropout", "continuing_subword_prefix", "ignore_merges")]
     for token in definition["added_tokens"]:
         options += [token[name] for name in ("single_word", "lstrip", "rstrip", "normalized")]
     decoders = {step["type"] for step in _steps(definition["decoder"], "decoders")}
