@@ -71,7 +71,7 @@ def _enter(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _El
         words = set(map(str.lower, _NAME_WORDS.findall(_DESCRIBING.sub("", names))))
     is_hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or "")
     is_page_header = (tag == "header" or "header" in words) and not parent.content_level
-    is_furniture = tag in _FURNITURE_TAGS or is_page_header or not _FURNITURE_WORDS.isdisjoint(words)
+    is_furniture = tag in _FURNITURE_TAGS or is_page_header or bool(words & _FURNITURE_WORDS)
     level = 2 if tag == "article" else int(tag == "main" or not _CONTENT_WORDS.isdisjoint(words))
     return _Element(
         tag,
@@ -145,7 +145,7 @@ def read_blocks(html: str) -> list[Block]:
     Unclosed and stray tags are tolerated. A line break counts as white space within its block.
     """
     reader = _BlockReader()
-    reader.feed(_OVERLONG_REFERENCE.sub("�", _MARKED_SECTION.sub("<!", html)))
+    reader.feed(_OVERLONG_REFERENCE.sub("\ufffd", _MARKED_SECTION.sub("<!", html)))
     if not _CUT_OFF_MARKUP.match(reader.rawdata):
         reader.close()
     reader.end_block()

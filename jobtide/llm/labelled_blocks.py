@@ -179,7 +179,7 @@ def _with_other_lengths(page: LabelledPage, draw: random.Random) -> LabelledPage
 def labelled_pages() -> list[LabelledPage]:
     """For each page, its blocks and whether they are main text.
 
-    Where a page marks its content, the labels hold for blocks of any length. Such pages are repeated
+    Where a page marks its content, the labels hold for blocks of any length. Such pages recur
     with other lengths, so that a tree doesn't make rules out of the few that the table has.
     """
     pages = [list(map(_labelled, page.splitlines())) for page in _PAGES.strip().split("\n\n")]

@@ -51,14 +51,20 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"\S+")).cast("bigint")
 
 
-def token_totals(documents: DataFrame, dimensions: Mapping[str, Column], tokens: Column) -> DataFrame:
+def token_totals(
+    documents: DataFrame, dimensions: Mapping[str, Column], tokens: Column
+) -> DataFrame:
     """The ``tokens`` for each combination of the dimensions' values, as text, in one pass."""
     values = [value.cast("string").alias(name) for name, value in dimensions.items()]
     return checkpoint(documents.groupBy(*values).agg(F.sum(tokens).alias("tokens")))
 
 
 def tempered_targets(
-    totals: DataFrame, dimension: str, exponent: float = 0.5, max_boost: float = 1.5, named: int = 100
+    totals: DataFrame,
+    dimension: str,
+    exponent: float = 0.5,
+    max_boost: float = 1.5,
+    named: int = 100,
 ) -> dict[str | None, float]:
     """Targets that follow the tokens raised to ``exponent``, which evens out a dominant value.
 
@@ -112,7 +118,7 @@ def _shares(weights: Mapping[str | None, float], available: np.ndarray) -> np.nd
 
 
 def calibrate(totals: DataFrame, targets: Targets, keep_share: float) -> DataFrame:
-    """The ``probability`` of each ``cell`` that meets the targets with ``keep_share`` of the tokens.
+    """Each ``cell`` and its ``probability``, to meet the targets with ``keep_share`` of the tokens.
 
     If some value has too few tokens for that, the budget shrinks until the targets can be met. If
     they contradict each other at any budget, a warning is logged and the last dimension prevails.

@@ -56,7 +56,7 @@ def fit(
     """The weights and bias that minimise the non-negative risk, by full-batch Adam.
 
     ``prior`` is the share of positives among the unlabelled examples; both kinds must be present.
-    Weights are kept at zero or above, so that no added content can hide the evidence for a positive.
+    Weights are kept at zero or above, so that no feature can cancel the evidence for a positive.
     ``penalty`` is the strength of their L2 term, per positive example.
     """
     by_column = examples.transposed()

@@ -96,7 +96,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, without menus, adverts, comments or markup."""
     extracted = extract_main_text(spread(read_table(spark, data_dir, "pages")))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+    n_chars = F.length("text").cast("bigint")
+    return extracted.select("page_id", "url", "text", n_chars.alias("n_chars"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +124,7 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's chance in a mixture with evener sources, languages and topics, and its draw."""
+    """Each document's chance and draw in a mixture with evener sources, languages and topics."""
     return mixing.mix(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         "source",

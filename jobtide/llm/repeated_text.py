@@ -47,7 +47,7 @@ def _shared_excerpts(pieces: DataFrame, length: int, anchor_size: int) -> DataFr
             for found in find_excerpts(batch["data"], length, anchor_size):
                 owners = {name: batch[name].take(found.rows) for name in (*_TEXT, "start")}
                 places = {"skip": found.starts, "size": found.sizes}
-                yield {**owners, **places, "anchor": found.anchors, "occurrences": found.occurrences}
+                yield owners | places | {"anchor": found.anchors, "occurrences": found.occurrences}
 
     schema = "id bigint, version int, start int, anchor bigint, skip int, size int, occurrences int"
     excerpts = checkpoint(map_partitions(spread(pieces), list_excerpts, schema))
@@ -97,7 +97,9 @@ def _search(pieces: DataFrame, length: int, anchor_size: int, layout: Layout) ->
     tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     total = wanted.agg(F.sum("bytes")).first()[0] or 0
     buckets = max(math.ceil(total / layout.bucket_bytes), 2 * tasks)
-    slices = F.ceil(F.col("count") / layout.excerpts_per_anchor) if anchor_size < length else F.lit(1)
+    slices = F.ceil(F.col("count") / layout.excerpts_per_anchor)
+    if anchor_size == length:
+        slices = F.lit(1)
     salt = F.pmod(F.xxhash64("id", "skip"), slices)
     excerpts = (
         pieces.join(wanted, [*_TEXT, "start"])

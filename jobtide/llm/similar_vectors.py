@@ -4,8 +4,8 @@ A vector is described by its nearest reference points, in order, and is entered
 lists of the first few. Vectors that meet in a list and share enough of their descriptions are
 verified by their exact cosine (Chávez, Figueroa and Navarro, 2008; Tellez et al., 2013).
 
-The reference points are random directions. Points drawn from the data would crowd into a large
-group of near copies, whose members would then each be nearest to different ones.
+The reference points are random, and nearness to them is by inner product. Points drawn from the
+data would crowd into a large group of near copies, whose members would then pick different ones.
 """
 
 from __future__ import annotations
@@ -89,7 +89,7 @@ def _verify(vectors: np.ndarray, is_candidate: np.ndarray, threshold: float) ->
 
 
 def _link(described: DataFrame, index: PivotIndex, threshold: float) -> DataFrame:
-    """Per tile and linked vector, its number of ``links`` and a ``root`` that it is connected to."""
+    """Per tile and linked vector, its number of ``links`` and a ``root`` that it can reach."""
 
     def link_tile(members: pa.RecordBatch) -> dict:
         is_candidate = index.retrieve(lists_as_rows(members["pivots"]), members["pivot"][0].as_py())
@@ -104,7 +104,8 @@ def _link(described: DataFrame, index: PivotIndex, threshold: float) -> DataFram
         rows, is_linked = rows[has_link], is_linked[np.ix_(has_link, has_link)]
         ids = members["id"].to_numpy()[rows]
         roots = local_roots(len(ids), lambda item, others: is_linked[item, others])
-        return {"id": ids, "root": ids[roots], "links": is_linked @ members["count"].to_numpy()[rows]}
+        copies = members["count"].to_numpy()[rows]
+        return {"id": ids, "root": ids[roots], "links": is_linked @ copies}
 
     lists = ["scope", "pivot"]
     postings = described.withColumn("pivot", F.explode(F.slice("pivots", 1, index.listed_under)))

@@ -117,7 +117,7 @@ class _MergedShards:
         self.starts = np.zeros(0, np.int64)
 
     def _search(self, starts: np.ndarray, prefixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where each window belongs and whether it is there: bisect prefixes, then whole windows."""
+        """Where each window belongs and whether it is there. Prefixes narrow the bisection."""
         low = np.searchsorted(self._prefixes, prefixes, side="left")
         high = np.searchsorted(self._prefixes, prefixes, side="right")
         is_found = np.zeros(len(starts), dtype=bool)

@@ -102,7 +102,8 @@ def _draw_examples(
     drawn = draw(known.where("toxic = 1"), max_positives, True).unionByName(
         draw(known, max_unlabelled, False)
     )
-    texts = documents.select("doc_id", whole_text().alias("text")).join(F.broadcast(drawn), "doc_id")
+    texts = documents.select("doc_id", whole_text().alias("text"))
+    texts = texts.join(F.broadcast(drawn), "doc_id")
     return checkpoint(texts.groupBy("text", "is_positive").agg(F.max("toxic").alias("toxic")))
 
 
@@ -149,7 +150,8 @@ def _collect_features(examples: DataFrame, terms: pa.Array) -> tuple[SparseMatri
         return list_array(pa.StructArray.from_arrays(entries, ["term", "value"]), sizes)
 
     entries = map_text(examples, list_features, "array<struct<term: int, value: double>>")
-    table = examples.select("is_positive", F.xxhash64("text").alias("key"), entries.alias("entries"))
+    key = F.xxhash64("text").alias("key")
+    table = examples.select("is_positive", key, entries.alias("entries"))
     table = table.toArrow().sort_by([("is_positive", "ascending"), ("key", "ascending")])
     lists = table["entries"].combine_chunks()
     rows = np.repeat(np.arange(len(lists)), pc.list_value_length(lists))
@@ -179,7 +181,9 @@ def train(
     examples = _draw_examples(documents, labels, max_positives, max_unlabelled)
     is_positive = F.col("is_positive")
     positives, unlabelled, labelled_share = examples.agg(
-        F.count_if(is_positive), F.count_if(~is_positive), F.avg(F.when(~is_positive, F.col("toxic")))
+        F.count_if(is_positive),
+        F.count_if(~is_positive),
+        F.avg(F.when(~is_positive, F.col("toxic"))),
     ).first()
     if not positives or not unlabelled:
         return ToxicityModel([], np.zeros(0), -10.0)

@@ -114,7 +114,7 @@ class TrigramIndex:
         rows = np.searchsorted(offsets, starts, side="right") - 1
         entries = sorted_distinct((found << 32 | rows)[starts + 3 <= offsets[rows + 1]])
 
-        bounds = zip(np.searchsorted(entries, codes << 32), np.searchsorted(entries, codes + 1 << 32))
+        bounds = np.searchsorted(entries >> 32, np.column_stack([codes, codes + 1]))
         lists = (entries[first:stop] & 0xFFFFFFFF for first, stop in bounds)
         self._postings = dict(zip(wanted, lists))
 

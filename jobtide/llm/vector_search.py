@@ -28,7 +28,7 @@ _MAX_TASKS = 100_000
 
 
 class ApproximationFile(NamedTuple):
-    """A shard. ``lows[c, d]`` and ``highs[c, d]`` enclose the components in cell c of dimension d."""
+    """A shard. ``lows[c, d]`` and ``highs[c, d]`` enclose what lies in cell c of dimension d."""
 
     ids: np.ndarray
     vectors: np.ndarray
@@ -184,7 +184,10 @@ def top_k(index: DataFrame, queries: DataFrame, k: int, block_rows: int = 8_192)
     tile = (F.col("shard") * block_count + F.col("block")).cast("int")
     shards, blocks = (
         side.withColumn("tile", tile).drop("shard", "block")
-        for side in (index.withColumn("block", every_block), blocks.withColumn("shard", every_shard))
+        for side in (
+            index.withColumn("block", every_block),
+            blocks.withColumn("shard", every_shard),
+        )
     )
     tasks = min(shard_count * block_count, _MAX_TASKS)
     tiles = shards.repartition(tasks, "tile").join(blocks.repartition(tasks, "tile"), "tile")

@@ -28,6 +28,7 @@ from jobtide.llm import warc_format
 from jobtide.llm.arrays import bounded_ranges
 from jobtide.llm.tasks import SLICE_BYTES, checkpoint, map_partitions
 from jobtide.operators.joins import lookup
+from jobtide.sources.files import Location
 
 _INDEX = "file string, offset bigint, length bigint, record_id string, type string, url string"
 _HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
@@ -65,7 +66,7 @@ def _with_originals(pages: DataFrame, fetched_at: str, min_revisit_bytes: int) -
     """Each page with the ``original`` that it revisits, if any. Only digests are grouped."""
     payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
     records = (
-        pages.select(F.col("page_id").cast("bigint"), F.make_valid_utf8("url").alias("url"), payload)
+        pages.select(F.col("page_id").cast("long"), F.make_valid_utf8("url").alias("url"), payload)
         .withColumn("digest", F.unhex(F.sha2("payload", 256)))
         .withColumn("record_id", _record_id("page_id", "url", "digest", F.lit(fetched_at)))
     )
@@ -118,11 +119,12 @@ def write_archives(
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest
     ``page_id`` is a response and the others revisit it. An archive is closed once it holds
-    ``archive_bytes`` before compression. ``folder`` is an absolute path or a URI.
+    ``archive_bytes`` before compression.
 
     Null ``html`` is an empty payload, a missing ``url`` becomes about:blank, and a null ``page_id``
     ranks last and is left out of the header. A repeated row gives the same record again.
     """
+    folder = Location(pages.sparkSession, folder).qualified()
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         records = (_format_page(page, fetched_at) for page in _rows(batches))
@@ -171,6 +173,7 @@ def normalise(archives: DataFrame, folder: str, level: int = 6) -> DataFrame:
     ``records``, and ``damage``: null, or why reading had to stop after those records. The index has
     a line of JSON per record. Null paths are skipped, and a repeated path is rewritten once.
     """
+    folder = Location(archives.sparkSession, folder).qualified()
 
     def normalise_files(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for row in _rows(batches):

@@ -56,7 +56,8 @@ def test_one_document_of_each_group_stays(steps):
 
 
 def test_secrets_are_redacted_in_documents_that_stay(steps):
-    before, after = ({row["doc_id"]: row for row in steps[n]} for n in ("near_duplicates", "secrets"))
+    before = {row["doc_id"]: row for row in steps["near_duplicates"]}
+    after = {row["doc_id"]: row for row in steps["secrets"]}
     assert before.keys() == after.keys()
     assert (after[-4]["text"], after[-4]["n_chars"]) == ("use password = [REDACTED] here", 30)
     assert all(row == before[n] or "[REDACTED]" in row["text"] for n, row in after.items())

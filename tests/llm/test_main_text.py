@@ -21,7 +21,7 @@ MENU = "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(5))
 
 LAYOUTS = {
     "semantic": (
-        f"<title>Site</title><header><h1>Site</h1><nav><ul>{MENU}</ul></nav></header><main><article>"
+        f"<title>A</title><header><h1>Site</h1><nav><ul>{MENU}</ul></nav></header><main><article>"
         f"<header><h1>News</h1></header><p>{ONE}<aside>{OTHER}</aside><p>Yes.<p>{TWO}</article>"
         f'<section id="comments"><article><p>{OTHER}</article></section></main><footer>{OTHER}',
         ["News", ONE, "Yes.", TWO],
@@ -67,7 +67,8 @@ LAYOUTS = {
 @pytest.fixture(scope="module")
 def extracted(spark):
     rows = [(name, source, "old") for name, (source, _) in LAYOUTS.items()] * 2
-    pages = with_clashing_columns(literal_table(spark, rows, "url string, html string, text string"))
+    table = literal_table(spark, rows, "url string, html string, text string")
+    pages = with_clashing_columns(table)
     return extract_main_text(pages).select("url", "text").collect()
 
 
@@ -76,7 +77,7 @@ def test_layouts(extracted, layout):
     assert [text for url, text in extracted if url == layout] == ["\n".join(LAYOUTS[layout][1])] * 2
 
 
-FRAGMENTS = "<p> </p> <a href=x> </a> <nav> <li> <td> <svg/> <![x <![CDATA[ <!-- < > & &# ; a".split()
+FRAGMENTS = "<p>|</p>|<a href=x>|</a>|<nav>|<li>|<svg/>|<![x|<![CDATA[|<!--|<|>|&|&#|;|a".split("|")
 
 
 @settings(deadline=None, max_examples=500, database=None)

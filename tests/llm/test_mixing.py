@@ -81,7 +81,8 @@ def test_odd_rows_get_probabilities(spark):
 def test_contradictory_targets_are_reported(spark, caplog):
     table = literal_table(spark, [(1, "a b", "en", "web"), (2, "a b", "ko", "books")], DOCUMENTS)
     targets = {"lang": {"en": 3, "ko": 1}, "source": {"web": 1, "books": 3}}
-    web, books = (row.draw.probability for row in mixing.mix(table, targets).sort("doc_id").collect())
+    mixed = mixing.mix(table, targets).orderBy("doc_id")
+    web, books = (row.draw.probability for row in mixed.collect())
     assert "can't all be met" in caplog.text
     assert books == pytest.approx(3 * web, rel=1e-3)
 

@@ -83,7 +83,8 @@ def test_equal_windows_get_equal_anchors_and_each_lies_in_one_excerpt(anchor_siz
 
 
 @pytest.mark.parametrize(
-    ("length", "layout"), [(200, Layout()), (200, Layout(40_000, 5_000, 4)), (11, Layout(9_000, 900, 3))]
+    ("length", "layout"),
+    [(200, Layout()), (200, Layout(40_000, 5_000, 4)), (11, Layout(9_000, 900, 3))],
 )
 def test_exactly_the_repeated_bytes_go(spark, length, layout):
     passage, line, long_text = prose(90, 1), prose(25, 2), prose(20_000, 3)

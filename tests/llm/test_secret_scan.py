@@ -26,11 +26,11 @@ FAKES = {
     "jwt": ".".join(["eyJ" + "x" * 10] * 3),
     "bearer": "Authorization: BEARER " + "x" * 20,
     "url_password": "postgres://nobody:madeup@db.example/test",
-    "private_key": "\nmade-up\n".join(f"-----{edge} EC PRIVATE KEY-----" for edge in ("BEGIN", "END")),
+    "private_key": "\nmade-up\n".join(f"-----{end} PRIVATE KEY-----" for end in ("BEGIN", "END")),
 }
 NEAR_MISSES = [
     "token=elevenchars AKIA0123456789ABC 0123456789abcde",
-    "paſſword=nothingtoseehere toKen=nothingtoseehere token\t=nothingtoseehere",
+    "paſſword=nothingtoseehere to\u212aen=nothingtoseehere token\t=nothingtoseehere",
     "token=secret: hiddenbytheshortmatch",
 ]
 
@@ -39,7 +39,7 @@ PATTERNS = st.recursive(
     ATOMS,
     lambda inner: st.lists(inner, min_size=2, max_size=4).map("".join)
     | st.builds("({}|{})".format, inner, inner)
-    | st.builds("(?:{}){}".format, inner, st.sampled_from(["?", "*", "+", "{2}", "{0,2}", "{4,}?"])),
+    | st.builds("(?:{}){}".format, inner, st.sampled_from("? * + {2} {0,2} {4,}?".split())),
     max_leaves=8,
 )
 

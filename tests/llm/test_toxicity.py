@@ -53,7 +53,8 @@ def test_odd_texts_get_low_scores_and_the_end_of_a_long_one_counts(spark, model)
 
 
 def test_dropping_leaves_clean_rows_as_they_are(spark, model):
-    table = with_clashing_columns(documents(spark, [(1, text_of(8)), (None, None), (2, "a"), (2, "a")]))
+    rows = [(1, text_of(8)), (None, None), (2, "a"), (2, "a")]
+    table = with_clashing_columns(documents(spark, rows))
     kept = toxicity.drop_toxic(table, model)
     assert kept.columns == table.columns
     assert sorted(row.doc_id or 0 for row in kept.where("score = 'extra'").collect()) == [0, 2, 2]

@@ -10,8 +10,8 @@ from jobtide.llm import queries, queries_sql, vector_search
 from jobtide.llm.similar_vectors import PivotIndex, near_duplicate_vectors
 from jobtide.llm.vectors import to_integers
 from jobtide.operators.frames import literal_table
-from tests.llm.support import by_sql, least_reachable, with_clashing_columns
-from tests.support import assert_same_rows, configured
+from tests.llm.support import least_reachable, with_clashing_columns
+from tests.support import assert_same_rows, configured, duck
 
 EMBEDDINGS = "vec_id bigint, embedding array<float>, label int"
 UNUSABLE = [None, [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [-math.inf, 1.0]]
@@ -32,7 +32,8 @@ def unit(vectors):
 def test_top_k_is_exact_across_shards_blocks_and_ties(spark, spread, bits, k):
     vectors = np.random.default_rng(k).integers(-spread, spread, (120, 7)).tolist()
     rows = [*enumerate(vectors, -20), (200, []), (201, [5]), (202, [1] * 9), (5, vectors[25])]
-    table = literal_table(spark, [*rows, (None, [9]), (300, None)], "vec_id long, vector array<long>")
+    schema = "vec_id bigint, vector array<bigint>"
+    table = literal_table(spark, [*rows, (None, [9]), (300, None)], schema)
     table = with_clashing_columns(table)
     index = vector_search.build_index(table, bits, shard_rows=25)
     expected = []
@@ -62,7 +63,8 @@ def test_only_finite_vectors_of_bounded_length_become_integers(spark):
 def test_pairs_just_over_the_threshold_are_found_and_none_below_it(spark):
     draw = np.random.default_rng(1)
     originals = unit(draw.standard_normal((3_000, 64)))
-    near, far = at_cosine(originals[:2_000], 0.9301, draw), at_cosine(originals[2_000:], 0.9299, draw)
+    near = at_cosine(originals[:2_000], 0.9301, draw)
+    far = at_cosine(originals[2_000:], 0.9299, draw)
     rows = [(n, v, 0) for n, v in enumerate(np.vstack([originals, near, far]).tolist())]
     linked = near_duplicate_vectors(literal_table(spark, rows, EMBEDDINGS), 0.93).where("NOT kept")
     pairs = {(row.component_id, row.vec_id) for row in linked.collect()}
@@ -98,7 +100,7 @@ def test_large_groups_and_chains_are_linked_as_by_brute_force(spark, block_rows)
 def test_odd_embeddings(spark):
     alone = [(n, v, 0) for n, v in enumerate([*UNUSABLE, [], [0.0, -0.0]] * 2, 10)]
     alone += [(40, [1.0, 2.0], None), (41, [1.0, 2.0], None), (42, [1.0, 2.0], 1)]
-    alike = [(1, [1.0, 2.0], 0), (1, [1.0, 2.0], 0), (2, [1e-30, 2e-30, 0.0], 0), (3, [1e30, 2e30], 0)]
+    alike = [*[(1, [1.0, 2.0], 0)] * 2, (2, [1e-30, 2e-30, 0.0], 0), (3, [1e30, 2e30], 0)]
     table = literal_table(spark, [*alone, *alike, (None, [1.0, 2.0], 0)], EMBEDDINGS)
     found = [tuple(row) for row in near_duplicate_vectors(table, 0.93, "label").collect()]
     expected = [*((n, 0, n, True) for n, *_ in alone), *((n, 3, 1, n == 1) for n, *_ in alike)]
@@ -112,10 +114,10 @@ def test_an_empty_table(spark, tmp_path, query):
 
 
 def test_the_search_query(spark, data_dir):
-    expected = by_sql(data_dir, "embeddings", queries_sql.NEAREST_VECTORS)
+    expected = duck(data_dir, queries_sql.NEAREST_VECTORS)
     assert_same_rows(queries.nearest_vectors(spark, data_dir), expected)
 
 
 def test_the_deduplication_query(spark, data_dir):
-    expected = by_sql(data_dir, "embeddings", queries_sql.NEAR_DUPLICATE_EMBEDDINGS)
+    expected = duck(data_dir, queries_sql.NEAR_DUPLICATE_EMBEDDINGS)
     assert_same_rows(queries.near_duplicate_embeddings(spark, data_dir), expected)

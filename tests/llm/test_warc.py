@@ -25,7 +25,7 @@ def record(number, block):
     return header.encode() + block + b"\r\n\r\n"
 
 
-BLOCKS = [b"", record(9, b"a record within a record"), random.Random(1).randbytes(3_000_000), b"\r\n"]
+BLOCKS = [b"", record(9, b"a record in a record"), random.Random(1).randbytes(3_000_000), b"\r\n"]
 RECORDS = [record(number, block) for number, block in enumerate(BLOCKS)]
 
 
@@ -53,7 +53,8 @@ def expected_listing(pages, min_revisit_bytes=0):
 @pytest.mark.parametrize("cut", [0, 100])
 def test_every_record_becomes_a_member_that_the_sidecar_finds(spark, tmp_path, cut):
     stream = b"".join(RECORDS)
-    archives = normalised(spark, tmp_path, gzip.compress(stream[:cut]) + gzip.compress(stream[cut:]))
+    monolith = gzip.compress(stream[:cut]) + gzip.compress(stream[cut:])
+    archives = normalised(spark, tmp_path, monolith)
     (archive,) = archives.collect()
     content = Path(archive.path).read_bytes()
     entries = [json.loads(line) for line in Path(archive["index"]).read_text().splitlines()]
@@ -89,7 +90,8 @@ def test_a_damaged_archive_gives_its_whole_records_and_says_so(
 
 @pytest.mark.parametrize("min_revisit_bytes", [0, 4])
 def test_odd_pages_come_back(spark, tmp_path, min_revisit_bytes):
-    sources = [*ODD_TEXTS, "one", "\r\n\r\nWARC/1.1\r\n", prose(400_000, 1), *["a popular page"] * 30]
+    sources = [*ODD_TEXTS, "one", "\r\n\r\nWARC/1.1\r\n", prose(400_000, 1)]
+    sources += ["a popular page"] * 30
     urls = [None, "", "https://a.example/é \r\nWARC-Type: revisit"]
     rows = [(n - 5, urls[n % 3], html) for n, html in enumerate(sources)]
     pages = literal_table(spark, [*rows, rows[-1], rows[-2], (None, None, "a popular page")], PAGES)
