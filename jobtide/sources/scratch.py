@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,15 +11,16 @@ from jobtide.session import is_local
 from jobtide.sources.files import Location
 
 
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="jobtide-")
+
+
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not is_local(spark):
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder and not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="jobtide-"))
-    return context.getCheckpointDir()
+    return folder or _local_folder()
 
 
 def scratch_path(spark: SparkSession) -> str:
