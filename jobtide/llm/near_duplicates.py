@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from jobtide.llm.components import connected_components
 from jobtide.llm.linking import spanning_links
 from jobtide.llm.minhash import SKETCH, MinHash, compare_signatures
+from jobtide.llm.sifting import sift
 from jobtide.llm.tasks import checkpoint, map_text, whole_text
 from jobtide.operators.joins import lookup
 from jobtide.operators.parallel import spread
@@ -38,7 +39,7 @@ def _candidate_clusters(originals: DataFrame, method: MinHash, block_rows: int)
     postings = originals.select("id", F.explode("bands").alias("grp"))
     buckets = checkpoint(postings.groupBy("grp").count().where("count > 1"))
     shared = (
-        lookup(postings, buckets, "grp", row_id="id", counts=buckets)
+        lookup(sift(postings, buckets, "grp"), buckets, "grp", row_id="id", counts=buckets)
         .groupBy("id")
         .agg(F.collect_set("grp").alias("buckets"), F.sum("count").alias("centrality"))
     )
@@ -64,7 +65,7 @@ def near_duplicates(
     ``block_rows`` sets the size of a task's share of a large group; it never affects the result.
 
     A null text or one without words has an empty set and is linked with nothing. So is a row
-    without an id, whose component is null and which is kept. Rows that share an id share a component.
+    without an id, which is kept with a null component. Rows that share an id share a component.
     """
     texts = spread(_texts(documents))
     sketched = texts.select("id", "version", map_text(texts, method.sketch, SKETCH).alias("sketch"))
@@ -81,8 +82,9 @@ def near_duplicates(
     )
 
     clusters = checkpoint(_candidate_clusters(originals, method, block_rows))
-    members = _texts(documents).join(clusters, ["id", "version"]).dropDuplicates(["id", "version"])
-    members = checkpoint(members.withColumnRenamed("text", "payload"))
+    members = sift(_texts(documents), clusters, "id").join(clusters, ["id", "version"])
+    members = members.dropDuplicates(["id", "version"]).withColumnRenamed("text", "payload")
+    members = checkpoint(members)
     confirmed = spanning_links(members, method.compare_sets, block_rows)
     components = connected_components(confirmed.union(copies.select("copy", "id")))
 

@@ -3,7 +3,6 @@
 import random
 import string
 
-import duckdb
 from pyspark.sql import functions as F
 
 from jobtide.operators.frames import literal_table
@@ -13,8 +12,8 @@ ODD_TEXTS = [
     "",
     " \t\r\n\x0b\x0c",
     "one",
-    "It's  THE end　I'LL\x1c\x00say\x85 ΟΔΟΣ İstanbul é ﬁ ①²",
-    "한국어 中文 😀👩‍👩‍👧 العربية \U0001e4d0 Ɤ",
+    "It's  THE\u00a0end\u3000I'LL\x1c\x00say\x85 ΟΔΟΣ İstanbul e\u0301 ﬁ ①²",
+    "한국어 中文 😀👩\u200d👩\u200d👧 العربية \U0001e4d0 \ua7cb",
 ]
 
 # Names that the operators use for their own columns along the way.
@@ -24,7 +23,8 @@ CLASHING = "id count score cell draw block data version start _ _slice probabili
 def prose(words, seed):
     """Invented words, so varied that two texts share nothing by chance."""
     draw = random.Random(seed)
-    spell = ("".join(draw.choices(string.ascii_lowercase, k=draw.randint(2, 8))) for _ in range(words))
+    sizes = (draw.randint(2, 8) for _ in range(words))
+    spell = ("".join(draw.choices(string.ascii_lowercase, k=size)) for size in sizes)
     return " ".join(spell)
 
 
@@ -45,14 +45,6 @@ def with_clashing_columns(frame):
     return frame.withColumns({name: F.lit("extra") for name in CLASHING})
 
 
-def by_sql(folder, table, sql):
-    """Run DuckDB SQL over one table of a folder."""
-    with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
-        result = connection.sql(sql)
-        return [dict(zip(result.columns, row)) for row in result.fetchall()]
-
-
 def least_reachable(nodes, links):
     """For each node, the least node that it is connected to."""
     parents = {node: node for node in nodes}

@@ -13,17 +13,17 @@ from jobtide.llm.components import connected_components
 from jobtide.llm.linking import spanning_links
 from jobtide.llm.minhash import MinHash
 from jobtide.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from jobtide.llm.sifting import sift
 from jobtide.operators.frames import literal_table
 from tests.llm.support import (
     ODD_TEXTS,
-    by_sql,
     documents,
     edited,
     least_reachable,
     prose,
     with_clashing_columns,
 )
-from tests.support import assert_same_rows, configured
+from tests.support import assert_same_rows, configured, duck
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -50,7 +50,8 @@ def brute_force(rows, size, percent):
 def test_components_of_chains_stars_and_odd_edges(spark):
     draw = random.Random(1)
     nodes = draw.sample(range(-500, 500), 400)
-    edges = [*pairwise(nodes[:100]), *pairwise(range(600, 660)), *((999, n) for n in nodes[100:200])]
+    edges = [*pairwise(nodes[:100]), *pairwise(range(600, 660))]
+    edges += [(999, node) for node in nodes[100:200]]
     edges += [tuple(draw.choices(nodes[200:], k=2)) for _ in range(120)]
     table = literal_table(spark, [*edges, *edges[:5], (None, 3), (700, 700)], "a bigint, b bigint")
     least = least_reachable({node for edge in edges for node in edge}, edges)
@@ -74,6 +75,12 @@ def test_blocks_lose_no_link_even_if_the_pivot_reaches_nothing(spark):
     assert least_reachable(places, found) == least_reachable(places, links)
 
 
+def test_sifting_keeps_every_partner_and_few_other_rows(spark):
+    partners = spark.range(0, 200_000, 10)
+    passed = sift(spark.range(200_000), partners, "id")
+    assert partners.subtract(passed).isEmpty() and passed.count() < 20_200
+
+
 def test_signatures_estimate_the_similarity():
     texts = [text for n in range(40) for text in (prose(300, n), edited(prose(300, n), n, n))]
     minima = MinHash().sketch(pa.array(texts)).field("signature").to_pylist()
@@ -112,7 +119,8 @@ def test_groups_chains_and_odd_texts(spark, size, percent, block_rows):
 def test_one_row_of_each_group_stays(spark):
     text = prose(100, 1)
     stay = [(1, text), (4, None), (5, None), (6, ""), (None, prose(9, 2)), (7, "a"), (7, "b")]
-    table = with_clashing_columns(documents(spark, [*stay, stay[0], (2, edited(text, 1, 1)), (3, text)]))
+    rows = [*stay, stay[0], (2, edited(text, 1, 1)), (3, text)]
+    table = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(table)
     assert kept.columns == table.columns
     assert sorted((row[:2] for row in kept.collect()), key=str) == sorted(stay, key=str)
@@ -124,6 +132,6 @@ def test_tables_without_words(spark, rows):
 
 
 def test_the_query(spark, data_dir):
-    expected = by_sql(data_dir, "documents", queries_sql.NEAR_DUPLICATE_DOCUMENTS)
+    expected = duck(data_dir, queries_sql.NEAR_DUPLICATE_DOCUMENTS)
     assert not all(row["kept"] for row in expected)
     assert_same_rows(queries.near_duplicate_documents(spark, data_dir), expected)
