@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.functions.binding import bind
 from jobtide.llm.anchors import find_excerpts
 from jobtide.llm.arrays import list_array, packed_bytes, run_heads
 from jobtide.llm.suffix_arrays import find_windows
@@ -103,7 +104,7 @@ def _search(pieces: DataFrame, length: int, anchor_size: int, layout: Layout) ->
     salt = F.pmod(F.xxhash64("id", "skip"), slices)
     excerpts = (
         pieces.join(wanted, [*_TEXT, "start"])
-        .select(*_TEXT, "start", F.inline(F.transform("places", _with_content)))
+        .select(*_TEXT, "start", F.inline(bind(F.col("data"), _places_with_content)))
         .where(F.octet_length("content") == F.col("size"))
         .select(
             *_TEXT,
@@ -117,8 +118,13 @@ def _search(pieces: DataFrame, length: int, anchor_size: int, layout: Layout) ->
     return checkpoint(map_groups(excerpts, ["bucket"], search_bucket, schema))
 
 
-def _with_content(place: Column) -> Column:
-    return place.withField("content", F.col("data").substr(place["skip"] + 1, place["size"]))
+def _places_with_content(data: Column) -> Column:
+    """``data`` must be bound, or Spark would copy the whole text out of its row for every place."""
+
+    def with_content(place: Column) -> Column:
+        return place.withField("content", data.substr(place["skip"] + 1, place["size"]))
+
+    return F.transform("places", with_content)
 
 
 def _merge_spans(spans: pa.ListArray) -> pa.ListArray:
@@ -171,5 +177,5 @@ def remove_repeats(documents: DataFrame, length: int = 200, layout: Layout = Lay
         "doc_id",
         F.octet_length("data").cast("bigint").alias("n_bytes"),
         removed.alias("spans"),
-        _without(F.col("data"), removed).alias("kept"),
+        bind(F.col("data"), lambda data: _without(data, removed)).alias("kept"),
     )

@@ -105,6 +105,12 @@ def test_exactly_the_repeated_bytes_go(spark, length, layout):
         assert_same_rows(remove_repeats(table, length, layout), brute_force(rows, length))
 
 
+def test_very_long_copies_take_linear_time(spark):
+    text = random.Random(1).randbytes(2_500_000).hex()
+    result = remove_repeats(documents(spark, [(1, f"<{text}>"), (2, f"[{text}]")]))
+    assert sorted(row.kept for row in result.collect()) == [b"<>", b"[]"]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, prose(99, 1))]])
 def test_tables_without_repeats(spark, rows):
     assert_same_rows(remove_repeats(documents(spark, rows)), brute_force(rows, 200))
