@@ -169,7 +169,7 @@ def _normalise_file(source: str, folder: str, level: int) -> dict:
 def normalise(archives: DataFrame, folder: str, level: int = 6) -> DataFrame:
     """Rewrite the archive at each ``path`` with a gzip member per record and a sidecar index.
 
-    Returns per archive its ``source``, the new ``path`` and ``index`` in ``folder``, its number of
+    Returns per archive its ``source``, the URIs ``path`` and ``index`` in ``folder``, its number of
     ``records``, and ``damage``: null, or why reading had to stop after those records. The index has
     a line of JSON per record. Null paths are skipped, and a repeated path is rewritten once.
     """

@@ -56,8 +56,9 @@ def test_every_record_becomes_a_member_that_the_sidecar_finds(spark, tmp_path, c
     monolith = gzip.compress(stream[:cut]) + gzip.compress(stream[cut:])
     archives = normalised(spark, tmp_path, monolith)
     (archive,) = archives.collect()
-    content = Path(archive.path).read_bytes()
-    entries = [json.loads(line) for line in Path(archive["index"]).read_text().splitlines()]
+    path, sidecar = (Path(archive[name].removeprefix("file:")) for name in ("path", "index"))
+    content = path.read_bytes()
+    entries = [json.loads(line) for line in sidecar.read_text().splitlines()]
     members = [content[entry["offset"] :][: entry["length"]] for entry in entries]
     assert (archive.records, archive.damage) == (len(RECORDS), None)
     assert b"".join(members) == content
