@@ -30,10 +30,10 @@ def create_views(spark: SparkSession, kind: str, queries: Mapping[str, str]) ->
     concurrently(spark, [partial(spark.sql, statement) for statement in statements])
 
 
-def _table_query(name: str, folder: str, paths: Sequence[str]) -> str:
+def _table_query(name: str, folder: Location, paths: Sequence[str]) -> str:
     """Gives a table its declared columns, and lists its files anew each time that it runs."""
     parts = ",".join(path.removeprefix(f"{folder}/") for path in paths)
-    pattern = f"{folder}/{{{parts}}}" if len(paths) > 1 else f"{folder}/{parts}"
+    pattern = f"{folder.qualified()}/" + (f"{{{parts}}}" if len(paths) > 1 else parts)
     source = f"parquet.`{pattern.replace('`', '``')}`"
     if not paths:
         source = f"(SELECT {', '.join(f'NULL AS {c}' for c in SCHEMAS[name].names)}) WHERE false"
@@ -45,7 +45,7 @@ def point_views(spark: SparkSession, folder: str, tables: Mapping[str, Sequence[
     database = database_of(spark, folder)
     if spark.catalog.databaseExists(database):
         queries = {
-            f"{database}.{name}": _table_query(name, folder, paths)
+            f"{database}.{name}": _table_query(name, Location(spark, folder), paths)
             for name, paths in tables.items()
         }
         create_views(spark, "VIEW", queries)
