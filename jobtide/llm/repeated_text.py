@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -63,37 +64,48 @@ def _shared_excerpts(pieces: DataFrame, length: int, anchor_size: int) -> DataFr
 
 
 def _covered(starts: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of consecutive windows, each as its excerpt and the range of bytes that it covers."""
+    """Runs of consecutive windows, each as its excerpt and the range that it covers in there."""
     rows = np.searchsorted(offsets, starts, side="right") - 1
     heads = np.flatnonzero(run_heads(starts - np.arange(len(starts))) | run_heads(rows))
-    firsts = starts[heads]
+    firsts = starts[heads] - offsets[rows[heads]]
     return rows[heads], firsts, firsts + np.diff(heads, append=len(starts)) + length - 1
 
 
+def _search_bucket(excerpts: pa.RecordBatch, length: int, shard_bytes: int) -> dict:
+    """Identical excerpts are repeats from end to end, and are indexed only once."""
+    encoded = excerpts["data"].dictionary_encode()
+    codes = encoded.indices.to_numpy()
+    _, first_rows, copies = np.unique(codes, return_index=True, return_counts=True)
+    data, offsets = packed_bytes(encoded.dictionary)
+    sizes = np.diff(offsets)
+    found = find_windows(data, sizes, length, shard_bytes)
+
+    is_spread = np.repeat(np.asarray(excerpts["is_spread"])[first_rows], sizes)
+    unsettled = _covered(found.distinct[is_spread[found.distinct]], offsets, length)
+    handed_on = [data[offsets[n] :][first:stop].tobytes() for n, first, stop in zip(*unsettled)]
+    runs = [
+        (first_rows[indexed], firsts, stops)
+        for indexed, firsts, stops in (unsettled, _covered(found.repeated, offsets, length))
+    ]
+    copied = np.flatnonzero(copies[codes] > 1)
+    runs.append((copied, np.zeros_like(copied), sizes[codes[copied]]))
+
+    rows, firsts, stops = map(np.concatenate, zip(*runs))
+    starts = excerpts["start"].to_numpy()[rows]
+    return {
+        **{name: excerpts[name].take(rows) for name in _TEXT},
+        "start": starts + firsts,
+        "end": starts + stops,
+        "data": handed_on + [None] * (len(rows) - len(handed_on)),
+    }
+
+
 def _search(pieces: DataFrame, length: int, anchor_size: int, layout: Layout) -> DataFrame:
     """Repeated spans, whose ``data`` is null, and the pieces that must be compared again.
 
     A bucket can't settle the excerpts of an anchor that it shares with other buckets, so it hands
     on one copy of each of their distinct windows. Anchors that are whole windows are never spread.
     """
-
-    def search_bucket(excerpts: pa.RecordBatch) -> dict:
-        data, offsets = packed_bytes(excerpts["data"])
-        sizes = np.diff(offsets)
-        found = find_windows(data, sizes, length, layout.shard_bytes)
-        is_spread = np.repeat(np.asarray(excerpts["is_spread"]), sizes)
-        repeated = _covered(found.repeated, offsets, length)
-        unsettled = _covered(found.distinct[is_spread[found.distinct]], offsets, length)
-        rows, firsts, stops = map(np.concatenate, zip(repeated, unsettled))
-        shifts = excerpts["start"].to_numpy()[rows] - offsets[rows]
-        handed_on = [data[first:stop].tobytes() for _, first, stop in zip(*unsettled)]
-        return {
-            **{name: excerpts[name].take(rows) for name in _TEXT},
-            "start": firsts + shifts,
-            "end": stops + shifts,
-            "data": [None] * len(repeated[0]) + handed_on,
-        }
-
     wanted = _shared_excerpts(pieces, length, anchor_size)
     tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     total = wanted.agg(F.sum("bytes")).first()[0] or 0
@@ -114,6 +126,7 @@ def _search(pieces: DataFrame, length: int, anchor_size: int, layout: Layout) ->
             (slices > 1).alias("is_spread"),
         )
     )
+    search_bucket = partial(_search_bucket, length=length, shard_bytes=layout.shard_bytes)
     schema = "id bigint, version int, start int, end int, data binary"
     return checkpoint(map_groups(excerpts, ["bucket"], search_bucket, schema))
 
