@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from jobtide.functions.binding import bind
 from jobtide.llm.anchors import find_excerpts
 from jobtide.llm.arrays import list_array, packed_bytes, run_heads
+from jobtide.llm.sifting import sift
 from jobtide.llm.suffix_arrays import find_windows
 from jobtide.llm.tasks import checkpoint, map_groups, map_partitions, map_values
 from jobtide.operators.joins import lookup
@@ -57,7 +58,7 @@ def _shared_excerpts(pieces: DataFrame, length: int, anchor_size: int) -> DataFr
     shared = checkpoint(counts.where("count > 1"))
     place = F.struct("anchor", "count", "skip", "size")
     return checkpoint(
-        lookup(excerpts, shared, "anchor", row_id="id", counts=shared)
+        lookup(sift(excerpts, shared, "anchor"), shared, "anchor", row_id="id", counts=shared)
         .groupBy(*_TEXT, "start")
         .agg(F.collect_set(place).alias("places"), F.sum("size").alias("bytes"))
     )
@@ -115,7 +116,8 @@ def _search(pieces: DataFrame, length: int, anchor_size: int, layout: Layout) ->
         slices = F.lit(1)
     salt = F.pmod(F.xxhash64("id", "skip"), slices)
     excerpts = (
-        pieces.join(wanted, [*_TEXT, "start"])
+        sift(pieces, wanted, "id")
+        .join(wanted, [*_TEXT, "start"])
         .select(*_TEXT, "start", F.inline(bind(F.col("data"), _places_with_content)))
         .where(F.octet_length("content") == F.col("size"))
         .select(
