@@ -53,8 +53,10 @@ def write_run_exports(listed: DataFrame, path: str) -> None:
     Each file but the last has ``ROWS_PER_FILE`` rows, which a spreadsheet can still open.
     """
     parts = listed.withColumn("part", F.floor((F.col("list_no") - 1) / ROWS_PER_FILE))
-    ordered = parts.repartitionByRange("run_id", "part").sortWithinPartitions("run_id", "list_no")
-    write_export(ordered, path, "run_id")
+    # Many small runs are few bytes but many files, so every core gets some whatever their size.
+    cores = listed.sparkSession.sparkContext.defaultParallelism
+    dealt = parts.repartitionByRange(max(cores, listed.count() // ROWS_PER_FILE), "run_id", "part")
+    write_export(dealt.sortWithinPartitions("run_id", "list_no"), path, "run_id")
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
