@@ -2,20 +2,80 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobtide.crawl.postings import assemble_postings
 from jobtide.crawl.runs import run_records
+from jobtide.operators.joins import lookup
+from jobtide.operators.parallel import concurrently
+from jobtide.sources.scratch import materialize
 from jobtide.sources.store import Draft
-from jobtide.sources.tables import read_rules, read_skill_dictionary, read_tables
+from jobtide.sources.tables import fingerprints, read_rules, read_skill_dictionary, read_tables
 
-INPUTS = ("list_page", "detail_page", "label_rule", "skill_keyword")
+_PAGES = ("list_page", "detail_page")
+_RULES = ("label_rule", "skill_keyword")
+INPUTS = (*_PAGES, *_RULES)
+
+
+def _postings(list_page: DataFrame, detail_page: DataFrame, data_dir: str) -> DataFrame:
+    spark = list_page.sparkSession
+    rules, dictionary = read_rules(spark, data_dir), read_skill_dictionary(spark, data_dir)
+    return assemble_postings(list_page, detail_page, rules, dictionary)
 
 
 def extract_pages(draft: Draft, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write the classified ``postings`` and the ``crawl_runs`` into ``draft``, and return both."""
-    spark = draft.store.spark
-    list_page, detail_page = read_tables(spark, data_dir, "list_page", "detail_page")
-    rules, dictionary = read_rules(spark, data_dir), read_skill_dictionary(spark, data_dir)
-    found = draft.write("postings", assemble_postings(list_page, detail_page, rules, dictionary))
+    list_page, detail_page = read_tables(draft.store.spark, data_dir, *_PAGES)
+    found = draft.write("postings", _postings(list_page, detail_page, data_dir))
     return found, draft.write("crawl_runs", run_records(list_page, found))
+
+
+def _run_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, a ``signature`` of the rules and of the files with its pages. Reads no HTML."""
+    rules = F.lit(fingerprints(spark, data_dir, *_RULES))
+    file = [f"_metadata.file_{detail}" for detail in ("path", "size", "modification_time")]
+    lists, details = (
+        pages.select("run_id", F.xxhash64(*file, rules).alias("file"))
+        for pages in read_tables(spark, data_dir, *_PAGES)
+    )
+    files = lists.union(details).distinct()
+    return files.groupBy("run_id").agg(F.bit_xor("file").alias("signature"))
+
+
+def _replace_runs(draft: Draft, data_dir: str, runs: DataFrame) -> None:
+    """Extract ``runs`` anew. Files of postings that hold none of them stay where they are."""
+    store = draft.store
+    # Unlike the join, the range reaches the scan and skips the files of other runs.
+    in_range = F.col("run_id").between(*runs.agg(F.min("run_id"), F.max("run_id")).first())
+    list_page, detail_page = (
+        lookup(pages.where(in_range), runs, "run_id", "fetch_id", how="left_semi")
+        for pages in read_tables(store.spark, data_dir, *_PAGES)
+    )
+    found = materialize(_postings(list_page, detail_page, data_dir))
+
+    touched = store.files_holding("postings", runs, row_id="url")
+    spared = lookup(store.read("postings", sorted(touched)), runs, "run_id", "url", how="left_anti")
+    untouched = store.paths_without("postings", touched)
+    draft.write("postings", found.unionByName(spared), keep=untouched)
+    other_runs = store.read("crawl_runs").join(runs, "run_id", "left_anti")
+    draft.write("crawl_runs", run_records(list_page, found).unionByName(other_runs))
+
+
+def extract_changed_runs(draft: Draft, data_dir: str) -> None:
+    """Give ``draft`` the tables of ``extract_pages``, parsing only the runs that have changed.
+
+    A run has changed if a file with any of its pages was added, rewritten or removed since the
+    last call, or if the rules differ. The table ``run_sources`` records what each run came from.
+    """
+    store = draft.store
+    sources = _run_sources(store.spark, data_dir)
+    if not store.written_together("postings", "crawl_runs", "run_sources"):
+        concurrently(
+            store.spark,
+            [lambda: extract_pages(draft, data_dir), lambda: draft.write("run_sources", sources)],
+        )
+        return
+    both = draft.write("run_sources", sources).union(store.read("run_sources"))
+    unmatched = both.groupBy("run_id", "signature").count().where("count = 1")
+    _replace_runs(draft, data_dir, materialize(unmatched.select("run_id").distinct()))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.analytics.marts import mart_sizes, publish_marts, session_in
-from jobtide.crawl.extraction import INPUTS, extract_pages
+from jobtide.crawl.extraction import INPUTS, extract_changed_runs, extract_pages
 from jobtide.load import feeds, flatten, upsert
 from jobtide.load.deliveries import merge_delivery
 from jobtide.load.first_load import load_feed
@@ -45,13 +45,14 @@ def pages_to_marts(
     """Extract postings from pages, load the stored tables and publish the marts over them.
 
     Each stage is published with a fingerprint of the input and is skipped while that still
-    holds, so a restart repeats only unfinished work. Returns the job summary mart.
+    holds, so a restart repeats only unfinished work. When more pages land, only the runs that
+    they belong to are parsed again. Returns the job summary mart.
     """
     store = Store(spark, output_dir)
     inputs = fingerprints(spark, data_dir, *INPUTS)
     if not _is_done(store, "extracted_from", inputs):
         draft = store.draft()
-        extract_pages(draft, data_dir)
+        extract_changed_runs(draft, data_dir)
         draft.commit(extracted_from=inputs)
     if not _is_done(store, "loaded_from", inputs):
         draft = store.draft()

@@ -85,11 +85,18 @@ class Store:
         schema = self._state["tables"][name]["schema"] if name in self else None
         return self._read(self.paths(name) if paths is None else paths, schema)
 
-    def files_holding(self, name: str, keys: DataFrame) -> set[str]:
-        """The files of a table with an ``id`` column that hold a row which matches ``keys``."""
+    def written_together(self, *names: str) -> bool:
+        """Whether all these tables exist and were last written by one and the same version."""
+        if not all(name in self and self.paths(name) for name in names):
+            return False
+        newest_parts = (self._state["tables"][name]["parts"][-1] for name in names)
+        return len({part.partition("/")[0] for part in newest_parts}) == 1
+
+    def files_holding(self, name: str, keys: DataFrame, row_id: str = "id") -> set[str]:
+        """The files of a table that hold a row which matches ``keys``; see ``lookup``."""
         located = self.read(name).withColumn("file", F.col("_metadata.file_path"))
-        files = lookup(located, keys, keys.columns, "id", how="left_semi").select("file").distinct()
-        parts = files.select(F.regexp_extract("file", _WITHIN_STORE, 1))
+        files = lookup(located, keys, keys.columns, row_id, how="left_semi").select("file")
+        parts = files.distinct().select(F.regexp_extract("file", _WITHIN_STORE, 1))
         return {f"{self.root}/{part}" for (part,) in parts.collect()}
 
     def paths_without(self, name: str, files: Collection[str]) -> list[str]:
