@@ -13,6 +13,7 @@ from pathlib import Path
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from jobtide.analytics.display import outline, with_units
 from jobtide.analytics.marts import publish_marts
 from jobtide.plans import (
     crawl,
@@ -81,6 +82,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="folder to publish to; without it nothing is kept")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         command.add_argument("--show", type=int, default=20, help="result rows to print")
+        command.add_argument("--units", action="store_true", help="print shares and counts as text")
+        command.add_argument("--outline", action="store_true", help="print row count and columns")
         for option in _OPTIONS:
             if option in inspect.signature(job).parameters:
                 flag = "--" + option.replace("_", "-")
@@ -98,8 +101,10 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         if output:
             result = Store(spark, output).publish({job.__name__: result}).read(job.__name__)
 
+    if arguments.outline:
+        print(outline(result))
     if arguments.show:
-        result.show(arguments.show, truncate=40)
+        (with_units(result) if arguments.units else result).show(arguments.show, truncate=40)
     if output:
         store = Store(spark, output)
         for name in store.names:

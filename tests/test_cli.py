@@ -34,6 +34,15 @@ def test_the_output_of_one_job_is_the_input_of_the_next(spark, small_data_dir, t
     assert "Python" in capsys.readouterr().out
 
 
+def test_a_result_is_outlined_and_printed_with_units(spark, small_data_dir, capsys):
+    query = """SELECT 12.25 AS share_pct, double(NULL) AS pct, 317 AS posting_count,
+        2.5D AS avg_skill_count"""
+    cli.main(["sql", "--input", small_data_dir, "--query", query, "--outline", "--units"])
+    printed = capsys.readouterr().out
+    assert "rows: 1\ncolumns: share_pct decimal(4,2), pct double, posting_count int," in printed
+    assert "|12.3%|NULL|317건|2.5|" in printed.replace(" ", "")
+
+
 def test_questions_are_read_from_files(spark, small_data_dir, tmp_path):
     question = tmp_path / "employers.sql"
     question.write_text("SELECT count(*) > 0 AS any FROM company;\n")
