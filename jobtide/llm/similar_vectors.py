@@ -6,6 +6,10 @@ verified by their exact cosine (Chávez, Figueroa and Navarro, 2008; Tellez et a
 
 The reference points are random, and nearness to them is by inner product. Points drawn from the
 data would crowd into a large group of near copies, whose members would then pick different ones.
+
+Such a group fills a few lists. Its members that lie within half the threshold's angle of one centre
+form a ball, in which the triangle inequality verifies all pairs at once, so that they are compared
+only with the other vectors of their lists.
 """
 
 from __future__ import annotations
@@ -26,6 +30,10 @@ from jobtide.llm.vectors import is_finite
 from jobtide.operators.joins import lookup
 
 _PRODUCTS_PER_PASS = 1 << 21
+# An inverted list is known by its pivot and by the value in which its vectors agree.
+_LIST = ["scope", "pivot"]
+# Keeps rounding errors from admitting a vector just outside a ball.
+_COSINE_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -88,14 +96,91 @@ def _verify(vectors: np.ndarray, is_candidate: np.ndarray, threshold: float) ->
     return is_linked | is_linked.T
 
 
-def _link(described: DataFrame, index: PivotIndex, threshold: float) -> DataFrame:
-    """Per tile and linked vector, its number of ``links`` and a ``root`` that it can reach."""
+def _postings(described: DataFrame, index: PivotIndex) -> DataFrame:
+    return described.withColumn("pivot", F.explode(F.slice("pivots", 1, index.listed_under)))
+
+
+def _cosines(pairs: pa.ListArray) -> pa.Array:
+    vectors = _as_matrix(pairs.flatten())
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    return pa.array(np.einsum("ij,ij->i", vectors[::2], vectors[1::2]))
+
+
+def _find_balls(
+    described: DataFrame, crowded: DataFrame, index: PivotIndex, threshold: float
+) -> DataFrame:
+    """Per member of a ball larger than a block: its least id as ``ball``, and its ``links`` there.
+
+    The centre of a crowded list is the vector whose lists are longest in sum, which makes it
+    typical of the crowd. A vector joins the most typical centre of its lists that is near enough.
+    """
+    postings = _postings(described, index).select(*_LIST, "digest", "vector")
+    sized = lookup(postings.drop("vector"), crowded, _LIST, row_id="digest", counts=crowded)
+    centrality = sized.groupBy("digest").agg(F.sum("count").alias("centrality"))
+    centres = checkpoint(
+        _postings(described.join(centrality, "digest"), index)
+        .groupBy(*_LIST)
+        .agg(F.max(F.struct("centrality", "digest")).alias("centre"), F.count("*").alias("size"))
+        .where(F.col("size") > index.block_rows)
+        .withColumn("digest", F.col("centre.digest"))
+        .join(described.select("digest", F.col("vector").alias("centre_vector")), "digest")
+        .drop("digest", "size")
+    )
+    paired = lookup(postings, centres, _LIST, row_id="digest", counts=crowded)
+    cosine = map_values(paired, _cosines, "double", F.array("vector", "centre_vector"))
+    members = checkpoint(
+        paired.select("digest", "centre", cosine.alias("cosine"))
+        .where(F.col("cosine") >= math.sqrt((1 + threshold) / 2) + _COSINE_MARGIN)
+        .groupBy("digest")
+        .agg(F.max("centre")["digest"].alias("centre"))
+        .join(described.select("digest", "id", "count"), "digest")
+    )
+    balls = members.groupBy("centre").agg(
+        F.min("id").alias("ball"), F.sum("count").alias("rows"), F.count("*").alias("size")
+    )
+    gathered = lookup(members, balls.where(F.col("size") > index.block_rows), "centre", "digest")
+    links = F.col("rows") - F.col("count")
+    return checkpoint(gathered.select("digest", "id", "ball", links.alias("links")))
+
+
+def _deal(postings: DataFrame, crowded: DataFrame, index: PivotIndex) -> DataFrame:
+    """Give each posting its ``block`` among its list's ``blocks``, of which some are ``leading``.
+
+    The largest ball of a crowded list fills the other blocks, which needn't meet one another.
+    """
+    per_ball = postings.dropna(subset="ball").groupBy(*_LIST, "ball").count()
+    largest = per_ball.groupBy(*_LIST).agg(
+        F.max_by("ball", "count").alias("largest_ball"), F.max("count").alias("settled")
+    )
+    settled = F.zeroifnull("settled")
+    leading = F.greatest(F.ceil((F.col("count") - settled) / index.block_rows), F.lit(1))
+    sizes = crowded.join(largest, _LIST, "left").select(
+        *_LIST,
+        "largest_ball",
+        leading.alias("leading"),
+        (leading + F.ceil(settled / index.block_rows)).alias("blocks"),
+    )
+    leading, blocks, draw = F.col("leading"), F.col("blocks"), F.xxhash64("id")
+    block = F.when(F.col("ball") == F.col("largest_ball"), leading + F.pmod(draw, blocks - leading))
+    return (
+        lookup(postings, checkpoint(sizes), _LIST, row_id="id", how="left", counts=crowded)
+        .fillna({"leading": 1, "blocks": 1})
+        .withColumn("block", block.otherwise(F.pmod(draw, leading)))
+        .drop("largest_ball")
+    )
+
+
+def _link_tiles(dealt: DataFrame, index: PivotIndex, threshold: float) -> DataFrame:
+    """Retrieve and verify the pairs of each tile, except those within one ball."""
 
     def link_tile(members: pa.RecordBatch) -> dict:
         is_candidate = index.retrieve(lists_as_rows(members["pivots"]), members["pivot"][0].as_py())
         first, second = divmod(members["tile"][0].as_py(), members["blocks"][0].as_py())
         sides = members["block"].to_numpy() if first != second else np.arange(len(members))
         is_candidate &= sides[:, None] != sides
+        if members["ball"].null_count < len(members):
+            balls = members["ball"].dictionary_encode().indices.fill_null(-1).to_numpy()
+            is_candidate &= (balls[:, None] != balls) | (balls < 0)
 
         rows = np.flatnonzero(is_candidate.any(axis=1))
         vectors = _as_matrix(members["vector"].take(rows))
@@ -107,18 +192,25 @@ def _link(described: DataFrame, index: PivotIndex, threshold: float) -> DataFram
         copies = members["count"].to_numpy()[rows]
         return {"id": ids, "root": ids[roots], "links": is_linked @ copies}
 
-    lists = ["scope", "pivot"]
-    postings = described.withColumn("pivot", F.explode(F.slice("pivots", 1, index.listed_under)))
-    crowded = checkpoint(postings.groupBy(*lists).count().where(F.col("count") > index.block_rows))
-    sizes = crowded.select(*lists, F.ceil(F.col("count") / index.block_rows).alias("blocks"))
-    tiles = (
-        lookup(postings.drop("digest"), sizes, lists, row_id="id", how="left", counts=crowded)
-        .fillna({"blocks": 1})
-        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
-        .select("*", tiles_of(F.col("block"), F.col("blocks"), F.col("blocks")))
-    )
+    tile = tiles_of(F.col("block"), F.col("leading"), F.col("blocks"))
+    tiles = dealt.select("*", tile).drop("digest", "leading")
     schema = "id bigint, root bigint, links bigint"
-    return checkpoint(map_groups(tiles, [*lists, "tile"], link_tile, schema))
+    return checkpoint(map_groups(tiles, [*_LIST, "tile"], link_tile, schema))
+
+
+def _link(described: DataFrame, index: PivotIndex, threshold: float) -> DataFrame:
+    """Rows that give a linked vector's ``id``, some of its ``links`` and a ``root`` it reaches."""
+    postings = _postings(described, index)
+    crowded = checkpoint(postings.groupBy(*_LIST).count().where(F.col("count") > index.block_rows))
+    if crowded.isEmpty():
+        whole = {"ball": None, "block": 0, "leading": 1, "blocks": 1}
+        columns = {name: F.lit(value).cast("bigint") for name, value in whole.items()}
+        return _link_tiles(postings.withColumns(columns), index, threshold)
+
+    balls = _find_balls(described, crowded, index, threshold)
+    postings = _postings(described.join(balls.select("digest", "ball"), "digest", "left"), index)
+    found = _link_tiles(_deal(postings, crowded, index), index, threshold)
+    return found.union(balls.select("id", "ball", "links"))
 
 
 def near_duplicate_vectors(

@@ -1,12 +1,13 @@
 """Vector search and embedding deduplication against comparing all pairs."""
 
 import math
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from jobtide.llm import queries, queries_sql, vector_search
+from jobtide.llm import queries, queries_sql, similar_vectors, vector_search
 from jobtide.llm.similar_vectors import PivotIndex, near_duplicate_vectors
 from jobtide.llm.vectors import to_integers
 from jobtide.operators.frames import literal_table
@@ -28,6 +29,16 @@ def unit(vectors):
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def all_pairs(ids, vectors, groups, threshold):
+    exact = unit(vectors.astype(float))
+    links = (exact @ exact.T >= threshold) & (groups[:, None] == groups) & (ids[:, None] != ids)
+    least = least_reachable(ids.tolist(), ids[np.argwhere(links)].tolist())
+    return [
+        {"vec_id": n, "n_links": count, "component_id": least[n], "kept": least[n] == n}
+        for n, count in zip(ids.tolist(), links.sum(axis=1).tolist())
+    ]
+
+
 @pytest.mark.parametrize(("spread", "bits", "k"), [(2, 1, 4), (300, 6, 5), (2**29, 3, 200)])
 def test_top_k_is_exact_across_shards_blocks_and_ties(spark, spread, bits, k):
     vectors = np.random.default_rng(k).integers(-spread, spread, (120, 7)).tolist()
@@ -84,19 +95,37 @@ def test_large_groups_and_chains_are_linked_as_by_brute_force(spark, block_rows)
     ids, groups = draw.permutation(len(vectors)), (draw.random(len(vectors)) < 0.1).astype(int)
     table = literal_table(spark, zip(ids.tolist(), vectors.tolist(), groups.tolist()), EMBEDDINGS)
 
-    exact = unit(vectors.astype(float))
-    links = (exact @ exact.T >= 0.97) & (groups[:, None] == groups) & (ids[:, None] != ids)
-    least = least_reachable(ids.tolist(), ids[np.argwhere(links)].tolist())
-    expected = [
-        {"vec_id": n, "n_links": count, "component_id": least[n], "kept": least[n] == n}
-        for n, count in zip(ids.tolist(), links.sum(axis=1).tolist())
-    ]
+    expected = all_pairs(ids, vectors, groups, 0.97)
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         index = PivotIndex(block_rows=block_rows)
         found = near_duplicate_vectors(with_clashing_columns(table), 0.97, "label", index)
         assert_same_rows(found, expected)
 
 
+def test_links_within_between_and_around_tight_groups_are_all_counted(spark):
+    draw = np.random.default_rng(3)
+    centre = unit(draw.standard_normal((1, 32)))
+    neighbour = at_cosine(centre, 0.972, draw)
+    shells = [(centre, 70, 0.999), (neighbour, 50, 0.999), (centre, 20, 0.992), (centre, 20, 0.971)]
+    vectors = [at_cosine(np.repeat(v, size, axis=0), cosine, draw) for v, size, cosine in shells]
+    vectors = np.vstack([*vectors, np.repeat(vectors[0][:2], 5, axis=0)]).astype("f4")
+    ids, groups = draw.permutation(len(vectors)), np.zeros(len(vectors), int)
+    table = literal_table(spark, zip(ids.tolist(), vectors.tolist(), groups.tolist()), EMBEDDINGS)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = near_duplicate_vectors(table, 0.97, "label", PivotIndex(block_rows=16))
+        assert_same_rows(found, all_pairs(ids, vectors, groups, 0.97))
+
+
+def test_a_tight_group_costs_work_in_proportion_to_its_size(spark):
+    draw, size, index = np.random.default_rng(4), 6_000, PivotIndex(block_rows=32)
+    crowd = at_cosine(np.repeat(unit(draw.standard_normal((1, 32))), size, axis=0), 0.995, draw)
+    table = literal_table(spark, [(n, v, 0) for n, v in enumerate(crowd.tolist())], EMBEDDINGS)
+    with patch.object(similar_vectors, "map_groups", wraps=similar_vectors.map_groups) as compare:
+        found = near_duplicate_vectors(table, 0.93, index=index).collect()
+    assert {(row.n_links, row.component_id) for row in found} == {(size - 1, 0)}
+    assert compare.call_args.args[0].count() < 2 * size * index.listed_under
+
+
 def test_odd_embeddings(spark):
     alone = [(n, v, 0) for n, v in enumerate([*UNUSABLE, [], [0.0, -0.0]] * 2, 10)]
     alone += [(40, [1.0, 2.0], None), (41, [1.0, 2.0], None), (42, [1.0, 2.0], 1)]
