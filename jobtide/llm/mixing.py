@@ -8,11 +8,13 @@ then drawn with the probability of its cell: its raked tokens over its available
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import or_
+from typing import TypeVar
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from jobtide.operators.frames import literal_table
 
 _log = logging.getLogger(__name__)
 
+T = TypeVar("T")
+
 # For each dimension, the weight of each value. None stands for null and all values not named.
 Targets = Mapping[str, Mapping[str | None, float]]
 
@@ -36,6 +40,8 @@ _TOLERANCE = 1e-6
 _MAX_SWEEPS = 1_000
 # The parts of the wanted budget that are tried in turn, until the targets can be met.
 _BUDGET_STEPS = 0.9 ** np.arange(40)
+# So many cells are raked in memory, which saves several jobs a sweep. More are raked as a table.
+_CELLS_IN_MEMORY = 200_000
 
 
 def topic_of(text: Column, cues: Mapping[str, Sequence[str]] = TOPIC_CUES) -> Column:
@@ -59,39 +65,52 @@ def token_totals(
     return checkpoint(documents.groupBy(*values).agg(F.sum(tokens).alias("tokens")))
 
 
+def _supply(totals: DataFrame, dimension: str) -> DataFrame:
+    """The ``tokens`` of each ``value`` that has any."""
+    values = totals.groupBy(F.col(dimension).alias("value"))
+    return values.agg(F.sum("tokens").alias("tokens")).where("tokens > 0")
+
+
+def _join_values(cells: DataFrame, values: DataFrame, dimension: str) -> DataFrame:
+    """Give each cell the other columns of its ``value``, which may be null."""
+    return cells.join(values, F.col(dimension).eqNullSafe(F.col("value")), "left").drop("value")
+
+
 def tempered_targets(
-    totals: DataFrame,
-    dimension: str,
-    exponent: float = 0.5,
-    max_boost: float = 1.5,
-    named: int = 100,
-) -> dict[str | None, float]:
+    totals: DataFrame, dimension: str, exponent: float = 0.5, max_boost: float = 1.5
+) -> DataFrame:
     """Targets that follow the tokens raised to ``exponent``, which evens out a dominant value.
 
     No value gets over ``max_boost`` times its natural share, so a rare one can't starve the budget.
-    The ``named`` largest values get a target each, and all others share one.
+    Every ``value`` with tokens, null included, gets a ``weight`` of its own.
     """
-    sizes = totals.groupBy(dimension).agg(F.sum("tokens").alias("tokens")).where("tokens > 0")
-    largest = dict(sizes.dropna().orderBy(F.desc("tokens"), dimension).limit(named).collect())
-    total = sizes.agg(F.sum("tokens")).first()[0] or 0
-    if rest := total - sum(largest.values()):
-        largest[None] = rest
-    natural = np.array(list(largest.values())) / max(total, 1)
-    shares = natural**exponent
-    for _ in range(_MAX_SWEEPS):
-        shares = np.minimum(shares / shares.sum(), max_boost * natural)
-    return dict(zip(largest, shares.tolist()))
+    sizes, tokens = checkpoint(_supply(totals, dimension)), F.col("tokens")
+    tempered = tokens**exponent
+    total, free = sizes.agg(F.sum(tokens), F.sum(tempered)).first()
+    ceiling, scale, held = max_boost * tokens / (total or 1), 1 / (free or 1), 0
+    # What values at their ceiling can't take goes to the others, until no more of them reach it.
+    while True:
+        is_held = scale * tempered >= ceiling
+        count, taken, free = sizes.agg(
+            F.count_if(is_held), F.sum(F.when(is_held, ceiling)), F.sum(F.when(~is_held, tempered))
+        ).first()
+        if count <= held or not free:
+            return sizes.select("value", F.least(scale * tempered, ceiling).alias("weight"))
+        scale, held = (1 - taken) / free, count
 
 
 def rake(
-    available: np.ndarray, values: Sequence[np.ndarray], marginals: Sequence[np.ndarray]
+    available: np.ndarray,
+    values: Sequence[np.ndarray],
+    marginals: Sequence[np.ndarray],
+    start: np.ndarray | float = 1.0,
 ) -> tuple[np.ndarray, bool]:
     """The probability of each cell, and whether the expected tokens then meet all marginals.
 
-    ``values[d]`` holds each cell's place in ``marginals[d]``. A probability is the product of one
+    ``values[d]`` holds each cell's place in ``marginals[d]``. A probability is ``start`` times one
     factor per dimension, cut off at 1 because no document is drawn twice.
     """
-    factors = np.ones(len(available))
+    factors = start * np.ones(len(available))
     for _ in range(_MAX_SWEEPS):
         is_met, before = True, np.minimum(factors, 1)
         for places, wanted in zip(values, marginals):
@@ -104,67 +123,117 @@ def rake(
     return np.minimum(factors, 1), is_met
 
 
-def _place(value: Column, weights: Mapping[str | None, float]) -> Column:
-    """A value's place among the named ones, from 1, or 0 for the rest."""
-    names = F.lit([name for name in weights if name is not None]).cast("array<string>")
-    return F.coalesce(F.array_position(names, value.cast("string")), F.lit(0))
+def _rake_table(
+    cells: DataFrame, dimensions: Sequence[str], budget: float
+) -> tuple[DataFrame, bool]:
+    """``rake`` by aggregations and joins, starting from each cell's ``probability``."""
+    factor, drawn, before = F.col("factor"), F.col("drawn"), F.col("probability")
+    probability = F.least(factor, F.lit(1.0))
+    is_steady = F.abs(probability - before) <= 1e-15 + _TOLERANCE**2 * before
+    cells = cells.withColumn("factor", before)
+    for _ in range(_MAX_SWEEPS):
+        cells = cells.withColumns({"probability": probability, "is_met": F.lit(True)})
+        for name in dimensions:
+            values = cells.groupBy(F.col(name).alias("value"))
+            sums = values.agg(F.sum(F.col("tokens") * probability).alias("drawn"))
+            wanted = budget * F.col(f"{name}_share")
+            ratio = F.when(drawn > 0, wanted / drawn).otherwise((wanted > 0).cast("double"))
+            step = {
+                "factor": F.least(factor * ratio, F.lit(1e100)),
+                "is_met": F.col("is_met") & (F.abs(drawn - wanted) <= 1e-8 + _TOLERANCE * wanted),
+            }
+            cells = _join_values(cells, sums, name).withColumns(step).drop("drawn")
+        cells = checkpoint(cells)
+        is_met, has_settled = cells.agg(F.every("is_met"), F.every(is_steady)).first()
+        if is_met or has_settled:
+            break
+    return cells.withColumn("probability", probability).drop("factor", "is_met"), is_met
+
+
+def _meet_targets(
+    rake_from: Callable[[T, Sequence[str], float], tuple[T, bool]],
+    start: T,
+    dimensions: Sequence[str],
+    budget: float,
+) -> T:
+    """Rake at the largest budget that meets all targets, or else meet the last dimension's."""
+    full, is_met = rake_from(start, dimensions, budget)
+    if is_met:
+        return full
+    _, *smaller, least = (budget * _BUDGET_STEPS).tolist()
+    # A mixture can always be thinned, so targets that fail at the least budget fail at any.
+    thinnest, is_met = rake_from(start, dimensions, least)
+    if not is_met:
+        _log.warning("The targets for %s can't all be met together.", ", ".join(dimensions))
+        return rake_from(full, dimensions[-1:], budget)[0]
+    for part in smaller:
+        raked, is_met = rake_from(start, dimensions, part)
+        if is_met:
+            return raked
+    return thinnest
+
+
+def _meet_in_memory(cells: DataFrame, dimensions: Sequence[str], budget: float) -> DataFrame:
+    """``_meet_targets`` for cells that are few enough to collect and to broadcast."""
+    table = cells.toArrow().sort_by([(name, "ascending") for name in dimensions])
+    available, places, shares = table["tokens"].to_numpy(), {}, {}
+    for name in dimensions:
+        codes = table[name].combine_chunks().dictionary_encode(null_encoding="encode").indices
+        _, firsts, places[name] = np.unique(codes, return_index=True, return_inverse=True)
+        shares[name] = table[f"{name}_share"].to_numpy()[firsts]
 
+    def rake_from(start: np.ndarray, names: Sequence[str], part: float) -> tuple[np.ndarray, bool]:
+        return rake(available, [places[n] for n in names], [part * shares[n] for n in names], start)
 
-def _shares(weights: Mapping[str | None, float], available: np.ndarray) -> np.ndarray:
-    """The share for each ``_place``. Values without tokens cede theirs to the others."""
-    named = [weight for name, weight in weights.items() if name is not None]
-    shares = np.array([weights.get(None, 0.0), *named], float) * (available > 0)
-    return shares / (shares.sum() or 1)
+    probabilities = _meet_targets(rake_from, np.ones(len(table)), dimensions, budget)
+    raked = table.select(dimensions).append_column("probability", pa.array(probabilities))
+    return F.broadcast(cells.sparkSession.createDataFrame(raked))
 
 
-def calibrate(totals: DataFrame, targets: Targets, keep_share: float) -> DataFrame:
-    """Each ``cell`` and its ``probability``, to meet the targets with ``keep_share`` of the tokens.
+def calibrate(totals: DataFrame, targets: Mapping[str, DataFrame], keep_share: float) -> DataFrame:
+    """Each cell and its ``probability``, to meet the targets with ``keep_share`` of the tokens.
 
-    If some value has too few tokens for that, the budget shrinks until the targets can be met. If
-    they contradict each other at any budget, a warning is logged and the last dimension prevails.
-    There are no more cells than the targets have combinations, however large the corpus is.
+    ``targets`` holds a ``weight`` per ``value``. Values without tokens cede theirs to the others.
+    If some value has too few tokens, the budget shrinks until the targets can be met. If they
+    contradict each other at any budget, a warning is logged and the last dimension prevails.
     """
-    cell = F.array(*(_place(F.col(name), weights) for name, weights in targets.items()))
-    cells = sorted(totals.groupBy(cell).agg(F.zeroifnull(F.sum("tokens"))).collect())
-    available = np.array([tokens for _, tokens in cells], float)
-    values = np.array([places for places, _ in cells], int).reshape(-1, len(targets)).T
-
-    budget, shares = keep_share * available.sum(), []
-    for places, weights in zip(values, targets.values()):
-        supply = np.bincount(places, available, len(weights.keys() | {None}))
-        shares.append(_shares(weights, supply))
-        is_wanted = shares[-1] > 0
-        budget = np.min(supply[is_wanted] / shares[-1][is_wanted], initial=budget)
-
-    for step in _BUDGET_STEPS:
-        probabilities, is_met = rake(available, values, [budget * step * part for part in shares])
-        if is_met:
-            break
-    else:
-        _log.warning("The targets for %s can't all be met together.", ", ".join(targets))
-        probabilities, _ = rake(available, values, [budget * part for part in shares])
-    rows = zip(values.T.tolist(), probabilities.tolist())
-    return literal_table(totals.sparkSession, rows, "cell array<bigint>, probability double")
+    cells = totals.withColumn("tokens", F.zeroifnull("tokens"))
+    count, total = cells.agg(F.count("*"), F.zeroifnull(F.sum("tokens"))).first()
+    budget, weight = keep_share * total, F.col("weight")
+    for name, weights in targets.items():
+        supply = _supply(totals, name).toDF(name, "tokens")
+        wanted = _join_values(supply, weights, name).where(weight > 0)
+        whole, scarcest = wanted.agg(F.sum(weight), F.min(F.col("tokens") / weight)).first()
+        if whole:
+            budget = min(budget, whole * scarcest)
+        shares = wanted.select(name, weight / (whole or 1)).toDF("value", f"{name}_share")
+        cells = _join_values(cells, shares, name).fillna(0.0, f"{name}_share")
+
+    dimensions = list(targets)
+    if count <= _CELLS_IN_MEMORY:
+        return _meet_in_memory(cells, dimensions, budget)
+    start = checkpoint(cells).withColumn("probability", F.lit(1.0))
+    return _meet_targets(_rake_table, start, dimensions, budget).select(*dimensions, "probability")
 
 
 def draw(
     documents: DataFrame,
     dimensions: Mapping[str, Column],
-    targets: Targets,
     calibrated: DataFrame,
     name: str = "draw",
     seed: int = 0,
 ) -> DataFrame:
     """Add or replace the struct ``name``: a row's ``probability`` and whether it is ``sampled``.
 
-    Documents aren't shuffled. The draw is a hash of ``doc_id``, or of ``text`` where that is null,
-    so a retried task and a repeated row decide alike. Null values belong to the target None, and
-    have probability 0 if there is no such target. An empty text is drawn like the rest of its cell,
-    but a value that has no tokens at all is never drawn.
+    Documents are shuffled only if the cells are too many to broadcast. The draw is a hash of
+    ``doc_id``, or of ``text`` where that is null, so a retried task and a repeated row decide
+    alike. Null values belong to the target None, and have probability 0 if there is no such target.
+    An empty text is drawn like the rest of its cell, but a value without any tokens is never drawn.
     """
     working = unused_name(documents)
-    cell = F.array(*(_place(dimensions[key], weights) for key, weights in targets.items()))
-    cells = F.broadcast(calibrated.select(F.struct("cell", "probability").alias(working)))
+    cell = F.array(*(value.cast("string") for value in dimensions.values()))
+    entry = F.struct(F.array(*dimensions).alias("cell"), "probability")
+    cells = calibrated.select(entry.alias(working))
     probability = F.zeroifnull(F.col(working)["probability"])
     identity = F.coalesce(F.col("doc_id").cast("string"), F.col("text"))
     chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), identity), 11) / 2.0**53
@@ -173,6 +242,12 @@ def draw(
     return joined.withColumn(name, outcome).drop(*{working} - {name})
 
 
+def _if_named(value: Column, weights: Mapping[str | None, float]) -> Column:
+    """The value if ``weights`` names it, and otherwise null."""
+    value = value.cast("string")
+    return F.when(value.isin([name for name in weights if name is not None]), value)
+
+
 def mix(
     documents: DataFrame,
     targets: Targets | None = None,
@@ -185,9 +260,17 @@ def mix(
     """
     text = F.col("text")
     dimensions = {"topic": topic_of(text), "lang": F.col("lang"), "source": F.col("source")}
+    given = {key: weights for key in dimensions if (weights := (targets or {}).get(key))}
+    dimensions |= {key: _if_named(dimensions[key], weights) for key, weights in given.items()}
     totals = token_totals(documents, dimensions, word_count(text))
-    targets = {key: (targets or {}).get(key) or tempered_targets(totals, key) for key in dimensions}
-    return draw(documents, dimensions, targets, calibrate(totals, targets, keep_share), name)
+
+    def weights_of(key: str) -> DataFrame:
+        if key not in given:
+            return tempered_targets(totals, key)
+        return literal_table(totals.sparkSession, given[key].items(), "value string, weight double")
+
+    calibrated = calibrate(totals, {key: weights_of(key) for key in dimensions}, keep_share)
+    return draw(documents, dimensions, calibrated, name)
 
 
 def sample_mixture(

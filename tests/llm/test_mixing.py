@@ -2,9 +2,11 @@
 
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from jobtide.llm import mixing, queries
 from jobtide.operators.frames import literal_table
@@ -92,12 +94,47 @@ def test_tables_without_tokens(spark, rows):
     assert mixing.mix(literal_table(spark, rows, DOCUMENTS)).count() == len(rows)
 
 
-def test_values_beyond_the_named_ones_share_a_target(spark):
+def test_every_value_has_a_target_of_its_own(spark):
     rows = [("web", 900), ("books", 60), ("blog", 20), (None, 20)]
-    targets = mixing.tempered_targets(
-        literal_table(spark, rows, "source string, tokens bigint"), "source", named=2
-    )
-    assert targets == pytest.approx({"web": 0.85, "books": 0.09, None: 0.06})
+    totals = literal_table(spark, rows, "source string, tokens bigint")
+    targets = dict(mixing.tempered_targets(totals, "source").collect())
+    assert targets == pytest.approx({"web": 0.85, "books": 0.09, "blog": 0.03, None: 0.03})
+
+
+@pytest.mark.parametrize("dimension", ["source", "lang"])
+def test_hundreds_of_equal_values_are_drawn_alike(spark, dimension):
+    table = literal_table(spark, [(n, "a b", "en", "web") for n in range(300)], DOCUMENTS)
+    mixed = mixing.mix(table.withColumn(dimension, F.col("doc_id").cast("string")))
+    assert [row.draw.probability for row in mixed.collect()] == pytest.approx([0.6] * 300)
+
+
+def test_a_dominant_source_is_tempered_against_each_small_one(spark):
+    rows = [(0, "a " * 999, "en", "hot"), *((n, "a b", "en", f"site {n}") for n in range(1, 1000))]
+    mixed = mixing.mix(literal_table(spark, rows, DOCUMENTS)).orderBy("doc_id")
+    tokens = np.array([999, *[2] * 999])
+    wanted = 0.6 * tokens.sum() * tokens**0.5 / (tokens**0.5).sum()
+    assert [row.draw.probability for row in mixed.collect()] == pytest.approx(wanted / tokens)
+
+
+def test_sources_of_one_language_each_still_meet_their_targets(spark, caplog):
+    rows = [(n, "a b", "en" if n % 10 else "ko", f"site {n}") for n in range(300)]
+    mixed = mixing.mix(literal_table(spark, rows, DOCUMENTS), {"lang": {"en": 1, "ko": 1}})
+    assert [row.draw.probability for row in mixed.collect()] == pytest.approx([0.2] * 300)
+    assert "can't all be met" in caplog.text
+
+
+@pytest.mark.parametrize("targets", [None, {"lang": {"en": 1}}])
+def test_cells_raked_as_a_table_give_the_same_draw(spark, monkeypatch, targets):
+    cells = product(["License ", "a "], ["en", "ko", None], [None, *map(str, range(300))])
+    rows = [(n, cue * (5 + n % 3 + n % 7), *values) for n, (cue, *values) in enumerate(cells)]
+    table = literal_table(spark, [*rows, (-1, "", "en", "empty")], DOCUMENTS)
+    in_memory = dict(mixing.mix(table, targets).select("doc_id", "draw").collect())
+    monkeypatch.setattr(mixing, "_CELLS_IN_MEMORY", 0)
+    monkeypatch.delattr(mixing, "rake")
+    as_table = mixing.mix(table, targets).select("doc_id", "draw").collect()
+    assert len(as_table) == len(in_memory)
+    for doc_id, drawn in as_table:
+        assert tuple(drawn) == pytest.approx(tuple(in_memory[doc_id]), rel=1e-9)
 
 
 def test_the_query_evens_out_languages_without_a_shuffle(spark, data_dir):
