@@ -86,14 +86,18 @@ def _features(texts: pa.Array, terms: pa.Array) -> SparseMatrix:
     return SparseMatrix(rows, columns, values, (len(texts), len(terms)))
 
 
-def _draw_examples(
-    documents: DataFrame, labels: DataFrame, max_positives: int, max_unlabelled: int
-) -> DataFrame:
-    """Distinct texts with their roles. Only the bounded list of drawn ids is broadcast."""
+def _known_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each distinct ``doc_id`` and whether it is ``toxic``: 1, 0, or null without a label."""
     verdicts = (
         labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     )
-    known = documents.select("doc_id").dropna().distinct().join(verdicts, "doc_id", "left")
+    return documents.select("doc_id").dropna().distinct().join(verdicts, "doc_id", "left")
+
+
+def _draw_examples(
+    documents: DataFrame, known: DataFrame, max_positives: int, max_unlabelled: int
+) -> DataFrame:
+    """Distinct texts with their roles. Only the bounded list of drawn ids is broadcast."""
 
     def draw(ids: DataFrame, limit: int, is_positive: bool) -> DataFrame:
         drawn = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
@@ -104,7 +108,7 @@ def _draw_examples(
     )
     texts = documents.select("doc_id", whole_text().alias("text"))
     texts = texts.join(F.broadcast(drawn), "doc_id")
-    return checkpoint(texts.groupBy("text", "is_positive").agg(F.max("toxic").alias("toxic")))
+    return checkpoint(texts.select("text", "is_positive").distinct())
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -172,23 +176,21 @@ def train(
 
     The fit sees at most ``max_positives`` of those and ``max_unlabelled`` of all documents, drawn
     by a hash of ``doc_id``, and weighs at most ``max_terms`` terms. ``prior`` is the toxic share of
-    the documents. By default it is the share among the labelled ones, or 0.1 if none is labelled
-    0; labels of 0 serve no other purpose.
+    the documents. By default it is the share among all labelled ones, drawn or not, or 0.1 if none
+    is labelled 0; labels of 0 serve no other purpose.
 
     Null ids and null labels are ignored, a document labelled both ways is toxic, and copies of a
-    text count once. Without a confirmed example the model gives every text a score near 0.
+    text count once in the fit. Without a confirmed example every text gets a score near 0.
     """
-    examples = _draw_examples(documents, labels, max_positives, max_unlabelled)
+    known = _known_labels(documents, labels)
+    examples = _draw_examples(documents, known, max_positives, max_unlabelled)
     is_positive = F.col("is_positive")
-    positives, unlabelled, labelled_share = examples.agg(
-        F.count_if(is_positive),
-        F.count_if(~is_positive),
-        F.avg(F.when(~is_positive, F.col("toxic"))),
-    ).first()
+    positives, unlabelled = examples.agg(F.count_if(is_positive), F.count_if(~is_positive)).first()
     if not positives or not unlabelled:
         return ToxicityModel([], np.zeros(0), -10.0)
     if prior is None:
-        prior = labelled_share if labelled_share and labelled_share < 1 else _DEFAULT_PRIOR
+        (labelled_share,) = known.agg(F.avg("toxic")).first()
+        prior = labelled_share if labelled_share < 1 else _DEFAULT_PRIOR
 
     examples = spread(examples)
     telling = _telling_terms(examples, positives / unlabelled, prior, max_terms)

@@ -68,6 +68,21 @@ def test_the_model_does_not_depend_on_partitions(spark, corpus):
     assert np.array_equal(one.weights, other.weights)
 
 
+@pytest.mark.parametrize(("step", "expected"), [(2, 0.25), (8, 0.1)])
+def test_the_prior_rests_on_all_labels_with_a_document(spark, corpus, monkeypatch, step, expected):
+    priors, fit = [], pu_learning.fit
+
+    def recording(matrix, roles, prior):
+        priors.append(prior)
+        return fit(matrix, roles, prior)
+
+    monkeypatch.setattr(pu_learning, "fit", recording)
+    known = [(n, int(n % 8 == 0)) for n in range(0, 80, step)]
+    ignored = [(0, 0), (8, 1), (3, None), (None, 1), (5000, 1), (5001, 0)]
+    toxicity.train(corpus, labels(spark, known + ignored), max_unlabelled=15)
+    assert priors == pytest.approx([expected])
+
+
 @pytest.mark.parametrize("known", [[], [(1, 0)], [(1, 1)]])
 def test_too_few_examples_reject_nothing(spark, corpus, known):
     model = toxicity.train(corpus, labels(spark, known))
