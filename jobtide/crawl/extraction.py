@@ -9,6 +9,7 @@ from jobtide.crawl.postings import assemble_postings
 from jobtide.crawl.runs import run_records
 from jobtide.operators.joins import lookup
 from jobtide.operators.parallel import concurrently
+from jobtide.sources.ranges import write_by_range
 from jobtide.sources.scratch import materialize
 from jobtide.sources.store import Draft
 from jobtide.sources.tables import fingerprints, read_rules, read_skill_dictionary, read_tables
@@ -27,7 +28,8 @@ def _postings(list_page: DataFrame, detail_page: DataFrame, data_dir: str) -> Da
 def extract_pages(draft: Draft, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write the classified ``postings`` and the ``crawl_runs`` into ``draft``, and return both."""
     list_page, detail_page = read_tables(draft.store.spark, data_dir, *_PAGES)
-    found = draft.write("postings", _postings(list_page, detail_page, data_dir))
+    postings = _postings(list_page, detail_page, data_dir)
+    found = write_by_range(draft, "postings", postings, "run_id", like=detail_page)
     return found, draft.write("crawl_runs", run_records(list_page, found))
 
 
@@ -44,7 +46,7 @@ def _run_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replace_runs(draft: Draft, data_dir: str, runs: DataFrame) -> None:
-    """Extract ``runs`` anew. Files of postings that hold none of them stay where they are."""
+    """Extract ``runs`` anew. Folders of postings that hold none of them stay where they are."""
     store = draft.store
     # Unlike the join, the range reaches the scan and skips the files of other runs.
     in_range = F.col("run_id").between(*runs.agg(F.min("run_id"), F.max("run_id")).first())
@@ -54,10 +56,10 @@ def _replace_runs(draft: Draft, data_dir: str, runs: DataFrame) -> None:
     )
     found = materialize(_postings(list_page, detail_page, data_dir))
 
-    touched = store.files_holding("postings", runs, row_id="url")
+    touched = store.folders_holding("postings", runs, row_id="url")
     spared = lookup(store.read("postings", sorted(touched)), runs, "run_id", "url", how="left_anti")
-    untouched = store.paths_without("postings", touched)
-    draft.write("postings", found.unionByName(spared), keep=untouched)
+    untouched = [path for path in store.paths("postings") if path not in touched]
+    write_by_range(draft, "postings", found.unionByName(spared), "run_id", keep=untouched)
     other_runs = store.read("crawl_runs").join(runs, "run_id", "left_anti")
     draft.write("crawl_runs", run_records(list_page, found).unionByName(other_runs))
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.functions.text import fold
 from jobtide.load.companies import feed_companies
+from jobtide.load.layout import write_by_id
 from jobtide.load.postings import earliest_postings, feed_runs, posting_skills
 from jobtide.load.validation import stage_feed
 from jobtide.operators.joins import lookup
@@ -38,7 +41,7 @@ def load_feed(
     company, postings = concurrently(
         feed.sparkSession,
         [
-            lambda: draft.write("company", conform(companies, "company")),
+            lambda: write_by_id(draft, "company", conform(companies, "company")),
             lambda: materialize(earliest_postings(valid).drop("url_key", "sightings")),
         ],
     )
@@ -58,7 +61,10 @@ def load_feed(
         "job_posting": job_posting,
         "job_skill": job_skill,
     }
-    draft.write_all({name: conform(rows, name) for name, rows in tables.items()})
+    concurrently(
+        feed.sparkSession,
+        [partial(write_by_id, draft, name, conform(rows, name)) for name, rows in tables.items()],
+    )
 
     layer = StoredLayer(*map(draft.read, STORED_TABLES))
     require_sound_keys(layer)

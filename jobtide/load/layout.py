@@ -1,8 +1,9 @@
 """How the stored tables lie in files, and changing them without rewriting their history.
 
-A change rewrites only the files that hold an affected row. Tables can also be arranged in a folder
-per crawl month, which stands in for a database's indexes: a run belongs to the month of its
-``crawled_at``, a posting to its run's and a skill row to its posting's. Changes keep that order.
+Tables lie in a folder per range of ids, and a change rewrites whole the folders that hold an
+affected row. They can also be arranged in a folder per crawl month, which stands in for a
+database's indexes: a run belongs to the month of its ``crawled_at``, a posting to its run's and a
+skill row to its posting's. Changes keep that order.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from jobtide.operators.frames import union_all
 from jobtide.operators.joins import lookup
 from jobtide.operators.parallel import concurrently
 from jobtide.quality.constraints import ConstraintError
+from jobtide.sources.ranges import write_by_range
 from jobtide.sources.schemas import STORED_TABLES
 from jobtide.sources.store import Draft, Store
 from jobtide.sources.tables import StoredLayer
@@ -44,6 +46,11 @@ class Change(NamedTuple):
     fresh: DataFrame | None = None
 
 
+def write_by_id(draft: Draft, name: str, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Write a stored table in ranges of ids. A posting's skill rows change, and lie, together."""
+    return write_by_range(draft, name, rows, "posting_id" if name == "job_skill" else "id", keep)
+
+
 def _folder_month() -> Column:
     return F.regexp_extract("_metadata.file_path", f".*/{_MONTH}=([^/]+)/", 1).alias(_MONTH)
 
@@ -75,11 +82,11 @@ def _paths_of_month(store: Store, name: str, month: date | None) -> list[str]:
     return [path for path in store.paths(name) if folder in f"{path}/"]
 
 
-def _orphan_files(draft: Draft, name: str) -> set[str]:
-    """The files with rows that had no month, and whose parent now gives them one."""
+def _orphan_folders(draft: Draft, name: str) -> set[str]:
+    """The folders with rows that had no month, and whose parent now gives them one."""
     orphans = draft.store.read(name, _paths_of_month(draft.store, name, None))
     adopted = _with_month(draft, name, orphans).where(F.col(_MONTH) != _NO_MONTH)
-    return set() if adopted.isEmpty() else draft.store.files_holding(name, adopted.select("id"))
+    return set() if adopted.isEmpty() else draft.store.folders_holding(name, adopted.select("id"))
 
 
 def write_changes(
@@ -93,15 +100,16 @@ def write_changes(
         has_months = by_month and name in _CLUSTERING
         rows, keep = current[name], []
         if name in store:
-            touched = set() if stale is None else store.files_holding(name, stale)
+            touched = set() if stale is None else store.folders_holding(name, stale)
             if has_months:
-                touched |= _orphan_files(draft, name)
-            rows, keep = store.read(name, sorted(touched)), store.paths_without(name, touched)
+                touched |= _orphan_folders(draft, name)
+            rows = store.read(name, sorted(touched))
+            keep = [path for path in store.paths(name) if path not in touched]
         if stale is not None:
             rows = lookup(rows, stale, stale.columns, "id", how="left_anti").select(*rows.columns)
         if fresh is not None:
             rows = rows.unionByName(fresh)
-        (partial(_write_by_month, draft) if has_months else draft.write)(name, rows, keep)
+        (_write_by_month if has_months else write_by_id)(draft, name, rows, keep)
 
     steps = [partial(apply, name, *changes[name]) for name in STORED_TABLES if name in changes]
     if by_month:
@@ -130,7 +138,7 @@ def _require_same_rows(before: StoredLayer, after: StoredLayer) -> None:
 
 def arrange_by_month(draft: Draft, stored: StoredLayer) -> None:
     """Write the four tables by month, and raise ``ConstraintError`` if any row differs."""
-    draft.write("company", stored.company)
+    write_by_id(draft, "company", stored.company)
     for name in _CLUSTERING:
         _write_by_month(draft, name, getattr(stored, name))
     _require_same_rows(stored, StoredLayer(*map(draft.read, STORED_TABLES)))

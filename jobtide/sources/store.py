@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import chain
 from typing import Any
@@ -29,7 +29,7 @@ from jobtide.sources.files import Location
 from jobtide.sources.schemas import STORED_TABLES
 from jobtide.sources.scratch import scratch_path
 
-_WITHIN_STORE = r".*/(v\d{8}-[0-9a-f]{8}/.*)"
+_FOLDER_WITHIN_STORE = r".*/(v\d{8}-[0-9a-f]{8}/.*)/"
 
 
 class ResumeError(RuntimeError):
@@ -75,7 +75,7 @@ class Store:
         return self._state["notes"]
 
     def paths(self, name: str) -> list[str]:
-        """The folders and files that make up ``name``, oldest first."""
+        """The folders that make up ``name``, oldest first."""
         if name not in self:
             raise FileNotFoundError(f"{self.root} has no published {name!r}")
         return [f"{self.root}/{part}" for part in self._state["tables"][name]["parts"]]
@@ -92,21 +92,14 @@ class Store:
         newest_parts = (self._state["tables"][name]["parts"][-1] for name in names)
         return len({part.partition("/")[0] for part in newest_parts}) == 1
 
-    def files_holding(self, name: str, keys: DataFrame, row_id: str = "id") -> set[str]:
-        """The files of a table that hold a row which matches ``keys``; see ``lookup``."""
-        located = self.read(name).withColumn("file", F.col("_metadata.file_path"))
-        files = lookup(located, keys, keys.columns, row_id, how="left_semi").select("file")
-        parts = files.distinct().select(F.regexp_extract("file", _WITHIN_STORE, 1))
-        return {f"{self.root}/{part}" for (part,) in parts.collect()}
-
-    def paths_without(self, name: str, files: Collection[str]) -> list[str]:
-        """The table's ``paths`` less some files. A folder that loses any gives its other files."""
-        losing = {file.rpartition("/")[0] for file in files}
-        listed = (
-            Location(self.spark, path).entries() if path in losing else [path]
-            for path in self.paths(name)
-        )
-        return [path for path in map(str, chain.from_iterable(listed)) if path not in files]
+    def folders_holding(self, name: str, keys: DataFrame, row_id: str = "id") -> set[str]:
+        """Those of a table's ``paths`` that hold a row which matches ``keys``; see ``lookup``."""
+        folder = F.regexp_extract("_metadata.file_path", _FOLDER_WITHIN_STORE, 1)
+        located = self.read(name).withColumn("folder", folder)
+        parts = lookup(located, keys, keys.columns, row_id, how="left_semi").select("folder")
+        found = {f"{self.root}/{part}" for (part,) in parts.distinct().collect()}
+        # Older manifests may name only some files of a folder, whose others hold replaced rows.
+        return {path for path in self.paths(name) if found & {path, path.rpartition("/")[0]}}
 
     def _read(self, paths: Sequence[str], schema: dict) -> DataFrame:
         return self.spark.read.schema(StructType.fromJson(schema)).parquet(*paths)

@@ -1,6 +1,7 @@
 """Changes that leave history alone, tables arranged by month, and repairs."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -56,6 +57,47 @@ def test_a_small_feed_rewrites_only_the_files_that_it_touches(spark, small_data_
     assert [row.skills for row in merged.where("url LIKE 'new %'").collect()] == [["R"]] * 10
 
 
+def remove_company(store, company_id):
+    draft, stale = store.draft(), store.spark.range(company_id, company_id + 1)
+    current = {"company": store.read("company")}
+    layout.write_changes(draft, current, {"company": layout.Change(stale)})
+    return sorted(row.id for row in draft.commit().read("company").dropna().collect())
+
+
+def test_a_change_publishes_only_whole_folders(spark):
+    store = Store(spark).publish({"company": spark.range(0, 8, 1, 4)})
+    assert remove_company(store, 0) == list(range(1, 8))
+    assert all(Path(path).is_dir() for path in store.paths("company"))
+
+
+def test_a_change_rewrites_only_the_id_range_that_it_touches(spark, monkeypatch):
+    monkeypatch.setattr("jobtide.sources.ranges.ROWS_PER_RANGE", 10)
+    draft, odd_ids = Store(spark).draft(), spark.sql(f"VALUES (NULL), ({2**62})")
+    layout.write_by_id(draft, "company", spark.range(39).union(odd_ids))
+    store = draft.commit()
+    before = set(store.paths("company"))
+    assert remove_company(store, 0) == [*range(1, 39), 2**62]
+    assert store.read("company").where("id IS NULL").count() == 1
+    assert (len(before), len(before & set(store.paths("company")))) == (4, 3)
+
+
+def test_files_left_out_of_a_manifest_do_not_come_back(spark):
+    store = Store(spark).publish({"company": spark.range(0, 8, 1, 4)})
+    _, *files = sorted(map(str, Path(*store.paths("company")).glob("*.parquet")))
+    draft = store.draft()
+    draft.write("company", spark.range(8, 9), keep=files)
+    assert remove_company(draft.commit(), 2) == list(range(3, 9))
+
+
+def test_an_upsert_over_many_id_ranges(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("jobtide.sources.ranges.ROWS_PER_RANGE", 20)
+    merged = load.raw_layer_upsert(spark, odd_dir, tmp_path)
+    assert len(Store(spark, tmp_path).paths("job_posting")) > 1
+    assert_same_rows(merged, duck(odd_dir, load_sql.RAW_LAYER_UPSERT))
+    copy = write_tables(tmp_path / "copy", **tables_of(spark, tmp_path))
+    assert_same_rows(marts.mart_publish(spark, tmp_path), duck(copy, marts_sql.MART_PUBLISH))
+
+
 def test_an_upsert_keeps_the_months_in_order_and_spares_the_others(spark, three_months, tmp_path):
     load.stored_layer_reorganise(spark, three_months, three_months)
     before = files_of(spark, three_months)
