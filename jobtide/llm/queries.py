@@ -12,7 +12,7 @@ from jobtide.llm.main_text import extract_main_text
 from jobtide.llm.minhash import MinHash
 from jobtide.llm.near_duplicates import near_duplicates
 from jobtide.llm.repeated_text import remove_repeats
-from jobtide.llm.secret_scan import BASE_RULES, find_secrets
+from jobtide.llm.secret_scan import BASE_RULES, FORMAT_RULES, find_secrets
 from jobtide.llm.similar_vectors import near_duplicate_vectors
 from jobtide.llm.vectors import to_integers
 from jobtide.operators.parallel import spread
@@ -74,7 +74,10 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds secrets, with counts and a checksum for the three base rules."""
+    """Where each document holds secrets, with counts and a checksum for the three base rules.
+
+    A base rule's span is its whole match, so that of an assignment begins at the name.
+    """
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -84,8 +87,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(entries, ",")
 
     base_kinds = [rule.kind for rule in BASE_RULES]
+    rules = [*(rule._replace(whole_match=True) for rule in BASE_RULES), *FORMAT_RULES]
     documents = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return find_secrets(documents).select(
+    return find_secrets(documents, rules).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(listed(of_kind(*base_kinds)), 256).alias("base_sha256"),

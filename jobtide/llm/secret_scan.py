@@ -20,12 +20,16 @@ from jobtide.llm.trigrams import TrigramIndex, query_for
 
 
 class Rule(NamedTuple):
-    """The secret is ``group`` of each leftmost, non-overlapping match, if it is long enough."""
+    """The secret is ``group`` of each leftmost, non-overlapping match, if it is long enough.
+
+    Its span is that of the group or, with ``whole_match``, of all that the pattern matched.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 class Span(NamedTuple):
@@ -80,12 +84,12 @@ class _Scanner:
         index = TrigramIndex(texts, self._trigrams)
         found: list[list[Span]] = [[] for _ in range(len(texts))]
         for rule, pattern, query in self._searches:
+            reported = 0 if rule.whole_match else rule.group
             for row in index.search(query).tolist():
-                spans = (match.span(rule.group) for match in pattern.finditer(texts[row].as_py()))
                 found[row] += [
-                    Span(rule.kind, start, end)
-                    for start, end in spans
-                    if end - start >= rule.min_length
+                    Span(rule.kind, *match.span(reported))
+                    for match in pattern.finditer(texts[row].as_py())
+                    if match.end(rule.group) - match.start(rule.group) >= rule.min_length
                 ]
         return [sorted(spans, key=lambda span: span.start) for spans in found]
 

@@ -44,10 +44,11 @@ PATTERNS = st.recursive(
 )
 
 
-def scan_fully(text, rules=RULES):
+def scan_fully(text, rules=RULES, whole=()):
+    groups = [0 if rule.kind in whole else rule.group for rule in rules]
     spans = [
-        {"kind": rule.kind, "start": match.start(rule.group), "end": match.end(rule.group)}
-        for rule in rules
+        {"kind": rule.kind, "start": match.start(group), "end": match.end(group)}
+        for rule, group in zip(rules, groups)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
     ]
@@ -110,20 +111,32 @@ def test_texts_are_scanned_once_where_they_are_read(spark, small_data_dir, opera
     assert operator(documents(spark, [])).collect() == []
 
 
+def test_the_query_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    texts = [f"😀 Token = '{FAKES['hex']}'", "password=elevenchars", FAKES["bearer"], None]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.secret_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.spans for row in found] == ["assign:2:27,hex:11:27", "", "bearer:22:42", ""]
+    assert [row[1:4] for row in found] == [(1, 0, 1), *[(0, 0, 0)] * 3]
+    assert [row.base_sha256 for row in found] == [
+        hashlib.sha256(base).hexdigest() for base in (b"assign:2:27,hex:11:27", b"", b"", b"")
+    ]
+
+
 def test_the_query(spark, data_dir):
     def listed(spans):
         return ",".join("{kind}:{start}:{end}".format(**span) for span in spans)
 
+    base_rules = [*RULES[:2], Rule("hex", "[0-9a-f]+", min_length=16)]
     expected = []
     for row in table_rows(data_dir, "documents"):
-        base = scan_fully(row["text"], [*RULES[:2], Rule("hex", "[0-9a-f]+", min_length=16)])
+        base = scan_fully(row["text"], base_rules, whole=["assign"])
         kinds = [span["kind"] for span in base]
         expected.append(
             {
                 "doc_id": row["doc_id"],
                 **{f"n_{kind}": kinds.count(kind) for kind in ("assign", "access", "hex")},
                 "base_sha256": hashlib.sha256(listed(base).encode()).hexdigest(),
-                "spans": listed(scan_fully(row["text"])),
+                "spans": listed(scan_fully(row["text"], whole=["assign"])),
             }
         )
     assert any(row["n_assign"] for row in expected)
