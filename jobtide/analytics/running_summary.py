@@ -70,7 +70,10 @@ class RunningSummary:
             return
         changes = run_sql(COMPANY_TOTALS, job_posting=postings)
         changes = changes.withColumns({total: F.col(total) * sign for total in _TOTALS})
-        sized = materialize(with_company(self._with_stored(changes, _AWAITING), self._company))
+        totals = self._with_stored(changes, _AWAITING)
+        # With many companies, the join reads its rows twice and deals them to tasks by their id.
+        totals = materialize(totals).withColumn("id", F.xxhash64(*totals.columns))
+        sized = materialize(with_company(totals, self._company).drop("id"))
         known = sized.where("company_name IS NOT NULL").select(*SEGMENT, *_TOTALS)
         query = f"SELECT {', '.join(SEGMENT)}, {SUMMARY_MEASURES}, skill_total FROM totals"
         updated = {

@@ -18,6 +18,7 @@ from jobtide.sources.tables import STORED_TABLES, read_tables
 from tests.brute_force import percent
 from tests.support import (
     assert_same_rows,
+    configured,
     duck,
     rows_of,
     stopping_at_commit,
@@ -144,6 +145,16 @@ def test_the_summary_takes_in_later_files_and_requests(spark, odd_dir, tmp_path)
         deliver(0, "job_posting")
 
 
+def test_the_summary_works_when_no_table_is_small_enough_to_broadcast(spark, odd_dir, tmp_path):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for half in (0, 1):
+            for name in ("job_posting", "company", "crawl_log", "delete_request"):
+                rows = table_rows(odd_dir, name)[half::2]
+                write_file(tmp_path / f"{name}.parquet" / f"{half}.parquet", name, rows)
+            summary = marts.job_summary_incremental(spark, tmp_path, tmp_path / "out")
+    assert_same_rows(summary, duck(odd_dir, marts_sql.JOB_SUMMARY_INCREMENTAL))
+
+
 def test_the_summary_follows_an_upsert(spark, odd_dir, tmp_path):
     folder = write_tables(tmp_path, **{name: table_rows(odd_dir, name) for name in STORED_TABLES})
     marts.job_summary_incremental(spark, folder, tmp_path / "out")
