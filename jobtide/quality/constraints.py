@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from jobtide.functions.text import fold
 from jobtide.functions.urls import url_key
 from jobtide.load import validation
-from jobtide.operators.frames import stacked, union_all
-from jobtide.operators.joins import lookup
+from jobtide.operators.frames import union_all
+from jobtide.operators.joins import key_counts, lookup, slice_count
+from jobtide.operators.parallel import concurrently
 from jobtide.sources.schemas import SCHEMAS
 from jobtide.sources.tables import StoredLayer
 
@@ -22,6 +24,8 @@ FOREIGN_KEYS = {
     "skill_posting": ("job_skill", "posting_id", "job_posting"),
 }
 OPTIONAL_COLUMNS = ("note", "employment_type", "city", "location_detail", "duration", "salary")
+# A task holds the key values that it compares in memory, so it gets about this many at most.
+KEYS_PER_TASK = 1_000_000
 
 _DECLARED_VALUES = {**validation.DECLARED_VALUES, "status": ("success", "partial", "failed")}
 _MAX_LENGTHS = {
@@ -37,6 +41,9 @@ _RANGES = {
     "total_rows": (-32_768, 32_767),
     "skill_count": validation.SKILL_COUNT_RANGE,
 }
+_COMPARED_AS = {"company_name": fold, "url": url_key, "skill_name": fold}
+# This share of the rows shows which values are hot. It decides where rows go, never their count.
+_PROBED_SHARE = 0.001
 
 
 class ConstraintError(ValueError):
@@ -71,22 +78,42 @@ def reference_counts(stored: StoredLayer, broken: DataFrame) -> DataFrame:
     )
 
 
-def _key(number: str | None = None, text: Column | None = None) -> Column:
-    """A key value in a shape that all keys share, without turning ids into text."""
-    return F.struct(
-        (F.col(number) if number else F.lit(0)).cast("bigint").alias("number"),
-        (F.lit("") if text is None else text).alias("text"),
-    )
-
-
-def _unique_keys(table: str) -> dict[str, Column]:
-    """The unique keys of a table, compared as the load compares them."""
+def _unique_keys(table: str) -> dict[str, list[str]]:
+    """The columns of each unique key of a table."""
     natural = {
-        "company": {"company_name": _key(text=fold("company_name"))},
-        "job_posting": {"url": _key(text=url_key("url"))},
-        "job_skill": {"skill_name": _key("posting_id", fold("skill_name"))},
+        "company": {"company_name": ["company_name"]},
+        "job_posting": {"url": ["url"]},
+        "job_skill": {"skill_name": ["posting_id", "skill_name"]},
     }
-    return {"id": _key("id"), **natural.get(table, {})}
+    return {"id": ["id"], **natural.get(table, {})}
+
+
+def _key_uses(table: DataFrame, columns: Sequence[str], owns: bool) -> DataFrame:
+    """The key values without a null, as the load compares them."""
+    parts = (_COMPARED_AS.get(name, F.col)(name) for name in columns)
+    named = (part.alias(f"part_{place}") for place, part in enumerate(parts))
+    return table.dropna(subset=columns).select(*named, F.lit(owns).alias("owns"))
+
+
+def _use_counts(uses: DataFrame, row_count: int) -> DataFrame:
+    """The ``owners`` and ``rows`` of each key value. A ``hot_value`` has a row for each slice.
+
+    Nearly all values are distinct, so counting them ahead of the shuffle would only fill a task's
+    memory with its whole split. Many rows are therefore dealt to tasks of a fixed size first.
+    """
+    keys = uses.drop("owns").columns
+    if row_count > KEYS_PER_TASK:
+        probed = key_counts(uses.sample(_PROBED_SHARE, seed=0), keys)
+        slices = slice_count(probed.withColumn("count", F.col("count") / _PROBED_SHARE), keys)
+        place = F.when(F.col("slices") > 1, F.monotonically_increasing_id() % F.col("slices"))
+        sliced = uses.withColumn("slices", slices).select(*uses.columns, place.alias("slice"))
+        dealt = sliced.repartition(math.ceil(row_count / KEYS_PER_TASK), *keys, "slice")
+        grouped, is_hot = dealt.groupBy(*keys, "slice"), F.isnotnull("slice")
+    else:
+        grouped, is_hot = uses.groupBy(*keys), F.lit(False)
+    counts = grouped.agg(F.count_if("owns").alias("owners"), F.count("*").alias("rows"))
+    hot_value = F.when(is_hot, F.array(*(F.col(key).cast("string") for key in keys)))
+    return counts.select(hot_value.alias("hot_value"), "owners", "rows")
 
 
 def key_faults(stored: StoredLayer, foreign_keys: Mapping = FOREIGN_KEYS) -> DataFrame:
@@ -95,24 +122,28 @@ def key_faults(stored: StoredLayer, foreign_keys: Mapping = FOREIGN_KEYS) -> Dat
     Rows that own a key value and rows that refer to it meet in one aggregation, without joins.
     As in a database, a key with a null in it neither repeats nor refers to anything.
     """
-    uses = []
-    for name, table in stored._asdict().items():
-        keys = {f"{name}.{column}": value for column, value in _unique_keys(name).items()}
-        for child, column, parent in foreign_keys.values():
-            if child == name:
-                keys[f"{parent}.id"] = _key(column)
-        values = table.select(stacked(keys, "key_name", "value"))
-        uses.append(values.withColumn("owns", F.col("key_name").startswith(f"{name}.")))
-
-    owners = F.col("owners")
+    tables = stored._asdict()
+    sizes = dict(zip(tables, concurrently(stored.company.sparkSession, [t.count for t in stored])))
+    counted = []
+    for name, table in tables.items():
+        for key, columns in _unique_keys(name).items():
+            uses, size = _key_uses(table, columns, owns=True), sizes[name]
+            for child, column, parent in foreign_keys.values():
+                if (parent, "id") == (name, key):
+                    uses = uses.union(_key_uses(tables[child], [column], owns=False))
+                    size += sizes[child]
+            counted.append(_use_counts(uses, size).withColumn("key_name", F.lit(f"{name}.{key}")))
+
+    # Slices come together again, while the other values collapse into the owned and the unowned.
+    owners, is_whole = F.col("owners"), F.isnull("hot_value")
+    values = F.when(is_whole, F.count("*")).otherwise(1)
     return (
-        union_all(uses)
-        .where("value.number IS NOT NULL AND value.text IS NOT NULL")
-        .groupBy("key_name", "value.number", "value.text")
-        .agg(F.count_if("owns").alias("owners"), F.count("*").alias("rows"))
+        union_all(counted)
+        .groupBy("key_name", "hot_value", is_whole & (owners > 0))
+        .agg(F.sum("owners").alias("owners"), F.sum("rows").alias("rows"), values.alias("values"))
         .groupBy("key_name")
         .agg(
-            F.sum(F.greatest(owners - 1, F.lit(0))).alias("surplus"),
+            F.sum(F.greatest(owners - F.col("values"), F.lit(0))).alias("surplus"),
             F.sum(F.when(owners == 0, F.col("rows")).otherwise(0)).alias("dangling"),
         )
     )
