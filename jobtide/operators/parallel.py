@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+BYTES_PER_TASK = 16 << 20
+_TASKS_PER_CORE = 3
+
 
 def spread(scan: DataFrame, at_least: int = 1) -> DataFrame:
     """Give every core a share of a scan that is about to get costly per-row work.
@@ -23,6 +26,16 @@ def spread(scan: DataFrame, at_least: int = 1) -> DataFrame:
     return scan.repartition(wanted) if scan.rdd.getNumPartitions() < wanted else scan
 
 
+def packed(rows: DataFrame, scan: DataFrame) -> DataFrame:
+    """Compute ``rows`` in as many tasks as the bytes of ``scan``, which they come from, call for.
+
+    Spark counts each file as megabytes, however small, and so gives a task only a few of them.
+    """
+    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(_TASKS_PER_CORE * cores, size // BYTES_PER_TASK))
+
+
 def concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run a handful of independent Spark actions side by side, under the caller's job group."""
     if len(actions) < 2:

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import hashlib
+import uuid
+from collections.abc import Callable, Iterable
+from pathlib import Path
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.functions.binding import settled
 from jobtide.functions.csv_text import BYTE_ORDER_MARK, has_open_quote, split_fields
 from jobtide.functions.text import empty_to_null
 from jobtide.operators.joins import lookup
-from jobtide.operators.parallel import spread
+from jobtide.operators.parallel import packed, spread
 from jobtide.sources.csv_records import join_lines
-from jobtide.sources.files import listed_files
+from jobtide.sources.files import Location, listed_files
 from jobtide.sources.schemas import CSV_HEADER, FLAT_POSTING, POSTING_COLUMNS
 from jobtide.sources.scratch import materialize
 
@@ -30,6 +33,8 @@ _DIALECT = {
 
 _CSV_FILES = "*.{csv,CSV}"
 _ARCHIVED_LINES_PER_RANGE = 100_000
+# Beyond 32 folders, Spark lists each in a task of its own, together with all that lies below it.
+_RESTORED_GROUPS = 64
 
 ROWS_PER_FILE = 1_000_000
 QUARANTINE_COLUMNS = ("file_id", "path", "record_no", "reason", "record")
@@ -86,13 +91,14 @@ def _open(spark: SparkSession, kind: str, folder: str, pattern: str) -> DataFram
 
 def _lines(text: DataFrame) -> DataFrame:
     """Spark cuts the files into byte ranges. Ids rise within a task, so they order its lines."""
-    return text.select(
+    lines = text.select(
         _short_form("_metadata.file_path").alias("file"),
         F.col("_metadata.file_size").alias("file_bytes"),
         F.col("_metadata.file_block_start").alias("range_no"),
         F.monotonically_increasing_id().alias("line_no"),
         "line",
     )
+    return packed(lines, text)
 
 
 def _listing(text: DataFrame) -> DataFrame:
@@ -120,13 +126,40 @@ def archived_files(export_file: DataFrame) -> ExportFiles:
     )
 
 
+def _write_files(files: DataFrame, folder: str) -> None:
+    """Write each ``csv_text`` and a CRLF to a file in ``group=<group>/file_id=<id>``.
+
+    Tasks write to a mounted folder themselves. Hadoop would set the permissions of every file,
+    checksum and folder there by starting a process, and then move them one by one on the driver.
+    """
+    mounted = Location(files.sparkSession, folder).mounted_path()
+    if mounted is None:
+        files.write.partitionBy("group", "file_id").text(folder, lineSep="\r\n")
+        return
+
+    def write(rows: Iterable[Row]) -> None:
+        for group, file_id, content in rows:
+            parent = Path(mounted, f"group={group}", f"file_id={file_id}")
+            parent.mkdir(parents=True, exist_ok=True)
+            # Readers skip hidden files, so a task that fails or runs twice leaves one whole file.
+            pending = parent / f".{uuid.uuid4().hex}.pending"
+            pending.write_bytes(content + b"\r\n")
+            pending.replace(parent / f"{hashlib.sha256(content).hexdigest()[:16]}.txt")
+
+    Path(mounted).mkdir(parents=True)
+    text = F.coalesce("csv_text", F.lit(""))
+    files.select("group", "file_id", text.cast("binary")).foreachPartition(write)
+
+
 def restore_files(export_file: DataFrame, folder: str) -> ExportFiles:
     """Unpack archived exports into one ``file_id=<id>`` folder each, and read them from there.
 
-    Each file gains a final CRLF, the one ending that cannot change how its records are read.
+    Each file gains a final CRLF, the one ending that cannot change how its records are read. The
+    folders lie in groups, so that listing them takes a task per group and not one per file.
     """
+    groups = max(_RESTORED_GROUPS, export_file.sparkSession.sparkContext.defaultParallelism)
     files = spread(export_file.select("file_id", "csv_text"))
-    files.write.partitionBy("file_id").text(folder, lineSep="\r\n")
+    _write_files(files.withColumn("group", F.pmod(F.xxhash64("file_id"), F.lit(groups))), folder)
     text = _open(export_file.sparkSession, "text", folder, "*.txt")
     listing = _listing(text).join(export_file.select("file_id", "exported_at"), "file_id")
     return ExportFiles(listing, _lines(text))

@@ -37,6 +37,11 @@ class Location:
         """The absolute path with its file system."""
         return self._system.makeQualified(self._path).toString()
 
+    def mounted_path(self) -> str | None:
+        """The path by which the operating system knows this, or None on any other file system."""
+        uri = self._system.makeQualified(self._path).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._system.exists(self._path)

@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 
 from jobtide.analytics.charts import REPORT_CHARTS
 from jobtide.functions.csv_text import has_open_quote, split_fields
+from jobtide.operators.frames import literal_table
 from jobtide.plans import exports
 from jobtide.sources import csv_exports
 from jobtide.sources.csv_records import join_lines
+from jobtide.sources.files import Location
 from jobtide.sources.schemas import CSV_HEADER
 from jobtide.sources.store import Store
 from tests import brute_force as plain
 from tests.odd_tables import BOM
-from tests.support import assert_same_rows, configured, rows_of
+from tests.support import NOON, assert_same_rows, configured, rows_of
 
 
 @pytest.mark.parametrize("unpack", [True, False])
@@ -29,6 +31,40 @@ def test_every_record_is_either_typed_or_quarantined(spark, any_dir, tmp_path, u
     assert all(row["reason"] for row in quarantine)
 
 
+def archive_of(spark, texts):
+    rows = [(number, NOON, text) for number, text in texts]
+    return literal_table(spark, rows, "file_id bigint, exported_at timestamp_ntz, csv_text string")
+
+
+def test_many_small_exports_are_restored_and_read_in_few_tasks(spark, tmp_path):
+    archive = archive_of(spark, [(number, f"line {number}") for number in range(1_500)])
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "restoring")
+    try:
+        lines = csv_exports.restore_files(archive, str(tmp_path / "files")).lines.collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(row.line for row in lines) == sorted(f"line {n}\r" for n in range(1_500))
+
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("restoring"))
+    tasks = [tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds]
+    assert 0 < sum(tasks) < 100
+
+
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_each_export_is_restored_whole_on_any_file_system(spark, tmp_path, monkeypatch, is_mounted):
+    if not is_mounted:
+        monkeypatch.setattr(Location, "mounted_path", lambda _: None)
+    # Made-up files with awkward beginnings and endings.
+    texts = {-1: f"{BOM}가,b\n", 0: "", 1: 'a,"cut\r', 2: 'a,"cut\r', 3: None}
+    folder = tmp_path / "받은 files"
+    restored = csv_exports.restore_files(archive_of(spark, texts.items()), f"file:{folder}")
+    assert sorted(row.file_id for row in restored.listing.collect()) == list(texts)
+    for number, text in texts.items():
+        (file,) = folder.glob(f"*/file_id={number}/*.txt")
+        assert file.read_bytes() == f"{text or ''}\r\n".encode()
+
+
 def ranges_of(size):
     return {"spark.sql.files.maxPartitionBytes": str(size), "spark.sql.files.maxPartitionNum": "8"}
 
