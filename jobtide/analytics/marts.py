@@ -22,10 +22,17 @@ from jobtide.sources.tables import table_paths
 
 _CATEGORY_PLACE = declared_place("position_category", domain.POSITION_CATEGORIES)
 
+_IDS_PER_RANGE = 4096
+
+# count(DISTINCT) would shuffle every skill row with its name. Postings are numbered serially, so
+# many share a range of ids and travel as one set of remainders, whose size the range bounds.
 SKILL_DEMAND = f"""
-    WITH demand AS (
-        SELECT skill_name, count(DISTINCT posting_id) AS posting_count FROM job_skill GROUP BY ALL
-    )
+    WITH by_id_range AS (
+        SELECT skill_name, size(collect_set(smallint(posting_id % {_IDS_PER_RANGE}))) AS postings
+        FROM job_skill
+        GROUP BY skill_name, posting_id div {_IDS_PER_RANGE}
+    ),
+    demand AS (SELECT skill_name, sum(postings) AS posting_count FROM by_id_range GROUP BY ALL)
     SELECT skill_name,
            posting_count,
            round(try_divide(100 * posting_count, (SELECT count(*) FROM job_posting)), 1)

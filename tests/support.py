@@ -153,3 +153,19 @@ def final_plan(frame):
         if skip_from is None:
             kept.append(line)
     return "\n".join(kept)
+
+
+def shuffled_rows(frame):
+    """How many rows Spark wrote to shuffles while running ``frame``, subqueries aside."""
+
+    def below(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())

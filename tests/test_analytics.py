@@ -57,6 +57,19 @@ def test_rows_come_in_order(spark, odd_dir, query):
     assert keys == sorted(keys)
 
 
+def test_skill_demand_counts_each_posting_once_whatever_its_id(spark, tmp_path):
+    edges = {sign * 2**bit + step for sign in (1, -1) for bit in range(63) for step in (-1, 0, 1)}
+    ids = [*edges, -(2**63), 2**63 - 1]
+    asked_by = {"SQL": [*ids, *ids, None], "sql": range(-9000, 9000), "": [None], None: [1, 1, 2]}
+    rows = [{"skill_name": name, "posting_id": n} for name in asked_by for n in asked_by[name]]
+    folder = write_tables(tmp_path, job_skill=rows, job_posting=[{"id": 1}, {"id": 1}])
+
+    demand = rows_of(marts.mart_skill_demand(spark, folder))
+    counts = {row["skill_name"]: row["posting_count"] for row in demand}
+    assert counts == {"SQL": len(ids), "sql": 18_000, "": 0, None: 2}
+    assert_same_rows(demand, duck(folder, marts_sql.MART_SKILL_DEMAND))
+
+
 def test_published_marts_follow_the_stored_tables(spark, odd_dir, tmp_path):
     def deliver(half):
         for name in STORED_TABLES:

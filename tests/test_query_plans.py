@@ -11,7 +11,7 @@ from jobtide.operators.sql import run_sql
 from jobtide.plans import crawl, load, market, marts, quality, skills
 from jobtide.sources.scratch import materialize
 from jobtide.sources.tables import read_stored_layer
-from tests.support import configured, final_plan
+from tests.support import configured, final_plan, shuffled_rows, write_tables
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # With splits this small the sample is read like a large input and needs no spreading.
@@ -67,6 +67,12 @@ def test_leaders_per_group_are_cut_before_the_shuffle(spark, data_dir, query):
     assert re.search("WindowGroupLimit.*Partial", final_plan(query(spark, data_dir)))
 
 
+def test_skill_demand_does_not_shuffle_every_skill_row(spark, tmp_path):
+    rows = [{"id": n, "posting_id": n // 3, "skill_name": f"skill {n % 7}"} for n in range(30_000)]
+    demand = marts.mart_skill_demand(spark, write_tables(tmp_path, job_skill=rows))
+    assert 0 < shuffled_rows(demand) < len(rows) / 100
+
+
 def test_the_entry_level_join_splits_a_hot_company(spark, data_dir):
     tables = read_stored_layer(spark, data_dir)._asdict()
     hot = F.when(F.col("id") % 2 == 0, 1).otherwise(F.col("company_id"))
