crawl_run_summary: keep a run's rows together

Symptom: Summarising a 10 MB feed wrote 62 MB of shuffle and read 79 MB.
Evidence: Dropping copies scattered each run over all tasks, so their partial counts barely combined: 299,818 postings became 1,138,959 shuffled rows (34 MB).
Fix: Copies are dropped after partitioning by ranges of run and row id. Tasks then count whole runs, and a large run is still divided among them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 355 -> 320 s, shuffle 0.68 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.07 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 243 -> 277 MB; at 6 GB of input CPU 1094 -> 861 s, shuffle 4.31 -> 2.14 GB, spill 0.00 -> 0.19 GB, read 0.22 -> 0.44 GB, longest task 36 -> 32 s, peak JVM execution memory of a task 1040 -> 973 MB; with hot keys, at 1 GB of input CPU 354 -> 324 s, shuffle 0.62 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.08 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 243 -> 277 MB.

@@ -58,13 +58,26 @@ def _figures(postings: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_by_run(postings: DataFrame) -> DataFrame:
+    """Drop copies in a shuffle that keeps each run's rows together, so tasks can count them.
+
+    ``distinct`` would scatter a run, and every task would pass on its own counts for it. Ranges
+    of run and row still divide a large run among tasks.
+    """
+    columns = ["run_id", "row_id", *SECTION_LENGTHS, "salary", "skill_count"]
+    # After this shuffle, numbering the copies takes one sort; aggregating takes two hash tables.
+    copy_no = F.row_number().over(Window.partitionBy(*columns).orderBy("row_id"))
+    ranged = postings.select(*columns).repartitionByRange("run_id", "row_id")
+    return ranged.withColumn("copy_no", copy_no).where("copy_no = 1").drop("copy_no")
+
+
 def run_summaries(postings: DataFrame) -> DataFrame:
     """Each run's size, commonest labels and skills, salary disclosure and mean skill count.
 
     ``row_id`` is any sortable value that identifies a posting within its run. Copies of a row
     count once, and ties go to the value seen first.
     """
-    once = postings.select("run_id", "row_id", *SECTION_LENGTHS, "salary", "skill_count").distinct()
+    once = _distinct_by_run(postings)
     return _most_frequent(once).unionByName(_figures(once), allowMissingColumns=True)
 
 

@@ -105,6 +105,25 @@ def test_marts_published_once_follow_what_other_sessions_change(spark, tmp_path)
     assert counts() == {4}
 
 
+def test_a_run_summary_drops_only_exact_copies_and_keeps_null_keys(spark, tmp_path):
+    rows = [
+        {"run_id": None, "row_id": None, "skills": "R"},
+        {"run_id": None, "row_id": 1, "skills": "SQL, , AWS", "skill_count": 3, "salary": " "},
+        {"run_id": None, "row_id": 2, "city": "서울", "salary": "1"},
+        {"run_id": None, "row_id": 2, "city": "서울", "salary": "2"},
+        {"run_id": 7, "row_id": 2},
+    ]
+    summary = market.crawl_run_summary(spark, write_tables(tmp_path, posting_feed=rows * 2))
+    figures = ("total", "with_salary", "salary_pct", "avg_skills")
+    expected = [
+        *((None, "skills", rank, item, 1.0) for rank, item in enumerate(["R", "SQL", "AWS"], 1)),
+        (None, "city", 1, "서울", 2.0),
+        *((None, name, 1, None, value) for name, value in zip(figures, (4.0, 2.0, 50.0, 0.75))),
+        *((7, name, 1, None, value) for name, value in zip(figures, (1.0, 0.0, 0.0, 0.0))),
+    ]
+    assert_same_rows(summary, [dict(zip(summary.columns, row)) for row in expected])
+
+
 def test_sql_report_saves_each_answer_and_takes_new_questions(spark, odd_dir, tmp_path):
     question = "SELECT city, max(skill_count) AS most FROM job_posting GROUP BY city"
     marts.sql_report(spark, odd_dir, tmp_path, {"most_skills": question})

@@ -6,16 +6,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobtide.analytics.marts import ENTRY_LEVEL_POSTINGS
+from jobtide.analytics.runs import _distinct_by_run
 from jobtide.load.flatten import with_parents
 from jobtide.operators.sql import run_sql
 from jobtide.plans import crawl, load, market, marts, quality, skills
 from jobtide.sources.scratch import materialize
-from jobtide.sources.tables import read_stored_layer
+from jobtide.sources.tables import read_stored_layer, read_table
 from tests.support import configured, final_plan, shuffled_rows, write_tables
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # With splits this small the sample is read like a large input and needs no spreading.
 MANY_SPLITS = {"spark.sql.files.maxPartitionBytes": "8k"}
+MANY_TASKS = {
+    "spark.sql.shuffle.partitions": "16",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 WHOLE_DESCRIPTIONS = {"spark.sql.maxMetadataStringLength": "2000"}
 
 # Table scans and shuffles that each query may use when nothing is small enough to broadcast.
@@ -73,6 +78,21 @@ def test_skill_demand_does_not_shuffle_every_skill_row(spark, tmp_path):
     assert 0 < shuffled_rows(demand) < len(rows) / 100
 
 
+def test_a_run_is_counted_before_its_labels_are_shuffled(spark, tmp_path):
+    rows = [{"row_id": n, "run_id": n % 50, "skills": "a, b, c, d, e"} for n in range(2_000)]
+    with configured(spark, MANY_TASKS):
+        summary = market.crawl_run_summary(spark, write_tables(tmp_path, posting_feed=rows))
+        assert len(rows) < shuffled_rows(summary) < 1.5 * len(rows)
+
+
+def test_a_large_run_is_summarised_by_many_tasks(spark, tmp_path):
+    rows = [{"row_id": n, "run_id": n % 100 if n % 2 else 0} for n in range(2_000)]
+    feed = read_table(spark, write_tables(tmp_path, posting_feed=rows), "posting_feed")
+    with configured(spark, MANY_TASKS):
+        tasks = _distinct_by_run(feed).rdd.glom().map(len).collect()
+    assert sum(tasks) == len(rows) and max(tasks) < len(rows) / 8
+
+
 def test_the_entry_level_join_splits_a_hot_company(spark, data_dir):
     tables = read_stored_layer(spark, data_dir)._asdict()
     hot = F.when(F.col("id") % 2 == 0, 1).otherwise(F.col("company_id"))
