crawl_run_summary: shuffle sections by number

Symptom: The counts and their ranking still made up 20 of the 37 MB shuffled.
Evidence: Each of the 309,882 counted rows carried its section's name through both shuffles.
Fix: Sections are numbered while they are counted and ranked, and named at the end.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 355 -> 320 s, shuffle 0.68 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.07 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 243 -> 277 MB; at 6 GB of input CPU 1094 -> 861 s, shuffle 4.31 -> 2.14 GB, spill 0.00 -> 0.19 GB, read 0.22 -> 0.44 GB, longest task 36 -> 32 s, peak JVM execution memory of a task 1040 -> 973 MB; with hot keys, at 1 GB of input CPU 354 -> 324 s, shuffle 0.62 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.08 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 243 -> 277 MB.

@@ -23,20 +23,23 @@ WATCHED_COLUMNS = ("position_name", "salary", "skills")
 def _most_frequent(postings: DataFrame) -> DataFrame:
     values = {name: F.array(clean(name)) for name in LABEL_SECTIONS}
     values["skills"] = skill_tokens("skills")
+    # Sections go by number until the end, which shortens the rows that are sorted and shuffled.
+    numbered = dict(enumerate(values.values()))
     counts = (
-        postings.select("run_id", "row_id", stacked(values, "section", "items"))
+        postings.select("run_id", "row_id", stacked(numbered, "section", "items"))
         .select("run_id", "row_id", "section", F.posexplode("items").alias("place", "item"))
         .where("item IS NOT NULL")
         .groupBy("run_id", "section", "item")
         .agg(F.count("*").alias("amount"), F.min(F.struct("row_id", "place")).alias("first_seen"))
     )
     order = Window.partitionBy("run_id", "section").orderBy(F.desc("amount"), "first_seen")
-    length = F.create_map(*(F.lit(cell) for entry in SECTION_LENGTHS.items() for cell in entry))
+    length = F.lit([SECTION_LENGTHS[name] for name in values])
     rank = F.col("item_rank")
     # The constant bound lets Spark keep only each task's leaders before the shuffle.
     return (
         counts.withColumn("item_rank", F.row_number().over(order))
         .where((rank <= max(SECTION_LENGTHS.values())) & (rank <= length[F.col("section")]))
+        .withColumn("section", F.lit(list(values))[F.col("section")])
         .select("run_id", "section", "item_rank", "item", F.col("amount").cast("double"))
     )
 

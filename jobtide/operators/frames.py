@@ -29,7 +29,7 @@ def row_count(rows: DataFrame) -> Column:
     return rows.agg(F.count("*")).scalar()
 
 
-def stacked(values: Mapping[str, Column], name: str, value: str) -> Column:
+def stacked(values: Mapping[str | int, Column], name: str, value: str) -> Column:
     """A generator with one row per entry of ``values``, in the columns ``name`` and ``value``."""
     rows = (F.struct(F.lit(key).alias(name), cell.alias(value)) for key, cell in values.items())
     return F.inline(F.array(*rows))
